@@ -1,7 +1,8 @@
 """What the jobs must return, stated in DuckDB SQL over the input tables. The tests compare each job with it.
 
 `<job>.sql` states one job, and `parts/` holds results that several share. A first line such as
-`-- uses: posting_history, roles` makes other files available as tables of those names.
+`-- uses: posting_history, dim_skills` makes other files, and all that those use, available as tables. An entry
+`job_sightings = stage_raw_jobs` at the start of that list makes one file's result take an input table's place.
 """
 
 from collections.abc import Sequence
@@ -14,9 +15,7 @@ _USES = "-- uses:"
 
 def statement(name: str, folder: Path = FOLDER) -> str:
     """The file `name` as one self-contained statement."""
-    queries = _with_dependencies(name, [folder, folder / "parts", FOLDER, FOLDER / "parts"])
-    tables = ",\n".join(f"{table} AS (\n{query})" for table, query in queries.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    return _select_last(_tables(name, [folder, folder / "parts", FOLDER, FOLDER / "parts"]))
 
 
 def statements(folder: Path = FOLDER) -> dict[str, str]:
@@ -24,10 +23,22 @@ def statements(folder: Path = FOLDER) -> dict[str, str]:
     return {file.stem: statement(file.stem, folder) for file in sorted(folder.glob("*.sql"))}
 
 
-def _with_dependencies(name: str, folders: Sequence[Path]) -> dict[str, str]:
+def _tables(name: str, folders: Sequence[Path]) -> dict[str, str]:
+    """The query `name`, after all those that it needs."""
     query = next(file for folder in folders if (file := folder / f"{name}.sql").exists()).read_text("utf-8")
-    header, queries = query.splitlines()[0], {}
-    if header.startswith(_USES):
-        for used in header.removeprefix(_USES).split(","):
-            queries |= _with_dependencies(used.strip(), folders)
-    return queries | {name: query}
+    header = query.splitlines()[0]
+    uses = header.removeprefix(_USES).replace(" ", "") if header.startswith(_USES) else ""
+    tables = {}
+    for entry in filter(None, uses.split(",")):
+        replaced, _, used = entry.rpartition("=")
+        tables |= _tables(used, folders)
+        if replaced:
+            tables[replaced] = f"SELECT * FROM {used}\n"
+    tables[name] = query
+    # A replaced input must stay invisible to the queries that use this one.
+    return {name: _select_last(tables)} if "=" in uses else tables
+
+
+def _select_last(tables: dict[str, str]) -> str:
+    definitions = ",\n".join(f"{name} AS (\n{query})" for name, query in tables.items())
+    return f"WITH {definitions}\nSELECT * FROM {list(tables)[-1]}\n"
