@@ -5,16 +5,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.plans.history import POSTING_KEY
+from hiremart.scratch import materialize
 
-HASHED_FEATURES = 2**15
+HASHED_FEATURES = 2**14
 
 
-def is_test() -> Column:
-    """Holds out three sixteenths of the postings by their hashed key, so the split is the same in every run."""
-    return F.substring(POSTING_KEY, 1, 1).isin("0", "1", "2")
+def examples(latest: DataFrame, target: Column, tokens: Column) -> DataFrame:
+    """Each posting's key, `target`, `is_test` and sparse `features`, computed once for training and scoring.
 
-
-def with_hashed(rows: DataFrame, name: str, tokens: Column) -> DataFrame:
-    """Add a sparse vector that marks the tokens. Hashing needs no vocabulary and copes with unseen ones."""
-    hasher = HashingTF(inputCol="_tokens", outputCol=name, numFeatures=HASHED_FEATURES, binary=True)
-    return hasher.transform(rows.withColumn("_tokens", tokens)).drop("_tokens")
+    Three sixteenths of the postings are held out by their hashed key, so the split is the same in every run.
+    The features count hashed tokens, which needs no vocabulary and copes with unseen words.
+    """
+    is_test = F.substring(POSTING_KEY, 1, 1).isin("0", "1", "2")
+    rows = latest.select(POSTING_KEY, target, is_test.alias("is_test"), tokens.alias("tokens"))
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES)
+    return materialize(hasher.transform(rows).drop("tokens"))

@@ -1,42 +1,57 @@
 """Telling a posting's role from its description, for titles that the role phrases miss."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.functions.columns import array_literal
 from hiremart.functions.text import has_text, words
-from hiremart.learning.features import is_test, with_hashed
+from hiremart.learning.features import examples
 from hiremart.plans.history import POSTING_KEY
 from hiremart.plans.roles import OTHER_ROLE, ROLE_PHRASES, classify_role
-from hiremart.scratch import materialize
 
 ROLES = [OTHER_ROLE, *ROLE_PHRASES]
+TEMPERATURES = [1.25**step for step in range(20)]
 
+# Most hashed features are empty, and a full pseudo-count for each would swamp a rare role.
+SMOOTHING = 0.02
 
-def predict_roles(latest: DataFrame, penalty: float = 0.02, iterations: int = 25) -> DataFrame:
+
+def predict_roles(latest: DataFrame) -> DataFrame:
     """Each described posting with the role of its title, the `predicted_role` and its probability, `confidence`.
 
-    Logistic regression on the description's words, fitted on the postings that aren't held out. Naive Bayes
-    would need only one pass, but it is sure of itself far more often than it is right.
+    Naive Bayes on the description's words learns in a single pass over the postings that aren't held out. It is
+    sure of itself far more often than it is right, so a second pass tempers its probabilities.
     """
     described = latest.where(has_text("job_description"))
-    postings = materialize(
-        described.select(POSTING_KEY, classify_role().alias("job_role"), is_test().alias("is_test"), "job_description")
-    )
-    rows = with_hashed(postings, "features", words("job_description"))
-    training = rows.where(~F.col("is_test"))
-    seen = training.select(F.collect_set("job_role")).first()[0]
+    rows = examples(described, classify_role().alias("job_role"), words("job_description"))
+    in_training = ~F.col("is_test")
+    seen = rows.where(in_training).select(F.collect_set("job_role")).first()[0]
     roles = [role for role in ROLES if role in seen]
     if len(roles) < 2:
         # With nothing to tell apart, the one known role is certain; without any, each is as likely.
         predicted, confidence = F.lit((roles or ROLES)[0]), F.lit(1 / len(roles or ROLES))
     else:
-        labelled = training.withColumn("label", F.array_position(F.lit(roles), F.col("job_role")) - 1.0)
-        learner = LogisticRegression(regParam=penalty, maxIter=iterations, standardization=False, family="multinomial")
-        rows = learner.fit(labelled).transform(rows)
+        rows = rows.withColumn("label", F.array_position(F.lit(roles), F.col("job_role")) - 1.0)
+        model = NaiveBayes(smoothing=SMOOTHING, probabilityCol="").fit(rows.where(in_training))
+        rows = model.transform(rows).withColumn("scores", vector_to_array(F.col("rawPrediction")))
         predicted = F.get(F.lit(roles), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
+        confidence = _confidence(F.lit(_temperature(rows.where(in_training))))
     return rows.select(
         POSTING_KEY, "job_role", "is_test", predicted.alias("predicted_role"), confidence.alias("confidence")
     )
+
+
+def _confidence(temperature: Column) -> Column:
+    """The greatest probability when the log `scores` are divided by the temperature."""
+    best = F.array_max("scores")
+    return 1 / F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp((score - best) / temperature))
+
+
+def _temperature(scored: DataFrame) -> float:
+    """The temperature at which confidence best predicts being right, by squared error."""
+    is_right = (F.col("prediction") == F.col("label")).cast("double")
+    trials = scored.withColumn("temperature", F.explode(array_literal(TEMPERATURES, "double")))
+    errors = trials.groupBy("temperature").agg(F.avg((_confidence(F.col("temperature")) - is_right) ** 2).alias("error"))
+    return errors.orderBy("error", "temperature").first().temperature

@@ -2,63 +2,52 @@
 
 import math
 
-from pyspark.ml.feature import Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.functions.keys import normalize_label
 from hiremart.functions.text import words
-from hiremart.learning.features import is_test, with_hashed
+from hiremart.learning.features import examples
 from hiremart.plans.history import POSTING_KEY
 from hiremart.plans.marts import LOCATION
 from hiremart.reports.salaries import yearly_pay
-from hiremart.scratch import materialize
 
 # Pay this many times above or below the median is taken for a slip, such as cents or an hourly rate.
 PLAUSIBLE_FACTOR = 5
 
+# How many description words one word of the title or place weighs, so that it isn't drowned out.
+HEADLINE_WEIGHT = 6
+
 # The estimate when no posting states a pay to learn from.
 UNINFORMED_PAY = 100_000.0
 
 
-def predict_pay(latest: DataFrame, penalty: float = 0.3, iterations: int = 40) -> DataFrame:
+def predict_pay(latest: DataFrame, penalty: float = 10, iterations: int = 25) -> DataFrame:
     """Each posting with its `stated_pay`, if any, and a `predicted_pay` from its title, place and description.
 
     Ridge regression on the logarithm of pay, since seniority and place multiply it, fitted on the plausible
     pay of the postings that aren't held out. Estimates stay within the plausible range.
     """
-    postings = materialize(
-        latest.select(
-            POSTING_KEY,
-            yearly_pay().alias("stated_pay"),
-            is_test().alias("is_test"),
-            "job_title",
-            *LOCATION,
-            "job_description",
-        )
-    )
-    rows, pay = _with_features(postings), F.col("stated_pay")
+    rows, pay = examples(latest, yearly_pay().alias("stated_pay"), _tokens()), F.col("stated_pay")
     stated = rows.where(~F.col("is_test") & (pay > 0))
-    examples, median = stated.select(F.count("*"), F.percentile_approx(pay, 0.5)).first()
+    count, median = stated.select(F.count("*"), F.percentile_approx(pay, 0.5)).first()
     if median is None:
         estimate = F.lit(UNINFORMED_PAY)
     else:
         reach = math.log(PLAUSIBLE_FACTOR)
         training = stated.withColumn("label", F.log(pay / median)).where(F.abs("label") <= reach)
         learner = LinearRegression(
-            regParam=penalty / examples, maxIter=iterations, standardization=False, solver="l-bfgs"
+            regParam=penalty / count, maxIter=iterations, standardization=False, solver="l-bfgs"
         )
         rows = learner.fit(training).transform(rows)
         estimate = median * F.exp(F.greatest(F.lit(-reach), F.least("prediction", F.lit(reach))))
     return rows.select(POSTING_KEY, pay, "is_test", estimate.alias("predicted_pay"))
 
 
-def _with_features(postings: DataFrame) -> DataFrame:
-    """A description is scaled to length 1, so that its many words weigh as much as one word of the title."""
+def _tokens() -> Column:
     city, state, country = map(normalize_label, LOCATION)
-    places = [F.concat_ws("/", F.lit("place"), *parts) for parts in ([country], [country, state], [country, state, city])]
-    rows = with_hashed(postings, "headline", F.concat(words("job_title"), F.array(*places)))
-    rows = with_hashed(rows, "text", words("job_description"))
-    rows = Normalizer(inputCol="text", outputCol="scaled_text").transform(rows)
-    return VectorAssembler(inputCols=["headline", "scaled_text"], outputCol="features").transform(rows)
+    places = [F.concat_ws("/", F.lit("in"), *[country, state, city][:depth]) for depth in (1, 2, 3)]
+    title = F.transform(words("job_title"), lambda word: F.concat(F.lit("as/"), word))
+    headline = F.array_repeat(F.concat(title, F.array(*places)), HEADLINE_WEIGHT)
+    return F.concat(F.flatten(headline), words("job_description"))

@@ -7,9 +7,11 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.functions.columns import array_literal
+from hiremart.operators.bounded import collect_if_few
 from hiremart.operators.itemsets import with_indicators
 from hiremart.plans.history import POSTING_KEY
-from hiremart.scratch import cached, materialize
+from hiremart.scratch import materialize
 from hiremart.session import run_together
 
 
@@ -18,11 +20,12 @@ def cluster_postings(
 ) -> DataFrame:
     """Each posting's `cluster`, and the `squared_distance` from its 0/1 profile to the cluster's mean profile."""
     postings = materialize(skill_sets)
-    if postings.isEmpty():
-        return _with_distances(postings.withColumn("cluster", F.lit(0)))
-    profiles = postings.groupBy("skills").agg(F.count("*").alias("weight"))
-    with cached(with_indicators(profiles, "skills", skill_names, "features")) as training:
-        model = _best_model(training, clusters, starts, iterations)
+    profiles = materialize(postings.groupBy("skills").agg(F.count("*").alias("weight")))
+    if (few := collect_if_few(profiles, clusters)) is not None:
+        # With a cluster to spare for each profile, there is nothing to learn.
+        listed = array_literal(sorted(profile.skills for profile in few), "array<string>")
+        return _with_distances(postings.withColumn("cluster", (F.array_position(listed, F.col("skills")) - 1).cast("int")))
+    model = _best_model(with_indicators(profiles, "skills", skill_names, "features"), clusters, starts, iterations)
     return _with_distances(model.transform(with_indicators(postings, "skills", skill_names, "features")))
 
 

@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from hiremart.operators.bounded import MAX_BROADCAST_BYTES, fits_broadcast
 from hiremart.operators.joins import join_null_safe
 
-# In Java's patterns, \w is an ASCII letter, digit or underscore.
-_WORD = r"\w++"
-
 # The only characters outside ASCII whose lower case holds an ASCII letter: dotted I and the Kelvin sign.
 _LOWER_TO_ASCII = "\u0130\u212a"
 
@@ -26,40 +23,46 @@ def match_phrases(
     """
     usable = phrases.where(F.col("phrase") != "")
     anchored = _anchored(usable)
-    folded = texts.where(F.col(text).isNotNull()).withColumn("_folded", F.lower(text))
-    anchors = F.explode(_anchors_in(F.col(text), F.col("_folded"))).alias("_anchor")
+    folded = _folded(texts.where(F.col(text).isNotNull()), F.col(text))
+    anchors = F.explode(_anchors_in(F.col(text))).alias("_anchor")
     if fits_broadcast(usable, max_broadcast_bytes):
         candidates = folded.select("*", anchors).join(F.broadcast(anchored), "_anchor")
     else:
         # Words cross the shuffle with a digest in place of their text, and copies of a text are cut up once.
         digested = folded.withColumn("_digest", F.sha2(text, 256))
-        words = digested.select("_digest", text, "_folded").distinct().select("_digest", anchors)
+        words = digested.select("_digest", text, "_folded", "_words_moved").distinct().select("_digest", anchors)
         candidates = join_null_safe(digested, join_null_safe(words, anchored, ["_anchor"]), ["_digest"])
     searched = F.when(F.col("ignore_case"), F.col("_folded")).otherwise(F.col(text))
-    confirmed = F.col("_pattern").isNull() | F.regexp_like(searched, F.col("_pattern"))
+    confirmed = (F.col("_is_one_word") & ~F.col("_words_moved")) | F.regexp_like(searched, F.col("_pattern"))
     return candidates.where(confirmed).select(*texts.columns, *phrases.columns)
 
 
 def _anchored(phrases: DataFrame) -> DataFrame:
-    """Add the word to join on, and the pattern that confirms a match unless that word already proves it."""
+    """Add the word to join on, whether finding that word is already a match, and the pattern that confirms one."""
     sought = F.when(F.col("ignore_case"), F.lower("phrase")).otherwise(F.col("phrase"))
     by_length = F.transform(_words(sought), lambda word: F.struct(F.length(word), word.alias("word")))
-    anchor = F.lower(F.coalesce(F.array_max(by_length)["word"], F.lit("")))
+    anchor = F.lower(F.array_max(by_length)["word"])
     literal = F.regexp_replace(sought, r"\p{Punct}", r"\\$0")
     # The literal comes first because Java can then skip through the text instead of testing every position.
     pattern = F.concat(literal, F.lit(r"(?!\w)(?<!\w"), literal, F.lit(")"))
-    proven = F.col("ignore_case") & (anchor == sought)
-    return phrases.withColumns({"_anchor": anchor, "_pattern": F.when(~proven, pattern)})
+    is_one_word = F.col("ignore_case") & (anchor == sought)
+    return phrases.withColumns({"_anchor": anchor, "_is_one_word": is_one_word, "_pattern": pattern})
 
 
-def _anchors_in(text: Column, folded: Column) -> Column:
-    """A text's distinct lower-case words, and the empty anchor of the phrases that have no word."""
+def _folded(texts: DataFrame, text: Column) -> DataFrame:
+    """Add the text in lower case, and whether that moves the ends of any of its words."""
     dotted_i, kelvin = _LOWER_TO_ASCII
-    # Folding these moves the ends of words, so exact phrases also need the words as they were before.
-    both_readings = F.concat_ws(" ", folded, F.lower(F.translate(text, _LOWER_TO_ASCII, "  ")))
-    source = F.when(text.contains(dotted_i) | text.contains(kelvin), both_readings).otherwise(folded)
-    return F.array_union(_words(source), F.array(F.lit("")))
+    return texts.withColumns({"_folded": F.lower(text), "_words_moved": text.contains(dotted_i) | text.contains(kelvin)})
+
+
+def _anchors_in(text: Column) -> Column:
+    """A text's distinct lower-case words, and the empty anchor of the phrases that have no word."""
+    # Phrases that mind case need the words as they ended before folding.
+    both_readings = F.concat_ws(" ", "_folded", F.lower(F.translate(text, _LOWER_TO_ASCII, "  ")))
+    source = F.when(F.col("_words_moved"), both_readings).otherwise(F.col("_folded"))
+    return F.array_distinct(_words(F.concat(F.lit(" "), source)))
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    """Runs of ASCII letters, digits and underscores, after an empty string if the text starts with none."""
+    return F.split(text, r"\W++")

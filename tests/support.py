@@ -1,13 +1,46 @@
-"""Helpers for comparing results."""
+"""Helpers for building small tables and comparing results."""
 
+import itertools
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+class Stopped(Exception):
+    """Stands in for a process that is killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or just after, the given call of a function."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped by the test")
+
+    with mock.patch.object(owner, name, stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the given rows, built without starting Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -27,7 +60,7 @@ def as_tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*columns, strict=True))
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The same rows, equally often, in any order. Floats may differ in their last digits."""
     found, wanted = Counter(as_tuples(actual)), Counter(expected)
     extra, missing = (sorted(rows.elements(), key=_sort_key) for rows in (found - wanted, wanted - found))
@@ -44,6 +77,11 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert_rows(found, as_tuples(wanted))
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """The files that Spark wrote below a folder. Every write uses new names."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text: the final adaptive one if the rows have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
