@@ -3,17 +3,20 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from hiremart.jobs import all_jobs
 from hiremart.plans import build
-from hiremart.plans.ingest import load_files
+from hiremart.plans.ingest import load_files, load_rules
 from hiremart.plans.postings import read_rules
+from hiremart.plans.skills import SkillRules
 from hiremart.plans.staging import stage_jobs
 from hiremart.plans.warehouse import Warehouse
+from hiremart.quality.report import failed_checks
 from hiremart.session import build_session
+from hiremart.sources.csv_files import read_csv_files
 from hiremart.sources.inputs import read_input
 from hiremart.sources.landing import BundleFolder, ObjectFolder
 from hiremart.streaming.files import auto_ingest, keep_history
@@ -21,21 +24,33 @@ from hiremart.streaming.files import auto_ingest, keep_history
 LANDING_LAYOUTS = {"objects": ObjectFolder, "bundles": BundleFolder}
 WATCH_TARGETS = {"raw": auto_ingest, "history": keep_history}
 
+log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hiremart").setLevel(logging.INFO)
-    failed_checks = options.command(options)
-    return 1 if failed_checks else 0
+    failed = options.command(options)
+    return 1 if failed else 0
+
+
+def _rules(options: argparse.Namespace) -> None:
+    """Replace the warehouse's skill rules from skill_lookup.csv and skill_exclusions.csv in a folder."""
+    spark = _session()
+    warehouse = Warehouse(spark, options.warehouse)
+    load_rules(warehouse, read_csv_files(spark, options.csv_dir))
+    rejected = warehouse.set_aside("rule_records")
+    if count := rejected.read().count():
+        log.warning("%d records were rejected; see %s", count, rejected.path)
 
 
 def _run(options: argparse.Namespace) -> list[str]:
     """Land and load the responses in a data folder, then update the history, the marts and the quality report."""
     spark = _session()
     responses = read_input(spark, options.data_dir, "api_responses")
-    return build.run(Warehouse(spark, options.warehouse), responses, read_rules(spark, options.data_dir))
+    return build.run(Warehouse(spark, options.warehouse), responses, _skill_rules(spark, options))
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -51,23 +66,30 @@ def _watch(options: argparse.Namespace) -> None:
     WATCH_TARGETS[options.into](Warehouse(spark, options.warehouse), arrivals, options.every).awaitTermination()
 
 
+def _update(options: argparse.Namespace) -> list[str]:
+    """Merge newly loaded files into the history, rebuild the marts and check them."""
+    spark = _session()
+    return build.update(Warehouse(spark, options.warehouse), _skill_rules(spark, options))
+
+
 def _build(options: argparse.Namespace) -> None:
-    """Rebuild all models, or some, from the warehouse's raw table and the skill rules in a data folder."""
+    """Rebuild all models, or some, from the whole raw table."""
     spark = _session()
     warehouse = Warehouse(spark, options.warehouse)
+    if "posting_history" in options.models and not warehouse.raw.exists():
+        raise SystemExit(f"{warehouse.root} has no raw table to rebuild the history from.")
     sightings = stage_jobs(warehouse.raw.read(), options.strict)
-    build.build_models(warehouse, sightings, read_rules(spark, options.data_dir), options.models)
+    build.build_models(warehouse, sightings, _skill_rules(spark, options), options.models)
 
 
 def _check(options: argparse.Namespace) -> list[str]:
-    """Run the data checks on a built warehouse and the taxonomy in a data folder."""
+    """Run the data checks on a built warehouse."""
     spark = _session()
     warehouse = Warehouse(spark, options.warehouse)
-    taxonomy = read_rules(spark, options.data_dir).taxonomy
-    return build.check_warehouse(warehouse, stage_jobs(warehouse.raw.read()), taxonomy)
+    return build.check_warehouse(warehouse, stage_jobs(warehouse.raw.read()), _skill_rules(spark, options).taxonomy)
 
 
-def _job(options: argparse.Namespace) -> None:
+def _job(options: argparse.Namespace) -> list[str]:
     """Run one ready-made job, and show its result or write it as Parquet."""
     job = all_jobs()[options.name]
     if options.warehouse and "warehouse_dir" not in inspect.signature(job).parameters:
@@ -77,6 +99,7 @@ def _job(options: argparse.Namespace) -> None:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=60)
+    return failed_checks(result) if "should_error" in result.columns else []
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -89,30 +112,35 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _skill_rules(spark: SparkSession, options: argparse.Namespace) -> SkillRules:
+    return read_rules(spark, options.rules or options.warehouse)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hiremart", description="A job-posting warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: object, *arguments: str) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *arguments: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for argument in arguments:
             subparser.add_argument(argument)
         return subparser
 
-    add("run", _run, "data_dir", "warehouse")
+    add("rules", _rules, "csv_dir", "warehouse")
+    run = add("run", _run, "data_dir", "warehouse")
 
     load, watch = add("load", _load, "landing", "warehouse"), add("watch", _watch, "landing", "warehouse")
     for subparser in (load, watch):
         subparser.add_argument("--layout", choices=LANDING_LAYOUTS, default="objects")
     watch.add_argument("--into", choices=WATCH_TARGETS, default="raw")
-    watch.add_argument("--every", help="keep running with this pause, such as '1 minute'; by default, catch up and stop")
+    watch.add_argument("--every", help="keep running with this pause, such as '1 minute'; else catch up and stop")
 
-    rebuild = add("build", _build, "data_dir", "warehouse")
+    update, rebuild = add("update", _update, "warehouse"), add("build", _build, "warehouse")
     rebuild.add_argument("--models", nargs="+", choices=build.MODELS, default=build.MODELS)
     rebuild.add_argument("--strict", action="store_true", help="stop at a value that staging can't convert")
-
-    add("check", _check, "data_dir", "warehouse")
+    for subparser in (run, update, rebuild, add("check", _check, "warehouse")):
+        subparser.add_argument("--rules", help="a data folder with the skill rules, if the warehouse has none")
 
     job = add("job", _job)
     job.add_argument("name", choices=all_jobs(), metavar="name")

@@ -23,12 +23,22 @@ def with_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
     If a name repeats within an object, the last one counts. Spark offers that only as a session setting,
     which this switches on.
     """
+    return rows.withColumn(name, F.get(_parsed(rows, text), 0))
+
+
+def where_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+    """`with_json` for the readable rows only. A filter on the new column would parse each text twice."""
+    return rows.withColumn(name, F.explode(_parsed(rows, text)))
+
+
+def _parsed(rows: DataFrame, text: ColumnOrName) -> Column:
+    """An array of the one value in the text; empty or null for any other text."""
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Putting a marker behind the text makes it read, and so reject,
     # anything that trails.
     marked = F.try_parse_json(F.concat(F.lit("[["), as_column(text), F.lit(",0]]")))
     complete = F.filter(marked.try_cast("array<array<variant>>"), lambda values: F.size(values) == 2)
-    return rows.withColumn(name, F.get(F.get(complete, 0), 0))
+    return F.transform(complete, lambda values: values[0])
 
 
 def opens_object(text: ColumnOrName) -> Column:

@@ -44,6 +44,11 @@ def uid_collision_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate.toDF("job_uids", "colliding_uids", "multiple_employer_rate", "exceeds_limit")
 
 
+def check_posting_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find postings with several titles or places, where job id and employer may not name a single job."""
+    return keys.functional_dependency(_sightings(spark, data_dir), POSTING, ["job_title", *LOCATION])
+
+
 def check_required_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Set aside, whole, the sightings that lack an id, a title or an employer, and list them."""
     required = REQUIRED_COLUMNS["job_sightings"]

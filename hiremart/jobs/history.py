@@ -13,10 +13,12 @@ from hiremart.plans.postings import read_postings
 from hiremart.plans.staging import stage_jobs
 from hiremart.plans.warehouse import Warehouse
 from hiremart.quality.profiles import column_changes
+from hiremart.reports import feed
 from hiremart.sources.inputs import read_input
 from hiremart.sources.tables import Table
 
 _HEADLINE = (POSTING_KEY, *GRAIN, "job_id", "job_title", "job_publisher", "min_salary", "max_salary")
+_OFTEN_MISSING = ("job_city", "min_salary", "is_remote")
 
 
 def posting_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -66,6 +68,13 @@ def surrogate_key_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.key_migration(read_input(spark, data_dir, "job_sightings"))
 
 
+def publisher_choice_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often keeping one publisher per scrape loses a city, a salary or a remote flag."""
+    scrapes = history.as_scrapes(read_input(spark, data_dir, "job_sightings"))
+    winners = history.pick_winners(scrapes, [*GRAIN, "job_publisher", *_OFTEN_MISSING])
+    return feed.publisher_choice_losses(scrapes, winners, _OFTEN_MISSING)
+
+
 def _history_table(warehouse_dir: str | None, sightings: DataFrame) -> Table:
     table = Warehouse(sightings.sparkSession, warehouse_dir).history
     table.create_if_missing(history.posting_history(sightings))

@@ -56,6 +56,11 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.schema_drift(read_input(spark, data_dir, "raw_jobs"))
 
 
+def staging_conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the values that staging can't convert, to see which are worth supporting."""
+    return feed.conversion_losses(read_input(spark, data_dir, "raw_jobs"))
+
+
 def high_water_mark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many late rows a daily refresh by high-water mark loses, to choose its lookback."""
     return feed.high_water_mark_losses(read_input(spark, data_dir, "job_sightings"))

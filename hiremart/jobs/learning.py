@@ -7,10 +7,8 @@ from hiremart.learning.phrase_suggestions import suggest_phrases
 from hiremart.learning.role_model import predict_roles
 from hiremart.learning.salary_model import predict_pay
 from hiremart.learning.skill_clusters import cluster_postings
-from hiremart.plans.history import as_scrapes
 from hiremart.plans.marts import LOCATION
 from hiremart.plans.postings import read_postings
-from hiremart.plans.skills import descriptions
 from hiremart.reports.salaries import PAY_COLUMNS
 from hiremart.sources.inputs import read_input
 
@@ -33,8 +31,7 @@ def cluster_postings_by_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_taxonomy_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose tools and spellings that descriptions use and the taxonomy lacks."""
-    texts = descriptions(as_scrapes(read_input(spark, data_dir, "job_sightings")))
-    return suggest_phrases(texts, read_input(spark, data_dir, "skill_lookup"))
+    return suggest_phrases(read_input(spark, data_dir, "job_sightings"), read_input(spark, data_dir, "skill_lookup"))
 
 
 def resolve_employer_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that build the star schema, whole or one table at a time."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,12 @@ def run_ingest_to_marts(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return inventory.posting_summary(warehouse.mart("snapshot_fact").read(), warehouse.mart("skill_bridge").read())
 
 
-def build_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build every layer from the raw documents, and count what each one holds."""
+def build_star_schema(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, models: Sequence[str] = build.MODELS
+) -> DataFrame:
+    """Build every layer from the raw documents, or rerun some `models`, and count what each one holds."""
     warehouse, staged = Warehouse(spark, warehouse_dir), stage_jobs(read_input(spark, data_dir, "raw_jobs"))
-    build.build_models(warehouse, staged, read_rules(spark, data_dir))
+    build.build_models(warehouse, staged, read_rules(spark, data_dir), models)
     return inventory.table_sizes(warehouse, staged)
 
 
@@ -51,7 +54,8 @@ def dim_skills(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
 
 def skill_bridge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the bridge between postings and the skills that their descriptions mention."""
-    return _publish(warehouse_dir, "skill_bridge", marts.skill_bridge(read_postings(spark, data_dir).tags()))
+    texts = skills.descriptions(read_postings(spark, data_dir).history("job_description"))
+    return _publish(warehouse_dir, "skill_bridge", marts.skill_bridge(read_rules(spark, data_dir).tag(texts)))
 
 
 def snapshot_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -120,6 +120,12 @@ def posting_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.change_history(read_postings(spark, data_dir).history(*activity.VERSIONED_COLUMNS))
 
 
+def reposted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the adverts that came back under a new job id."""
+    postings = read_postings(spark, data_dir)
+    return activity.reposts(postings.scrapes(), postings.latest(*activity.OPENING, "job_description"))
+
+
 def employer_hiring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each employer's hiring."""
     return employers.hiring_summary(read_postings(spark, data_dir).history("job_title", "is_remote", *LOCATION))

@@ -7,94 +7,98 @@ from hiremart.functions.text import has_text, without_accents, words
 from hiremart.operators.joins import join_null_safe, without_keys
 from hiremart.operators.ranking import deduplicate
 from hiremart.operators.unions import union_all
-from hiremart.plans.history import POSTING_KEY
 from hiremart.scratch import materialize
 
 MAX_PHRASE_WORDS = 3
+MIN_KNOWN_COMPANY = 0.5
 MIN_EMBEDDED_LENGTH = 4
 MAX_AFFIX_LENGTH = 8
 
-_END_OF_CLAUSE = r"[\r\n\t():;•]|[.!?](?!\S)|(?<!\S)[-*] "
-_BETWEEN_ITEMS = r",? (?:and|or) |[,/]"
+# Words that lead into or out of an enumeration and are never part of an item.
+STOP_WORDS = (
+    "a an are as at equivalent etc for from in including is like of on other preferred required should similar such"
+    " that the to using we will with you"
+).split()
+
+_END_OF_CLAUSE = rf"[\r\n\t():;•]|[.!?](?!\S)|(?<!\S)(?:[-*]|{'|'.join(STOP_WORDS)})(?![^\s.,])"
+_BETWEEN_ITEMS = r" (?:and|or) |[,/]"
 _SHORT_ITEM = rf"\A[^ ]+(?: +[^ ]+){{0,{MAX_PHRASE_WORDS - 1}}}(?<!…)\z"
 
 
-def suggest_phrases(descriptions: DataFrame, taxonomy: DataFrame, min_postings: int = 3) -> DataFrame:
+def suggest_phrases(sightings: DataFrame, taxonomy: DataFrame, min_descriptions: int = 3) -> DataFrame:
     """Lower-case phrases that the taxonomy lacks, most promising first. Their `kind` is one of:
 
     - 'new_tool': listed in among known skills; `related_skill` is its most frequent neighbour;
     - 'spelling': a known phrase with other spacing, punctuation or accents;
     - 'look_alike': a word that starts or ends with a known phrase, and may or may not mean the same.
 
-    `postings` counts the postings that show this. `score`, up to 1, is for a new tool the share of those with a
-    known neighbour, and otherwise the share of the phrase that the known one makes up.
+    `descriptions` counts the distinct texts that show this, so copies of one advert prove nothing. `score`, up
+    to 1, is for a new tool the share of those with a known neighbour, and otherwise the share of the phrase that
+    the known one makes up.
     """
-    known = materialize(_known_phrases(taxonomy))
-    found = union_all([_from_lists(descriptions, known), _look_alikes(descriptions, known)])
-    best_first = [F.col("kind") == "look_alike", F.desc(F.col("postings") * F.col("score"))]
-    proposals = deduplicate(found.where(F.col("postings") >= min_postings), ["phrase"], [*best_first, "related_skill"])
-    return proposals.orderBy(*best_first, "phrase")
+    texts, known = sightings.select("job_description").distinct(), materialize(_known_phrases(taxonomy))
+    found = union_all([_from_lists(texts, known), _look_alikes(texts, known)])
+    supported = found.where(F.col("descriptions") >= min_descriptions)
+    best_first = [F.col("kind") == "look_alike", F.desc(F.col("descriptions") * F.col("score"))]
+    return deduplicate(supported, ["phrase"], [*best_first, "related_skill"]).orderBy(*best_first, "phrase")
 
 
 def _known_phrases(taxonomy: DataFrame) -> DataFrame:
-    """Each `phrase` that a list may hold of a known `skill`. One with a slash falls apart there as it does here."""
+    """The items that known phrases and names fall into when read like a description, each with its `skill`."""
     texts = taxonomy.select("skill_name", F.explode(F.array("match_text", "skill_name")).alias("text"))
-    pieces = texts.select("skill_name", F.explode(_items(F.lower("text"))).alias("phrase"))
+    pieces = _enumerations(texts, "text").select("skill_name", F.explode("items").alias("phrase"))
     return pieces.groupBy("phrase").agg(F.min(F.when(has_text("skill_name"), F.col("skill_name"))).alias("skill"))
 
 
-def _from_lists(descriptions: DataFrame, known: DataFrame) -> DataFrame:
-    """Unknown items of enumerations.
+def _enumerations(rows: DataFrame, text: str) -> DataFrame:
+    """One row per clause of the text, cut into its lower-case `items`."""
+    clauses = rows.withColumn(text, F.explode(F.split(F.lower(text), _END_OF_CLAUSE)))
+    items = F.transform(F.split(text, _BETWEEN_ITEMS), lambda item: F.trim(item))
+    return clauses.withColumn("items", F.array_remove(items, "")).drop(text)
 
-    Tools are listed in any order, so one must stand both before and after known skills. That rules out stock
-    endings such as 'or similar'.
-    """
-    clauses = descriptions.select(POSTING_KEY, F.explode(F.split(F.lower("job_description"), _END_OF_CLAUSE)).alias("clause"))
-    lists = clauses.where(F.col("clause").rlike(_BETWEEN_ITEMS)).select(POSTING_KEY, _items(F.col("clause")).alias("items"))
-    mentions = lists.select(POSTING_KEY, "items", F.posexplode_outer("items").alias("at", "phrase"))
-    mentions = without_keys(mentions.where(F.col("phrase").rlike(_SHORT_ITEM)), known, ["phrase"])
+
+def _unknown_items(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per text and unknown `phrase` that it enumerates, with a skill right next to it as `neighbour`."""
+    lists = _enumerations(texts.withColumn("text_id", F.xxhash64("job_description")), "job_description")
+    listed = lists.select("*", F.posexplode(F.when(F.size("items") > 1, F.col("items"))).alias("at", "phrase"))
+    mentions = without_keys(listed, known, ["phrase"]).where(F.col("phrase").rlike(_SHORT_ITEM))
     for side, step in (("before", -1), ("after", 1)):
-        neighbours = mentions.withColumn(side, F.get("items", F.col("at") + step))
-        mentions = join_null_safe(neighbours, known.toDF(side, f"skill_{side}"), [side], "left")
-    postings = mentions.groupBy("phrase", POSTING_KEY).agg(
-        F.min("skill_before").alias("before"), F.min("skill_after").alias("after")
-    )
-    neighbour = F.coalesce("before", "after")
-    items = postings.groupBy("phrase").agg(
-        F.count("*").alias("postings"),
-        (F.count(neighbour) / F.count("*")).alias("company"),
-        (F.least(F.count("before"), F.count("after")) > 0).alias("on_both_sides"),
-        F.mode(neighbour, deterministic=True).alias("neighbour"),
+        adjacent = mentions.withColumn("item", F.get("items", F.col("at") + step))
+        mentions = join_null_safe(adjacent, known.toDF("item", side), ["item"], "left")
+    return mentions.groupBy("phrase", "text_id").agg(F.min(F.coalesce("before", "after")).alias("neighbour"))
+
+
+def _from_lists(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """New tools and spellings among the unknown items. One word of a known phrase, cut off by a line break, is neither."""
+    items = _unknown_items(texts, known).groupBy("phrase").agg(
+        F.count("*").alias("descriptions"),
+        (F.count("neighbour") / F.count("*")).alias("company"),
+        F.mode("neighbour", deterministic=True).alias("neighbour"),
     )
+    fragments = known.select(F.explode(F.split("phrase", " ")).alias("phrase"))
     spellings = known.groupBy(_letters("phrase").alias("letters")).agg(F.min("skill").alias("skill"))
-    judged = items.withColumn("letters", _letters("phrase")).join(spellings, "letters", "left")
+    whole = without_keys(items, fragments, ["phrase"]).withColumn("letters", _letters("phrase"))
     is_spelling = F.col("skill").isNotNull()
-    return judged.where(is_spelling | F.col("on_both_sides")).select(
+    judged = whole.join(spellings, "letters", "left").where(is_spelling | (F.col("company") >= MIN_KNOWN_COMPANY))
+    return judged.select(
         "phrase",
         F.when(is_spelling, "spelling").otherwise("new_tool").alias("kind"),
         F.coalesce("skill", "neighbour").alias("related_skill"),
-        "postings",
+        "descriptions",
         F.when(is_spelling, 1.0).otherwise(F.col("company")).alias("score"),
     )
 
 
-def _look_alikes(descriptions: DataFrame, known: DataFrame) -> DataFrame:
+def _look_alikes(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Unknown words that become a known phrase when a few letters are cut off one end."""
-    mentions = descriptions.select(POSTING_KEY, F.explode(words("job_description")).alias("phrase"))
-    long_words = mentions.where(F.length("phrase") > MIN_EMBEDDED_LENGTH)
-    vocabulary = without_keys(long_words.select("phrase").distinct(), known, ["phrase"])
     length = F.length("phrase")
+    mentions = texts.select(F.explode(words("job_description")).alias("phrase")).where(length > MIN_EMBEDDED_LENGTH)
+    vocabulary = without_keys(mentions.groupBy("phrase").agg(F.count("*").alias("descriptions")), known, ["phrase"])
     sizes = F.sequence(F.greatest(length - MAX_AFFIX_LENGTH, F.lit(MIN_EMBEDDED_LENGTH)), length - 1)
     cores = F.flatten(F.transform(sizes, lambda size: F.array(F.left("phrase", size), F.right("phrase", size))))
-    related = vocabulary.withColumn("core", F.explode(cores)).join(known.dropna().toDF("core", "related_skill"), "core")
-    counted = join_null_safe(long_words, related, ["phrase"]).groupBy("phrase", "related_skill").agg(
-        F.count_distinct(POSTING_KEY).alias("postings"), F.max(F.length("core") / length).alias("score")
-    )
-    return counted.withColumn("kind", F.lit("look_alike"))
-
-
-def _items(text: Column) -> Column:
-    return F.array_remove(F.transform(F.split(text, _BETWEEN_ITEMS), lambda item: F.trim(item)), "")
+    skills = known.dropna().toDF("core", "related_skill")
+    related = join_null_safe(vocabulary.withColumn("core", F.explode(cores)), skills, ["core"])
+    return related.withColumns({"kind": F.lit("look_alike"), "score": F.length("core") / length}).drop("core")
 
 
 def _letters(phrase: str) -> Column:

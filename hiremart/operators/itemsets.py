@@ -42,24 +42,32 @@ def frequent_itemsets(baskets: DataFrame, items: str, min_baskets: int) -> DataF
     would instead build, in a single task, a tree of all the baskets that hold a popular item.
     """
     weighted = baskets.groupBy(F.col(items).alias("rest")).agg(F.count("*").alias("weight"))
-    levels = []
-    with temporary_folder(baskets.sparkSession, "itemsets") as folder:
-        growing = materialize(weighted, folder).withColumn("prefix", F.slice("rest", 1, 0))
+    spark, levels = baskets.sparkSession, []
+    with temporary_folder(spark, "itemsets") as folder:
+        # Baskets are tiny but costly, so their size on disk says little about how many tasks they deserve.
+        spread = materialize(weighted.repartition(spark.sparkContext.defaultParallelism, "rest"), folder)
+        growing = spread.withColumn("prefix", F.slice("rest", 1, 0))
         while True:
-            extended = growing.select("prefix", F.explode("rest").alias("item"), "weight")
-            counts = extended.groupBy("prefix", "item").agg(F.sum("weight").alias("baskets"))
-            levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
-            # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
-            if levels[-1].count() <= len(levels):
+            levels.append(materialize(_frequent_extensions(growing, min_baskets)))
+            branching = levels[-1].where(F.size("counts") > 1)
+            if branching.isEmpty():
                 break
-            growing = _grow(growing, levels[-1])
-    return union_all(levels).select(F.array_append("prefix", F.col("item")).alias("itemset"), "baskets")
+            growing = _grow(growing, branching)
+    found = union_all(levels).select("prefix", F.explode("counts").alias("item", "baskets"))
+    return found.select(F.array_append("prefix", F.col("item")).alias("itemset"), "baskets")
 
 
-def _grow(growing: DataFrame, frequent: DataFrame) -> DataFrame:
+def _frequent_extensions(growing: DataFrame, min_baskets: int) -> DataFrame:
+    """Per `prefix`, the `counts` of the items that follow it often enough."""
+    extended = growing.select("prefix", F.explode("rest").alias("item"), "weight")
+    counts = extended.groupBy("prefix", "item").agg(F.sum("weight").alias("baskets"))
+    frequent = counts.where(F.col("baskets") >= min_baskets).groupBy("prefix")
+    return frequent.agg(F.map_from_entries(F.collect_list(F.struct("item", "baskets"))).alias("counts"))
+
+
+def _grow(growing: DataFrame, extensions: DataFrame) -> DataFrame:
     """Move each frequent next item into the prefix, keeping only later items that are frequent there too."""
-    options = frequent.groupBy("prefix").agg(F.collect_list("item").alias("options"))
-    pruned = join_null_safe(growing, options, ["prefix"]).withColumn("rest", F.array_intersect("rest", "options"))
+    pruned = join_null_safe(growing, extensions, ["prefix"]).withColumn("rest", F.array_intersect("rest", F.map_keys("counts")))
     chosen = pruned.select("prefix", "rest", "weight", F.posexplode_outer("rest").alias("at", "item"))
     return chosen.where(F.col("at") < F.size("rest") - 1).select(
         F.array_append("prefix", F.col("item")).alias("prefix"),

@@ -83,6 +83,14 @@ def update_history(warehouse: Warehouse) -> None:
         merged.append(unmerged)
 
 
+def update(warehouse: Warehouse, rules: SkillRules) -> list[str]:
+    """Bring the history and the marts up to date with the raw table. Returns the names of the failed checks."""
+    update_history(warehouse)
+    sightings = stage_jobs(warehouse.raw.read())
+    build_models(warehouse, sightings, rules, (STAGING_VIEW, *MARTS))
+    return check_warehouse(warehouse, sightings, rules.taxonomy)
+
+
 def run(warehouse: Warehouse, responses: DataFrame, rules: SkillRules) -> list[str]:
     """Land, load, confirm, merge, rebuild the marts and check them. Returns the names of the failed checks.
 
@@ -91,7 +99,4 @@ def run(warehouse: Warehouse, responses: DataFrame, rules: SkillRules) -> list[s
     land_responses(warehouse, responses)
     load_files(warehouse, warehouse.landing.read(warehouse.raw.partitions_of(unloaded_files(warehouse))))
     confirm_loaded(warehouse)
-    update_history(warehouse)
-    sightings = stage_jobs(warehouse.raw.read())
-    build_models(warehouse, sightings, rules, (STAGING_VIEW, *MARTS))
-    return check_warehouse(warehouse, sightings, rules.taxonomy)
+    return update(warehouse, rules)

@@ -11,15 +11,13 @@ from hiremart.plans.manifests import missing_files
 from hiremart.plans.raw import raw_rows, split_files
 from hiremart.plans.responses import landing_objects, object_key, rejected_responses
 from hiremart.plans.skills import SkillRules
-from hiremart.plans.warehouse import Warehouse
+from hiremart.plans.warehouse import RULE_TABLES, Warehouse
 from hiremart.quality.report import require_none
 from hiremart.scratch import cached
 from hiremart.session import run_together
 from hiremart.sources.csv_files import parse_csv
 from hiremart.sources.inputs import SCHEMAS
 
-RULE_TABLES = ("skill_lookup", "skill_exclusions")
-
 
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> list[str]:
     """Land the usable responses, list their keys by run and set the others aside. Returns the ingest dates."""
@@ -54,7 +52,7 @@ def set_aside_unreadable(warehouse: Warehouse, split: DataFrame) -> None:
     """Keep, once each, the files in which `split_files` found no JSON object or array."""
     unreadable = split.where(F.col("unreadable_content").isNotNull())
     files = unreadable.select("filename", F.col("unreadable_content").alias("content")).distinct()
-    warehouse.set_aside("files").append_unknown(files, ["filename"])
+    warehouse.unreadable_files.append_unknown(files, ["filename"])
 
 
 def confirm_loaded(warehouse: Warehouse) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiremart.plans.history import GRAIN, HISTORY_COLUMNS, POSTING_KEY, as_scrapes, latest_state, pick_winners
 from hiremart.plans.skills import SkillRules, descriptions, skill_names, skill_sets
-from hiremart.plans.warehouse import Warehouse
+from hiremart.plans.warehouse import RULE_TABLES, Warehouse
 from hiremart.sources.inputs import read_input
 
 
@@ -86,9 +86,12 @@ def read_postings(spark: SparkSession, folder: str) -> Postings:
     return StoredPostings(warehouse) if warehouse.history.exists() else SightedPostings(spark, folder)
 
 
-def read_rules(spark: SparkSession, data_dir: str) -> SkillRules:
-    """The skill rules among the input tables."""
-    return SkillRules(read_input(spark, data_dir, "skill_lookup"), read_input(spark, data_dir, "skill_exclusions"))
+def read_rules(spark: SparkSession, folder: str) -> SkillRules:
+    """The skill rules in `folder`: those loaded into a warehouse, or else the input tables."""
+    stored = [Warehouse(spark, folder).rules(name) for name in RULE_TABLES]
+    if any(table.exists() for table in stored):
+        return SkillRules(*(table.read() for table in stored))
+    return SkillRules(*(read_input(spark, folder, name) for name in RULE_TABLES))
 
 
 def _with_keys(columns: tuple[str, ...]) -> list[str]:

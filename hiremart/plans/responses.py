@@ -10,6 +10,7 @@ from hiremart.functions.documents import (
     opens_object,
     repair_surrogates,
     string_at,
+    where_json,
     with_json,
 )
 from hiremart.functions.times import format_instant, utc_clock
@@ -23,26 +24,27 @@ SOURCE = "listing-feed"
 API_NAME = "job-search"
 
 
-def with_document(responses: DataFrame) -> DataFrame:
-    """Add the parsed body as `document`, which is null unless it is a JSON object."""
-    return with_json(responses, "document", F.when(opens_object("body"), F.col("body")))
+def is_success() -> Column:
+    """Whether the service accepted the request within the allowed attempts."""
+    return (F.col("http_status") == 200) & (F.col("attempt") <= MAX_ATTEMPTS)
 
 
-def rejection() -> Column:
-    """Why a response with a `document` column can't be used; null if it can."""
+def with_rejection(responses: DataFrame) -> DataFrame:
+    """Add why a response can't be used, or null if it is a success whose body is a JSON object."""
     status = F.col("http_status")
-    return (
-        F.when(status.isNull(), "no_connection")
+    rejection = (
+        F.when(is_success(), F.when(F.col("document").isNull(), "unreadable"))
+        .when(status.isNull(), "no_connection")
         .when(status != 200, "http_error")
-        .when(F.col("attempt") > MAX_ATTEMPTS, "too_many_attempts")
-        .when(F.col("document").isNull(), "unreadable")
+        .otherwise("too_many_attempts")
     )
+    parsed = with_json(responses, "document", F.when(opens_object("body"), F.col("body")))
+    return parsed.select(*responses.columns, rejection.alias("rejection"))
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """The responses that can't be used, whole, with their `rejection`."""
-    judged = with_document(responses).select(*responses.columns, rejection().alias("rejection"))
-    return judged.where(F.col("rejection").isNotNull())
+    return with_rejection(responses).where(F.col("rejection").isNotNull())
 
 
 def object_key() -> Column:
@@ -66,13 +68,11 @@ def stamp_envelope(document: Column, fetched_at: Column, source: str = SOURCE, a
 
 def landing_objects(responses: DataFrame, source: str = SOURCE, api_name: str = API_NAME) -> DataFrame:
     """The usable responses, repaired and stamped: `object_key`, `run_id`, `content`. A key's latest one wins."""
-    usable = with_document(responses).where(rejection().isNull()).drop("document")
-    keyed = usable.withColumn("object_key", object_key())
-    winners = deduplicate(keyed, ["object_key"], [F.desc("fetched_at"), F.desc("request_id")])
+    candidates = responses.where(is_success() & opens_object("body")).withColumn("object_key", object_key())
+    usable = where_json(candidates, "document", repair_surrogates("body"))
+    winners = deduplicate(usable, ["object_key"], [F.desc("fetched_at"), F.desc("request_id")])
     content = stamp_envelope(F.col("document"), F.col("fetched_at"), source, api_name)
-    return with_json(winners, "document", repair_surrogates("body")).select(
-        "object_key", "run_id", content.alias("content")
-    )
+    return winners.select("object_key", "run_id", content.alias("content"))
 
 
 def describe_landed(objects: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def describe_landed(objects: DataFrame) -> DataFrame:
 
 def repaired_documents(responses: DataFrame) -> DataFrame:
     """The bodies that are JSON objects, repaired. `damaged_body` keeps the original of those that changed."""
-    readable = with_document(responses).where(F.col("document").isNotNull())
+    readable = where_json(responses.where(opens_object("body")), "document", "body")
     repaired = readable.select("request_id", repair_surrogates("body").alias("repaired"), "body")
     return repaired.select(
         "request_id", F.col("repaired").alias("body"), F.nullif("body", "repaired").alias("damaged_body")

@@ -9,6 +9,7 @@ from hiremart.sources.inputs import SCHEMAS
 from hiremart.sources.landing import BundleFolder, by_ingest_date
 from hiremart.sources.tables import Partitioning, Table
 
+RULE_TABLES = ("skill_lookup", "skill_exclusions")
 MARTS = ("dim_employer", "dim_location", "dim_skills", "skill_bridge", "snapshot_fact")
 
 
@@ -38,6 +39,11 @@ class Warehouse:
         """Every document ever loaded; only appended to."""
         return self.table("raw/raw_jobs", by_ingest_date("filename"), SCHEMAS["raw_jobs"])
 
+    @property
+    def unreadable_files(self) -> Table:
+        """Landed files that hold neither a JSON object nor an array."""
+        return self.table("set_aside/files", by_ingest_date("filename"))
+
     @property
     def merged_files(self) -> Table:
         """The raw table's files whose jobs are in the history."""
@@ -59,7 +65,7 @@ class Warehouse:
         return self.table(f"marts/{name}")
 
     def rules(self, name: str) -> Table:
-        """`skill_lookup` or `skill_exclusions`."""
+        """One of `RULE_TABLES`."""
         return self.table(f"rules/{name}")
 
     def set_aside(self, name: str) -> Table:

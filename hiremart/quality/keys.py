@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.arithmetic import safe_divide
 from hiremart.functions.keys import UNKNOWN, normalize_label
 from hiremart.operators.joins import without_keys
+from hiremart.operators.reshape import unpivot
 
 # The share of ambiguous job ids that is tolerated, just above what the feed normally shows.
 MAX_COLLISION_RATE = 0.03
@@ -51,6 +52,15 @@ def dimension_coverage(source: DataFrame, dimension: DataFrame, labels: Sequence
     return without_keys(spellings.withColumns(comparable), members, list(comparable)).drop(*comparable)
 
 
+def functional_dependency(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each key and `column_name` with several `distinct_values` besides null, and the `lowest` and `highest`."""
+    cells = unpivot(rows.select(*key, *columns).distinct(), exclude=key, field_name="column_name")
+    variety = cells.groupBy(*key, "column_name").agg(
+        F.count_distinct("value").alias("distinct_values"), F.min("value").alias("lowest"), F.max("value").alias("highest")
+    )
+    return variety.where(F.col("distinct_values") > 1)
+
+
 def key_collision_rate(rows: DataFrame, key: str, attribute: str, max_rate: float = MAX_COLLISION_RATE) -> DataFrame:
     """One row: how many `keys` there are, how many are `colliding` on `attribute`, their `rate`, `exceeds_limit`.
 

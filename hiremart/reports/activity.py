@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.functions.arithmetic import or_zero
+from hiremart.functions.keys import UNKNOWN, normalize_label
+from hiremart.functions.text import has_text
 from hiremart.functions.times import utc_date
+from hiremart.operators.joins import with_group_totals
 from hiremart.operators.medians import exact_summary
 from hiremart.operators.series import date_spine, generate_series
 from hiremart.operators.windows import SlicedWindow, collapse_runs, hour_slices
@@ -81,8 +84,7 @@ def change_history(history: DataFrame) -> DataFrame:
 
 def overlapping_postings(scrapes: DataFrame, latest: DataFrame) -> DataFrame:
     """The postings still listed when their employer next posted that title in that city, or never dated."""
-    starts = scrapes.groupBy(POSTING_KEY).agg(F.min("scraped_at").alias("lower_bound"))
-    ranges = latest.join(starts, POSTING_KEY).select(
+    ranges = _with_first_seen(latest, scrapes, "lower_bound").select(
         POSTING_KEY, *OPENING, "lower_bound", F.col("scraped_at").alias("upper_bound")
     )
     # Undated postings come last in key order, so the start of the key slices them.
@@ -97,3 +99,27 @@ def overlapping_postings(scrapes: DataFrame, latest: DataFrame) -> DataFrame:
         tie_breaks=[POSTING_KEY],
         slice_by=slices,
     )
+
+
+def reposts(scrapes: DataFrame, latest: DataFrame) -> DataFrame:
+    """The postings that repeat an earlier one of their employer under a new job id, and so inflate the counts.
+
+    Title, city and description must all be the same. Each repost points to the earliest such posting.
+    """
+    employer, description = normalize_label("employer_name"), F.col("job_description")
+    comparable = latest.where(F.col("job_uid").isNotNull() & ~employer.isin(UNKNOWN, "") & has_text(description))
+    advert = F.sha2(F.to_json(F.array(*map(normalize_label, OPENING), description)), 256)
+    adverts = _with_first_seen(comparable.select(POSTING_KEY, *POSTING, advert.alias("advert")), scrapes, "first_seen_at")
+    earliest = {"original": (F.min, F.struct("first_seen_at", POSTING_KEY, "job_uid"))}
+    traced = with_group_totals(adverts.where(F.col("first_seen_at").isNotNull()), ["advert"], earliest, [POSTING_KEY])
+    return traced.where(F.col("job_uid") != F.col("original.job_uid")).select(
+        POSTING_KEY,
+        *POSTING,
+        "first_seen_at",
+        F.col("original")[POSTING_KEY].alias("original_posting_sk"),
+        F.col("original.first_seen_at").alias("original_first_seen_at"),
+    )
+
+
+def _with_first_seen(postings: DataFrame, scrapes: DataFrame, name: str) -> DataFrame:
+    return postings.join(scrapes.groupBy(POSTING_KEY).agg(F.min("scraped_at").alias(name)), POSTING_KEY)

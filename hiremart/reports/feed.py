@@ -1,5 +1,6 @@
 """The health of the feed: requests, payloads, lateness and the worth of each search."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,18 +8,19 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.documents import fields_at, json_type
 from hiremart.functions.times import shifted
+from hiremart.operators.joins import join_null_safe
 from hiremart.operators.windows import SlicedWindow
-from hiremart.plans.history import POSTING_KEY
-from hiremart.plans.responses import rejection, with_document
-from hiremart.plans.staging import JOB_FIELDS, flatten_payload
+from hiremart.plans.history import GRAIN, POSTING_KEY
+from hiremart.plans.responses import with_rejection
+from hiremart.plans.staging import JOB_FIELDS, flatten_payload, unconverted_values
 
 
 def run_outcomes(responses: DataFrame) -> DataFrame:
     """Per ingest run: the requests and retries it spent, and whether each of its searches got a usable answer."""
-    searches = with_document(responses).groupBy("run_id", "search_query").agg(
+    searches = with_rejection(responses).groupBy("run_id", "search_query").agg(
         F.count("*").alias("requests"),
         F.count_if(F.col("attempt") > 1).alias("retries"),
-        F.bool_or(rejection().isNull()).alias("is_answered"),
+        F.bool_or(F.col("rejection").isNull()).alias("is_answered"),
         F.min("fetched_at").alias("started_at"),
         F.max("fetched_at").alias("ended_at"),
     )
@@ -46,6 +48,12 @@ def schema_drift(raw: DataFrame) -> DataFrame:
     )
 
 
+def conversion_losses(raw: DataFrame) -> DataFrame:
+    """Each value that staging turns into null, with the number of jobs and of files that held it."""
+    values = unconverted_values(raw).groupBy("column_name", "value")
+    return values.agg(F.count("*").alias("jobs"), F.count_distinct("file_name").alias("files"))
+
+
 def high_water_mark_losses(sightings: DataFrame, lookback: timedelta = timedelta(days=3)) -> DataFrame:
     """What one incremental run per load date would have skipped for good, without and with a lookback."""
     load_date, scraped_at = F.col("load_timestamp").cast("date").alias("load_date"), F.col("source_ingest_timestamp")
@@ -84,6 +92,23 @@ def search_yield(history: DataFrame) -> DataFrame:
     return totals.join(credits, "search_term", "left").fillna(0)
 
 
+def publisher_choice_losses(scrapes: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per winning publisher: its `history_rows`, the `contested` ones, and for each column the values `lost`.
+
+    A value is lost when the winner has none although another listing in the same scrape had.
+    """
+    offers = scrapes.groupBy(*GRAIN).agg(
+        F.count("*").alias("listings"), *(F.count(column).alias(f"offers_{column}") for column in columns)
+    )
+    lost = {f"lost_{column}": F.col(column).isNull() & (F.col(f"offers_{column}") > 0) for column in columns}
+    winners = join_null_safe(history, offers.where(F.col("listings") > 1), GRAIN, "left")
+    return winners.groupBy("job_publisher").agg(
+        F.count("*").alias("history_rows"),
+        F.count("listings").alias("contested"),
+        *(F.count_if(condition).alias(name) for name, condition in lost.items()),
+    )
+
+
 def publisher_coverage(stacked: DataFrame, source: str) -> DataFrame:
     """Per `source` table and publisher of stacked sightings: the rows, and those with a pay text or a latitude."""
     absent = {name: F.lit(None) for name in ("salary_range", "job_latitude") if name not in stacked.columns}

@@ -66,7 +66,7 @@ def data_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def built(spark, data_dir, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("built")))
-    assert cli.main(["run", data_dir, warehouse.root]) == 0
+    assert cli.main(["run", data_dir, warehouse.root, "--rules", data_dir]) == 0
     return warehouse
 
 
@@ -93,10 +93,10 @@ def test_the_three_questions(spark, built):
 def test_checks_catch_a_damaged_mart_which_is_then_rebuilt_alone(spark, built, data_dir):
     assert built.quality_report.read().where("failures = 0").count() == 37
     built.mart("dim_employer").replace(spark.sql("SELECT 'x' AS employer_sk, 'X' AS employer_name"))
-    assert cli.main(["check", data_dir, built.root]) == 1
+    assert cli.main(["check", built.root, "--rules", data_dir]) == 1
     assert_rows(built.quality_report.read().where("should_error"), [("relationships:snapshot_fact:employer_sk", 6, True, True)])
     before = data_files(built.root)
-    assert cli.main(["build", data_dir, built.root, "--models", "dim_employer"]) == 0
+    assert cli.main(["build", built.root, "--rules", data_dir, "--models", "dim_employer"]) == 0
     assert {file.parent.name for file in before ^ data_files(built.root)} == {"dim_employer"}
     assert_rows(built.mart("dim_employer").read().select("employer_name"), [("ACME",), ("GLOBEX",)])
 
@@ -132,6 +132,16 @@ def test_the_command_line_loads_a_landing_folder(built, warehouse, command):
     assert_same(warehouse.raw.read().drop("load_timestamp"), built.raw.read().drop("load_timestamp"))
 
 
+def test_the_command_line_updates_with_rules_from_csv_files(spark, built, warehouse, tmp_path):
+    (tmp_path / "skill_lookup.csv").write_text("category,name,phrase,type\nTools,Harbor,harbor,standard\n")
+    assert cli.main(["rules", str(tmp_path), warehouse.root]) == 0
+    with pytest.raises(SystemExit, match="no raw table"):
+        cli.main(["build", warehouse.root])
+    warehouse.raw.replace(built.raw.read())
+    assert cli.main(["update", warehouse.root]) == 0
+    assert_rows(reports.skill_demand_by_role(spark, warehouse.root), [("Harbor", 50, 0, 0)])
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, built, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())

@@ -65,7 +65,7 @@ def test_loading_a_folder_of_files_twice(spark, warehouse, tmp_path):
     for _ in range(2):
         ingest.load_files(warehouse, ObjectFolder(spark, str(tmp_path / "in")).read())
     assert_rows(describe_files(warehouse.raw.read()), [("one.json", 1, 2, FETCHED), ("many.json", 2, 2, FETCHED)])
-    assert_rows(warehouse.set_aside("files").read(), [("cut.json", '{"da')])
+    assert_rows(warehouse.unreadable_files.read(), [("cut.json", '{"da')])
 
 
 def test_an_unloaded_file_stops_the_run(spark, warehouse):

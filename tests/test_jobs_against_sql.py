@@ -1,17 +1,23 @@
 """Every job whose result SQL can state returns exactly that, on realistic, awkward and empty input."""
 
+import re
+
 import pytest
 
 from hiremart.jobs import all_jobs
 from hiremart.jobs.sql import statement, statements
-from tests.support import as_tuples, assert_same, run_sql
+from tests.support import as_tuples, assert_same, physical_plan, run_sql
+
+SLOW_OPERATORS = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
 @pytest.mark.parametrize("name", statements())
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
 def test_job_matches_its_sql(spark, request, data, name):
     data_dir = request.getfixturevalue(data)
-    assert_same(all_jobs()[name](spark, data_dir), run_sql(statement(name), data_dir))
+    result = all_jobs()[name](spark, data_dir)
+    assert not re.search(SLOW_OPERATORS, physical_plan(result))
+    assert_same(result, run_sql(statement(name), data_dir))
 
 
 @pytest.mark.parametrize("name", ["postings_by_role", "remote_postings_by_role", "skill_demand_by_role"])

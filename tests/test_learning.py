@@ -13,7 +13,6 @@ from hiremart.learning.role_model import ROLES, predict_roles
 from hiremart.learning.salary_model import predict_pay
 from hiremart.learning.skill_clusters import cluster_postings
 from hiremart.plans.postings import read_postings
-from hiremart.plans.skills import descriptions
 from hiremart.sources.inputs import SCHEMAS, read_input
 from tests.support import as_tuples, assert_rows, assert_same, frame, run_sql
 
@@ -98,9 +97,9 @@ def test_suggestions_tell_tools_from_stock_phrases(spark):
     ]
     taxonomy = [("c", name, name.lower(), "standard") for name in ("Pyrrel", "Plain Writing", "BV/RV")] + [(None,) * 4]
     proposals = suggest_phrases(
-        frame(spark, [(str(at), text) for at, text in enumerate(texts)], "job_posting_sk string, job_description string"),
+        frame(spark, [(text,) for text in texts * 2], "job_description string"),
         frame(spark, taxonomy, SCHEMAS["skill_lookup"]),
-        min_postings=2,
+        min_descriptions=2,
     )
     assert as_tuples(proposals.drop("related_skill")) == [
         ("dagwren", "new_tool", 3, 2 / 3),
@@ -112,10 +111,16 @@ def test_suggestions_tell_tools_from_stock_phrases(spark):
 def test_suggestions_recover_skills_taken_out_of_the_taxonomy(spark, sample_data):
     hidden = ["Rubidrift", "Skelda", "Dicewatch", "Tuskarn", "Cellmark", "Landrafter"]
     taxonomy = read_input(spark, sample_data, "skill_lookup").where(~F.coalesce(F.col("skill_name").isin(hidden), F.lit(False)))
-    proposals = suggest_phrases(descriptions(read_postings(spark, sample_data).history()), taxonomy)
+    proposals = suggest_phrases(read_input(spark, sample_data, "job_sightings"), taxonomy)
     assert {name.lower() for name in hidden} <= {row[0] for row in as_tuples(proposals)[:15]}
 
 
+def test_suggestions_foresee_the_tools_of_the_next_edition(spark, sample_data):
+    sql = f"SELECT match_text FROM ({statement('next_taxonomy')}) WHERE skill_category = 'Tools, new'"
+    proposals = learning.suggest_taxonomy_phrases(spark, sample_data).where("kind = 'new_tool'")
+    assert_rows(proposals.select("phrase"), as_tuples(run_sql(sql, sample_data)))
+
+
 def test_employer_names_merge_only_for_a_reason(spark):
     names = {
         "Müller & Vey": ("Müller & Vey", "none"),

@@ -73,13 +73,13 @@ def stream_in_deliveries(spark, warehouse, stream, last_step):
 def test_streamed_raw_table_equals_a_bulk_load(spark, warehouse, bulk_loaded):
     stream_in_deliveries(spark, warehouse, files.auto_ingest, "load_files")
     assert_same(warehouse.raw.read().drop("load_timestamp"), bulk_loaded.raw.read().drop("load_timestamp"))
-    assert_same(warehouse.set_aside("files").read(), bulk_loaded.set_aside("files").read())
+    assert_same(warehouse.unreadable_files.read(), bulk_loaded.unreadable_files.read())
 
 
 def test_streamed_history_equals_a_rebuild(spark, warehouse, bulk_loaded):
     stream_in_deliveries(spark, warehouse, files.keep_history, "absorb_sightings")
     assert_same(warehouse.history.read(), posting_history(stage_jobs(bulk_loaded.raw.read())))
-    assert_same(warehouse.set_aside("files").read(), bulk_loaded.set_aside("files").read())
+    assert_same(warehouse.unreadable_files.read(), bulk_loaded.unreadable_files.read())
 
 
 def test_a_running_stream_picks_up_single_files_but_not_those_bulk_loaded(spark, warehouse, tmp_path):
