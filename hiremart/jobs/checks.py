@@ -143,7 +143,8 @@ def check_scrape_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_request_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the breaks in the numbering of requests, which point to lost responses."""
-    breaks = sequences.sequential_values(read_input(spark, data_dir, "api_responses").select("request_id"), "request_id")
+    requests = read_input(spark, data_dir, "api_responses").select("request_id")
+    breaks = sequences.sequential_values(requests, "request_id")
     return breaks.withColumn("missing_ids", F.col("request_id") - F.col("previous_request_id") - 1)
 
 

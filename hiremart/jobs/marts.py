@@ -91,10 +91,14 @@ def retag_after_rule_change(spark: SparkSession, data_dir: str, warehouse_dir: s
     new_rules = ingest.load_rules(warehouse, read_input(spark, data_dir, "rule_files"))
     history = read_postings(spark, data_dir).history("job_description")
     tags = materialize(skills.tags_by_edition(history, read_rules(spark, data_dir), new_rules))
-    rebuilt = {"dim_skills": marts.dim_skills(new_rules.taxonomy), "skill_bridge": marts.skill_bridge(tags.where("in_new"))}
+    rebuilt = {
+        "dim_skills": marts.dim_skills(new_rules.taxonomy),
+        "skill_bridge": marts.skill_bridge(tags.where("in_new")),
+    }
     run_together(spark, [partial(warehouse.mart(name).replace, rows) for name, rows in rebuilt.items()])
     changed = tags.where((F.col("in_old") != F.col("in_new")) & has_text("skill_name"))
-    return changed.select(POSTING_KEY, "skill_name", F.when(F.col("in_new"), "added").otherwise("removed").alias("change"))
+    change = F.when(F.col("in_new"), "added").otherwise("removed")
+    return changed.select(POSTING_KEY, "skill_name", change.alias("change"))
 
 
 def _publish(warehouse_dir: str | None, name: str, rows: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 SELECT
     field.key AS field_name,
     CASE field.type
-        WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number'
+        WHEN 'VARCHAR' THEN 'string'
+        WHEN 'BIGINT' THEN 'number' WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number'
         ELSE lower(field.type)
     END AS json_type,
     count(*) AS occurrences,

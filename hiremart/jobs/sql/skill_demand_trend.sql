@@ -16,4 +16,5 @@ SELECT
     this.hundredths / 100 AS skill_percentage,
     (this.hundredths - prior.hundredths) / 100 AS change_points
 FROM cells AS this
-LEFT JOIN cells AS prior ON prior.skill_name = this.skill_name AND prior.month_start = this.month_start - INTERVAL 1 MONTH
+LEFT JOIN cells AS prior
+    ON prior.skill_name = this.skill_name AND prior.month_start = this.month_start - INTERVAL 1 MONTH

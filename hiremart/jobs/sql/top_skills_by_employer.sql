@@ -1,5 +1,7 @@
 -- uses: labelled_history, posting_skills
-WITH totals AS (SELECT employer, count(DISTINCT job_posting_sk) AS employer_postings FROM labelled_history GROUP BY ALL),
+WITH totals AS (
+    SELECT employer, count(DISTINCT job_posting_sk) AS employer_postings FROM labelled_history GROUP BY ALL
+),
 counts AS (
     SELECT employer, skill_name, count(DISTINCT job_posting_sk) AS skill_postings
     FROM labelled_history JOIN posting_skills USING (job_posting_sk) GROUP BY ALL

@@ -7,7 +7,9 @@ WITH null_counts (table_name, column_name, failures) AS (
     UNION ALL SELECT 'dim_location', * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM dim_location) ON *)
     UNION ALL SELECT 'dim_skills', * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM dim_skills) ON *)
     UNION ALL SELECT 'skill_bridge', * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM skill_bridge) ON *)
-    UNION ALL SELECT 'snapshot_fact', * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS('_sk$')) FROM snapshot_fact) ON *)
+    UNION ALL SELECT 'snapshot_fact', * FROM (UNPIVOT (
+        SELECT count(*) - count(COLUMNS('_sk$')) FROM snapshot_fact
+    ) ON *)
     UNION ALL SELECT 'skill_lookup', * FROM (UNPIVOT (
         SELECT count(*) - count(COLUMNS(* EXCLUDE (match_type))) FROM skill_lookup
     ) ON *)
@@ -27,7 +29,8 @@ keys (check_name, key) AS (
         list(json_array(skill_name, match_text)::VARCHAR) FROM skill_lookup
 ),
 repeats AS (
-    SELECT check_name, value FROM (SELECT check_name, unnest(key) AS value FROM keys) GROUP BY ALL HAVING count(value) > 1
+    SELECT check_name, value FROM (SELECT check_name, unnest(key) AS value FROM keys)
+    GROUP BY ALL HAVING count(value) > 1
 ),
 scores (check_name, failures) AS (
     SELECT concat_ws(':', 'not_null', table_name, column_name), failures FROM null_counts
@@ -40,7 +43,8 @@ scores (check_name, failures) AS (
         FROM snapshot_fact ANTI JOIN dim_location USING (location_sk)
     UNION ALL SELECT 'location_coverage', count(*) FROM check_location_coverage
     UNION ALL SELECT 'fact_row_count',
-        (count(DISTINCT (job_posting_sk, scraped_at)) <> (SELECT count(*) FROM snapshot_fact))::BIGINT FROM posting_history
+        (count(DISTINCT (job_posting_sk, scraped_at)) <> (SELECT count(*) FROM snapshot_fact))::BIGINT
+        FROM posting_history
     UNION ALL SELECT 'uid_collisions', exceeds_limit::BIGINT FROM uid_collision_rate
 )
 SELECT *, failures <> 0 AS should_warn, failures <> 0 AS should_error FROM scores

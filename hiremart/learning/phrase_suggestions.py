@@ -69,7 +69,7 @@ def _unknown_items(texts: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _from_lists(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """New tools and spellings among the unknown items. One word of a known phrase, cut off by a line break, is neither."""
+    """New tools and spellings among the unknown items. A word that a line break cut off a known phrase is neither."""
     items = _unknown_items(texts, known).groupBy("phrase").agg(
         F.count("*").alias("descriptions"),
         (F.count("neighbour") / F.count("*")).alias("company"),

@@ -53,5 +53,6 @@ def _temperature(scored: DataFrame) -> float:
     """The temperature at which confidence best predicts being right, by squared error."""
     is_right = (F.col("prediction") == F.col("label")).cast("double")
     trials = scored.withColumn("temperature", F.explode(array_literal(TEMPERATURES, "double")))
-    errors = trials.groupBy("temperature").agg(F.avg((_confidence(F.col("temperature")) - is_right) ** 2).alias("error"))
+    error = F.avg((_confidence(F.col("temperature")) - is_right) ** 2)
+    errors = trials.groupBy("temperature").agg(error.alias("error"))
     return errors.orderBy("error", "temperature").first().temperature

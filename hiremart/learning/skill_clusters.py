@@ -24,7 +24,8 @@ def cluster_postings(
     if (few := collect_if_few(profiles, clusters)) is not None:
         # With a cluster to spare for each profile, there is nothing to learn.
         listed = array_literal(sorted(profile.skills for profile in few), "array<string>")
-        return _with_distances(postings.withColumn("cluster", (F.array_position(listed, F.col("skills")) - 1).cast("int")))
+        own_cluster = F.array_position(listed, F.col("skills")).cast("int") - 1
+        return _with_distances(postings.withColumn("cluster", own_cluster))
     model = _best_model(with_indicators(profiles, "skills", skill_names, "features"), clusters, starts, iterations)
     return _with_distances(model.transform(with_indicators(postings, "skills", skill_names, "features")))
 

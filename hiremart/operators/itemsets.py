@@ -67,7 +67,8 @@ def _frequent_extensions(growing: DataFrame, min_baskets: int) -> DataFrame:
 
 def _grow(growing: DataFrame, extensions: DataFrame) -> DataFrame:
     """Move each frequent next item into the prefix, keeping only later items that are frequent there too."""
-    pruned = join_null_safe(growing, extensions, ["prefix"]).withColumn("rest", F.array_intersect("rest", F.map_keys("counts")))
+    matched = join_null_safe(growing, extensions, ["prefix"])
+    pruned = matched.withColumn("rest", F.array_intersect("rest", F.map_keys("counts")))
     chosen = pruned.select("prefix", "rest", "weight", F.posexplode_outer("rest").alias("at", "item"))
     return chosen.where(F.col("at") < F.size("rest") - 1).select(
         F.array_append("prefix", F.col("item")).alias("prefix"),

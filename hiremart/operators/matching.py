@@ -52,7 +52,8 @@ def _anchored(phrases: DataFrame) -> DataFrame:
 def _folded(texts: DataFrame, text: Column) -> DataFrame:
     """Add the text in lower case, and whether that moves the ends of any of its words."""
     dotted_i, kelvin = _LOWER_TO_ASCII
-    return texts.withColumns({"_folded": F.lower(text), "_words_moved": text.contains(dotted_i) | text.contains(kelvin)})
+    words_moved = text.contains(dotted_i) | text.contains(kelvin)
+    return texts.withColumns({"_folded": F.lower(text), "_words_moved": words_moved})
 
 
 def _anchors_in(text: Column) -> Column:

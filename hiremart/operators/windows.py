@@ -118,12 +118,13 @@ def quantile_slices(rows: DataFrame, column: ColumnOrName) -> Column:
     shares = [step / slices for step in range(1, slices)]
     found = rows.select(position.alias("position")).approxQuantile("position", shares, 0.25 / slices)
     cuts = array_literal(found, "double")
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+
     # A binary search for the number of cuts at or below the value.
     strides = array_literal([2**power for power in reversed(range(slices.bit_length()))], "int")
-    passed = F.aggregate(
-        strides, F.lit(0), lambda at, stride: F.when(F.get(cuts, at + stride - 1) <= position, at + stride).otherwise(at)
-    )
-    return F.when(value.isNotNull(), passed)
+    return F.when(value.isNotNull(), F.aggregate(strides, F.lit(0), advance))
 
 
 def collapse_runs(rows: DataFrame, keys: Sequence[str], instant: str, columns: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from hiremart.operators.joins import with_keys
 from hiremart.plans import marts
 from hiremart.plans.checks import warehouse_checks
 from hiremart.plans.history import GRAIN, posting_history
@@ -73,13 +74,12 @@ def check_warehouse(warehouse: Warehouse, sightings: DataFrame, taxonomy: DataFr
 
 def update_history(warehouse: Warehouse) -> None:
     """Merge into the history the raw files that it doesn't hold yet, however late they were loaded."""
-    raw, merged = warehouse.raw, warehouse.merged_files
+    raw, merged, history = warehouse.raw, warehouse.merged_files, warehouse.history
     with temporary_folder(warehouse.spark, "unmerged") as folder:
         unmerged = materialize(merged.unknown(raw.read().select("filename").distinct(), ["filename"]), folder)
-        # Whole ingest dates are taken again: absorbing a file twice changes nothing, and it saves a join.
-        warehouse.history.recover()
-        days = raw.partitions_of(unmerged) if warehouse.history.exists() else None
-        absorb_sightings(warehouse.history, stage_jobs(raw.read(days)))
+        if not history.create_if_missing(posting_history(stage_jobs(raw.read()))):
+            documents = with_keys(raw.read(raw.partitions_of(unmerged)), unmerged, ["filename"])
+            absorb_sightings(history, stage_jobs(documents))
         merged.append(unmerged)
 
 

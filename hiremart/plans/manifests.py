@@ -44,11 +44,12 @@ def run_statuses(manifests: DataFrame, raw: DataFrame, timeout: timedelta = LOAD
         F.explode_outer("filenames").alias("filename"),
     )
     files = join_null_safe(expected, first_loads(raw), ["filename"], "left")
+    missing = F.when(F.col("load_timestamp").isNull(), F.col("filename"))
     # A run's list of missing files can't outgrow the one reply that named them.
     runs = files.groupBy("run_id", "readable").agg(
         F.count("filename").alias("expected_files"),
         F.count("load_timestamp").alias("loaded_files"),
-        F.sort_array(F.collect_list(F.when(F.col("load_timestamp").isNull(), F.col("filename")))).alias("missing_files"),
+        F.sort_array(F.collect_list(missing)).alias("missing_files"),
         F.bool_or(file_status(timeout) == "late").alias("any_late"),
     )
     readable = F.col("readable")
@@ -58,5 +59,6 @@ def run_statuses(manifests: DataFrame, raw: DataFrame, timeout: timedelta = LOAD
         .when(F.col("any_late"), "timed_out")
         .otherwise("complete")
     )
-    measures = [F.when(readable, F.col(name)).alias(name) for name in ("expected_files", "loaded_files", "missing_files")]
-    return runs.select("run_id", status.alias("status"), *measures)
+    measures = ("expected_files", "loaded_files", "missing_files")
+    known = [F.when(readable, F.col(name)).alias(name) for name in measures]
+    return runs.select("run_id", status.alias("status"), *known)

@@ -8,17 +8,30 @@ from pyspark.sql import functions as F
 from hiremart.functions.times import utc_date
 from hiremart.operators.bounded import collect_few
 from hiremart.operators.incremental import after_high_water_mark, append_new_columns, merge_upsert
+from hiremart.operators.joins import with_keys, without_keys
 from hiremart.operators.unions import union_all
 from hiremart.plans.history import GRAIN, HISTORY_COLUMNS, as_scrapes, pick_winners, posting_history
-from hiremart.scratch import cached, materialize
+from hiremart.scratch import cached, materialize, temporary_folder
 from hiremart.sources.tables import UNDATED, Table
 
 MAX_BATCHES = 100_000
 
 
 def absorb_sightings(history: Table, sightings: DataFrame) -> None:
-    """Merge sightings of any age, so that the table equals a rebuild from everything it has been given."""
-    history.merge(as_scrapes(sightings), lambda stored, scrapes: pick_winners(union_all([stored, scrapes])))
+    """Merge sightings of any age, so that the table equals a rebuild from everything it has been given.
+
+    Nearly all arrivals bring a new key or repeat a stored row. The first are appended and the second dropped,
+    so a date is rewritten only if an arrival beats one of its rows.
+    """
+    if history.create_if_missing(posting_history(sightings)):
+        return
+    with temporary_folder(history.spark, "arrivals") as folder:
+        arrivals = materialize(posting_history(sightings), folder)
+        stored = append_new_columns(history.read(history.partitions_of(arrivals)), arrivals)
+        rivals = materialize(with_keys(stored, arrivals, GRAIN), folder)
+        contests = union_all([rivals, with_keys(arrivals, rivals, GRAIN)])
+        history.merge(pick_winners(contests).subtract(rivals), _replace_rows)
+        history.append(without_keys(arrivals, rivals, GRAIN))
 
 
 def refresh(history: Table, sightings: DataFrame, lookback: timedelta = timedelta()) -> DataFrame:
@@ -78,3 +91,7 @@ def backfill(history: Table, late: DataFrame) -> DataFrame:
 
 def _upsert(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_upsert(stored, updates, GRAIN)
+
+
+def _replace_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    return union_all([without_keys(stored, winners, GRAIN), winners])

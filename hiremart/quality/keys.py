@@ -56,7 +56,9 @@ def functional_dependency(rows: DataFrame, key: Sequence[str], columns: Sequence
     """Each key and `column_name` with several `distinct_values` besides null, and the `lowest` and `highest`."""
     cells = unpivot(rows.select(*key, *columns).distinct(), exclude=key, field_name="column_name")
     variety = cells.groupBy(*key, "column_name").agg(
-        F.count_distinct("value").alias("distinct_values"), F.min("value").alias("lowest"), F.max("value").alias("highest")
+        F.count_distinct("value").alias("distinct_values"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
     )
     return variety.where(F.col("distinct_values") > 1)
 

@@ -27,12 +27,15 @@ def column_profile(
 
 
 def column_changes(rows: DataFrame, before: Sequence[str], delivered: Sequence[str]) -> DataFrame:
-    """Each column of a table that took a delivery: whether it was 'added', has 'vanished' or was 'kept', and its fill."""
+    """Each column of a table after a delivery: how full it is, and whether it is 'added', 'vanished' or 'kept'."""
+
+    def position(column: str) -> Column:
+        return F.lit(rows.columns.index(column) + 1)
 
     def change(column: str) -> Column:
         return F.lit("added" if column not in before else "kept" if column in delivered else "vanished")
 
-    profile = column_profile(rows, rows.columns, position=lambda name: F.lit(rows.columns.index(name) + 1), change=change)
+    profile = column_profile(rows, rows.columns, position=position, change=change)
     counts = [F.col("filled_rows").alias("non_null_rows"), F.col("group_rows").alias("total_rows")]
     return profile.select("column_name", "position", "change", *counts)
 

@@ -109,7 +109,8 @@ def reposts(scrapes: DataFrame, latest: DataFrame) -> DataFrame:
     employer, description = normalize_label("employer_name"), F.col("job_description")
     comparable = latest.where(F.col("job_uid").isNotNull() & ~employer.isin(UNKNOWN, "") & has_text(description))
     advert = F.sha2(F.to_json(F.array(*map(normalize_label, OPENING), description)), 256)
-    adverts = _with_first_seen(comparable.select(POSTING_KEY, *POSTING, advert.alias("advert")), scrapes, "first_seen_at")
+    digests = comparable.select(POSTING_KEY, *POSTING, advert.alias("advert"))
+    adverts = _with_first_seen(digests, scrapes, "first_seen_at")
     earliest = {"original": (F.min, F.struct("first_seen_at", POSTING_KEY, "job_uid"))}
     traced = with_group_totals(adverts.where(F.col("first_seen_at").isNotNull()), ["advert"], earliest, [POSTING_KEY])
     return traced.where(F.col("job_uid") != F.col("original.job_uid")).select(

@@ -98,7 +98,8 @@ def skill_cooccurrence(scrapes: DataFrame, skill_sets: DataFrame, skill_names: S
     # The greatest cell of a row or column is on the diagonal, and counts all postings with that skill.
     margins = {f"postings_{side}": F.max("postings_both").over(Window.partitionBy(f"skill_{side}")) for side in "ab"}
     all_postings = scrapes.select(F.count_distinct(POSTING_KEY)).scalar()
-    lift = F.col("postings_both").cast("double") * all_postings / (F.col("postings_a").cast("double") * F.col("postings_b"))
+    both, with_a, with_b = (F.col(f"postings_{which}").cast("double") for which in ("both", "a", "b"))
+    lift = both * all_postings / (with_a * with_b)
     return cells.withColumns(margins).where(F.col("skill_a") < F.col("skill_b")).withColumn("lift", lift)
 
 

@@ -23,7 +23,8 @@ def parse_csv(files: DataFrame, schema: str) -> DataFrame:
     Columns go by position, whatever the header says. Empty lines are skipped, empty cells become null and
     nothing is trimmed. A record with the wrong number of cells, or a cell of the wrong type, is rejected.
     """
-    lines = F.transform(F.regexp_extract_all("content", F.lit(_RECORD), 0), lambda line: F.regexp_replace(line, r"\r\z", ""))
+    lines = F.regexp_extract_all("content", F.lit(_RECORD), 0)
+    lines = F.transform(lines, lambda line: F.regexp_replace(line, r"\r\z", ""))
     records = files.select("file_name", F.posexplode(F.array_remove(lines, "")).alias("number", "record"))
     # Passing through a generator keeps the optimizer from parsing each column on its own.
     cells = F.inline(F.array(F.from_csv("record", f"{schema}, _malformed string", _CSV_OPTIONS)))

@@ -1,6 +1,7 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
 import json
+from contextlib import closing, suppress
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -31,25 +32,27 @@ class Location:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_marker(self) -> dict | None:
-        """The JSON object in this file; None if the file is missing or was only partly written."""
-        if not self.exists():
-            return None
-        stream = self._system.open(self._handle)
-        try:
-            return json.loads(stream.readAllBytes())
-        except json.JSONDecodeError:
-            return None
-        finally:
-            stream.close()
-
-    def write_marker(self, content: dict) -> None:
-        """Make this file hold a JSON object."""
-        stream = self._system.create(self._handle, True)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
+        """What `write_marker` last stored here, or None."""
+        for file in (self, self._spare()):
+            with suppress(json.JSONDecodeError):
+                return json.loads(file._read())
+        return None
+
+    def write_marker(self, content: dict | None) -> None:
+        """Store a small JSON value. A spare copy is written first, so that one of the two is always whole."""
+        for file in (self._spare(), self):
+            with closing(self._system.create(file._handle, True)) as stream:
+                stream.write(json.dumps(content).encode())
 
     def remove(self) -> None:
         """Delete a working folder. Only for folders that the caller has just made itself."""
         self._system.delete(self._handle, True)
+
+    def _spare(self) -> "Location":
+        return Location(self.spark, f"{self.path}.spare")
+
+    def _read(self) -> bytes:
+        if not self.exists():
+            return b""
+        with closing(self._system.open(self._handle)) as stream:
+            return stream.readAllBytes()

@@ -41,5 +41,6 @@ def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that works off a backlog in batches sized to the cluster."""
-    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    """A stream reader that works off a backlog in batches sized to the cluster, and takes files of any age."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

@@ -9,7 +9,7 @@ from hiremart.operators.columns import empty_frame
 from hiremart.operators.joins import without_keys
 from hiremart.sources.files import Location
 from hiremart.sources.inputs import file_stream
-from hiremart.sources.tables import Partitioning
+from hiremart.sources.tables import Partitioning, appending
 
 BUNDLE_SCHEMA = "object_key string, run_id bigint, content string"
 
@@ -50,7 +50,7 @@ class BundleFolder:
 
     def append(self, objects: DataFrame) -> None:
         """Land the objects in new bundles."""
-        self.days.cluster(objects).write.partitionBy(self.days.name).json(self.path, mode="append")
+        appending(self.days.cluster(objects).write.partitionBy(self.days.name)).json(self.path)
 
 
 class ObjectFolder:

@@ -1,5 +1,6 @@
 """Stored tables: plain Parquet folders that can be replaced, appended to and merged into."""
 
+import secrets
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,15 @@ MAX_PARTITIONS = 100_000
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Append under an attempt number of its own.
+
+    Hadoop's committer publishes all task output that it finds under the job's attempt number, and Spark always
+    uses 0. So what a killed job left behind would otherwise appear with the next append, as duplicates.
+    """
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """Folders named `<name>=<value>`, where the value is a date or number derived from the row."""
@@ -101,20 +111,26 @@ class Table:
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make `rows` the table's whole content. After a stop midway, the table counts as not built."""
         self.recover()
+        if self.exists():
+            self._marker.write_marker(None)
         self._writer(self._clustered(rows)).mode("overwrite").save(self.path, partitionOverwriteMode="static")
         self._marker.write_marker({"schema": rows.schema.jsonValue(), "batch": batch})
 
-    def create_if_missing(self, rows: DataFrame) -> None:
-        """Make `rows` the table's content unless it has been built before."""
+    def create_if_missing(self, rows: DataFrame) -> bool:
+        """Make `rows` the table's content unless it has been built before, and tell whether that was needed."""
         self.recover()
-        if not self.exists():
+        if missing := not self.exists():
             self.replace(rows)
+        return missing
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, leaving the stored files as they are."""
-        if not self.exists():
-            self._marker.write_marker({"schema": rows.schema.jsonValue(), "batch": None})
-        self._writer(self._clustered(rows)).mode("append").save(self.path)
+        """Add rows, and any columns that are new, leaving the stored files as they are."""
+        self.recover()
+        state = self._marker.read_marker() or {"schema": StructType().jsonValue(), "batch": None}
+        stored = StructType.fromJson(state["schema"])
+        if new_fields := [field for field in rows.schema if field.name not in stored.names]:
+            self._marker.write_marker(state | {"schema": StructType([*stored, *new_fields]).jsonValue()})
+        appending(self._writer(self._clustered(rows))).save(self.path)
 
     def unknown(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys aren't stored. Equal keys must mean equal partitions: only those are read."""
@@ -144,7 +160,10 @@ class Table:
             return
         if None not in (batch, state["batch"]) and batch <= state["batch"]:
             return
-        merged = combine(self.read(self.partitions_of(updates) if partitions is None else partitions), updates)
+        touched = self.partitions_of(updates) if partitions is None else partitions
+        if touched == [] and partitions is None:
+            return
+        merged = combine(self.read(touched), updates)
         change = {"schema": merged.schema.jsonValue(), "batch": state["batch"] if batch is None else batch}
         saved = self._pending / uuid.uuid4().hex
         self._clustered(merged).write.parquet(saved.path)
@@ -152,6 +171,11 @@ class Table:
         self._publish(saved)
         saved.remove()
 
+    def compact(self, partitions: Sequence[str] | None = None) -> None:
+        """Rewrite the given partitions, or all, into few files. Every append adds some."""
+        self.recover()
+        self.merge(self.read(partitions), lambda stored, _: stored)
+
     def recover(self) -> None:
         """Complete a merge that was stopped after its rows had been saved."""
         for name in self._pending.names():
@@ -160,7 +184,7 @@ class Table:
     def _publish(self, saved: Location) -> None:
         marker = saved / "_change.json"
         change = marker.read_marker()
-        if not change:
+        if change is None:
             return
         rows = self.spark.read.schema(StructType.fromJson(change["state"]["schema"])).parquet(saved.path)
         labelled = rows.withColumn(self.partitioning.name, self.partitioning.label()) if self.partitioning else rows
@@ -171,7 +195,7 @@ class Table:
             for folder in self.partitioning.folders(self._root, emptied):
                 rows.limit(0).write.parquet(folder, mode="overwrite")
         self._marker.write_marker(change["state"])
-        marker.write_marker({})
+        marker.write_marker(None)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return self.partitioning.cluster(rows) if self.partitioning else rows

@@ -246,7 +246,9 @@ def _document(draw: random.Random, damaged: bool = False) -> dict:
 
 
 def _text(draw: random.Random, value: object) -> str:
-    return draw.choice(NOT_DOCUMENTS) if draw.random() < 0.2 else f"\n {json.dumps(value, indent=draw.choice([None, 1]))}"
+    if draw.random() < 0.2:
+        return draw.choice(NOT_DOCUMENTS)
+    return "\n " + json.dumps(value, indent=draw.choice([None, 1]))
 
 
 def _file_text(draw: random.Random) -> str:
@@ -254,9 +256,10 @@ def _file_text(draw: random.Random) -> str:
 
 
 def _raw_row(draw: random.Random, key: str) -> dict:
+    newest = TIMES[-1]
     return {
         "filename": key,
-        "source_ingest_timestamp": draw.choice([None, START, TIMES[-1], TIMES[-1] + TICK, TIMES[-1] + timedelta(days=2)]),
+        "source_ingest_timestamp": draw.choice([None, START, newest, newest + TICK, newest + timedelta(days=2)]),
         "load_timestamp": clock(START + timedelta(seconds=600) + draw.choice([0, 1, 1]) * TICK),
         "raw_data": _text(draw, _document(draw)),
     }

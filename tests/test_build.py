@@ -34,7 +34,13 @@ SCRAPES = {
 }
 TAXONOMY = [("Tools", name, name.lower(), "standard") for name in ("Pyrrel", "TQL", "TQL Harbor", "V++")]
 DAY_1, DAY_3 = date(2026, 1, 1), date(2026, 1, 3)
-POSTINGS = [(2, DAY_1, DAY_3, 3), (1, DAY_1, DAY_1, 1), (1, DAY_1, DAY_1, 0), (1, DAY_3, DAY_3, 0), (1, DAY_3, DAY_3, 1)]
+POSTINGS = [
+    (2, DAY_1, DAY_3, 3),
+    (1, DAY_1, DAY_1, 1),
+    (1, DAY_1, DAY_1, 0),
+    (1, DAY_3, DAY_3, 0),
+    (1, DAY_3, DAY_3, 1),
+]
 
 
 def market(folder, days=(1, 3)):
@@ -94,7 +100,8 @@ def test_checks_catch_a_damaged_mart_which_is_then_rebuilt_alone(spark, built, d
     assert built.quality_report.read().where("failures = 0").count() == 37
     built.mart("dim_employer").replace(spark.sql("SELECT 'x' AS employer_sk, 'X' AS employer_name"))
     assert cli.main(["check", built.root, "--rules", data_dir]) == 1
-    assert_rows(built.quality_report.read().where("should_error"), [("relationships:snapshot_fact:employer_sk", 6, True, True)])
+    errors = built.quality_report.read().where("should_error")
+    assert_rows(errors, [("relationships:snapshot_fact:employer_sk", 6, True, True)])
     before = data_files(built.root)
     assert cli.main(["build", built.root, "--rules", data_dir, "--models", "dim_employer"]) == 0
     assert {file.parent.name for file in before ^ data_files(built.root)} == {"dim_employer"}
@@ -112,7 +119,7 @@ def test_unknown_models_are_refused(spark, built, data_dir):
 
 
 def test_a_run_stopped_after_each_step_ends_like_any_other(spark, warehouse, data_dir):
-    for owner, step in [(BundleFolder, "append"), (build, "load_files"), (build, "absorb_sightings")]:
+    for owner, step in [(BundleFolder, "append"), (build, "load_files"), (build, "update_history")]:
         with stopping_at(owner, step, after=True):
             marts.run_ingest_to_marts(spark, data_dir, warehouse.root)
     assert_rows(marts.run_ingest_to_marts(spark, data_dir, warehouse.root).drop("job_posting_sk"), POSTINGS)
@@ -122,6 +129,8 @@ def test_a_run_stopped_after_each_step_ends_like_any_other(spark, warehouse, dat
 def test_a_later_run_takes_in_an_earlier_scrape(spark, warehouse, data_dir, tmp_path):
     marts.run_ingest_to_marts(spark, market(tmp_path, days=[3]), warehouse.root)
     before = data_files(warehouse.history.path)
+    with stopping_at(build, "absorb_sightings", after=True):
+        marts.run_ingest_to_marts(spark, data_dir, warehouse.root)
     assert_rows(marts.run_ingest_to_marts(spark, data_dir, warehouse.root).drop("job_posting_sk"), POSTINGS)
     assert before < data_files(warehouse.history.path)
 

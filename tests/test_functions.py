@@ -116,7 +116,8 @@ def test_parse_clock_keeps_the_time_as_written(check):
     half_past_two = ["2026-03-08T02:30:00-05:00", "2026-03-08 02:30", "20260308T023000Z", "2026-03-08T02:30+0530"]
     not_times = ["2026", "20260308", "today", "2026-02-30T00:00:00Z", "2026-03-08T25:00", "2026-03-08T02:30\n", ""]
     cases = [(written, datetime(2026, 3, 8, 2, 30)) for written in half_past_two] + [(t, None) for t in not_times]
-    cases += [("2026-03-08", datetime(2026, 3, 8)), ("2026-03-08T02:30:01,1234567Z", datetime(2026, 3, 8, 2, 30, 1, 123456))]
+    cases += [("2026-03-08", datetime(2026, 3, 8))]
+    cases += [("2026-03-08T02:30:01,1234567Z", datetime(2026, 3, 8, 2, 30, 1, 123456))]
     check(times.parse_clock("a"), "a string", cases)
 
 

@@ -23,11 +23,12 @@ def responses(spark, *rows):
 
 
 def test_landed_document_is_the_repaired_and_stamped_body(spark, warehouse):
-    values = {"title": "caf\N{LATIN SMALL LETTER E WITH ACUTE}", "none": None, "numbers": [0.1, 10**30, -1e-7], "empty": {}}
+    values = {"title": "café", "none": None, "numbers": [0.1, 10**30, -1e-7], "empty": {}}
     body = json.dumps({"twice": 1, "metadata": {"theirs": 1}, "data": [{"half": "x\ud83d"}], **values}, indent=1)
     ingest.land_responses(warehouse, responses(spark, {"body": body[:-1] + ', "twice": 2}'}))
     (bundle,) = data_files(warehouse.landing.path)
-    stamp = {"source_ingest_timestamp": "2026-04-19T23:59:58.25+00:00", "source": "listing-feed", "api_name": "job-search"}
+    origin = {"source": "listing-feed", "api_name": "job-search"}
+    stamp = {"source_ingest_timestamp": "2026-04-19T23:59:58.25+00:00", **origin}
     document = {"twice": 2, "metadata": stamp, "data": [{"half": "x\N{REPLACEMENT CHARACTER}"}], **values}
     assert bundle.parent.name == "ingest_date=2026-04-19"
     assert json.loads(bundle.read_text("utf-8")) == {"object_key": KEY, "run_id": 1, "content": document}

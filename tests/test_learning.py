@@ -36,7 +36,8 @@ def test_pay_model_beats_the_median(spark, sample_data):
     rows = learning.predict_missing_salary(spark, sample_data).toPandas().dropna()
     held_out, guess = rows[rows.is_test], rows[~rows.is_test].stated_pay.median()
     assert len(held_out) >= 40
-    assert (held_out.stated_pay - held_out.predicted_pay).abs().median() <= 0.75 * (held_out.stated_pay - guess).abs().median()
+    error = (held_out.stated_pay - held_out.predicted_pay).abs().median()
+    assert error <= 0.75 * (held_out.stated_pay - guess).abs().median()
 
 
 @pytest.mark.parametrize(
@@ -55,7 +56,8 @@ def test_held_out_answers_do_not_reach_the_model(spark, sample_data, model, colu
 def test_models_answer_for_every_awkward_posting(spark, awkward_data):
     latest = run_sql(statement("latest_posting_state"), awkward_data).to_pandas()
     roles = learning.predict_role_from_description(spark, awkward_data).toPandas().merge(latest)
-    assert sorted(roles.job_posting_sk) == sorted(latest[latest.job_description.fillna("").str.strip(" ") != ""].job_posting_sk)
+    described = latest[latest.job_description.fillna("").str.strip(" ") != ""]
+    assert sorted(roles.job_posting_sk) == sorted(described.job_posting_sk)
     assert roles.predicted_role.isin(ROLES).all() and roles.confidence.between(0.25, 1).all()
     assert (roles.groupby("job_description").confidence.nunique() == 1).all()
     pay = learning.predict_missing_salary(spark, awkward_data).toPandas()
@@ -78,7 +80,8 @@ def test_clusters_are_tight_and_distances_exact(spark, sample_data):
     assert list(rows.skill_count) == list(profiles.sum(axis=1))
     assert set(rows.cluster) == set(range(6))
     assert len(profiles.assign(cluster=rows.cluster).drop_duplicates()) == len(profiles.drop_duplicates())
-    assert np.allclose(rows.squared_distance, ((profiles - profiles.groupby(rows.cluster).transform("mean")) ** 2).sum(axis=1))
+    means = profiles.groupby(rows.cluster).transform("mean")
+    assert np.allclose(rows.squared_distance, ((profiles - means) ** 2).sum(axis=1))
     assert rows.squared_distance.sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
@@ -110,7 +113,8 @@ def test_suggestions_tell_tools_from_stock_phrases(spark):
 
 def test_suggestions_recover_skills_taken_out_of_the_taxonomy(spark, sample_data):
     hidden = ["Rubidrift", "Skelda", "Dicewatch", "Tuskarn", "Cellmark", "Landrafter"]
-    taxonomy = read_input(spark, sample_data, "skill_lookup").where(~F.coalesce(F.col("skill_name").isin(hidden), F.lit(False)))
+    is_hidden = F.col("skill_name").isin(hidden).eqNullSafe(True)
+    taxonomy = read_input(spark, sample_data, "skill_lookup").where(~is_hidden)
     proposals = suggest_phrases(read_input(spark, sample_data, "job_sightings"), taxonomy)
     assert {name.lower() for name in hidden} <= {row[0] for row in as_tuples(proposals)[:15]}
 

@@ -172,7 +172,12 @@ def test_report_scores_every_check_against_its_tolerance(groups, sides):
     report = quality_report(checks, {"unique": Tolerance(warn_above=1, error_above=2)})
     assert_rows(
         report,
-        [("has key", 0, False, False), ("has value", 2, True, True), ("unique", 2, True, False), ("counts", 3, True, True)],
+        [
+            ("has key", 0, False, False),
+            ("has value", 2, True, True),
+            ("unique", 2, True, False),
+            ("counts", 3, True, True),
+        ],
     )
     assert failed_checks(report) == ["counts", "has value"]
     with pytest.raises(ValueError, match="distinct names"):

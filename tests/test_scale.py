@@ -26,7 +26,8 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive
 def skewed(spark):
     """Rows of which a single key holds half."""
     with default_settings(spark, AS_IF_LARGE):
-        yield spark.range(0, ROWS, numPartitions=8).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+        key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+        yield spark.range(0, ROWS, numPartitions=8).withColumn("key", key)
 
 
 def largest_task_share(rows):
@@ -84,6 +85,7 @@ def test_each_document_is_parsed_once(spark, sample_data):
 
 
 def test_the_high_water_mark_reaches_the_raw_scan(spark, sample_data):
-    staged, stored = stage_jobs(read_input(spark, sample_data, "raw_jobs")), read_input(spark, sample_data, "job_sightings")
+    staged = stage_jobs(read_input(spark, sample_data, "raw_jobs"))
+    stored = read_input(spark, sample_data, "job_sightings")
     newer = after_high_water_mark(staged, stored, "source_ingest_timestamp", "source_ingest_timestamp")
     assert "GreaterThan(source_ingest_timestamp" in physical_plan(newer)

@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hiremart import scratch
@@ -83,6 +84,33 @@ def test_recovery_restores_what_a_stopped_overwrite_destroyed(spark, table):
     assert_rows(table.read(), [*ROWS, (1, 11), (1, 12)])
 
 
+def test_append_widens_the_schema_and_compact_merges_its_files(spark, table):
+    table.append(frame(spark, [(2, "new")], "day int, note string"))
+    assert len(data_files(table.path)) == 4
+    table.compact(["2"])
+    assert len(data_files(table.path)) == 3
+    assert_rows(table.read(), [(*row, None) for row in ROWS] + [(2, None, "new")])
+
+
+def test_tasks_of_a_killed_append_are_not_published_by_the_next(spark, table):
+    leftover = f"{table.path}/_temporary/0/task_202601010000_0001_m_000000/part=5"
+    frame(spark, [(5, 50)], SCHEMA).write.parquet(leftover)
+    table.append_unknown(frame(spark, [(5, 50)], SCHEMA), ["day"])
+    assert_rows(table.read(), [*ROWS, (5, 50)])
+
+
+def test_a_half_written_marker_does_not_lose_the_table(spark, table):
+    Path(table.path, "_table.json").write_text("")
+    assert not table.create_if_missing(frame(spark, [], SCHEMA))
+    assert_rows(table.read(), ROWS)
+
+
+def test_a_stopped_replace_leaves_a_table_that_counts_as_not_built(spark, table):
+    with stopping_at(DataFrameWriter, "save"):
+        table.replace(frame(spark, ROWS, SCHEMA))
+    assert not table.exists()
+
+
 def test_append_unknown_adds_a_key_once(spark, table):
     for _ in range(2):
         table.append_unknown(frame(spark, [(1, 99), (None, 99), (5, 50)], SCHEMA), ["day"])
@@ -91,7 +119,10 @@ def test_append_unknown_adds_a_key_once(spark, table):
 
 def test_object_folder_keeps_keys_and_whole_texts(spark, tmp_path):
     root = tmp_path / "landing zone"
-    objects = {"raw/ingest_date=2026-01-01/a+b & 100%_%20.json": '{\n"é": 1\n}', "raw/ingest_date=2026-01-02/x/y.json": "["}
+    objects = {
+        "raw/ingest_date=2026-01-01/a+b & 100%_%20.json": '{\n"é": 1\n}',
+        "raw/ingest_date=2026-01-02/x/y.json": "[",
+    }
     for key, content in {**objects, "raw/notes.txt": "not landed"}.items():
         (root / key).parent.mkdir(parents=True, exist_ok=True)
         (root / key).write_text(content, "utf-8")
@@ -117,7 +148,8 @@ def test_csv_files(spark, tmp_path):
 
 
 def test_tables_are_found_by_pattern_across_schemas(spark):
-    for number, name in enumerate(["feed_a.jobs_1", "feed_a.jobs_2", "feed_a.jobs_old", "feed_b.jobs_1", "misc.jobs_3"]):
+    names = ["feed_a.jobs_1", "feed_a.jobs_2", "feed_a.jobs_old", "feed_b.jobs_1", "misc.jobs_3"]
+    for number, name in enumerate(names):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.split('.')[0]}")
         frame(spark, [(number,)], "n int").write.saveAsTable(name)
     spark.range(1).createOrReplaceTempView("jobs_view")
@@ -135,8 +167,8 @@ def test_intermediate_rows_go_to_the_configured_folder(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = mock.Mock(
-        **{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None, "sparkContext.master": "yarn"}
-    )
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)

@@ -1,6 +1,8 @@
 """Streams end with the batch result, however their input is ordered, cut up, repeated and interrupted."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -82,11 +84,12 @@ def test_streamed_history_equals_a_rebuild(spark, warehouse, bulk_loaded):
     assert_same(warehouse.unreadable_files.read(), bulk_loaded.unreadable_files.read())
 
 
-def test_a_running_stream_picks_up_single_files_but_not_those_bulk_loaded(spark, warehouse, tmp_path):
+def test_a_running_stream_picks_up_even_old_files_but_not_those_bulk_loaded(spark, warehouse, tmp_path):
     folder = ObjectFolder(spark, str(tmp_path / "in"))
 
-    def arrive(name):
+    def arrive(name, days_old=0):
         (tmp_path / name).write_text('{\n"data": []\n}')
+        os.utime(tmp_path / name, (time.time() - days_old * 86_400,) * 2)
         (tmp_path / name).rename(Path(folder.path, "ingest_date=2026-01-01", name))
 
     Path(folder.path, "ingest_date=2026-01-01").mkdir(parents=True)
@@ -94,7 +97,8 @@ def test_a_running_stream_picks_up_single_files_but_not_those_bulk_loaded(spark,
     load_files(warehouse, folder.read())
     query = files.auto_ingest(warehouse, folder.stream(), every="1 second")
     try:
-        arrive("b.json")
+        query.processAllAvailable()
+        arrive("b.json", days_old=30)
         query.processAllAvailable()
     finally:
         query.stop()

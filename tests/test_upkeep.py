@@ -15,6 +15,8 @@ from hiremart.sources.tables import Table
 from tests.datasets import input_frame
 from tests.support import assert_rows, assert_same, data_files, run_sql, stopping_at
 
+JANUARY = datetime(2026, 1, 1, tzinfo=UTC)
+
 
 def sightings(spark, *rows):
     """Sightings given as job id, day of January or None, and publisher."""
@@ -22,7 +24,7 @@ def sightings(spark, *rows):
         spark,
         "job_sightings",
         [
-            {"job_uid": uid, "source_ingest_timestamp": day and datetime(2026, 1, day, tzinfo=UTC), "job_publisher": board}
+            {"job_uid": uid, "source_ingest_timestamp": day and JANUARY.replace(day=day), "job_publisher": board}
             for uid, day, board in rows
         ],
     )
@@ -37,10 +39,12 @@ def history(spark, warehouse):
 def test_refresh_takes_only_what_is_newer_than_the_mark(spark, history):
     arrivals = sightings(spark, ("late", 4, "M"), ("equal", 5, "M"), ("undated", None, "M"), ("new", 6, "M"))
     before = data_files(history.path)
-    assert_rows(upkeep.refresh(history, arrivals.withColumn("work_mode", F.lit("hybrid"))).select("job_uid"), [("new",)])
+    written = upkeep.refresh(history, arrivals.withColumn("work_mode", F.lit("hybrid")))
+    assert_rows(written.select("job_uid"), [("new",)])
     assert before < data_files(history.path)
     assert upkeep.refresh(history, arrivals).isEmpty()
-    assert_rows(history.read().select("job_uid", "work_mode"), [("a", None), ("b", None), ("c", None), ("new", "hybrid")])
+    modes = history.read().select("job_uid", "work_mode")
+    assert_rows(modes, [("a", None), ("b", None), ("c", None), ("new", "hybrid")])
 
 
 def test_refresh_with_a_lookback_replaces_matches(spark, history):
@@ -62,6 +66,13 @@ def test_backfill_leaves_other_dates_untouched(spark, history):
     assert_rows(history.read(["2026-01-01"]).select("job_uid", "job_publisher"), [("a", "Z"), ("d", "A")])
 
 
+def test_new_keys_copies_and_losers_rewrite_nothing(spark, history):
+    before = data_files(history.path)
+    upkeep.absorb_sightings(history, sightings(spark, ("a", 1, "M"), ("b", 5, "A"), ("c", None, "M"), ("d", 1, "A")))
+    (added,) = before ^ data_files(history.path)
+    assert_rows(spark.read.parquet(str(added)).select("job_uid"), [("d",)])
+
+
 def test_backfill_equals_a_rebuild_after_a_stop_and_a_rerun(spark, warehouse, awkward_data):
     with stopping_at(Location, "write_marker", call=3):
         jobs.backfill_late_sightings(spark, awkward_data, warehouse.root)
