@@ -1,4 +1,4 @@
-"""The command line. The exit status is 1 if data checks fail, so that a scheduler can react."""
+"""The command line. Failed data checks have an exit status of their own, so that a scheduler can react."""
 
 import argparse
 import inspect
@@ -21,6 +21,8 @@ from hiremart.sources.inputs import read_input
 from hiremart.sources.landing import BundleFolder, ObjectFolder
 from hiremart.streaming.files import auto_ingest, keep_history
 
+CHECKS_FAILED = 3
+
 LANDING_LAYOUTS = {"objects": ObjectFolder, "bundles": BundleFolder}
 WATCH_TARGETS = {"raw": auto_ingest, "history": keep_history}
 
@@ -33,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hiremart").setLevel(logging.INFO)
     failed = options.command(options)
-    return 1 if failed else 0
+    return CHECKS_FAILED if failed else 0
 
 
 def _rules(options: argparse.Namespace) -> None:

@@ -43,7 +43,7 @@ def _parsed(rows: DataFrame, text: ColumnOrName) -> Column:
 
 def opens_object(text: ColumnOrName) -> Column:
     """Whether JSON text starts as an object; far cheaper than asking a parsed document for its type."""
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.btrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
 def json_type(value: ColumnOrName) -> Column:

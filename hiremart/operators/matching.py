@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.operators.bounded import MAX_BROADCAST_BYTES, fits_broadcast
+from hiremart.operators.bounded import MAX_BROADCAST_BYTES, collect_few, fits_broadcast
 from hiremart.operators.joins import join_null_safe
 
+MAX_PATTERNS = 1_000
+
 # The only characters outside ASCII whose lower case holds an ASCII letter: dotted I and the Kelvin sign.
 _LOWER_TO_ASCII = "\u0130\u212a"
 
@@ -37,6 +39,19 @@ def match_phrases(
     return candidates.where(confirmed).select(*texts.columns, *phrases.columns)
 
 
+def match_patterns(texts: DataFrame, text: str, phrases: DataFrame) -> DataFrame:
+    """`match_phrases` for phrases that are regular expressions. Each is tried on every text, so keep them few."""
+    usable = phrases.where(F.col("phrase") != "")
+    patterns = collect_few(usable.select("phrase", "ignore_case").distinct(), MAX_PATTERNS, "patterns")
+    hits = [F.lit(None).cast("struct<phrase:string,ignore_case:boolean>")]
+    for phrase, ignore_case in patterns:
+        bounded = rf"(?s{'iu' if ignore_case else ''})(?<!\w)(?:{phrase})(?!\w)"
+        rule = F.struct(F.lit(phrase).alias("phrase"), F.lit(ignore_case).alias("ignore_case"))
+        hits.append(F.when(F.col(text).rlike(bounded), rule))
+    matched = texts.select("*", F.inline(F.array_compact(F.array(*hits))))
+    return join_null_safe(matched, usable, ["phrase", "ignore_case"]).select(*texts.columns, *phrases.columns)
+
+
 def _anchored(phrases: DataFrame) -> DataFrame:
     """Add the word to join on, whether finding that word is already a match, and the pattern that confirms one."""
     sought = F.when(F.col("ignore_case"), F.lower("phrase")).otherwise(F.col("phrase"))

@@ -11,15 +11,18 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType
 
 from hiremart.functions.arithmetic import or_zero
 from hiremart.functions.columns import ColumnOrName, array_literal, as_column
-from hiremart.functions.times import as_instant, period_number
+from hiremart.functions.times import period_number
 from hiremart.operators.joins import Aggregate
 
-SLICES_PER_CORE = 4
-MAX_QUANTILE_SLICES = 8192
+SLICES_PER_CORE = 16
+MAX_EVEN_SLICES = 32_768
+
+# By default, JSON cuts times off after the millisecond.
+_WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -100,7 +103,7 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 
 def hour_slices(instant: ColumnOrName) -> Column:
-    """Slices for events that are spread over time."""
+    """Slices for distinct events of one subject, which are spread over time by nature."""
     return period_number(instant, timedelta(hours=1))
 
 
@@ -109,22 +112,26 @@ def magnitude_slices(number: ColumnOrName) -> Column:
     return F.signum(number) * F.floor(F.log1p(F.abs(number)) * 100)
 
 
-def quantile_slices(rows: DataFrame, column: ColumnOrName) -> Column:
-    """Slices of about equal size for numbers, dates or times of unknown spread. Costs one scan of the column."""
-    value = as_column(column)
-    data_type = rows.select(value).schema[0].dataType
-    position = (value if isinstance(data_type, NumericType) else as_instant(value, data_type)).cast("double")
-    slices = min(SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, MAX_QUANTILE_SLICES)
-    shares = [step / slices for step in range(1, slices)]
-    found = rows.select(position.alias("position")).approxQuantile("position", shares, 0.25 / slices)
-    cuts = array_literal(found, "double")
+def even_slices(rows: DataFrame, *columns: ColumnOrName) -> Column:
+    """Slices of similar size along ascending `columns`, nulls last, however their values are spread.
+
+    Random rows serve as cuts, which costs a count and a scan. Unlike the bounds of `repartitionByRange`, the cuts
+    are constants in the plan, so a task that runs again finds the same slices.
+    """
+    parts = [part for column in map(as_column, columns) for part in (column.isNull(), column)]
+    key = F.struct(*(part.alias(f"part{number}") for number, part in enumerate(parts)))
+    keys = rows.select(key.alias("key"))
+    slices = min(SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, MAX_EVEN_SLICES)
+    drawn = keys.sample(slices / max(slices, keys.count()), seed=0)
+    as_text = drawn.select(F.to_json(F.collect_set("key"), _WHOLE_TIMES)).first()[0]
+    cuts = F.sort_array(F.from_json(F.lit(as_text), ArrayType(keys.schema["key"].dataType), _WHOLE_TIMES))
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+        return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
 
-    # A binary search for the number of cuts at or below the value.
-    strides = array_literal([2**power for power in reversed(range(slices.bit_length()))], "int")
-    return F.when(value.isNotNull(), F.aggregate(strides, F.lit(0), advance))
+    # A binary search for the number of cuts at or below the row.
+    strides = array_literal([2**power for power in range(slices.bit_length(), -1, -1)], "int")
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def collapse_runs(rows: DataFrame, keys: Sequence[str], instant: str, columns: Sequence[str]) -> DataFrame:

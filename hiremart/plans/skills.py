@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.text import has_text
 from hiremart.operators.bounded import collect_few
-from hiremart.operators.matching import match_phrases
+from hiremart.operators.matching import match_patterns, match_phrases
 from hiremart.operators.unions import union_all
 from hiremart.plans.history import POSTING_KEY
 
@@ -36,10 +36,14 @@ class VetoScope(Enum):
 
 @dataclass(frozen=True)
 class SkillRules:
-    """One edition of the rules: the `skill_lookup` table of phrases and the `skill_exclusions` table of vetoes."""
+    """One edition of the rules: the `skill_lookup` table of phrases and the `skill_exclusions` table of vetoes.
+
+    Phrases are literal text, unless `regex` says that they are regular expressions.
+    """
 
     taxonomy: DataFrame
     exclusions: DataFrame
+    regex: bool = False
 
     def phrases(self) -> DataFrame:
         """'standard' phrases ignore case. 'contextual' ones, for names that are also everyday words, don't."""
@@ -49,7 +53,7 @@ class SkillRules:
 
     def hits(self, rows: DataFrame) -> DataFrame:
         """Each row once per phrase that its `job_description` holds, before vetoes."""
-        return match_phrases(rows, "job_description", self.phrases())
+        return (match_patterns if self.regex else match_phrases)(rows, "job_description", self.phrases())
 
     def tag(self, rows: DataFrame, scope: VetoScope = VetoScope.WHOLE) -> DataFrame:
         """The hits that aren't vetoed, with `skill_name` in place of the description. A skill may repeat."""
@@ -113,6 +117,8 @@ def tags_by_edition(history: DataFrame, old: SkillRules, new: SkillRules) -> Dat
 
     The descriptions are searched once, and so is a phrase that both editions have.
     """
+    if old.regex or new.regex:
+        raise ValueError("Only editions of literal phrases can be compared.")
     editions = {"in_old": old, "in_new": new}
     listed = union_all(rules.phrases().withColumn(flag, F.lit(True)) for flag, rules in editions.items())
     phrases = listed.groupBy(*old.phrases().columns).agg(*((F.count(flag) > 0).alias(flag) for flag in editions))

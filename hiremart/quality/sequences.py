@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.columns import ColumnOrName, as_column
 from hiremart.functions.times import as_instant, shifted_by_parts
-from hiremart.operators.windows import SlicedWindow, quantile_slices
+from hiremart.operators.windows import SlicedWindow, even_slices
 
 # How a range's end must relate to the start of the next.
 GAP_RULES = {"allowed": operator.le, "not_allowed": operator.eq, "required": operator.lt}
@@ -26,11 +26,11 @@ def sequential_values(
     """The rows whose value isn't exactly one step after the one before, which is added as `previous_<column>`.
 
     A step is `interval`, counted in `datepart` for dates and times. The first row and nulls pass; repeats
-    fail. `slice_by` is as in `SlicedWindow`; by default the column is scanned once to find even slices.
+    fail. `slice_by` is as in `SlicedWindow`; it defaults to `even_slices`.
     """
     name = f"previous_{column}"
     present = rows.where(F.col(column).isNotNull())
-    slices = quantile_slices(present, column) if slice_by is None else slice_by
+    slices = even_slices(present, column, *tie_breaks) if slice_by is None else slice_by
     linked = SlicedWindow(by, [column, *tie_breaks], slices).neighbours(present, previous={name: column})
     if datepart is None:
         return linked.where(F.col(column) != F.col(name) + interval)
@@ -46,18 +46,17 @@ def mutually_exclusive_ranges(
     gaps: str = "allowed",
     zero_length_range_allowed: bool = False,
     tie_breaks: Sequence[str] = (),
-    slice_by: Column | None = None,
 ) -> DataFrame:
     """The rows whose range has a null bound, runs backwards or collides with the next, plus `next_lower_bound`.
 
-    `gaps` between neighbours are 'allowed', 'not_allowed' or 'required'. `slice_by` is as in
-    `sequential_values`.
+    `gaps` between neighbours are 'allowed', 'not_allowed' or 'required'. The rows are read three times, so
+    materialize them if they are costly.
     """
     if gaps not in GAP_RULES:
         raise ValueError(f"gaps must be one of {sorted(GAP_RULES)}, not {gaps!r}")
     lower, upper = as_column(lower), as_column(upper)
     order = [F.asc_nulls_last(column) for column in (lower, upper, *tie_breaks)]
-    window = SlicedWindow(partition_by, order, quantile_slices(rows, lower) if slice_by is None else slice_by)
+    window = SlicedWindow(partition_by, order, even_slices(rows, lower, upper, *tie_breaks))
     linked = window.neighbours(rows, following={"next_lower_bound": lower, "_followed": F.lit(True)})
     runs_forward = lower <= upper if zero_length_range_allowed else lower < upper
     clears_next = F.col("_followed").isNull() | GAP_RULES[gaps](upper, F.col("next_lower_bound"))

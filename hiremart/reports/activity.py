@@ -12,7 +12,7 @@ from hiremart.functions.times import utc_date
 from hiremart.operators.joins import with_group_totals
 from hiremart.operators.medians import exact_summary
 from hiremart.operators.series import date_spine, generate_series
-from hiremart.operators.windows import SlicedWindow, collapse_runs, hour_slices
+from hiremart.operators.windows import SlicedWindow, collapse_runs
 from hiremart.plans.history import POSTING, POSTING_KEY
 from hiremart.plans.roles import OTHER_ROLE, classify_role
 from hiremart.quality.sequences import mutually_exclusive_ranges
@@ -87,17 +87,13 @@ def overlapping_postings(scrapes: DataFrame, latest: DataFrame) -> DataFrame:
     ranges = _with_first_seen(latest, scrapes, "lower_bound").select(
         POSTING_KEY, *OPENING, "lower_bound", F.col("scraped_at").alias("upper_bound")
     )
-    # Undated postings come last in key order, so the start of the key slices them.
-    undated = F.col("lower_bound").isNull()
-    slices = F.struct(undated, hour_slices("lower_bound"), F.when(undated, F.substring(POSTING_KEY, 1, 3)))
     return mutually_exclusive_ranges(
-        ranges,
+        materialize(ranges),
         "lower_bound",
         "upper_bound",
-        OPENING,
+        partition_by=OPENING,
         zero_length_range_allowed=True,
         tie_breaks=[POSTING_KEY],
-        slice_by=slices,
     )
 
 

@@ -20,7 +20,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One run generates several hundred classes, and a stream needs the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression about doubles the time to build a plan.
+    # Recording the Python call site of every column expression takes several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -22,9 +22,9 @@ class Location:
         """Whether a file or folder is there."""
         return self._system.exists(self._handle)
 
-    def absolute_path(self) -> str:
-        """The path from the file system's root, without scheme and host."""
-        return self._system.makeQualified(self._handle).toUri().getPath()
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark writes it in file listings."""
+        return self._system.makeQualified(self._handle).toString()
 
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if it doesn't exist."""

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hiremart.operators.columns import empty_frame
 from hiremart.operators.joins import without_keys
@@ -12,6 +13,7 @@ from hiremart.sources.inputs import file_stream
 from hiremart.sources.tables import Partitioning, appending
 
 BUNDLE_SCHEMA = "object_key string, run_id bigint, content string"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def by_ingest_date(key: str) -> Partitioning:
@@ -59,26 +61,21 @@ class ObjectFolder:
     Spark never opens a file of zero bytes, so those are passed over.
     """
 
-    _OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     def read(self) -> DataFrame:
-        """All objects."""
-        return self._objects(self.spark.read.text(self.path, **self._OPTIONS))
+        """All objects. Asking for their keys alone opens no file."""
+        return self._objects(self.spark.read)
 
     def stream(self) -> DataFrame:
         """The objects as they arrive."""
-        return self._objects(file_stream(self.spark).text(self.path, **self._OPTIONS))
-
-    def _objects(self, files: DataFrame) -> DataFrame:
-        encoded = F.parse_url("_metadata.file_path", F.lit("PATH"))
-        # In a path, unlike in a query string, '+' stands for itself.
-        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        root = Location(self.spark, self.path).absolute_path().rstrip("/")
-        return files.select(F.substr(path, F.lit(len(root) + 2)).alias("object_key"), F.col("value").alias("content"))
-
-
-LandingFolder = BundleFolder | ObjectFolder
+        return self._objects(file_stream(self.spark))
+
+    def _objects(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        root = Location(self.spark, self.path).qualified()
+        files = reader.load(root, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter="*.json")
+        key = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
+        text = F.make_valid_utf8(F.col("content").cast("string"))
+        return files.select(key.alias("object_key"), text.alias("content"))

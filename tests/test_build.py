@@ -99,7 +99,7 @@ def test_the_three_questions(spark, built):
 def test_checks_catch_a_damaged_mart_which_is_then_rebuilt_alone(spark, built, data_dir):
     assert built.quality_report.read().where("failures = 0").count() == 37
     built.mart("dim_employer").replace(spark.sql("SELECT 'x' AS employer_sk, 'X' AS employer_name"))
-    assert cli.main(["check", built.root, "--rules", data_dir]) == 1
+    assert cli.main(["check", built.root, "--rules", data_dir]) == cli.CHECKS_FAILED
     errors = built.quality_report.read().where("should_error")
     assert_rows(errors, [("relationships:snapshot_fact:employer_sk", 6, True, True)])
     before = data_files(built.root)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hiremart.jobs import checks, reports
 from hiremart.operators.incremental import after_high_water_mark
 from hiremart.operators.joins import with_group_totals, without_keys
-from hiremart.operators.windows import SlicedWindow, quantile_slices
+from hiremart.operators.windows import SlicedWindow, even_slices
 from hiremart.plans.history import posting_history
 from hiremart.plans.responses import landing_objects
 from hiremart.plans.staging import stage_jobs
@@ -47,7 +47,7 @@ def test_sliced_windows_spread_a_hot_key(skewed, keys):
 
 
 def test_a_window_without_groups_has_no_single_partition(skewed):
-    window = SlicedWindow([], ["id"], quantile_slices(skewed, "id"))
+    window = SlicedWindow([], ["id"], even_slices(skewed, "id"))
     assert "SinglePartition" not in physical_plan(window.neighbours(skewed, previous={"before": "id"}))
 
 

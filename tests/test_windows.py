@@ -2,14 +2,14 @@
 
 import random
 import statistics
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hiremart.operators.medians import exact_summary
-from hiremart.operators.windows import SlicedWindow, quantile_slices
+from hiremart.operators.windows import SlicedWindow, even_slices
 from tests.support import as_tuples, assert_rows, assert_same, frame
 
 
@@ -47,14 +47,15 @@ def test_neighbours_of_tied_rows_form_one_chain(spark):
         ([*range(1990), *(2**power for power in range(52, 62))], "bigint"),
         ([float("-inf")] * 100 + [step / 7 for step in range(1900)], "double"),
         ([date(1968, 1, 1) + timedelta(days=step) for step in range(2000)], "date"),
+        ([datetime(2026, 3, 8, 2, 30, 0, step) for step in range(2000)], "timestamp_ntz"),
     ],
 )
-def test_quantile_slices_are_ordered_and_even(spark, values, data_type):
-    rows = frame(spark, [(value,) for value in [*values, None]], f"value {data_type}")
-    *slices, of_null = [number for (number,) in as_tuples(rows.select(quantile_slices(rows, "value")))]
-    assert of_null is None
+def test_even_slices_are_ordered_and_split_ties(spark, values, data_type):
+    tied = [*values[:1] * 2000, *values, *[None] * 2000]
+    rows = frame(spark, enumerate(tied), f"id int, value {data_type}")
+    slices = [number for (number,) in as_tuples(rows.select(even_slices(rows, "value", "id").alias("slice")))]
     assert slices == sorted(slices)
-    assert max(map(slices.count, set(slices))) <= len(values) // 2
+    assert max(map(slices.count, set(slices))) < 2000
 
 
 def test_exact_summary_equals_the_statistics_module(spark):
