@@ -45,14 +45,14 @@ def merge_restated_sightings(spark: SparkSession, data_dir: str, warehouse_dir:
     """Apply the batches of corrected sightings to the history, and show which batch last wrote each row."""
     table = _history_table(warehouse_dir, read_input(spark, data_dir, "job_sightings"))
     merged = upkeep.apply_restatements(table, read_input(spark, data_dir, "restated_sightings"))
-    return merged.select(*_HEADLINE, "salary_range", "is_remote", "last_batch_no")
+    return merged.select(*_HEADLINE, "salary_range", "is_remote", upkeep.LAST_BATCH)
 
 
 def evolve_history_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply the corrections with the new columns that they bring, and show what became of each column."""
     table = _history_table(warehouse_dir, read_input(spark, data_dir, "job_sightings"))
     restated = read_input(spark, data_dir, "restated_sightings")
-    evolved = upkeep.apply_restatements(table, restated, add_columns=True).drop("last_batch_no")
+    evolved = upkeep.apply_restatements(table, restated, add_columns=True).drop(upkeep.LAST_BATCH)
     return column_changes(evolved, before=HISTORY_COLUMNS, delivered=history.as_scrapes(restated).columns)
 
 

@@ -19,7 +19,7 @@ from hiremart.functions.times import period_number
 from hiremart.operators.joins import Aggregate
 
 SLICES_PER_CORE = 16
-MAX_EVEN_SLICES = 32_768
+MAX_EVEN_SLICES = 8_192
 
 # By default, JSON cuts times off after the millisecond.
 _WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}

@@ -14,6 +14,7 @@ from hiremart.plans.history import GRAIN, HISTORY_COLUMNS, as_scrapes, pick_winn
 from hiremart.scratch import cached, materialize, temporary_folder
 from hiremart.sources.tables import UNDATED, Table
 
+LAST_BATCH = "last_batch_no"
 MAX_BATCHES = 100_000
 
 
@@ -21,7 +22,7 @@ def absorb_sightings(history: Table, sightings: DataFrame) -> None:
     """Merge sightings of any age, so that the table equals a rebuild from everything it has been given.
 
     Nearly all arrivals bring a new key or repeat a stored row. The first are appended and the second dropped,
-    so a date is rewritten only if an arrival beats one of its rows.
+    so a date is rewritten only if an arrival beats one of its rows. A row that a correction wrote is never beaten.
     """
     if history.create_if_missing(posting_history(sightings)):
         return
@@ -30,7 +31,8 @@ def absorb_sightings(history: Table, sightings: DataFrame) -> None:
         stored = append_new_columns(history.read(history.partitions_of(arrivals)), arrivals)
         rivals = materialize(with_keys(stored, arrivals, GRAIN), folder)
         contests = union_all([rivals, with_keys(arrivals, rivals, GRAIN)])
-        history.merge(pick_winners(contests).subtract(rivals), _replace_rows)
+        corrected_first = [F.desc_nulls_last(LAST_BATCH)] if LAST_BATCH in contests.columns else []
+        history.merge(pick_winners(contests, precedence=corrected_first).subtract(rivals), _replace_rows)
         history.append(without_keys(arrivals, rivals, GRAIN))
 
 
@@ -59,9 +61,9 @@ def apply_restatements(history: Table, restated: DataFrame, add_columns: bool =
     batches = collect_few(restated.select("batch_no").distinct(), MAX_BATCHES, "batches")
     for (number,) in sorted(batches):
         winners = pick_winners(scrapes.where(F.col("batch_no") == number), columns)
-        with cached(winners.withColumn("last_batch_no", F.lit(number))) as corrections:
+        with cached(winners.withColumn(LAST_BATCH, F.lit(number))) as corrections:
             history.merge(corrections, _upsert, batch=number)
-    return append_new_columns(history.read(), scrapes.select(*columns, F.col("batch_no").alias("last_batch_no")))
+    return append_new_columns(history.read(), scrapes.select(*columns, F.col("batch_no").alias(LAST_BATCH)))
 
 
 def preview_restatements(history: DataFrame, restated: DataFrame) -> DataFrame:

@@ -55,8 +55,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 
 def as_tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in order, with lists as tuples, NaN as 'NaN' and instants in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [map(_comparable, column.to_pylist()) for column in table.columns]
+    columns = [map(_comparable, column.to_pylist()) for column in _as_arrow(result).columns]
     return list(zip(*columns, strict=True))
 
 
@@ -69,10 +68,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     )
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same column names, column types and rows."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _as_arrow(actual), _as_arrow(expected)
     assert _columns(found) == _columns(wanted)
     assert_rows(found, as_tuples(wanted))
 
@@ -87,6 +85,10 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, list):
         return tuple(value)

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state returns exactly that, on realistic, awkward and empty input."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,13 +12,26 @@ from tests.support import as_tuples, assert_same, physical_plan, run_sql
 SLOW_OPERATORS = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected cases, started several at a time: on input this small, one job leaves most cores idle."""
+
+    def run(name, data_dir):
+        result = all_jobs()[name](spark, data_dir)
+        return physical_plan(result), result.toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(c["name"], c["data"]): pool.submit(run, c["name"], request.getfixturevalue(c["data"])) for c in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", statements())
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
-def test_job_matches_its_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    result = all_jobs()[name](spark, data_dir)
-    assert not re.search(SLOW_OPERATORS, physical_plan(result))
-    assert_same(result, run_sql(statement(name), data_dir))
+def test_job_matches_its_sql(runs, request, data, name):
+    plan, rows = runs[name, data].result()
+    assert not re.search(SLOW_OPERATORS, plan)
+    assert_same(rows, run_sql(statement(name), request.getfixturevalue(data)))
 
 
 @pytest.mark.parametrize("name", ["postings_by_role", "remote_postings_by_role", "skill_demand_by_role"])

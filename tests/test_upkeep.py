@@ -73,6 +73,12 @@ def test_new_keys_copies_and_losers_rewrite_nothing(spark, history):
     assert_rows(spark.read.parquet(str(added)).select("job_uid"), [("d",)])
 
 
+def test_a_reloaded_file_does_not_undo_a_correction(spark, history):
+    upkeep.apply_restatements(history, sightings(spark, ("a", 1, "A")).withColumn("batch_no", F.lit(1)))
+    upkeep.absorb_sightings(history, sightings(spark, ("a", 1, "M")))
+    assert_rows(history.read(["2026-01-01"]).select("job_publisher", "last_batch_no"), [("A", 1)])
+
+
 def test_backfill_equals_a_rebuild_after_a_stop_and_a_rerun(spark, warehouse, awkward_data):
     with stopping_at(Location, "write_marker", call=3):
         jobs.backfill_late_sightings(spark, awkward_data, warehouse.root)
