@@ -17,7 +17,7 @@ from hiremart.plans.warehouse import Warehouse
 from hiremart.quality.report import failed_checks
 from hiremart.session import build_session
 from hiremart.sources.csv_files import read_csv_files
-from hiremart.sources.inputs import read_input
+from hiremart.sources.inputs import read_documents
 from hiremart.sources.landing import BundleFolder, ObjectFolder
 from hiremart.streaming.files import auto_ingest, keep_history
 
@@ -51,7 +51,7 @@ def _rules(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> list[str]:
     """Land and load the responses in a data folder, then update the history, the marts and the quality report."""
     spark = _session()
-    responses = read_input(spark, options.data_dir, "api_responses")
+    responses = read_documents(spark, options.data_dir, "api_responses")
     return build.run(Warehouse(spark, options.warehouse), responses, _skill_rules(spark, options))
 
 

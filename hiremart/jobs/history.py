@@ -14,7 +14,7 @@ from hiremart.plans.staging import stage_jobs
 from hiremart.plans.warehouse import Warehouse
 from hiremart.quality.profiles import column_changes
 from hiremart.reports import feed
-from hiremart.sources.inputs import read_input
+from hiremart.sources.inputs import read_documents, read_input
 from hiremart.sources.tables import Table
 
 _HEADLINE = (POSTING_KEY, *GRAIN, "job_id", "job_title", "job_publisher", "min_salary", "max_salary")
@@ -36,7 +36,7 @@ def latest_posting_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_posting_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add the raw documents scraped after the history's newest row, and mark the rows that this wrote."""
     table = _history_table(warehouse_dir, read_input(spark, data_dir, "job_sightings"))
-    written = upkeep.refresh(table, stage_jobs(read_input(spark, data_dir, "raw_jobs")))
+    written = upkeep.refresh(table, stage_jobs(read_documents(spark, data_dir, "raw_jobs")))
     marked = join_null_safe(table.read(), written.select(*GRAIN, F.lit(True).alias("is_new")), GRAIN, "left")
     return marked.select(*_HEADLINE, "search_term", F.col("is_new").isNotNull().alias("is_new"))
 

@@ -6,20 +6,20 @@ from hiremart.operators.unions import union_relations
 from hiremart.plans import ingest, manifests, responses, staging
 from hiremart.plans.warehouse import Warehouse
 from hiremart.reports import feed
-from hiremart.sources.inputs import read_input
+from hiremart.sources.inputs import read_documents, read_input
 
 
 def land_api_responses(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the usable search responses as repaired, stamped JSON, and describe what their dates' folders hold."""
     warehouse = Warehouse(spark, warehouse_dir)
-    days = ingest.land_responses(warehouse, read_input(spark, data_dir, "api_responses"))
+    days = ingest.land_responses(warehouse, read_documents(spark, data_dir, "api_responses"))
     return responses.describe_landed(warehouse.landing.read(days))
 
 
 def repair_response_text(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the response bodies with broken surrogate pairs mended, and show what that did to each job."""
     table = Warehouse(spark, warehouse_dir).table("raw/repaired_responses")
-    table.replace(responses.repaired_documents(read_input(spark, data_dir, "api_responses")))
+    table.replace(responses.repaired_documents(read_documents(spark, data_dir, "api_responses")))
     return responses.repaired_jobs(table.read())
 
 
@@ -39,7 +39,7 @@ def stage_raw_jobs(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Publish the raw documents' jobs as the staging view, and set aside the values that don't convert."""
-    raw = read_input(spark, data_dir, "raw_jobs")
+    raw = read_documents(spark, data_dir, "raw_jobs")
     Warehouse(spark, warehouse_dir).set_aside("values").replace(staging.unconverted_values(raw))
     staged = staging.stage_jobs(raw, strict)
     staged.createOrReplaceTempView(staging.STAGING_VIEW)
@@ -48,17 +48,17 @@ def stage_raw_jobs(
 
 def ingest_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of the request quota each run used, and whether all its searches were answered."""
-    return feed.run_outcomes(read_input(spark, data_dir, "api_responses"))
+    return feed.run_outcomes(read_documents(spark, data_dir, "api_responses"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the fields and types of raw jobs, to notice when the source changes them."""
-    return feed.schema_drift(read_input(spark, data_dir, "raw_jobs"))
+    return feed.schema_drift(read_documents(spark, data_dir, "raw_jobs"))
 
 
 def staging_conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values that staging can't convert, to see which are worth supporting."""
-    return feed.conversion_losses(read_input(spark, data_dir, "raw_jobs"))
+    return feed.conversion_losses(read_documents(spark, data_dir, "raw_jobs"))
 
 
 def high_water_mark_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,14 +16,14 @@ from hiremart.plans.warehouse import Warehouse
 from hiremart.reports import inventory
 from hiremart.scratch import materialize
 from hiremart.session import run_together
-from hiremart.sources.inputs import read_input
+from hiremart.sources.inputs import read_documents, read_input
 
 
 def run_ingest_to_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Do the whole run from responses to checked marts, and sum up each posting. `raw_jobs` seeds a new warehouse."""
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.raw.create_if_missing(read_input(spark, data_dir, "raw_jobs"))
-    build.run(warehouse, read_input(spark, data_dir, "api_responses"), read_rules(spark, data_dir))
+    build.run(warehouse, read_documents(spark, data_dir, "api_responses"), read_rules(spark, data_dir))
     return inventory.posting_summary(warehouse.mart("snapshot_fact").read(), warehouse.mart("skill_bridge").read())
 
 
@@ -31,7 +31,7 @@ def build_star_schema(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, models: Sequence[str] = build.MODELS
 ) -> DataFrame:
     """Build every layer from the raw documents, or rerun some `models`, and count what each one holds."""
-    warehouse, staged = Warehouse(spark, warehouse_dir), stage_jobs(read_input(spark, data_dir, "raw_jobs"))
+    warehouse, staged = Warehouse(spark, warehouse_dir), stage_jobs(read_documents(spark, data_dir, "raw_jobs"))
     build.build_models(warehouse, staged, read_rules(spark, data_dir), models)
     return inventory.table_sizes(warehouse, staged)
 
@@ -70,7 +70,7 @@ def lookup_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the postings in the raw documents against the dimensions of the earlier sightings."""
     known = read_postings(spark, data_dir)
     employers, locations = marts.dim_employer(known.scrapes()), marts.dim_location(known.history(*LOCATION))
-    arrivals = pick_winners(as_scrapes(stage_jobs(read_input(spark, data_dir, "raw_jobs"))), [*GRAIN, *LOCATION])
+    arrivals = pick_winners(as_scrapes(stage_jobs(read_documents(spark, data_dir, "raw_jobs"))), [*GRAIN, *LOCATION])
     return marts.with_dimension_keys(arrivals, employers, locations).drop(*LOCATION)
 
 

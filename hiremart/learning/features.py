@@ -4,6 +4,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.operators.spreading import spread
 from hiremart.plans.history import POSTING_KEY
 from hiremart.scratch import materialize
 
@@ -17,6 +18,6 @@ def examples(latest: DataFrame, target: Column, tokens: Column) -> DataFrame:
     The features count hashed tokens, which needs no vocabulary and copes with unseen words.
     """
     is_test = F.substring(POSTING_KEY, 1, 1).isin("0", "1", "2")
-    rows = latest.select(POSTING_KEY, target, is_test.alias("is_test"), tokens.alias("tokens"))
+    rows = spread(latest).select(POSTING_KEY, target, is_test.alias("is_test"), tokens.alias("tokens"))
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES)
     return materialize(hasher.transform(rows).drop("tokens"))

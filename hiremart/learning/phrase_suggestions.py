@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.text import has_text, without_accents, words
 from hiremart.operators.joins import join_null_safe, without_keys
 from hiremart.operators.ranking import deduplicate
+from hiremart.operators.spreading import spread
 from hiremart.operators.unions import union_all
 from hiremart.scratch import materialize
 
@@ -36,7 +37,7 @@ def suggest_phrases(sightings: DataFrame, taxonomy: DataFrame, min_descriptions:
     to 1, is for a new tool the share of those with a known neighbour, and otherwise the share of the phrase that
     the known one makes up.
     """
-    texts, known = sightings.select("job_description").distinct(), materialize(_known_phrases(taxonomy))
+    texts, known = spread(sightings.select("job_description").distinct()), materialize(_known_phrases(taxonomy))
     found = union_all([_from_lists(texts, known), _look_alikes(texts, known)])
     supported = found.where(F.col("descriptions") >= min_descriptions)
     best_first = [F.col("kind") == "look_alike", F.desc(F.col("descriptions") * F.col("score"))]

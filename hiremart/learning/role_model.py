@@ -1,6 +1,6 @@
 """Telling a posting's role from its description, for titles that the role phrases miss."""
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def predict_roles(latest: DataFrame) -> DataFrame:
         predicted, confidence = F.lit((roles or ROLES)[0]), F.lit(1 / len(roles or ROLES))
     else:
         rows = rows.withColumn("label", F.array_position(F.lit(roles), F.col("job_role")) - 1.0)
-        model = NaiveBayes(smoothing=SMOOTHING, probabilityCol="").fit(rows.where(in_training))
+        model = _fit(rows.where(in_training))
         rows = model.transform(rows).withColumn("scores", vector_to_array(F.col("rawPrediction")))
         predicted = F.get(F.lit(roles), F.col("prediction").cast("int"))
         confidence = _confidence(F.lit(_temperature(rows.where(in_training))))
@@ -43,6 +43,12 @@ def predict_roles(latest: DataFrame) -> DataFrame:
     )
 
 
+def _fit(training: DataFrame) -> NaiveBayesModel:
+    """Copies of a description add only the logarithm of their number, so that one advert can't define a role."""
+    distinct = training.groupBy("label", "features").agg((1 + F.log(F.count("*"))).alias("weight"))
+    return NaiveBayes(smoothing=SMOOTHING, weightCol="weight", probabilityCol="").fit(distinct)
+
+
 def _confidence(temperature: Column) -> Column:
     """The greatest probability when the log `scores` are divided by the temperature."""
     best = F.array_max("scores")

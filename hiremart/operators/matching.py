@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hiremart.operators.bounded import MAX_BROADCAST_BYTES, collect_few, fits_broadcast
 from hiremart.operators.joins import join_null_safe
+from hiremart.operators.spreading import spread
 
 MAX_PATTERNS = 1_000
 
@@ -25,7 +26,7 @@ def match_phrases(
     """
     usable = phrases.where(F.col("phrase") != "")
     anchored = _anchored(usable)
-    folded = _folded(texts.where(F.col(text).isNotNull()), F.col(text))
+    folded = _folded(spread(texts.where(F.col(text).isNotNull())), F.col(text))
     anchors = F.explode(_anchors_in(F.col(text))).alias("_anchor")
     if fits_broadcast(usable, max_broadcast_bytes):
         candidates = folded.select("*", anchors).join(F.broadcast(anchored), "_anchor")

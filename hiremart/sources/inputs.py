@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from hiremart.operators.spreading import SCANNED_BYTES_PER_CORE, spread
+
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 # `restated_sightings` isn't declared, because its columns change from delivery to delivery.
@@ -34,6 +36,11 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read an input table whose JSON is about to be parsed, on all cores even if it is one small file."""
+    return spread(read_input(spark, data_dir, table), bytes_per_core=SCANNED_BYTES_PER_CORE)
+
+
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one input table as a stream of the files that it has and gains."""
     # A stream can't be pointed at a single file, but at a pattern, which fits a file and a folder alike.

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from hiremart.operators.bounded import collect_few
 from hiremart.operators.columns import empty_frame
 from hiremart.operators.joins import without_keys
+from hiremart.operators.spreading import is_small, spread
 from hiremart.sources.files import Location
 
 UNDATED = "undated"
@@ -61,7 +62,12 @@ class Partitioning:
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Label the rows and bring each partition together, in several tasks if it is large."""
-        return rows.withColumn(self.name, self.label()).hint("rebalance", self.name)
+        labelled = self.labelled(rows)
+        return labelled if is_small(labelled) else labelled.hint("rebalance", self.name)
+
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column. Even few rows need a file per partition, so all cores share the writing."""
+        return spread(rows.withColumn(self.name, self.label()), self.name)
 
 
 class Table:
@@ -187,7 +193,7 @@ class Table:
         if change is None:
             return
         rows = self.spark.read.schema(StructType.fromJson(change["state"]["schema"])).parquet(saved.path)
-        labelled = rows.withColumn(self.partitioning.name, self.partitioning.label()) if self.partitioning else rows
+        labelled = self.partitioning.labelled(rows) if self.partitioning else rows
         self._writer(labelled).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
         if change["may_empty"]:
             # A dynamic overwrite leaves alone the partitions for which it has no rows.

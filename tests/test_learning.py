@@ -32,6 +32,18 @@ def test_role_model_beats_guessing_and_knows_how_sure_it_is(spark, sample_data):
     assert held_out.confidence.mean() == pytest.approx(accuracy, abs=0.1)
 
 
+def test_a_flood_of_copies_does_not_spoil_the_role_model(spark, sample_data):
+    latest = read_postings(spark, sample_data).latest().select("job_posting_sk", "job_title", "job_description")
+    advert = " ".join(f"word{number}" for number in range(60))
+    flood = spark.range(2000).select(F.format_string("f%d", "id"), F.lit("Data Engineer"), F.lit(advert))
+
+    def accuracy(rows):
+        held_out = predict_roles(rows).where("is_test").toPandas()
+        return (held_out.predicted_role == held_out.job_role).mean()
+
+    assert accuracy(latest.union(flood)) >= accuracy(latest) - 0.05
+
+
 def test_pay_model_beats_the_median(spark, sample_data):
     rows = learning.predict_missing_salary(spark, sample_data).toPandas().dropna()
     held_out, guess = rows[rows.is_test], rows[~rows.is_test].stated_pay.median()

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from hiremart.jobs import checks, reports
 from hiremart.operators.incremental import after_high_water_mark
 from hiremart.operators.joins import with_group_totals, without_keys
+from hiremart.operators.spreading import spread
 from hiremart.operators.windows import SlicedWindow, even_slices
 from hiremart.plans.history import posting_history
 from hiremart.plans.responses import landing_objects
 from hiremart.plans.staging import stage_jobs
 from hiremart.session import default_settings
 from hiremart.sources.inputs import read_input
+from hiremart.sources.tables import Partitioning
 from tests.support import physical_plan
 
 ROWS = 90_000
@@ -48,7 +50,18 @@ def test_sliced_windows_spread_a_hot_key(skewed, keys):
 
 def test_a_window_without_groups_has_no_single_partition(skewed):
     window = SlicedWindow([], ["id"], even_slices(skewed, "id"))
-    assert "SinglePartition" not in physical_plan(window.neighbours(skewed, previous={"before": "id"}))
+    plan = physical_plan(window.neighbours(skewed, previous={"before": "id"}))
+    assert "SinglePartition" not in plan
+    assert "from_json" not in plan, "the cuts should have become a constant"
+
+
+def test_only_small_input_is_spread_and_only_large_input_rebalanced(spark):
+    small, large = spark.range(10, numPartitions=1), spark.range(10**12)
+    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(large) is large
+    by_parity = Partitioning("parity", F.col("id") % 2)
+    assert "REBALANCE" not in physical_plan(by_parity.cluster(small))
+    assert re.findall("REBALANCE|REPARTITION", physical_plan(by_parity.cluster(large))) == ["REBALANCE"]
 
 
 def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, skewed):

@@ -52,7 +52,7 @@ def test_neighbours_of_tied_rows_form_one_chain(spark):
 )
 def test_even_slices_are_ordered_and_split_ties(spark, values, data_type):
     tied = [*values[:1] * 2000, *values, *[None] * 2000]
-    rows = frame(spark, enumerate(tied), f"id int, value {data_type}")
+    rows = frame(spark, enumerate(tied), f"id int, value {data_type}").coalesce(1)
     slices = [number for (number,) in as_tuples(rows.select(even_slices(rows, "value", "id").alias("slice")))]
     assert slices == sorted(slices)
     assert max(map(slices.count, set(slices))) < 2000
