@@ -15,6 +15,7 @@ from hiremart.plans.skills import SkillRules
 from hiremart.plans.staging import stage_jobs
 from hiremart.plans.warehouse import Warehouse
 from hiremart.quality.report import failed_checks
+from hiremart.scratch import scratch_scope
 from hiremart.session import build_session
 from hiremart.sources.csv_files import read_csv_files
 from hiremart.sources.inputs import read_documents
@@ -96,12 +97,14 @@ def _job(options: argparse.Namespace) -> list[str]:
     job = all_jobs()[options.name]
     if options.warehouse and "warehouse_dir" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.name} stores no tables, so it takes no --warehouse.")
-    result = job(_session(), options.data_dir, **({"warehouse_dir": options.warehouse} if options.warehouse else {}))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=60)
-    return failed_checks(result) if "should_error" in result.columns else []
+    spark = _session()
+    with scratch_scope(spark):
+        result = job(spark, options.data_dir, **({"warehouse_dir": options.warehouse} if options.warehouse else {}))
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.rows, truncate=60)
+        return failed_checks(result) if "should_error" in result.columns else []
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -10,9 +10,11 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hiremart.session import default_settings
 from hiremart.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE_SETTING = "hiremart.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +36,7 @@ def _local_folder() -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{spark.conf.get(_SCOPE_SETTING, None) or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -43,7 +45,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     This cuts the lineage and gives the planner the real size of the rows, which it needs to choose joins.
     """
     spark = rows.sparkSession
-    path = f"{folder or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -58,6 +60,16 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         Location(spark, folder).remove()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, all that the session put into the shared folder meanwhile.
+
+    Results are lazy and may read those files, so use or store them inside the block.
+    """
+    with temporary_folder(spark, "scope") as folder, default_settings(spark, {_SCOPE_SETTING: folder}):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while the block runs. Lost parts are recomputed from their lineage."""

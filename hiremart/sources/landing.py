@@ -13,6 +13,9 @@ from hiremart.sources.inputs import file_stream
 from hiremart.sources.tables import Partitioning, appending
 
 BUNDLE_SCHEMA = "object_key string, run_id bigint, content string"
+# A whole file can be one string here, and the parser would refuse more than 20 million characters.
+BUNDLE_OPTIONS = {"mode": "FAILFAST", "recursiveFileLookup": True, "maxStringLen": 2**31 - 1}
+
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -40,11 +43,11 @@ class BundleFolder:
         folders = self.days.folders(self._root, self.days.labels_in(self._root) if days is None else days)
         if not folders:
             return empty_frame(self.spark, BUNDLE_SCHEMA)
-        return self.spark.read.json(folders, BUNDLE_SCHEMA, mode="FAILFAST", recursiveFileLookup=True)
+        return self.spark.read.options(**BUNDLE_OPTIONS).json(folders, BUNDLE_SCHEMA)
 
     def stream(self) -> DataFrame:
         """The objects as their bundles arrive."""
-        return file_stream(self.spark).json(self.path, BUNDLE_SCHEMA, mode="FAILFAST", recursiveFileLookup=True)
+        return file_stream(self.spark).options(**BUNDLE_OPTIONS).json(self.path, BUNDLE_SCHEMA)
 
     def unknown(self, objects: DataFrame, days: Sequence[str]) -> DataFrame:
         """The objects, all from the given ingest dates, that haven't landed yet."""

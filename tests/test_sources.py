@@ -138,6 +138,12 @@ def test_bundles_return_any_key_and_text_unchanged(spark, tmp_path):
     assert_rows(folder.read(["2026-01-01"]).drop("run_id"), objects[:1])
 
 
+def test_bundles_hold_very_large_files(spark, tmp_path):
+    folder = BundleFolder(spark, str(tmp_path / "landing"))
+    folder.append(spark.sql("SELECT 'big' AS object_key, repeat('x', 21000000 + int(id)) AS content FROM range(1)"))
+    assert_rows(folder.read().select(F.length("content")), [(21_000_000,)])
+
+
 def test_csv_files(spark, tmp_path):
     lines = ["", "wrong header ", '"a,""b""",1', '5" disk,2', ' c\\ ,""', "", '"two\nlines",3', "short", "x,1,2", "y,z"]
     (tmp_path / "rules.csv").write_bytes("\r\n".join(lines).encode())
@@ -166,6 +172,14 @@ def test_intermediate_rows_go_to_the_configured_folder(spark):
     assert not Path(folder).exists()
 
 
+def test_a_scope_removes_its_own_files_and_no_others(spark):
+    outside = scratch.materialize(spark.range(3))
+    before = data_files(spark.conf.get("spark.checkpoint.dir"))
+    with scratch.scratch_scope(spark):
+        assert scratch.materialize(outside).count() == 3
+    assert data_files(spark.conf.get("spark.checkpoint.dir")) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
