@@ -18,6 +18,7 @@ from hiremart.quality.report import failed_checks
 from hiremart.scratch import scratch_scope
 from hiremart.session import build_session
 from hiremart.sources.csv_files import read_csv_files
+from hiremart.sources.files import Location
 from hiremart.sources.inputs import read_documents
 from hiremart.sources.landing import BundleFolder, ObjectFolder
 from hiremart.streaming.files import auto_ingest, keep_history
@@ -42,6 +43,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _rules(options: argparse.Namespace) -> None:
     """Replace the warehouse's skill rules from skill_lookup.csv and skill_exclusions.csv in a folder."""
     spark = _session()
+    if not (Location(spark, options.csv_dir) / "skill_lookup.csv").exists():
+        raise SystemExit(f"{options.csv_dir} has no skill_lookup.csv; the rules stay as they are.")
     warehouse = Warehouse(spark, options.warehouse)
     load_rules(warehouse, read_csv_files(spark, options.csv_dir))
     rejected = warehouse.set_aside("rule_records")

@@ -13,6 +13,7 @@ from hiremart.plans.marts import LOCATION
 from hiremart.plans.postings import read_postings, read_rules
 from hiremart.plans.warehouse import Warehouse
 from hiremart.quality import comparisons, keys, profiles, rules, sequences
+from hiremart.quality.report import QualityError
 from hiremart.reports import activity
 from hiremart.sources.inputs import read_input
 
@@ -29,12 +30,19 @@ MAX_SALARY = 1_000_000
 _SCRAPED_AT = "source_ingest_timestamp"
 
 
-def warehouse_quality_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the warehouse from the sightings and report on every check; it passes if no row has `should_error`."""
+def warehouse_quality_report(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Build the warehouse from the sightings and report on every check; it passes if no row has `should_error`.
+
+    Failures are logged. With `strict` they also raise a `QualityError`, once the whole report is stored.
+    """
     warehouse, skill_rules = Warehouse(spark, warehouse_dir), read_rules(spark, data_dir)
     sightings = _sightings(spark, data_dir)
     build.build_models(warehouse, sightings, skill_rules)
-    build.check_warehouse(warehouse, sightings, skill_rules.taxonomy)
+    failed = build.check_warehouse(warehouse, sightings, skill_rules.taxonomy)
+    if strict and failed:
+        raise QualityError(f"Data checks failed: {', '.join(failed)}")
     return warehouse.quality_report.read()
 
 

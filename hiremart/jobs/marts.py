@@ -1,4 +1,7 @@
-"""Jobs that build the star schema, whole or one table at a time."""
+"""Jobs that build the star schema, whole or one table at a time.
+
+A single table is rebuilt from the history of the warehouse it goes into. If that has none, `data_dir` supplies it.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -10,7 +13,7 @@ from hiremart.functions.text import has_text
 from hiremart.plans import build, ingest, marts, skills
 from hiremart.plans.history import GRAIN, POSTING_KEY, as_scrapes, pick_winners
 from hiremart.plans.marts import LOCATION
-from hiremart.plans.postings import read_postings, read_rules
+from hiremart.plans.postings import Postings, read_postings, read_rules
 from hiremart.plans.staging import stage_jobs
 from hiremart.plans.warehouse import Warehouse
 from hiremart.reports import inventory
@@ -38,12 +41,13 @@ def build_star_schema(
 
 def dim_employer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the employer dimension."""
-    return _publish(warehouse_dir, "dim_employer", marts.dim_employer(read_postings(spark, data_dir).scrapes()))
+    scrapes = _postings(spark, data_dir, warehouse_dir).scrapes()
+    return _publish(warehouse_dir, "dim_employer", marts.dim_employer(scrapes))
 
 
 def dim_location(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the location dimension."""
-    history = read_postings(spark, data_dir).history(*LOCATION)
+    history = _postings(spark, data_dir, warehouse_dir).history(*LOCATION)
     return _publish(warehouse_dir, "dim_location", marts.dim_location(history))
 
 
@@ -54,13 +58,13 @@ def dim_skills(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
 
 def skill_bridge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the bridge between postings and the skills that their descriptions mention."""
-    texts = skills.descriptions(read_postings(spark, data_dir).history("job_description"))
+    texts = skills.descriptions(_postings(spark, data_dir, warehouse_dir).history("job_description"))
     return _publish(warehouse_dir, "skill_bridge", marts.skill_bridge(read_rules(spark, data_dir).tag(texts)))
 
 
 def snapshot_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the fact table, and make sure that it has each history row exactly once."""
-    postings = read_postings(spark, data_dir)
+    postings = _postings(spark, data_dir, warehouse_dir)
     fact = _publish(warehouse_dir, "snapshot_fact", marts.snapshot_fact(postings.history()))
     build.require_whole_fact(postings.scrapes(), fact)
     return fact
@@ -89,7 +93,7 @@ def retag_after_rule_change(spark: SparkSession, data_dir: str, warehouse_dir: s
     """Load the new rule files, rebuild the skill dimension and the bridge, and list the tags gained and lost."""
     warehouse = Warehouse(spark, warehouse_dir)
     new_rules = ingest.load_rules(warehouse, read_input(spark, data_dir, "rule_files"))
-    history = read_postings(spark, data_dir).history("job_description")
+    history = _postings(spark, data_dir, warehouse_dir).history("job_description")
     tags = materialize(skills.tags_by_edition(history, read_rules(spark, data_dir), new_rules))
     rebuilt = {
         "dim_skills": marts.dim_skills(new_rules.taxonomy),
@@ -101,6 +105,11 @@ def retag_after_rule_change(spark: SparkSession, data_dir: str, warehouse_dir: s
     return changed.select(POSTING_KEY, "skill_name", change.alias("change"))
 
 
+def _postings(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Postings:
+    has_history = warehouse_dir is not None and Warehouse(spark, warehouse_dir).history.exists()
+    return read_postings(spark, warehouse_dir if has_history else data_dir)
+
+
 def _publish(warehouse_dir: str | None, name: str, rows: DataFrame) -> DataFrame:
     table = Warehouse(rows.sparkSession, warehouse_dir).mart(name)
     table.replace(rows)

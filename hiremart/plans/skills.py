@@ -1,5 +1,6 @@
 """Tagging job descriptions with the skills of a hand-kept taxonomy."""
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremart.functions.columns import array_literal
 from hiremart.functions.text import has_text
 from hiremart.operators.bounded import collect_few
 from hiremart.operators.matching import match_patterns, match_phrases
@@ -19,6 +21,8 @@ from hiremart.plans.history import POSTING_KEY
 MAX_SKILLS = 100_000
 MAX_VETOES = 5_000
 
+log = logging.getLogger(__name__)
+
 
 class VetoScope(Enum):
     """How much of a description an exclusion has to match to veto its skill there."""
@@ -73,14 +77,17 @@ class SkillRules:
         spark = self.exclusions.sparkSession
         if _are_valid(spark, [expression for _, expression in vetoes]):
             return vetoes
-        return [(skill, expression) for skill, expression in vetoes if _are_valid(spark, [expression])]
+        invalid = {expression for _, expression in vetoes if not _are_valid(spark, [expression])}
+        log.warning("Ignoring vetoes that aren't valid regular expressions: %s", sorted(invalid))
+        return [(skill, expression) for skill, expression in vetoes if expression not in invalid]
 
 
 def _are_valid(spark: SparkSession, expressions: Sequence[str]) -> bool:
     """Ask Spark itself, whose dialect differs from Python's. A query on constants starts no job."""
-    patterns = [pattern for text in expressions for pattern in (text, VetoScope.WHOLE.pattern(text))]
+    patterns = [*expressions, *(scope.pattern(expression) for expression in expressions for scope in VetoScope)]
+    trials = F.transform(array_literal(patterns, "string"), lambda pattern: F.regexp_like(F.lit(""), pattern))
     try:
-        spark.sql("VALUES ('')").select(*(F.col("col1").rlike(pattern) for pattern in patterns)).first()
+        spark.sql("VALUES (0)").select(trials).first()
     except SparkRuntimeException as error:
         if error.getCondition() != "INVALID_PARAMETER_VALUE.PATTERN":
             raise

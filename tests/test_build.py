@@ -108,6 +108,12 @@ def test_checks_catch_a_damaged_mart_which_is_then_rebuilt_alone(spark, built, d
     assert_rows(built.mart("dim_employer").read().select("employer_name"), [("ACME",), ("GLOBEX",)])
 
 
+def test_a_single_table_job_uses_the_history_of_its_warehouse(spark, built, data_dir):
+    before = built.mart("skill_bridge").read().toArrow()
+    assert before.num_rows == 5
+    assert_same(marts.skill_bridge(spark, data_dir, built.root), before)
+
+
 def test_a_fact_that_lost_rows_is_refused(built):
     with pytest.raises(QualityError, match="lost or multiplied"):
         build.require_whole_fact(built.history.read(), built.mart("snapshot_fact").read().where("is_active"))
@@ -142,6 +148,8 @@ def test_the_command_line_loads_a_landing_folder(built, warehouse, command):
 
 
 def test_the_command_line_updates_with_rules_from_csv_files(spark, built, warehouse, tmp_path):
+    with pytest.raises(SystemExit, match="no skill_lookup.csv"):
+        cli.main(["rules", str(tmp_path), warehouse.root])
     (tmp_path / "skill_lookup.csv").write_text("category,name,phrase,type\nTools,Harbor,harbor,standard\n")
     assert cli.main(["rules", str(tmp_path), warehouse.root]) == 0
     with pytest.raises(SystemExit, match="no raw table"):
@@ -159,7 +167,9 @@ def test_the_command_line_lists_and_runs_jobs(spark, built, tmp_path, capsys):
 
 
 def test_reports_on_a_warehouse_equal_those_on_its_sightings(spark, warehouse, awkward_data):
-    checks.warehouse_quality_report(spark, awkward_data, warehouse.root)
+    with pytest.raises(QualityError, match="uid_collisions"):
+        checks.warehouse_quality_report(spark, awkward_data, warehouse.root, strict=True)
+    assert warehouse.quality_report.read().count() == 37
     for name in ("skill_demand_trend", "latest_posting_state", "employer_hiring_summary"):
         assert_same(all_jobs()[name](spark, warehouse.root), run_sql(statement(name), awkward_data))
 
