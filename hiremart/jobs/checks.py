@@ -7,7 +7,7 @@ from hiremart.functions.times import utc_clock, utc_date
 from hiremart.operators.unions import union_relations
 from hiremart.operators.windows import hour_slices
 from hiremart.plans import build, marts, upkeep
-from hiremart.plans.checks import REQUIRED_COLUMNS
+from hiremart.plans.checks import REQUIRED_COLUMNS, incomplete_sightings
 from hiremart.plans.history import POSTING, POSTING_KEY
 from hiremart.plans.marts import LOCATION
 from hiremart.plans.postings import read_postings, read_rules
@@ -17,6 +17,7 @@ from hiremart.quality.report import QualityError
 from hiremart.reports import activity
 from hiremart.sources.inputs import read_input
 
+# What a healthy feed looks like.
 ACCEPTED_VALUES = {
     "salary_period": ("YEAR", "MONTH", "WEEK", "HOUR"),
     "employment_type": ("Full-time", "Part-time", "Contractor", "Internship"),
@@ -59,12 +60,9 @@ def check_posting_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_required_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Set aside, whole, the sightings that lack an id, a title or an employer, and list them."""
-    required = REQUIRED_COLUMNS["job_sightings"]
-    present = {column: rules.not_null(column) for column in required}
-    incomplete = rules.with_broken_rules(_sightings(spark, data_dir), present, "null_columns")
     table = Warehouse(spark, warehouse_dir).set_aside("sightings")
-    table.replace(incomplete.withColumn("null_columns", F.array_join("null_columns", ",")))
-    return table.read().select("file_name", *required, "null_columns")
+    table.replace(incomplete_sightings(_sightings(spark, data_dir)))
+    return table.read().select("file_name", *REQUIRED_COLUMNS["job_sightings"], "null_columns")
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

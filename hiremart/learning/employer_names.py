@@ -34,8 +34,8 @@ MIN_SHARED_WORDS = 2
 def resolve_names(sightings: DataFrame) -> DataFrame:
     """One row per written `employer_name`, with the `resolved_name` and `resolved_sk` of its employer.
 
-    The resolved name is the employer's most sighted spelling. `difference` says what sets the name apart from
-    it: 'none', 'spelling', 'legal_form' or 'division'. A 'placeholder' names nobody and is merged with nothing.
+    The resolved name is one of the employer's own. `difference` says what sets the written name apart from it:
+    'none', 'spelling', 'legal_form' or 'division'. A 'placeholder' names nobody and is merged with nothing.
     """
     written = sightings.where(F.col("employer_name").isNotNull()).groupBy("employer_name")
     names = materialize(
@@ -47,11 +47,10 @@ def resolve_names(sightings: DataFrame) -> DataFrame:
     is_placeholder = F.col("stem").isin(*PLACEHOLDERS)
     employer = F.when(is_placeholder, F.concat(F.lit("?"), "employer_name")).otherwise(F.coalesce("parent", "stem"))
     keyed = join_null_safe(names, _parents(names.where(~is_placeholder)), ["stem"], "left")
-    spelling = F.struct(-F.col("sightings"), F.length("employer_name"), "employer_name", "plain", "trading")
     groups = with_group_totals(
         keyed.withColumn("resolved_sk", surrogate_key(employer)),
         ["resolved_sk"],
-        {"main": (F.min, spelling), "group_names": (F.sum, F.lit(1))},
+        {"main": (F.min, _preference()), "group_names": (F.sum, F.lit(1))},
         spread_by=["employer_name"],
     )
     difference = F.when(is_placeholder, "placeholder")
@@ -67,6 +66,13 @@ def resolve_names(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _preference() -> Column:
+    """Orders an employer's names: the one with the fewest additions first, then tidy ones, then the most sighted."""
+    name = F.col("employer_name")
+    is_untidy = name.rlike(r"\A\s|\s\z") | name.isin(F.upper(name), F.lower(name))
+    return F.struct(F.length("plain"), is_untidy, -F.col("sightings"), name, "plain", "trading")
+
+
 def _plain(name: Column) -> Column:
     """Upper-case words with single spaces between them, without accents, punctuation, '.com' or a leading 'The'."""
     joined = F.regexp_replace(without_accents(F.upper(name)), r"\.COM\b|[.'’]", "")

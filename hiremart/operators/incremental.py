@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.columns import quoted
 from hiremart.functions.times import micros
-from hiremart.operators.joins import join_null_safe
+from hiremart.operators.joins import join_null_safe, without_keys
+from hiremart.operators.unions import union_all
 
 
 def after_high_water_mark(
@@ -31,6 +32,11 @@ def append_new_columns(target: DataFrame, updates: DataFrame) -> DataFrame:
     return target.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in new))
 
 
+def replace_groups(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Swap, whole, all target rows of each key that `updates` has for its rows there."""
+    return union_all([without_keys(target, updates, keys), updates])
+
+
 def merge_upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overwrite the target rows whose keys match an update, null equal to null, and insert the other updates.
 

@@ -6,9 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from hiremart.operators.incremental import replace_groups
 from hiremart.operators.joins import with_keys
 from hiremart.plans import marts
-from hiremart.plans.checks import warehouse_checks
+from hiremart.plans.checks import incomplete_sightings, warehouse_checks
 from hiremart.plans.history import GRAIN, posting_history
 from hiremart.plans.ingest import confirm_loaded, land_responses, load_files, unloaded_files
 from hiremart.plans.skills import SkillRules, descriptions
@@ -17,7 +18,7 @@ from hiremart.plans.upkeep import absorb_sightings
 from hiremart.plans.warehouse import MARTS, Warehouse
 from hiremart.quality.comparisons import grain_row_count
 from hiremart.quality.report import failed_checks, quality_report, require_none
-from hiremart.scratch import materialize, temporary_folder
+from hiremart.scratch import cached, materialize, temporary_folder
 from hiremart.session import run_together
 
 MODELS = (STAGING_VIEW, "posting_history", *MARTS)
@@ -73,22 +74,29 @@ def check_warehouse(warehouse: Warehouse, sightings: DataFrame, taxonomy: DataFr
 
 
 def update_history(warehouse: Warehouse) -> None:
-    """Merge into the history the raw files that it doesn't hold yet, however late they were loaded."""
+    """Merge into the history the raw files that it doesn't hold yet, however late they were loaded.
+
+    Their sightings that lack a required field are also copied to a table of their own.
+    """
     raw, merged, history = warehouse.raw, warehouse.merged_files, warehouse.history
     with temporary_folder(warehouse.spark, "unmerged") as folder:
         unmerged = materialize(merged.unknown(raw.read().select("filename").distinct(), ["filename"]), folder)
-        if not history.create_if_missing(posting_history(stage_jobs(raw.read()))):
-            documents = with_keys(raw.read(raw.partitions_of(unmerged)), unmerged, ["filename"])
-            absorb_sightings(history, stage_jobs(documents))
+        sightings = everything = stage_jobs(raw.read())
+        if merged.exists():
+            sightings = stage_jobs(with_keys(raw.read(raw.partitions_of(unmerged)), unmerged, ["filename"]))
+        if not history.create_if_missing(posting_history(everything)):
+            absorb_sightings(history, sightings)
+        with cached(incomplete_sightings(sightings)) as incomplete:
+            warehouse.incomplete_sightings.merge(incomplete, partial(replace_groups, keys=["file_name"]))
         merged.append(unmerged)
 
 
 def update(warehouse: Warehouse, rules: SkillRules) -> list[str]:
     """Bring the history and the marts up to date with the raw table. Returns the names of the failed checks."""
     update_history(warehouse)
-    sightings = stage_jobs(warehouse.raw.read())
-    build_models(warehouse, sightings, rules, (STAGING_VIEW, *MARTS))
-    return check_warehouse(warehouse, sightings, rules.taxonomy)
+    build_models(warehouse, stage_jobs(warehouse.raw.read()), rules, (STAGING_VIEW, *MARTS))
+    # Only incomplete sightings can fail a check on staging, so old documents needn't be parsed again.
+    return check_warehouse(warehouse, warehouse.incomplete_sightings.read(), rules.taxonomy)
 
 
 def run(warehouse: Warehouse, responses: DataFrame, rules: SkillRules) -> list[str]:

@@ -1,6 +1,7 @@
 """The checks that follow every build."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hiremart.plans.history import POSTING_KEY
 from hiremart.plans.marts import LOCATION
@@ -8,8 +9,9 @@ from hiremart.plans.warehouse import MARTS, Warehouse
 from hiremart.quality.comparisons import grain_row_count
 from hiremart.quality.keys import dimension_coverage, key_collision_guard, relationships, unique, unique_combination
 from hiremart.quality.report import Checks, check, row_checks
-from hiremart.quality.rules import not_null
+from hiremart.quality.rules import not_null, with_broken_rules
 
+# By table: the columns that must be filled, be unique, be unique together, or occur in a dimension.
 REQUIRED_COLUMNS = {
     "job_sightings": ("job_id", "job_uid", "job_title", "employer_name"),
     "skill_lookup": ("skill_name", "skill_category", "match_text"),
@@ -37,6 +39,13 @@ FOREIGN_KEYS = (
 )
 
 
+def incomplete_sightings(sightings: DataFrame) -> DataFrame:
+    """The sightings that lack a required field, whole, with the names of those fields as `null_columns`."""
+    present = {column: not_null(column) for column in REQUIRED_COLUMNS["job_sightings"]}
+    incomplete = with_broken_rules(sightings, present, "null_columns")
+    return incomplete.withColumn("null_columns", F.array_join("null_columns", ","))
+
+
 def warehouse_checks(warehouse: Warehouse, sightings: DataFrame, taxonomy: DataFrame) -> list[Checks]:
     """The checks on a built warehouse and its inputs, most of them named `kind:table:column`."""
     history = warehouse.history.read()

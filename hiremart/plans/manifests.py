@@ -9,6 +9,7 @@ from hiremart.functions.documents import array_at, string_at, with_json
 from hiremart.functions.times import shifted, utc_clock
 from hiremart.operators.joins import join_null_safe, without_keys
 
+# How long after the end of its run a file may take to be loaded.
 LOAD_TIMEOUT = timedelta(seconds=600)
 
 

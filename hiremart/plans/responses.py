@@ -17,6 +17,7 @@ from hiremart.functions.times import format_instant, utc_clock
 from hiremart.operators.ranking import deduplicate
 from hiremart.plans.raw import JOBS_PATH, job_count, stamped_time
 
+# How often a search may be tried before it counts as failed.
 MAX_ATTEMPTS = 3
 
 # What the stamp on each landed document says about its origin.

@@ -45,6 +45,7 @@ class JobField(NamedTuple):
         return self.read(F.col("job"), f"$.{self.source}")
 
 
+# The job fields that are staged, under our name and the search service's.
 JOB_FIELDS = (
     JobField("job_id", "job_id"),
     JobField("job_uid", "job_uid"),

@@ -1,13 +1,14 @@
 """Keeping the stored history current. Each way rewrites only the scrape dates that it touches, and can be rerun."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.functions.times import utc_date
 from hiremart.operators.bounded import collect_few
-from hiremart.operators.incremental import after_high_water_mark, append_new_columns, merge_upsert
+from hiremart.operators.incremental import after_high_water_mark, append_new_columns, merge_upsert, replace_groups
 from hiremart.operators.joins import with_keys, without_keys
 from hiremart.operators.unions import union_all
 from hiremart.plans.history import GRAIN, HISTORY_COLUMNS, as_scrapes, pick_winners, posting_history
@@ -32,7 +33,8 @@ def absorb_sightings(history: Table, sightings: DataFrame) -> None:
         rivals = materialize(with_keys(stored, arrivals, GRAIN), folder)
         contests = union_all([rivals, with_keys(arrivals, rivals, GRAIN)])
         corrected_first = [F.desc_nulls_last(LAST_BATCH)] if LAST_BATCH in contests.columns else []
-        history.merge(pick_winners(contests, precedence=corrected_first).subtract(rivals), _replace_rows)
+        new_winners = pick_winners(contests, precedence=corrected_first).subtract(rivals)
+        history.merge(new_winners, partial(replace_groups, keys=GRAIN))
         history.append(without_keys(arrivals, rivals, GRAIN))
 
 
@@ -93,7 +95,3 @@ def backfill(history: Table, late: DataFrame) -> DataFrame:
 
 def _upsert(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_upsert(stored, updates, GRAIN)
-
-
-def _replace_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    return union_all([without_keys(stored, winners, GRAIN), winners])

@@ -44,6 +44,11 @@ class Warehouse:
         """Landed files that hold neither a JSON object nor an array."""
         return self.table("set_aside/files", by_ingest_date("filename"))
 
+    @property
+    def incomplete_sightings(self) -> Table:
+        """The sightings of the merged files that lack a required field. They are in the history all the same."""
+        return self.table("quality/incomplete_sightings", by_ingest_date("file_name"))
+
     @property
     def merged_files(self) -> Table:
         """The raw table's files whose jobs are in the history."""

@@ -4,15 +4,19 @@ import json
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from hiremart import cli
 from hiremart.jobs import all_jobs, checks, marts, reports
 from hiremart.jobs.sql import statement
 from hiremart.plans import build
+from hiremart.plans.checks import warehouse_checks
+from hiremart.plans.history import posting_history
 from hiremart.plans.postings import read_rules
 from hiremart.plans.staging import stage_jobs
 from hiremart.plans.warehouse import Warehouse
-from hiremart.quality.report import QualityError
+from hiremart.quality.report import QualityError, quality_report
+from hiremart.sources.inputs import read_input
 from hiremart.sources.landing import BundleFolder
 from tests import datasets
 from tests.support import as_tuples, assert_rows, assert_same, data_files, run_sql, stopping_at
@@ -174,6 +178,19 @@ def test_reports_on_a_warehouse_equal_those_on_its_sightings(spark, warehouse, a
         assert_same(all_jobs()[name](spark, warehouse.root), run_sql(statement(name), awkward_data))
 
 
+def test_checks_after_two_updates_equal_checks_on_all_documents(spark, warehouse, sample_data):
+    raw, rules = read_input(spark, sample_data, "raw_jobs"), read_rules(spark, sample_data)
+    comes_first = F.length("filename") % 2 == 0
+    warehouse.raw.append(raw.where(comes_first))
+    build.update_history(warehouse)
+    warehouse.raw.append(raw.where(~comes_first))
+    build.update(warehouse, rules)
+    assert warehouse.incomplete_sightings.read().count() > 0
+    complete = quality_report(warehouse_checks(warehouse, stage_jobs(raw), rules.taxonomy))
+    assert_same(warehouse.quality_report.read(), complete)
+    assert_same(warehouse.history.read(), posting_history(stage_jobs(raw)))
+
+
 def test_retagging_replaces_the_skill_tables(spark, warehouse, awkward_data):
     marts.retag_after_rule_change(spark, awkward_data, warehouse.root)
     named = warehouse.mart("skill_bridge").read().join(warehouse.mart("dim_skills").read(), "skill_sk")

@@ -152,7 +152,7 @@ def test_employer_names_merge_only_for_a_reason(spark):
         "CONFIDENTIAL": ("CONFIDENTIAL", "placeholder"),
         " ": (" ", "placeholder"),
     }
-    sightings = frame(spark, [(name,) for name in [*names, "Müller & Vey", None]], "employer_name string")
+    sightings = frame(spark, [(name,) for name in [*names, "Müller & Vey Robotics Inc", None]], "employer_name string")
     resolved = resolve_names(sightings).select("employer_name", "resolved_name", "difference")
     assert_rows(resolved, [(name, *outcome) for name, outcome in names.items()])
 
