@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.times import utc_date
 from hiremart.operators.bounded import collect_few
 from hiremart.operators.incremental import after_high_water_mark, append_new_columns, merge_upsert, replace_groups
-from hiremart.operators.joins import with_keys, without_keys
+from hiremart.operators.joins import join_null_safe, with_keys, without_keys
 from hiremart.operators.unions import union_all
 from hiremart.plans.history import GRAIN, HISTORY_COLUMNS, as_scrapes, pick_winners, posting_history
 from hiremart.scratch import cached, materialize, temporary_folder
@@ -29,13 +29,12 @@ def absorb_sightings(history: Table, sightings: DataFrame) -> None:
         return
     with temporary_folder(history.spark, "arrivals") as folder:
         arrivals = materialize(posting_history(sightings), folder)
-        stored = append_new_columns(history.read(history.partitions_of(arrivals)), arrivals)
-        rivals = materialize(with_keys(stored, arrivals, GRAIN), folder)
-        contests = union_all([rivals, with_keys(arrivals, rivals, GRAIN)])
-        corrected_first = [F.desc_nulls_last(LAST_BATCH)] if LAST_BATCH in contests.columns else []
-        new_winners = pick_winners(contests, precedence=corrected_first).subtract(rivals)
-        history.merge(new_winners, partial(replace_groups, keys=GRAIN))
-        history.append(without_keys(arrivals, rivals, GRAIN))
+        stored_keys = history.read(history.partitions_of(arrivals)).select(*GRAIN)
+        challengers = materialize(join_null_safe(arrivals, stored_keys, GRAIN, "left_semi"), folder)
+        if days := history.partitions_of(challengers):
+            holders = materialize(with_keys(history.read(days), challengers, GRAIN), folder)
+            history.merge(_new_winners(holders, challengers), partial(replace_groups, keys=GRAIN))
+        history.append(without_keys(arrivals, challengers, GRAIN))
 
 
 def refresh(history: Table, sightings: DataFrame, lookback: timedelta = timedelta()) -> DataFrame:
@@ -95,3 +94,9 @@ def backfill(history: Table, late: DataFrame) -> DataFrame:
 
 def _upsert(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_upsert(stored, updates, GRAIN)
+
+
+def _new_winners(holders: DataFrame, challengers: DataFrame) -> DataFrame:
+    holders = append_new_columns(holders, challengers)
+    corrected_first = [F.desc_nulls_last(LAST_BATCH)] if LAST_BATCH in holders.columns else []
+    return pick_winners(union_all([holders, challengers]), precedence=corrected_first).subtract(holders)

@@ -36,6 +36,14 @@ def stopping_at(owner: object, name: str, call: int = 1, after: bool = False) ->
         yield
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Drop what a lost executor takes with it: all shuffle output and every cached block."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of the given rows, built without starting Python workers."""
     fields = StructType.fromDDL(schema)

@@ -19,7 +19,7 @@ from hiremart.sources.landing import ObjectFolder
 from hiremart.sources.tables import Table
 from hiremart.streaming import files
 from tests import datasets
-from tests.support import assert_rows, assert_same, run_sql, stopping_at
+from tests.support import assert_rows, assert_same, lose_executors, run_sql, stopping_at
 
 STREAMED_TABLES = ("job_sightings", "run_manifests", "raw_jobs")
 
@@ -56,6 +56,18 @@ def test_live_table_is_current_after_each_delivery(spark, warehouse, tmp_path, n
         assert_same(job(spark, str(data_dir), warehouse.root), run_sql(statement(name), data_dir))
 
 
+@pytest.mark.parametrize("name", ["stream_daily_role_counts", "stream_posting_spells", "stream_skill_demand"])
+def test_a_batch_is_recomputed_after_losing_its_executors(spark, awkward_data, monkeypatch, name):
+    merge = Table.merge
+
+    def merge_after_a_loss(*args, **kwargs):
+        lose_executors(spark)
+        merge(*args, **kwargs)
+
+    monkeypatch.setattr(Table, "merge", merge_after_a_loss)
+    assert_same(all_jobs()[name](spark, awkward_data), run_sql(statement(name), awkward_data))
+
+
 @pytest.fixture(scope="module")
 def bulk_loaded(spark, awkward_data):
     warehouse = Warehouse(spark)

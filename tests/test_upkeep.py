@@ -73,6 +73,11 @@ def test_new_keys_copies_and_losers_rewrite_nothing(spark, history):
     assert_rows(spark.read.parquet(str(added)).select("job_uid"), [("d",)])
 
 
+def test_absorbed_sightings_may_bring_a_new_column(spark, history):
+    upkeep.absorb_sightings(history, sightings(spark, ("a", 1, "Z"), ("d", 2, "A")).withColumn("mode", F.lit("hybrid")))
+    assert_rows(history.read().select("job_uid", "mode"), [("a", "hybrid"), ("b", None), ("c", None), ("d", "hybrid")])
+
+
 def test_a_reloaded_file_does_not_undo_a_correction(spark, history):
     upkeep.apply_restatements(history, sightings(spark, ("a", 1, "A")).withColumn("batch_no", F.lit(1)))
     upkeep.absorb_sightings(history, sightings(spark, ("a", 1, "M")))
