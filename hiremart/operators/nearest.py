@@ -16,9 +16,8 @@ from hiremart.scratch import materialize, temporary_folder
 
 MAX_INLINE_SITES = 500
 
-# The edge of the finest grid cell on a globe of radius 1: about a mile.
-FINEST_CELL = 2.0**-12
-CELL_GROWTH = 4
+# The edges of the grid's cubes on a globe of radius 1: from about a mile to twice its diameter.
+CUBE_EDGES = [4.0**power for power in range(-6, 2)]
 
 _PLACE = ("latitude", "longitude")
 
@@ -54,10 +53,10 @@ def _search_grid(places: DataFrame, sites: DataFrame) -> DataFrame:
     """
     distinct_sites = sites.groupBy(*_PLACE).agg(F.min("site_id").alias("site_id"))
     around = array_literal(list(itertools.product((-1, 0, 1), repeat=3)), "array<bigint>")
-    settled, edge = [], FINEST_CELL
+    settled = []
     with temporary_folder(places.sparkSession, "nearest") as folder:
         places = materialize(places, folder)
-        while not settled or not places.isEmpty():
+        for edge in CUBE_EDGES:
             reach = distinct_sites.withColumn("step", F.explode(around)).select(
                 F.zip_with(_cube(edge), "step", lambda at, step: at + step).alias("cube"),
                 F.struct("site_id", *_PLACE).alias("site"),
@@ -67,7 +66,8 @@ def _search_grid(places: DataFrame, sites: DataFrame) -> DataFrame:
             sure_miles = 2 * EARTH_RADIUS_MILES * math.asin(edge / 2) if edge < 2 else math.inf
             settled.append(materialize(best.where(F.col("_nearest.miles") < sure_miles), folder))
             places = materialize(without_keys(places, settled[-1], _PLACE), folder)
-            edge *= CELL_GROWTH
+            if places.isEmpty():
+                break
         return materialize(union_all(settled))
 
 
