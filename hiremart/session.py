@@ -30,14 +30,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session. `spark-submit` can choose the master and overrule any of `DEFAULT_SETTINGS`."""
     builder = SparkSession.builder.appName("hiremart").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_missing(spark, DEFAULT_SETTINGS)
+    set_missing(spark, DEFAULT_SETTINGS)
     return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of `settings` that the session leaves unset."""
-    applied = _set_missing(spark, settings)
+    applied = set_missing(spark, settings)
     try:
         yield
     finally:
@@ -55,7 +55,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     return [action.result() for action in running]
 
 
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of `settings` that the session leaves unset, and return their names."""
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, settings[name])
