@@ -1,11 +1,15 @@
 """The corpus operators with their production settings, each applied to a whole table of a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.arithmetic import or_zero
-from hiremart.llm import bpe, language, mixing, quality, simhash
+from hiremart.llm import bpe, embeddings, language, licenses, merkle, mixing, pii, quality, simhash, toxicity
+from hiremart.llm.descent import DescentSettings
 from hiremart.llm.inputs import in_fold, read_corpus
+from hiremart.llm.license_catalog import known_licenses
 from hiremart.operators.joins import join_null_safe
 from hiremart.scratch import materialize
 from hiremart.sources.inputs import read_input
@@ -17,6 +21,21 @@ MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MIX_MAX_RATE = 2.0
 
+# Spark hides settings with "secret" in their name from its logs.
+PSEUDONYM_KEY_SETTING = "spark.hiremart.pseudonym.secret"
+PUBLIC_TRIAL_KEY = "a public key, only for trying the job out"
+
+log = logging.getLogger(__name__)
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The key that the session names. Without one, a public key with which anyone can undo the pseudonyms."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if key is None:
+        log.warning("%s isn't set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+        key = PUBLIC_TRIAL_KEY
+    return key.encode()
+
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. A third of the documents is `held_out`: their labels aren't learned."""
@@ -28,6 +47,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with its personal data replaced by pseudonyms, and where those are."""
+    docs = read_corpus(spark, data_dir)
+    return pii.pseudonymize(docs, pseudonym_key(spark)).select("doc_id", "text", "n_pii", "pii")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with evidence. The labels of a third, `held_out`, aren't learned."""
+    held_out = in_fold(3, 1)
+    docs = read_corpus(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, read_input(spark, data_dir, "labels").where(~held_out), label="toxic")
+    scored = toxicity.score_toxicity(docs, model, threshold=0.7)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "nearest", "telling_words")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again. Returns its token count and digests of the ids and the bytes."""
     tokenizer = bpe.Tokenizer.from_rank_file(RANK_FILE, tokenizer_dir)
@@ -60,6 +94,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that every document is, or states in a paragraph or line of its own."""
+    return licenses.scan_licenses(read_corpus(spark, data_dir), known_licenses(spark))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings that are linked by a cosine of at least 0.95, and keep the first of each group."""
+    return embeddings.embedding_groups(read_corpus(spark, data_dir, "embeddings"), DescentSettings(threshold=0.95))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Merkle tree and its root. Stored, they show later what changed, without the old texts."""
+    return merkle.with_fingerprints(read_corpus(spark, data_dir)).select("doc_id", "fingerprint", "tree")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document. A quarter of the documents is `held_out` from learning."""
     held_out = in_fold(4, 2)
