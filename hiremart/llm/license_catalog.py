@@ -167,8 +167,10 @@ def _names() -> dict[str, list[str]]:
 def _titles() -> Iterator[tuple[str, str]]:
     for identifier, names in _names().items():
         for name in (identifier, *names):
-            longer = () if "License" in name else (f"{name} License", f"the {name} License", f"a {name} License")
-            yield from ((identifier, title) for title in (name, f"the {name}", *longer))
+            # Without its space, "a GPL" would be the AGPL.
+            articles = ("", "the") if name.startswith("GPL") else ("", "the", "a")
+            for article, ending in product(articles, ("",) if "License" in name else ("", "License")):
+                yield identifier, f"{article} {name} {ending}"
 
 
 def _texts() -> Iterator[tuple[str, str]]:
