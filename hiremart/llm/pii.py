@@ -9,7 +9,7 @@ shuffled. Names and street addresses have no format, and aren't found.
 import math
 import re
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from datetime import date, timedelta
 from functools import partial
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.llm.feistel import FeistelCycle
-from hiremart.llm.tasks import batched, unused_name, with_fields
+from hiremart.llm.tasks import batched, unused_name, whole_text, with_fields
 
 # The length of an IBAN, and the countries that use it.
 IBAN_COUNTRIES = {
@@ -69,7 +69,7 @@ class Format(NamedTuple):
     convert: Callable[[str, Permute], str | None]
 
 
-def pseudonymize(docs: DataFrame, key: bytes, text: str = "text", kinds: Sequence[str] | None = None) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: bytes, text: str = "text", kinds: Collection[str] | None = None) -> DataFrame:
     """Replace the values of the given `kinds`, by default of all `FORMATS`, in each whole text.
 
     Adds `n_pii`, and `pii` with the `kind`, `start` and `end` of each pseudonym in code points of the new text. A
@@ -79,29 +79,34 @@ def pseudonymize(docs: DataFrame, key: bytes, text: str = "text", kinds: Sequenc
     return _convert(docs, partial(FeistelCycle(key).step, steps=1), text, kinds)
 
 
-def restore(docs: DataFrame, key: bytes, text: str = "text", kinds: Sequence[str] | None = None) -> DataFrame:
+def restore(docs: DataFrame, key: bytes, text: str = "text", kinds: Collection[str] | None = None) -> DataFrame:
     """Undo `pseudonymize`, given the same key and kinds."""
     return _convert(docs, partial(FeistelCycle(key).step, steps=-1), text, kinds)
 
 
-def _convert(docs: DataFrame, permute: Permute, text: str, kinds: Sequence[str] | None) -> DataFrame:
-    converters = {form.kind: form.convert for form in FORMATS if kinds is None or form.kind in kinds}
-    if unknown := set(kinds or ()) - set(converters):
-        raise ValueError(f"Unknown kinds {sorted(unknown)}; choose from {[form.kind for form in FORMATS]}.")
+def replace_values(text: str, permute: Permute, kinds: Collection[str]) -> tuple[str, list[tuple[str, int, int]]]:
+    """One text with its valid values of the given kinds converted, and the kind, start and end of each result."""
+    parts, spans, done, growth = [], [], 0, 0
+    for match in _CANDIDATE.finditer(text) if _IN_EVERY_VALUE.search(text) else ():
+        if match.lastgroup in kinds and (converted := _CONVERTERS[match.lastgroup](match[0], permute)):
+            parts += text[done : match.start()], converted
+            spans.append((match.lastgroup, match.start() + growth, match.start() + growth + len(converted)))
+            done, growth = match.end(), growth + len(converted) - len(match[0])
+    return "".join([*parts, text[done:]]), spans
 
-    def replace_values(content: str | None) -> tuple[str | None, list[tuple[str, int, int]]]:
-        parts, spans, done, growth = [], [], 0, 0
-        for match in _CANDIDATE.finditer(content) if content and _IN_EVERY_VALUE.search(content) else ():
-            convert = converters.get(match.lastgroup)
-            if convert and (converted := convert(match[0], permute)):
-                parts += content[done : match.start()], converted
-                spans.append((match.lastgroup, match.start() + growth, match.start() + growth + len(converted)))
-                done, growth = match.end(), growth + len(converted) - len(match[0])
-        return "".join([*parts, content[done:]]) if spans else None, spans
+
+def _convert(docs: DataFrame, permute: Permute, text: str, kinds: Collection[str] | None) -> DataFrame:
+    chosen = set(_CONVERTERS if kinds is None else kinds)
+    if unknown := chosen - set(_CONVERTERS):
+        raise ValueError(f"Unknown kinds {sorted(unknown)}; choose from {list(_CONVERTERS)}.")
+
+    def convert(content: str) -> tuple[str | None, list]:
+        converted, spans = replace_values(content, permute, chosen)
+        return converted if spans else None, spans
 
     changed = unused_name()
     result_type = f"{changed} string, pii array<struct<kind: string, start: int, end: int>>"
-    scanned = with_fields(docs, batched(replace_values, result_type)(F.make_valid_utf8(text)))
+    scanned = with_fields(docs, batched(convert, result_type)(whole_text(text)))
     return scanned.withColumns({text: F.coalesce(changed, text), "n_pii": F.size("pii")}).drop(changed)
 
 
@@ -259,5 +264,6 @@ FORMATS = (
     ),
 )
 
+_CONVERTERS = {form.kind: form.convert for form in FORMATS}
 _CANDIDATE = re.compile(r"(?<!\w)(?:" + "|".join(f"(?P<{form.kind}>{form.pattern})" for form in FORMATS) + ")")
 _IN_EVERY_VALUE = re.compile("[0-9@]")
