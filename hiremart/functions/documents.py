@@ -1,9 +1,24 @@
 """JSON documents, read through Spark's `variant` type so that dirty values never spoil their neighbours."""
 
+import json
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.functions.columns import ColumnOrName, as_column
+from hiremart.session import REPEATED_NAMES_SETTING
+
+# Standard JSON only, and without the parser's default limits on the length of a string or a number.
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+
+_END_MARK = secrets.token_hex(16)
+_SPACE = " \t\r\n"
 
 _HIGH_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}"
 _LOW_HALF = r"\\u[dD][c-fC-F]\p{XDigit}{2}"
@@ -13,6 +28,7 @@ _ANY_HALF = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
 _UP_TO_LONE_HALF = rf"(?s)\G((?:[^\\]++|{_HIGH_HALF}{_LOW_HALF}|(?!{_ANY_HALF})\\.)*+){_ANY_HALF}"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = _STRING + r'|[\[\]{},]|[^"\[\]{},]++'
 
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
 
@@ -21,7 +37,7 @@ def with_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
     """Add the variant column `name`: the JSON value in `text`, or null unless it holds exactly one.
 
     If a name repeats within an object, the last one counts. Spark offers that only as a session setting,
-    which this switches on.
+    which `session.expect_json` makes.
     """
     return rows.withColumn(name, F.get(_parsed(rows, text), 0))
 
@@ -33,17 +49,57 @@ def where_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
 
 def _parsed(rows: DataFrame, text: ColumnOrName) -> Column:
     """An array of the one value in the text; empty or null for any other text."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. Putting a marker behind the text makes it read, and so reject,
-    # anything that trails.
-    marked = F.try_parse_json(F.concat(F.lit("[["), as_column(text), F.lit(",0]]")))
-    complete = F.filter(marked.try_cast("array<array<variant>>"), lambda values: F.size(values) == 2)
-    return F.transform(complete, lambda values: values[0])
+    if rows.sparkSession.conf.get(REPEATED_NAMES_SETTING).lower() != "true":
+        raise RuntimeError(f"Set {REPEATED_NAMES_SETTING}, or documents that repeat a name would be lost.")
+
+    def is_whole(values: Column) -> Column:
+        return (F.size(values) == 2) & (text_at(F.get(values, 1)) == _END_MARK)
+
+    # The parser stops after the first value. Only if it arrives at a mark that no text can know has it read all.
+    wrapped = F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]'))
+    parsed = F.array(F.from_json(wrapped, "array<variant>", JSON_OPTIONS))
+    return F.transform(F.filter(parsed, is_whole), lambda values: values[0])
+
+
+def with_member(json_object: ColumnOrName, name: str, value_json: Column) -> Column:
+    """The text of a valid JSON object with its top-level member `name` set or replaced.
+
+    The other members stay as they are written. Parsing and writing them again would round long numbers.
+    """
+    text, label = as_column(json_object), json.dumps(name)
+    trimmed = F.btrim(text, F.lit(_SPACE))
+    inside = F.btrim(F.substr(trimmed, F.lit(2), F.length(trimmed) - 2), F.lit(_SPACE))
+    members = F.when(text.contains(label), _members(text)).otherwise(F.array(inside))
+    others = F.filter(members, lambda member: (member != "") & ~member.startswith(label))
+    return F.concat(F.lit("{"), F.concat_ws(",", others, F.concat(F.lit(f"{label}:"), value_json)), F.lit("}"))
+
+
+def _members(json_object: Column) -> Column:
+    """The texts between an object's own braces and commas."""
+
+    def step(seen: Column, token: Column) -> Column:
+        depth = seen["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        is_cut = ((seen["depth"] == 0) != (depth == 0)) | ((depth == 1) & (token == ","))
+        cuts = F.when(is_cut, F.array_append(seen["cuts"], seen["at"])).otherwise(seen["cuts"])
+        return F.struct(depth.alias("depth"), (seen["at"] + 1).alias("at"), cuts.alias("cuts"))
+
+    def split(tokens: Column) -> Column:
+        def between(cut: Column, next_cut: Column) -> Column:
+            return F.btrim(F.array_join(F.slice(tokens, cut + 1, next_cut - cut - 1), ""), F.lit(_SPACE))
+
+        def finish(seen: Column) -> Column:
+            gaps = F.size(seen["cuts"]) - 1
+            return F.zip_with(F.slice(seen["cuts"], 1, gaps), F.slice(seen["cuts"], 2, gaps), between)
+
+        start = F.struct(F.lit(0), F.lit(1), F.array()).cast("struct<depth: int, at: int, cuts: array<int>>")
+        return F.aggregate(tokens, start, step, finish)
+
+    return F.transform(F.array(F.regexp_extract_all(json_object, F.lit(_TOKEN), 0)), split)[0]
 
 
 def opens_object(text: ColumnOrName) -> Column:
     """Whether JSON text starts as an object; far cheaper than asking a parsed document for its type."""
-    return F.btrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.btrim(text, F.lit(_SPACE)).startswith("{")
 
 
 def json_type(value: ColumnOrName) -> Column:

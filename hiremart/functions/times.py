@@ -10,7 +10,7 @@ from hiremart.functions.columns import ColumnOrName, as_column
 
 # ISO 8601 in its extended and basic forms. Groups 1-3 are the date, 4-7 the clock and 8 the offset.
 _ISO_DATE = r"(\d{4})-?(\d{2})-?(\d{2})"
-_ISO_CLOCK = r"[T ](\d{2}):?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?"
+_ISO_CLOCK = r"[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
 _ISO_OFFSET = r"(Z|[+-]\d{2}(?::?\d{2})?)"
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hiremart.plans.postings import read_rules
 from hiremart.plans.warehouse import Warehouse
+from hiremart.session import expect_json
 from hiremart.sources.inputs import stream_input
 from hiremart.streaming.load_confirmation import file_statuses_table, keep_file_statuses
 from hiremart.streaming.role_counts import keep_role_counts, role_counts_table
@@ -34,6 +35,7 @@ def stream_skill_demand(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def stream_load_confirmation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the status of every reported file current, as manifests and loads arrive."""
+    expect_json(spark)
     warehouse = Warehouse(spark, warehouse_dir)
     manifests, loads = stream_input(spark, data_dir, "run_manifests"), stream_input(spark, data_dir, "raw_jobs")
     keep_file_statuses(warehouse, manifests, loads).awaitTermination()

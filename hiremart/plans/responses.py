@@ -12,6 +12,7 @@ from hiremart.functions.documents import (
     string_at,
     where_json,
     with_json,
+    with_member,
 )
 from hiremart.functions.times import format_instant, utc_clock
 from hiremart.operators.ranking import deduplicate
@@ -45,7 +46,8 @@ def with_rejection(responses: DataFrame) -> DataFrame:
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """The responses that can't be used, whole, with their `rejection`."""
-    return with_rejection(responses).where(F.col("rejection").isNotNull())
+    # Filtering on the column itself would parse each body twice.
+    return with_rejection(responses).withColumn("rejection", F.explode(F.array_compact(F.array("rejection"))))
 
 
 def object_key() -> Column:
@@ -56,24 +58,28 @@ def object_key() -> Column:
     return F.format_string("raw/jobs/ingest_date=%s/%s_%s.json", F.substring_index(clock, " ", 1), search, second)
 
 
-def stamp_envelope(document: Column, fetched_at: Column, source: str = SOURCE, api_name: str = API_NAME) -> Column:
-    """The document's top-level fields as a map, with `metadata` set or wholly replaced by our stamp."""
+def stamp_envelope(body: Column, fetched_at: Column, source: str = SOURCE, api_name: str = API_NAME) -> Column:
+    """The text of a JSON object with `metadata` set or wholly replaced by our stamp, and all else as written."""
     stamp = F.struct(
         format_instant(fetched_at).alias("source_ingest_timestamp"),
         F.lit(source).alias("source"),
         F.lit(api_name).alias("api_name"),
     )
-    others = F.map_filter(fields_at(document), lambda name, _: name != "metadata")
-    return F.map_concat(others, F.create_map(F.lit("metadata"), F.to_variant_object(stamp)))
+    return with_member(body, "metadata", F.to_json(stamp))
 
 
-def landing_objects(responses: DataFrame, source: str = SOURCE, api_name: str = API_NAME) -> DataFrame:
-    """The usable responses, repaired and stamped: `object_key`, `run_id`, `content`. A key's latest one wins."""
-    candidates = responses.where(is_success() & opens_object("body")).withColumn("object_key", object_key())
-    usable = where_json(candidates, "document", repair_surrogates("body"))
-    winners = deduplicate(usable, ["object_key"], [F.desc("fetched_at"), F.desc("request_id")])
-    content = stamp_envelope(F.col("document"), F.col("fetched_at"), source, api_name)
-    return winners.select("object_key", "run_id", content.alias("content"))
+def landing_objects(
+    responses: DataFrame, rejected: DataFrame, source: str = SOURCE, api_name: str = API_NAME
+) -> DataFrame:
+    """All but the `rejected` responses, repaired and stamped: `object_key`, `run_id`, `content`.
+
+    A key's latest response wins. No body is parsed again.
+    """
+    usable = responses.where(is_success()).join(rejected.select("request_id"), "request_id", "left_anti")
+    keyed = usable.withColumn("object_key", object_key())
+    winners = deduplicate(keyed, ["object_key"], [F.desc("fetched_at"), F.desc("request_id")])
+    stamped = stamp_envelope(F.col("body"), F.col("fetched_at"), source, api_name)
+    return winners.select("object_key", "run_id", repair_surrogates(stamped).alias("content"))
 
 
 def describe_landed(objects: DataFrame) -> DataFrame:

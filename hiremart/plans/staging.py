@@ -1,12 +1,12 @@
 """The staging layer: one typed row, a sighting, per job in a raw document."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.functions.documents import array_at, text_at, value_at, with_json
+from hiremart.functions.documents import array_at, json_type, string_at, text_at, value_at, with_json
 from hiremart.functions.times import parse_clock
 from hiremart.plans.raw import JOBS_PATH, SEARCH_PATH
 from hiremart.quality.report import require_none
@@ -33,6 +33,16 @@ def _flag(job: Column, path: str) -> Column:
     return F.when(text.isin("true", "false"), text == "true")
 
 
+def _finite_number(job: Column, path: str) -> Column:
+    number = text_at(job, path).try_cast("double")
+    return F.when((json_type(value_at(job, path)) == "number") & (F.abs(number) < float("inf")), number)
+
+
+def _strings(job: Column, path: str) -> Column:
+    items = F.transform(array_at(job, path), lambda item: string_at(item))
+    return F.when(F.forall(items, lambda item: item.isNotNull()), items)
+
+
 class JobField(NamedTuple):
     """A staged column, the JSON field it comes from, and how that is read."""
 
@@ -66,6 +76,17 @@ JOB_FIELDS = (
     JobField("job_apply_link", "job_apply_link"),
 )
 
+# Fields that the service sends too, which are staged only on request.
+OPTIONAL_FIELDS = (
+    JobField("job_latitude", "job_latitude", _finite_number),
+    JobField("job_longitude", "job_longitude", _finite_number),
+    JobField("job_work_mode", "job_work_mode", string_at),
+    JobField("job_benefits", "job_benefits", _strings),
+)
+
+# The `column_name` under which `unconverted_values` lists a document that can't be read at all.
+WHOLE_DOCUMENT = "raw_data"
+
 _CONTEXT = ("file_name", "source_ingest_timestamp", "load_timestamp", "search_query")
 
 
@@ -77,27 +98,33 @@ def flatten_payload(raw: DataFrame, path: str = JOBS_PATH) -> DataFrame:
     return documents.select(*_CONTEXT, F.explode(array_at("document", path)).alias("job"))
 
 
-def stage_jobs(raw: DataFrame, strict: bool = False) -> DataFrame:
+def stage_jobs(raw: DataFrame, strict: bool = False, more_fields: Sequence[JobField] = ()) -> DataFrame:
     """The sightings in the raw table. Each document is parsed once, and nothing is shuffled.
 
-    A value that can't be converted becomes null and its row stays; `strict` raises a `QualityError` instead.
+    A value that can't be converted becomes null and its row stays, and a document that can't be read gives no
+    rows. `strict` raises a `QualityError` for either.
     """
     if strict:
-        require_none(unconverted_values(raw), "A job field can't be converted")
-    return flatten_payload(raw).select(*_CONTEXT, *(field.value().alias(field.column) for field in JOB_FIELDS))
+        require_none(unconverted_values(raw), "A document can't be read, or a job field can't be converted")
+    fields = [*JOB_FIELDS, *more_fields]
+    return flatten_payload(raw).select(*_CONTEXT, *(field.value().alias(field.column) for field in fields))
 
 
 def unconverted_values(raw: DataFrame) -> DataFrame:
-    """The values that staging loses: `file_name`, `job_id`, `column_name` and the `value` as written."""
-    losses = [
-        F.struct(
-            F.lit(field.column).alias("column_name"),
-            F.when(field.value().isNull(), text_at("job", f"$.{field.source}")).alias("value"),
-        )
-        for field in JOB_FIELDS
-        if field.read is not text_at
-    ]
-    cells = flatten_payload(raw).select(
-        "file_name", text_at("job", "$.job_id").alias("job_id"), F.inline(F.array(*losses))
-    )
-    return cells.where(F.col("value").isNotNull())
+    """What staging loses: `file_name`, `job_id`, `column_name` and the `value` as written.
+
+    A document that can't be read appears as `WHOLE_DOCUMENT`, without a value, since the raw table has its text.
+    """
+    losses = [F.when(F.col("is_unreadable"), _loss(WHOLE_DOCUMENT, F.lit(None).cast("string")))]
+    for field in JOB_FIELDS:
+        if field.read is not text_at:
+            written = text_at("job", f"$.{field.source}")
+            losses.append(F.when(written.isNotNull() & field.value().isNull(), _loss(field.column, written)))
+    jobs = with_json(raw, "document", "raw_data").withColumn("is_unreadable", F.col("document").isNull())
+    jobs = jobs.select("filename", "is_unreadable", F.explode_outer(array_at("document", JOBS_PATH)).alias("job"))
+    origin = F.col("filename").alias("file_name"), text_at("job", "$.job_id").alias("job_id")
+    return jobs.select(*origin, F.inline(F.array(*losses))).where(F.col("column_name").isNotNull())
+
+
+def _loss(column: str, written: Column) -> Column:
+    return F.struct(F.lit(column).alias("column_name"), written.alias("value"))

@@ -16,7 +16,10 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULT_SETTINGS = {
+    REPEATED_NAMES_SETTING: "true",
     "spark.sql.session.timeZone": "UTC",
     # Parsing and tagging cost far more per byte than shuffling, so small partitions are worth a core of their own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -34,6 +37,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def expect_json(spark: SparkSession) -> None:
+    """Let a session that `build_session` didn't start read JSON in which a name repeats. Jobs call this first."""
+    set_missing(spark, {REPEATED_NAMES_SETTING: "true"})
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of `settings` that the session leaves unset."""

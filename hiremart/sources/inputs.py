@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from hiremart.operators.spreading import SCANNED_BYTES_PER_CORE, spread
+from hiremart.session import expect_json
 
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
@@ -37,7 +38,8 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table whose JSON is about to be parsed, on all cores even if it is one small file."""
+    """Start a job on an input table of JSON: prepare the session, and use all cores even for one small file."""
+    expect_json(spark)
     return spread(read_input(spark, data_dir, table), bytes_per_core=SCANNED_BYTES_PER_CORE)
 
 
