@@ -22,10 +22,23 @@ class Location:
         """Whether a file or folder is there."""
         return self._system.exists(self._handle)
 
+    def make_folder(self) -> None:
+        """Create the folder and those above it."""
+        self._system.mkdirs(self._handle)
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark writes it in file listings."""
         return self._system.makeQualified(self._handle).toString()
 
+    def uri(self) -> str:
+        """The address of an existing path for other libraries: escaped, and with mount points resolved."""
+        return self._system.resolvePath(self._handle).toUri().toASCIIString()
+
+    def folders_with(self, pattern: str) -> set[str]:
+        """The names of the folders that hold a match of a glob pattern below this one."""
+        matches = self._system.globStatus((self / pattern)._handle) or []
+        return {match.getPath().getParent().getName() for match in matches}
+
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if it doesn't exist."""
         entries = self._system.listStatus(self._handle) if self.exists() else []

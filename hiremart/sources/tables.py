@@ -3,12 +3,17 @@
 import secrets
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hiremart.functions.columns import quoted
 from hiremart.operators.bounded import collect_few
 from hiremart.operators.columns import empty_frame
 from hiremart.operators.joins import without_keys
@@ -18,10 +23,19 @@ from hiremart.sources.files import Location
 UNDATED = "undated"
 MAX_PARTITIONS = 100_000
 
+_WHOLE = "all"
+_BATCH = "last_batch"
+_FILE_NAMES = "mapreduce.output.basename"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # Given the stored rows of some partitions and the updates, returns all rows that those partitions should hold.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class TornTableError(Exception):
+    """The file system failed while Spark switched a table's partitions, and Spark has discarded the new rows."""
+
+
 def appending(writer: DataFrameWriter) -> DataFrameWriter:
     """Append under an attempt number of its own.
 
@@ -33,10 +47,14 @@ def appending(writer: DataFrameWriter) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Folders named `<name>=<value>`, where the value is a date or number derived from the row."""
+    """Folders named `<name>=<value>`, where the value is a date or number derived from the row.
+
+    If a write meets only `few` partitions, every task writes to each of them, which spares a shuffle.
+    """
 
     name: str
     value: Column
+    few: bool = False
 
     def label(self) -> Column:
         """The row's partition, as it appears in the folder name."""
@@ -60,22 +78,24 @@ class Partitioning:
         """The paths of those of the given partitions that exist. Reading just these lists no other files."""
         return [self.folder(root, label) for label in sorted(set(self.labels_in(root)) & set(labels))]
 
-    def cluster(self, rows: DataFrame) -> DataFrame:
+    def cluster(self, rows: DataFrame, few: bool = False) -> DataFrame:
         """Label the rows and bring each partition together, in several tasks if it is large."""
-        labelled = self.labelled(rows)
-        return labelled if is_small(labelled) else labelled.hint("rebalance", self.name)
-
-    def labelled(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column. Even few rows need a file per partition, so all cores share the writing."""
-        return spread(rows.withColumn(self.name, self.label()), self.name)
+        labelled = rows.withColumn(self.name, self.label())
+        if few or self.few:
+            return labelled
+        # Even a few rows need a file per partition, so all cores share the writing.
+        return spread(labelled, self.name) if is_small(labelled) else labelled.hint("rebalance", self.name)
 
 
 class Table:
-    """A Parquet folder with one writer at a time.
+    """A Parquet folder with one writer at a time. Without a partitioning, it has the single partition `part=all`.
+
+    Stored rows change only by Spark's dynamic partition overwrite, which writes the new rows once, beside the old,
+    and switches folders after all tasks have succeeded. So a write that fails leaves the table as it was.
 
-    The file `_table.json` is written once the data is complete. It holds the schema, so that files from before
-    and after a new column read as one table, and the number of the last batch merged. `schema` describes the
-    table until then.
+    The file `_table.json` is written once the data is complete. It holds the schema, so that files from before and
+    after a new column read as one table, the writer's progress, and any overwrite that is under way. `schema`
+    describes the table until then.
     """
 
     def __init__(
@@ -83,23 +103,32 @@ class Table:
     ):
         self.spark = spark
         self.path = path
-        self.partitioning = partitioning
+        self.partitioning = partitioning or Partitioning("part", F.lit(_WHOLE), few=True)
+        self._is_whole = partitioning is None
         self._declared_schema = schema
         self._root = Location(spark, path)
         self._marker = self._root / "_table.json"
-        self._pending = Location(spark, f"{self._root.path}.pending")
 
     def exists(self) -> bool:
         """Whether the table has been written completely."""
         return self._marker.read_marker() is not None
 
     def partitions(self) -> list[str]:
-        """The labels of the stored partitions, sorted."""
+        """The labels of the stored partitions, sorted. Some may have been emptied."""
         return self.partitioning.labels_in(self._root)
 
-    def partitions_of(self, rows: DataFrame) -> list[str] | None:
-        """The partitions that the rows belong to; None, meaning the whole table, if it has no partitions."""
-        return self.partitioning.labels_of(rows) if self.partitioning else None
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows belong to."""
+        return [_WHOLE] if self._is_whole else self.partitioning.labels_of(rows)
+
+    def notes(self) -> dict[str, Any]:
+        """What writers have noted about the stored rows. Replacing the table clears it."""
+        return (self._marker.read_marker() or {}).get("notes", {})
+
+    def note(self, name: str, value: Any) -> None:
+        """Keep a small JSON value with a table that exists."""
+        state = self._marker.read_marker()
+        self._marker.write_marker(state | {"notes": state["notes"] | {name: value}})
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or all rows."""
@@ -108,6 +137,7 @@ class Table:
             raise FileNotFoundError(f"The table {self.path} hasn't been built yet.")
         if state is None:
             return empty_frame(self.spark, self._declared_schema)
+        self._require_whole(state)
         schema = StructType.fromJson(state["schema"])
         folders = [self.path] if partitions is None else self.partitioning.folders(self._root, partitions)
         if not folders:
@@ -115,12 +145,14 @@ class Table:
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Make `rows` the table's whole content. After a stop midway, the table counts as not built."""
-        self.recover()
+        """Make `rows` the table's whole content."""
+        with suppress(TornTableError):
+            self.recover()
         if self.exists():
-            self._marker.write_marker(None)
-        self._writer(self._clustered(rows)).mode("overwrite").save(self.path, partitionOverwriteMode="static")
-        self._marker.write_marker({"schema": rows.schema.jsonValue(), "batch": batch})
+            self._overwrite(rows, self.partitions(), {_BATCH: batch})
+            return
+        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="static")
+        self._marker.write_marker({"schema": rows.schema.jsonValue(), "notes": {_BATCH: batch}})
 
     def create_if_missing(self, rows: DataFrame) -> bool:
         """Make `rows` the table's content unless it has been built before, and tell whether that was needed."""
@@ -129,17 +161,20 @@ class Table:
             self.replace(rows)
         return missing
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, and any columns that are new, leaving the stored files as they are."""
+    def append(self, rows: DataFrame, few: bool = False) -> None:
+        """Add rows in the stored types, and any columns that are new. For `few`, see `Partitioning`."""
         self.recover()
-        state = self._marker.read_marker() or {"schema": StructType().jsonValue(), "batch": None}
-        stored = StructType.fromJson(state["schema"])
+        state = self._marker.read_marker() or {"schema": StructType().jsonValue(), "notes": {}}
+        stored = StructType.fromJson(state["schema"]).toNullable()
         if new_fields := [field for field in rows.schema if field.name not in stored.names]:
             self._marker.write_marker(state | {"schema": StructType([*stored, *new_fields]).jsonValue()})
-        appending(self._writer(self._clustered(rows))).save(self.path)
+        retyped = [field for field in stored if field.name in rows.columns and field not in rows.schema.toNullable()]
+        conformed = rows.withColumns({field.name: F.col(quoted(field.name)).cast(field.dataType) for field in retyped})
+        appending(self._writer(conformed, few)).save(self.path)
 
     def unknown(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys aren't stored. Equal keys must mean equal partitions: only those are read."""
+        self.recover()
         return without_keys(rows, self.read(self.partitions_of(rows)), keys) if self.exists() else rows
 
     def append_unknown(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -155,57 +190,79 @@ class Table:
     ) -> None:
         """Rewrite the partitions that `updates` fall in as `combine(stored rows, updates)`, and no others.
 
-        The new rows are saved beside the table before anything is overwritten, so a merge that is stopped has
-        either changed nothing or is completed by the next writer. A `batch` no greater than the last one is
-        skipped. If `combine` moves or deletes rows, name all affected partitions in `partitions`.
+        A merge that is stopped has either changed nothing or is completed by the next writer. A `batch` no greater
+        than the last one is skipped. If `combine` moves rows, name all affected partitions in `partitions`.
         """
         self.recover()
-        state = self._marker.read_marker()
-        if state is None:
+        if not self.exists():
             self.replace(combine(self.read() if self._declared_schema else updates.limit(0), updates), batch)
             return
-        if None not in (batch, state["batch"]) and batch <= state["batch"]:
-            return
-        touched = self.partitions_of(updates) if partitions is None else partitions
-        if touched == [] and partitions is None:
+        notes = self.notes()
+        if None not in (batch, notes.get(_BATCH)) and batch <= notes[_BATCH]:
             return
-        merged = combine(self.read(touched), updates)
-        change = {"schema": merged.schema.jsonValue(), "batch": state["batch"] if batch is None else batch}
-        saved = self._pending / uuid.uuid4().hex
-        self._clustered(merged).write.parquet(saved.path)
-        (saved / "_change.json").write_marker({"state": change, "may_empty": partitions})
-        self._publish(saved)
-        saved.remove()
+        touched = self.partitions_of(updates) if partitions is None else list(partitions)
+        if touched or partitions is not None:
+            merged = combine(self.read(touched), updates)
+            self._overwrite(merged, touched, notes if batch is None else notes | {_BATCH: batch})
 
     def compact(self, partitions: Sequence[str] | None = None) -> None:
         """Rewrite the given partitions, or all, into few files. Every append adds some."""
+
+        def gather(stored: DataFrame, _: DataFrame) -> DataFrame:
+            return stored.hint("rebalance") if self.partitioning.few else stored
+
         self.recover()
-        self.merge(self.read(partitions), lambda stored, _: stored)
+        self.merge(self.read(partitions), gather)
 
     def recover(self) -> None:
-        """Complete a merge that was stopped after its rows had been saved."""
-        for name in self._pending.names():
-            self._publish(self._pending / name)
-
-    def _publish(self, saved: Location) -> None:
-        marker = saved / "_change.json"
-        change = marker.read_marker()
-        if change is None:
+        """Complete an overwrite whose process was killed after all its rows had been written, or else drop it."""
+        state = self._marker.read_marker() or {}
+        if (change := state.pop("change", None)) is None:
             return
-        rows = self.spark.read.schema(StructType.fromJson(change["state"]["schema"])).parquet(saved.path)
-        labelled = self.partitioning.labelled(rows) if self.partitioning else rows
-        self._writer(labelled).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
-        if change["may_empty"]:
-            # A dynamic overwrite leaves alone the partitions for which it has no rows.
-            emptied = sorted(set(change["may_empty"]) - set(self.partitions_of(rows)))
-            for folder in self.partitioning.folders(self._root, emptied):
-                rows.limit(0).write.parquet(folder, mode="overwrite")
+        self._require_whole(state)
+        own_files = f"*/{change['files']}*"
+        for name in self._root.folders_with(".spark-staging-*/_SUCCESS"):
+            if waiting := [f"{self._root.path}/{name}/{part}" for part in (self._root / name).folders_with(own_files)]:
+                reader = self.spark.read.schema(StructType.fromJson(change["state"]["schema"]))
+                self._switch_in(reader.parquet(*waiting, recursiveFileLookup=True), change)
+        if self._root.folders_with(own_files):
+            self._finish(change)
+        else:
+            self._marker.write_marker(state)
+
+    def _overwrite(self, rows: DataFrame, partitions: list[str], notes: dict[str, Any]) -> None:
+        state, before = self._marker.read_marker(), self.partitions()
+        change = {
+            "files": f"part-{uuid.uuid4().hex}",
+            "partitions": sorted(set(partitions) & set(before)),
+            "state": {"schema": rows.schema.jsonValue(), "notes": notes},
+        }
+        self._marker.write_marker(state | {"change": change})
+        try:
+            self._switch_in(rows, change)
+        except (Py4JJavaError, PySparkException):
+            if self.partitions() != before or self._root.folders_with(f"*/{change['files']}*"):
+                self._marker.write_marker(state | {"change": change, "is_torn": True})
+            raise
+        self._finish(change)
+
+    def _switch_in(self, rows: DataFrame, change: dict) -> None:
+        """The files bear the name of their change, which tells afterwards how far it came."""
+        writer = self._writer(rows).option(_FILE_NAMES, change["files"]).option(_MARK_SUCCESS, True)
+        writer.mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
+
+    def _finish(self, change: dict) -> None:
+        """A dynamic overwrite leaves alone the partitions for which it has no rows, so they are emptied here."""
+        replaced = {f"{self.partitioning.name}={label}" for label in change["partitions"]}
+        written = self._root.folders_with(f"{{{','.join(replaced)}}}/{change['files']}*") if replaced else set()
+        for name in replaced - written:
+            no_rows = empty_frame(self.spark, StructType.fromJson(change["state"]["schema"]))
+            no_rows.write.option(_FILE_NAMES, change["files"]).parquet(f"{self._root.path}/{name}", mode="overwrite")
         self._marker.write_marker(change["state"])
-        marker.write_marker(None)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return self.partitioning.cluster(rows) if self.partitioning else rows
+    def _require_whole(self, state: dict) -> None:
+        if state.get("is_torn"):
+            raise TornTableError(f"The table {self.path} is half overwritten, and has to be built again.")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format("parquet")
-        return writer.partitionBy(self.partitioning.name) if self.partitioning else writer
+    def _writer(self, rows: DataFrame, few: bool = False) -> DataFrameWriter:
+        return self.partitioning.cluster(rows, few).write.format("parquet").partitionBy(self.partitioning.name)
