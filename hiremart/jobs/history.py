@@ -1,6 +1,6 @@
 """Jobs that build the scrape history or bring it up to date.
 
-The updating jobs work on the warehouse's history. If it has none yet, they build it from `job_sightings` first.
+The updating jobs work on the warehouse's history. If it has none yet, they build it from their input first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from hiremart.operators.joins import join_null_safe
 from hiremart.plans import history, upkeep
 from hiremart.plans.history import GRAIN, HISTORY_COLUMNS, POSTING_KEY
 from hiremart.plans.postings import read_postings
-from hiremart.plans.staging import stage_jobs
+from hiremart.plans.staging import OPTIONAL_FIELDS, stage_jobs
 from hiremart.plans.warehouse import Warehouse
 from hiremart.quality.profiles import column_changes
 from hiremart.reports import feed
@@ -63,6 +63,14 @@ def backfill_late_sightings(spark: SparkSession, data_dir: str, warehouse_dir: s
     return upkeep.backfill(table, sightings.where(history.is_late()))
 
 
+def reprocess_raw_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Read the raw documents again to give all history rows their place on the map, work mode and benefits."""
+    raw, columns = read_documents(spark, data_dir, "raw_jobs"), [field.column for field in OPTIONAL_FIELDS]
+    table = _history_table(warehouse_dir, stage_jobs(raw))
+    upkeep.fill_columns(table, stage_jobs(raw, more_fields=OPTIONAL_FIELDS), columns)
+    return table.read().select(POSTING_KEY, *GRAIN, "job_id", "job_publisher", *columns)
+
+
 def surrogate_key_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map legacy posting keys to current ones, and show where either kind is ambiguous."""
     return history.key_migration(read_input(spark, data_dir, "job_sightings"))

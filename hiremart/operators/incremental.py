@@ -12,17 +12,24 @@ from hiremart.operators.joins import join_null_safe, without_keys
 from hiremart.operators.unions import union_all
 
 
-def after_high_water_mark(
-    source: DataFrame, target: DataFrame, source_time: str, target_time: str, lookback: timedelta = timedelta()
-) -> DataFrame:
-    """The source rows strictly newer than the target's newest time less `lookback`; all if it has none.
+def high_water_mark(rows: DataFrame, time: str) -> int | None:
+    """The newest time, in microseconds since 1970; None if there is none."""
+    return rows.select(F.unix_micros(F.max(time))).first()[0]
+
+
+def after_mark(rows: DataFrame, time: str, mark: int | None, lookback: timedelta = timedelta()) -> DataFrame:
+    """The rows strictly newer than the mark less `lookback`; all rows without a mark.
 
     The mark enters the plan as a constant, so that the scan can skip whole files.
     """
-    mark = target.select(F.unix_micros(F.max(target_time))).first()[0]
-    if mark is None:
-        return source
-    return source.where(F.col(source_time) > F.timestamp_micros(F.lit(mark - micros(lookback))))
+    return rows if mark is None else rows.where(F.col(time) > F.timestamp_micros(F.lit(mark - micros(lookback))))
+
+
+def after_high_water_mark(
+    source: DataFrame, target: DataFrame, source_time: str, target_time: str, lookback: timedelta = timedelta()
+) -> DataFrame:
+    """The source rows strictly newer than the target's newest time less `lookback`; all if it has none."""
+    return after_mark(source, source_time, high_water_mark(target, target_time), lookback)
 
 
 def append_new_columns(target: DataFrame, updates: DataFrame) -> DataFrame:

@@ -61,16 +61,19 @@ def as_scrapes(sightings: DataFrame) -> DataFrame:
 
 
 def pick_winners(
-    scrapes: DataFrame, columns: Sequence[str] | None = None, precedence: Sequence[Column] = ()
+    scrapes: DataFrame,
+    columns: Sequence[str] | None = None,
+    precedence: Sequence[Column] = (),
+    tie_breaks: Sequence[Column] = (),
 ) -> DataFrame:
     """Reduce scrapes to the history, or to some of its `columns`.
 
     After any order in `precedence`, a null publisher wins, then the greatest. Ties go to the smallest values in
     column order. So neither the order nor the repetition of rows matters, and reducing in several goes changes
-    nothing.
+    nothing. `tie_breaks` may order the columns that the history doesn't know.
     """
     columns = columns or scrapes.columns
-    winners = deduplicate(scrapes, GRAIN, [*precedence, *_winner_order(scrapes, columns)])
+    winners = deduplicate(scrapes, GRAIN, [*precedence, *_winner_order(scrapes, columns, tie_breaks)])
     # Hashing again is cheaper than carrying the key through the shuffle.
     return winners.withColumn(POSTING_KEY, surrogate_key(*POSTING)).select(*columns)
 
@@ -107,7 +110,7 @@ def _extra_columns(columns: Sequence[str]) -> list[str]:
     return [name for name in columns if name not in HISTORY_COLUMNS]
 
 
-def _winner_order(scrapes: DataFrame, wanted: Sequence[str]) -> list[Column]:
+def _winner_order(scrapes: DataFrame, wanted: Sequence[str], tie_breaks: Sequence[Column] = ()) -> list[Column]:
     """The order of a scrape's rows, only as far as it can change the `wanted` columns.
 
     Rows that tie up to the last wanted decider agree in all wanted values. So a report on titles never reads,
@@ -120,5 +123,5 @@ def _winner_order(scrapes: DataFrame, wanted: Sequence[str]) -> list[Column]:
     order = [F.desc_nulls_first(name) if name == "job_publisher" else F.asc_nulls_last(name) for name in deciders]
     if extras:
         # New columns may have types without an order, so after preferring filled ones they compare as text.
-        order += [*(F.col(name).isNull() for name in extras), F.to_json(F.struct(*extras))]
+        order += tie_breaks or [*(F.col(name).isNull() for name in extras), F.to_json(F.struct(*extras))]
     return order

@@ -1,6 +1,7 @@
 """Keeping the stored history current. Each way rewrites only the scrape dates that it touches, and can be rerun."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.times import utc_date
 from hiremart.operators.bounded import collect_few
-from hiremart.operators.incremental import after_high_water_mark, append_new_columns, merge_upsert, replace_groups
+from hiremart.operators.incremental import after_mark, append_new_columns, high_water_mark, merge_upsert, replace_groups
 from hiremart.operators.joins import join_null_safe, with_keys, without_keys
 from hiremart.operators.unions import union_all
 from hiremart.plans.history import GRAIN, HISTORY_COLUMNS, as_scrapes, pick_winners, posting_history
@@ -18,6 +19,9 @@ from hiremart.sources.tables import UNDATED, Table
 LAST_BATCH = "last_batch_no"
 MAX_BATCHES = 100_000
 
+_OPEN_MARK = "appending_after"
+_APPLIED_BATCHES = "corrections"
+
 
 def absorb_sightings(history: Table, sightings: DataFrame) -> None:
     """Merge sightings of any age, so that the table equals a rebuild from everything it has been given.
@@ -37,34 +41,87 @@ def absorb_sightings(history: Table, sightings: DataFrame) -> None:
         history.append(without_keys(arrivals, challengers, GRAIN))
 
 
+def newest_scrape(table: Table) -> int | None:
+    """The high-water mark of a table whose newest partition holds its newest scrape. Only that one is read."""
+    dated = [label for label in table.partitions() if label != UNDATED]
+    marks = (high_water_mark(table.read([label]), "scraped_at") for label in reversed(dated))
+    return next((mark for mark in marks if mark is not None), None)
+
+
+def scraped_after(history: Table, mark: int | None) -> DataFrame:
+    """The stored rows after a high-water mark, read without opening earlier dates; all rows without a mark."""
+    if mark is None:
+        return history.read()
+    first_day = (date(1970, 1, 1) + timedelta(microseconds=mark)).isoformat()
+    return after_mark(history.read([day for day in history.partitions() if day >= first_day]), "scraped_at", mark)
+
+
 def refresh(history: Table, sightings: DataFrame, lookback: timedelta = timedelta()) -> DataFrame:
-    """Merge only the sightings scraped after the table's newest row less `lookback`, and return their winners.
+    """Take in only the sightings scraped after the table's newest row less `lookback`, and return their winners.
 
-    This skips old input without reading it, at the price of also skipping files that were loaded late.
+    This skips old input without reading it, at the price of also skipping files that were loaded late. Rows after
+    the mark can't match a stored key, so without a lookback they are just appended. An append that is stopped may
+    have published newer rows before older ones; the next refresh therefore merges from the same mark.
     """
     history.recover()
-    if history.exists():
-        newest_day = history.read([day for day in history.partitions() if day != UNDATED][-1:])
-        sightings = after_high_water_mark(sightings, newest_day, "source_ingest_timestamp", "scraped_at", lookback)
-    written = materialize(posting_history(sightings))
-    history.merge(written, _upsert)
+    stopped_at = history.notes().get(_OPEN_MARK)
+    mark = newest_scrape(history) if stopped_at is None else stopped_at
+    new_rows = posting_history(after_mark(sightings, "source_ingest_timestamp", mark, lookback))
+    if mark is None or lookback or stopped_at is not None:
+        written = materialize(new_rows)
+        history.merge(written, _upsert)
+    else:
+        history.note(_OPEN_MARK, mark)
+        history.append(new_rows)
+        written = scraped_after(history, mark)
+    history.note(_OPEN_MARK, None)
     return written
 
 
 def apply_restatements(history: Table, restated: DataFrame, add_columns: bool = False) -> DataFrame:
-    """Upsert corrected sightings in order of `batch_no`, and return the table afterwards.
+    """Upsert corrected sightings in order of `batch_no`, and return the stored table afterwards.
 
-    Each row records the `last_batch_no` that wrote it, and a rerun resumes after the last batch merged. Columns
-    that the history doesn't know are dropped, or with `add_columns` become part of the table.
+    Columns that the history doesn't know are dropped, or with `add_columns` become part of the table. The table
+    notes a digest of the rows and columns that each batch covered, and a batch is applied again only if that
+    differs. Each row records the `last_batch_no` that wrote it, and no earlier batch overwrites it.
     """
     scrapes = as_scrapes(restated)
     columns = [name for name in scrapes.columns if name != "batch_no" and (add_columns or name in HISTORY_COLUMNS)]
-    batches = collect_few(restated.select("batch_no").distinct(), MAX_BATCHES, "batches")
-    for (number,) in sorted(batches):
+    row_digest = F.xxhash64(F.lit(",".join(columns)), F.struct(*columns).cast("string")).cast("decimal(28,0)")
+    batches = collect_few(scrapes.groupBy("batch_no").agg(F.sum(row_digest).cast("string")), MAX_BATCHES, "batches")
+    history.recover()
+    applied = history.notes().get(_APPLIED_BATCHES, {})
+    for number, digest in sorted(batches):
+        if applied.get(str(number)) == digest:
+            continue
+        is_overtaken = any(int(other) > number for other in applied)
         winners = pick_winners(scrapes.where(F.col("batch_no") == number), columns)
         with cached(winners.withColumn(LAST_BATCH, F.lit(number))) as corrections:
-            history.merge(corrections, _upsert, batch=number)
-    return append_new_columns(history.read(), scrapes.select(*columns, F.col("batch_no").alias(LAST_BATCH)))
+            history.merge(corrections, partial(_upsert_unless_later, batch=number) if is_overtaken else _upsert)
+        applied[str(number)] = digest
+        history.note(_APPLIED_BATCHES, applied)
+    delivered = scrapes.select(*columns, F.col("batch_no").alias(LAST_BATCH))
+    if set(delivered.columns) - set(history.read([]).columns):
+        history.append(append_new_columns(history.read([]), delivered))
+    return history.read()
+
+
+def fill_columns(history: Table, sightings: DataFrame, columns: Sequence[str]) -> None:
+    """Set `columns`, which may be new, on each stored row from the sighting that wins it. Nothing else changes.
+
+    Among sightings that tie in all history columns, the smallest values win, nulls last. A row without a sighting
+    keeps what it has. Only keys and the new values are joined back, but every date is rewritten once.
+    """
+
+    def fill(stored: DataFrame, values: DataFrame) -> DataFrame:
+        packed = values.select(*GRAIN, F.struct(*columns).alias("_values"))
+        joined = join_null_safe(append_new_columns(stored, values), packed, GRAIN, "left")
+        chosen = F.coalesce("_values", F.struct(*columns))
+        return joined.withColumns({name: chosen[name] for name in columns}).drop("_values")
+
+    history.recover()
+    winners = pick_winners(as_scrapes(sightings), [*GRAIN, *columns], tie_breaks=list(map(F.asc_nulls_last, columns)))
+    history.merge(winners, fill, partitions=history.partitions())
 
 
 def preview_restatements(history: DataFrame, restated: DataFrame) -> DataFrame:
@@ -96,6 +153,10 @@ def _upsert(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_upsert(stored, updates, GRAIN)
 
 
+def _upsert_unless_later(stored: DataFrame, updates: DataFrame, batch: int) -> DataFrame:
+    return _upsert(stored, without_keys(updates, stored.where(F.col(LAST_BATCH) > batch), GRAIN))
+
+
 def _new_winners(holders: DataFrame, challengers: DataFrame) -> DataFrame:
     holders = append_new_columns(holders, challengers)
     corrected_first = [F.desc_nulls_last(LAST_BATCH)] if LAST_BATCH in holders.columns else []

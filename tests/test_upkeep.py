@@ -1,5 +1,6 @@
 """Updating the stored history: equal to a rebuild, safe to repeat, and sparing with partitions."""
 
+import json
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -9,10 +10,11 @@ from hiremart.jobs import history as jobs
 from hiremart.jobs.sql import statement
 from hiremart.plans import upkeep
 from hiremart.plans.history import posting_history
+from hiremart.plans.staging import stage_jobs
 from hiremart.sources.files import Location
 from hiremart.sources.inputs import read_input
 from hiremart.sources.tables import Table
-from tests.datasets import input_frame
+from tests.datasets import input_frame, write_tables
 from tests.support import assert_rows, assert_same, data_files, run_sql, stopping_at
 
 JANUARY = datetime(2026, 1, 1, tzinfo=UTC)
@@ -99,3 +101,48 @@ def test_restatements_resume_after_a_stop_and_are_not_applied_twice(spark, wareh
     files = data_files(warehouse.history.path)
     assert_same(jobs.merge_restated_sightings(spark, awkward_data, warehouse.root), expected)
     assert data_files(warehouse.history.path) == files
+
+
+def test_evolving_after_a_plain_merge_equals_evolving_at_once(spark, warehouse, awkward_data):
+    jobs.merge_restated_sightings(spark, awkward_data, warehouse.root)
+    report = jobs.evolve_history_schema(spark, awkward_data, warehouse.root)
+    assert_same(report, run_sql(statement("evolve_history_schema"), awkward_data))
+    assert warehouse.history.read().where("job_latitude IS NOT NULL").count() > 0
+
+
+def test_late_rows_of_an_old_batch_apply_but_do_not_undo_a_later_one(spark, history):
+    for number, rows in [(1, [("a", 1, "one")]), (2, [("b", 5, "two")]), (1, [("b", 5, "late"), ("d", 5, "late")])]:
+        merged = upkeep.apply_restatements(history, sightings(spark, *rows).withColumn("batch_no", F.lit(number)))
+    expected = [("a", "one", 1), ("b", "two", 2), ("c", "M", None), ("d", "late", 1)]
+    assert_rows(merged.select("job_uid", "job_publisher", "last_batch_no"), expected)
+
+
+def test_a_refresh_appends_and_makes_up_for_an_append_that_was_cut_short(spark, history):
+    arrivals = sightings(spark, ("same day", 5, "M"), ("newest", 7, "M"))
+    arrivals = arrivals.withColumn("source_ingest_timestamp", F.expr("source_ingest_timestamp + INTERVAL 1 HOUR"))
+    before = data_files(history.path)
+    with stopping_at(Table, "append", after=True):
+        upkeep.refresh(history, arrivals)
+    assert before < data_files(history.path)
+    (unpublished,) = data_files(f"{history.path}/scrape_date=2026-01-05") - before
+    unpublished.unlink()
+    upkeep.refresh(history, arrivals)
+    assert_rows(history.read().select("job_uid"), [("a",), ("b",), ("c",), ("same day",), ("newest",)])
+
+
+def test_new_fields_come_from_the_winning_job_and_change_nothing_else(spark, warehouse, tmp_path):
+    listed = [
+        {"job_uid": "a", "job_publisher": "A", "job_latitude": 1, "job_work_mode": "loses"},
+        {"job_uid": "a", "job_publisher": "Z", "job_latitude": "2", "job_longitude": 3.5, "job_benefits": []},
+        {"job_uid": "b", "job_benefits": ["x", "y"]},
+        {"job_uid": "b", "job_benefits": ["x"]},
+        {"job_uid": "b"},
+        {"job_uid": "c", "job_latitude": 10**400, "job_work_mode": 5, "job_benefits": ["x", None]},
+    ]
+    data_dir = write_tables(tmp_path, {"raw_jobs": [{"filename": "f", "raw_data": json.dumps({"data": listed})}]})
+    for _ in range(2):
+        filled = jobs.reprocess_raw_fields(spark, data_dir, warehouse.root)
+    expected = [("a", None, 3.5, None, ()), ("b", None, None, None, ("x",)), ("c", None, None, None, None)]
+    assert_rows(filled.select("job_uid", *filled.columns[-4:]), expected)
+    rebuilt = posting_history(stage_jobs(read_input(spark, data_dir, "raw_jobs")))
+    assert_same(warehouse.history.read().select(*rebuilt.columns), rebuilt)
