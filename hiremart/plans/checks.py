@@ -7,8 +7,9 @@ from hiremart.plans.history import POSTING_KEY
 from hiremart.plans.marts import LOCATION
 from hiremart.plans.warehouse import MARTS, Warehouse
 from hiremart.quality.comparisons import grain_row_count
-from hiremart.quality.keys import dimension_coverage, key_collision_guard, relationships, unique, unique_combination
-from hiremart.quality.report import Checks, check, row_checks
+from hiremart.quality.constraints import constraint_checks
+from hiremart.quality.keys import dimension_coverage, key_collision_guard
+from hiremart.quality.report import Checks, check
 from hiremart.quality.rules import not_null, with_broken_rules
 
 # By table: the columns that must be filled, be unique, be unique together, or occur in a dimension.
@@ -51,20 +52,9 @@ def warehouse_checks(warehouse: Warehouse, sightings: DataFrame, taxonomy: DataF
     history = warehouse.history.read()
     tables = {"job_sightings": sightings, "skill_lookup": taxonomy}
     tables |= {name: warehouse.mart(name).read() for name in MARTS}
-
-    checks = [
+    return [
         check("location_coverage", dimension_coverage(history, tables["dim_location"], LOCATION, trim=False)),
         check("fact_row_count", grain_row_count(history, [POSTING_KEY, "scraped_at"], tables["snapshot_fact"])),
         check("uid_collisions", key_collision_guard(history, "job_uid", "employer_name")),
+        constraint_checks(tables, REQUIRED_COLUMNS, UNIQUE_COLUMNS, UNIQUE_COMBINATIONS, FOREIGN_KEYS),
     ]
-    for name, columns in REQUIRED_COLUMNS.items():
-        checks.append(row_checks(tables[name], {f"not_null:{name}:{column}": not_null(column) for column in columns}))
-    for name, columns in UNIQUE_COLUMNS.items():
-        checks.extend(check(f"unique:{name}:{column}", unique(tables[name], column)) for column in columns)
-    for name, columns in UNIQUE_COMBINATIONS.items():
-        repeats = unique_combination(tables[name], columns)
-        checks.append(check(f"unique_combination:{name}:{'+'.join(columns)}", repeats))
-    for name, column, dimension in FOREIGN_KEYS:
-        orphans = relationships(tables[name], column, tables[dimension], column)
-        checks.append(check(f"relationships:{name}:{column}", orphans))
-    return checks

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiremart.quality import comparisons, keys, profiles, rules, sequences
+from hiremart.quality.constraints import constraint_checks
 from hiremart.quality.report import Tolerance, check, failed_checks, quality_report, row_checks
 from tests.support import assert_rows, frame
 
@@ -182,3 +183,15 @@ def test_report_scores_every_check_against_its_tolerance(groups, sides):
     assert failed_checks(report) == ["counts", "has value"]
     with pytest.raises(ValueError, match="distinct names"):
         quality_report(checks * 2)
+
+
+def test_constraints_in_one_pass_score_like_the_single_checks(spark):
+    repeated_hour = datetime(2026, 11, 1, 8, 30, tzinfo=UTC)
+    times = [repeated_hour, repeated_hour + timedelta(hours=1)]
+    children = [(1, times[0]), (1, times[1]), (9, None), (9, None), (9, None), (None, None), (None, times[0])]
+    tables = {"child": frame(spark, children, "id int, at timestamp"), "parent": frame(spark, [(1,), (None,)], "id int")}
+    listed = {"child": ["id"], "parent": ["id"]}
+    suite = constraint_checks(tables, listed, listed, {"child": ["id", "at"]}, [("child", "id", "parent")])
+    expected = {"not_null:child:id": 2, "not_null:parent:id": 1, "unique:child:id": 2, "unique:parent:id": 0}
+    expected |= {"unique_combination:child:id+at": 1, "relationships:child:id": 3}
+    assert_rows(quality_report([suite]).select("check_name", "failures"), expected.items())
