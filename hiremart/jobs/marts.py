@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.text import has_text
-from hiremart.plans import build, ingest, marts, skills
+from hiremart.operators.joins import join_null_safe
+from hiremart.plans import build, ingest, mart_upkeep, marts, skills
 from hiremart.plans.history import GRAIN, POSTING_KEY, as_scrapes, pick_winners
 from hiremart.plans.marts import LOCATION
 from hiremart.plans.postings import Postings, read_postings, read_rules
@@ -39,6 +40,16 @@ def build_star_schema(
     return inventory.table_sizes(warehouse, staged)
 
 
+def refresh_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Refresh the history, update the marts from its new rows alone, and show each fact row with its dimensions."""
+    warehouse, rules = Warehouse(spark, warehouse_dir), read_rules(spark, data_dir)
+    build.build_missing(warehouse, read_input(spark, data_dir, "job_sightings"), rules)
+    new_rows = mart_upkeep.refresh_marts(warehouse, stage_jobs(read_documents(spark, data_dir, "raw_jobs")), rules)
+    identity = [*mart_upkeep.SNAPSHOT, "employer_sk"]
+    flags = marts.snapshots(new_rows).select(*identity, F.lit(True).alias("is_new")).distinct()
+    return join_null_safe(inventory.fact_overview(warehouse), flags, identity, "left").fillna({"is_new": False})
+
+
 def dim_employer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the employer dimension."""
     scrapes = _postings(spark, data_dir, warehouse_dir).scrapes()
@@ -65,8 +76,8 @@ def skill_bridge(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def snapshot_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the fact table, and make sure that it has each history row exactly once."""
     postings = _postings(spark, data_dir, warehouse_dir)
-    fact = _publish(warehouse_dir, "snapshot_fact", marts.snapshot_fact(postings.history()))
-    build.require_whole_fact(postings.scrapes(), fact)
+    fact = _publish(warehouse_dir, "snapshot_fact", marts.snapshot_fact(postings.history(), postings.scrapes()))
+    build.require_whole_fact(postings.scrapes().select(*GRAIN).distinct(), fact)
     return fact
 
 

@@ -10,13 +10,13 @@ from hiremart.operators.incremental import replace_groups
 from hiremart.operators.joins import with_keys
 from hiremart.plans import marts
 from hiremart.plans.checks import incomplete_sightings, warehouse_checks
-from hiremart.plans.history import GRAIN, posting_history
+from hiremart.plans.history import posting_history
 from hiremart.plans.ingest import confirm_loaded, land_responses, load_files, unloaded_files
 from hiremart.plans.skills import SkillRules, descriptions
 from hiremart.plans.staging import STAGING_VIEW, stage_jobs
 from hiremart.plans.upkeep import absorb_sightings
 from hiremart.plans.warehouse import MARTS, Warehouse
-from hiremart.quality.comparisons import grain_row_count
+from hiremart.quality.comparisons import equal_rowcount
 from hiremart.quality.report import failed_checks, quality_report, require_none
 from hiremart.scratch import cached, materialize, temporary_folder
 from hiremart.session import run_together
@@ -29,7 +29,8 @@ log = logging.getLogger(__name__)
 def build_models(warehouse: Warehouse, sightings: DataFrame, rules: SkillRules, models: Sequence[str] = MODELS) -> None:
     """Rebuild the chosen models in dependency order.
 
-    The marts read the stored history, so one that failed can be named alone to run it again.
+    The marts read the stored history, so one that failed can be named alone to run it again. They refuse a history
+    that hasn't been built, and a model that fails keeps its old content.
     """
     if unknown := set(models) - set(MODELS):
         raise ValueError(f"Unknown models {sorted(unknown)}; choose from {list(MODELS)}.")
@@ -38,10 +39,19 @@ def build_models(warehouse: Warehouse, sightings: DataFrame, rules: SkillRules,
     if "posting_history" in models:
         warehouse.history.replace(posting_history(sightings))
     if chosen := [name for name in MARTS if name in models]:
+        if not warehouse.history.exists():
+            raise FileNotFoundError(f"{warehouse.root} has no history to build marts from.")
+        warehouse.history.recover()
         history = warehouse.history.read()
         run_together(warehouse.spark, [partial(_build_mart, warehouse, name, history, rules) for name in chosen])
 
 
+def build_missing(warehouse: Warehouse, sightings: DataFrame, rules: SkillRules) -> None:
+    """Build the history from `sightings` unless it exists, and from the history those marts that don't exist."""
+    warehouse.history.create_if_missing(posting_history(sightings))
+    build_models(warehouse, sightings, rules, [name for name in MARTS if not warehouse.mart(name).exists()])
+
+
 def _build_mart(warehouse: Warehouse, name: str, history: DataFrame, rules: SkillRules) -> None:
     table = warehouse.mart(name)
     match name:
@@ -59,9 +69,9 @@ def _build_mart(warehouse: Warehouse, name: str, history: DataFrame, rules: Skil
     log.info("Built %s", name)
 
 
-def require_whole_fact(scrapes: DataFrame, fact: DataFrame) -> None:
-    """Raise a `QualityError` unless the fact has exactly one row per job, employer and scrape time."""
-    require_none(grain_row_count(scrapes, GRAIN, fact), "The fact lost or multiplied history rows")
+def require_whole_fact(history: DataFrame, fact: DataFrame) -> None:
+    """Raise a `QualityError` unless the fact has as many rows as the history. Stored tables need only their footers."""
+    require_none(equal_rowcount(history, fact, strict=True), "The fact lost or multiplied history rows")
 
 
 def check_warehouse(warehouse: Warehouse, sightings: DataFrame, taxonomy: DataFrame) -> list[str]:
@@ -105,6 +115,7 @@ def run(warehouse: Warehouse, responses: DataFrame, rules: SkillRules) -> list[s
     Each step picks up whatever the steps before have left, so after a stop the run is simply started again.
     """
     land_responses(warehouse, responses)
-    load_files(warehouse, warehouse.landing.read(warehouse.raw.partitions_of(unloaded_files(warehouse))))
+    days = warehouse.raw.partitions_of(unloaded_files(warehouse))
+    load_files(warehouse, warehouse.landing.read_days(days), days=days)
     confirm_loaded(warehouse)
     return update(warehouse, rules)

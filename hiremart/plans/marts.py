@@ -7,11 +7,12 @@ from hiremart.functions.keys import surrogate_key
 from hiremart.functions.text import has_text
 from hiremart.functions.times import utc_date
 from hiremart.operators.dimensions import build_dimension, dimension_key, lookup_dimension
-from hiremart.operators.joins import with_group_totals
+from hiremart.operators.joins import join_null_safe
 from hiremart.plans.history import POSTING_KEY
 
 EMPLOYER = ("employer_name",)
 LOCATION = ("job_city", "job_state", "job_country")
+LIFETIME = ("first_seen_date", "last_seen_date", "is_active")
 
 
 def dim_employer(history: DataFrame) -> DataFrame:
@@ -36,12 +37,14 @@ def skill_bridge(tags: DataFrame) -> DataFrame:
     return pairs.select(POSTING_KEY, surrogate_key("skill_name").alias("skill_sk"))
 
 
-def with_lifetime(rows: DataFrame, key: str, instant: str) -> DataFrame:
-    """Add the key's `first_seen_date` and `last_seen_date`, and `is_active`.
+def with_lifetime(rows: DataFrame, key: str, instant: str, times: DataFrame | None = None) -> DataFrame:
+    """Add the `LIFETIME` of each row's key. `times` may hold the same keys and instants, if cheaper to read.
 
     `is_active` marks the key's own latest row, however old. It doesn't say that the newest scrape saw it.
+    The joined side has one row per key, and adaptive execution splits a key that has very many rows.
     """
-    seen = with_group_totals(rows, [key], {"_first": (F.min, instant), "_last": (F.max, instant)}, [instant])
+    spans = (rows if times is None else times).groupBy(key)
+    seen = join_null_safe(rows, spans.agg(F.min(instant).alias("_first"), F.max(instant).alias("_last")), [key], "left")
     return seen.select(
         *rows.columns,
         utc_date("_first").alias("first_seen_date"),
@@ -50,9 +53,14 @@ def with_lifetime(rows: DataFrame, key: str, instant: str) -> DataFrame:
     )
 
 
-def snapshot_fact(history: DataFrame) -> DataFrame:
-    """One row per history row. The dimensions come from the same rows, so their keys are hashed, not joined."""
-    snapshots = history.select(
+def snapshot_fact(history: DataFrame, scrapes: DataFrame | None = None) -> DataFrame:
+    """One row per history row. Given the `scrapes` behind the history, its winners are picked only once."""
+    return with_lifetime(snapshots(history), POSTING_KEY, "scraped_at", scrapes)
+
+
+def snapshots(history: DataFrame) -> DataFrame:
+    """The fact without its `LIFETIME`. The dimensions come from the same rows, so their keys are hashed, not joined."""
+    return history.select(
         surrogate_key(POSTING_KEY, F.unix_micros("scraped_at")).alias("fct_job_postings_sk"),
         POSTING_KEY,
         "scraped_at",
@@ -69,7 +77,6 @@ def snapshot_fact(history: DataFrame) -> DataFrame:
         "job_apply_link",
         "job_publisher",
     )
-    return with_lifetime(snapshots, POSTING_KEY, "scraped_at")
 
 
 def with_dimension_keys(history: DataFrame, employers: DataFrame, locations: DataFrame) -> DataFrame:

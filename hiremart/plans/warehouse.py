@@ -1,6 +1,7 @@
 """Where the warehouse keeps its tables."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from hiremart.functions.times import utc_date
 from hiremart.plans.history import HISTORY_SCHEMA
@@ -66,8 +67,17 @@ class Warehouse:
         return self.table("quality/report")
 
     def mart(self, name: str) -> Table:
-        """One of `MARTS`."""
-        return self.table(f"marts/{name}")
+        """One of `MARTS`. A posting's facts lie in the month it was last seen, so closed postings stay untouched."""
+        by_last_seen = Partitioning("last_seen_month", F.trunc("last_seen_date", "month"), few=True)
+        return self.table(f"marts/{name}", by_last_seen if name == "snapshot_fact" else None)
+
+    def report(self, name: str) -> Table:
+        """A published report."""
+        return self.table(f"reports/{name}")
+
+    def opened_files(self, target: str) -> Table:
+        """The files of landing folders that have been taken into `target`, and needn't be opened for it again."""
+        return self.table(f"opened_files/{target}", by_ingest_date("file"))
 
     def rules(self, name: str) -> Table:
         """One of `RULE_TABLES`."""

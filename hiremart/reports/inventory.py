@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.operators.joins import join_null_safe
 from hiremart.operators.unions import union_all
 from hiremart.plans.history import POSTING_KEY
+from hiremart.plans.marts import LIFETIME
 from hiremart.plans.staging import STAGING_VIEW
 from hiremart.plans.warehouse import MARTS, Warehouse
 
@@ -35,3 +37,19 @@ def posting_summary(fact: DataFrame, bridge: DataFrame) -> DataFrame:
     )
     skills = bridge.groupBy(POSTING_KEY).agg(F.count("*").alias("skills"))
     return snapshots.join(skills, POSTING_KEY, "left").fillna(0, ["skills"])
+
+
+def fact_overview(warehouse: Warehouse) -> DataFrame:
+    """Each stored fact row with its employer, its city and its posting's number of `skills`.
+
+    Where several labels share a key, the smallest stands for them.
+    """
+    fact = warehouse.mart("snapshot_fact").read()
+    overview = fact.select(POSTING_KEY, "scraped_at", "employer_sk", "location_sk", "job_publisher", *LIFETIME)
+    for mart, key, value in (
+        ("dim_employer", "employer_sk", F.min("employer_name").alias("employer_name")),
+        ("dim_location", "location_sk", F.min("job_city").alias("job_city")),
+        ("skill_bridge", POSTING_KEY, F.count("*").alias("skills")),
+    ):
+        overview = join_null_safe(overview, warehouse.mart(mart).read().groupBy(key).agg(value), [key], "left")
+    return overview.fillna(0, ["skills"])

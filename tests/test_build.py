@@ -16,10 +16,11 @@ from hiremart.plans.postings import read_rules
 from hiremart.plans.staging import stage_jobs
 from hiremart.plans.warehouse import Warehouse
 from hiremart.quality.report import QualityError, quality_report
+from hiremart.session import default_settings
 from hiremart.sources.inputs import read_input
 from hiremart.sources.landing import BundleFolder
 from tests import datasets
-from tests.support import as_tuples, assert_rows, assert_same, data_files, run_sql, stopping_at
+from tests.support import as_tuples, assert_rows, assert_same, data_files, physical_plan, run_sql, stopping_at
 
 FIELDS = ("job_uid", "employer_name", "job_publisher", "job_title", "job_city", "job_is_remote", "job_description")
 SCRAPES = {
@@ -108,7 +109,7 @@ def test_checks_catch_a_damaged_mart_which_is_then_rebuilt_alone(spark, built, d
     assert_rows(errors, [("relationships:snapshot_fact:employer_sk", 6, True, True)])
     before = data_files(built.root)
     assert cli.main(["build", built.root, "--rules", data_dir, "--models", "dim_employer"]) == 0
-    assert {file.parent.name for file in before ^ data_files(built.root)} == {"dim_employer"}
+    assert {file.parents[1].name for file in before ^ data_files(built.root)} == {"dim_employer"}
     assert_rows(built.mart("dim_employer").read().select("employer_name"), [("ACME",), ("GLOBEX",)])
 
 
@@ -123,6 +124,21 @@ def test_a_fact_that_lost_rows_is_refused(built):
         build.require_whole_fact(built.history.read(), built.mart("snapshot_fact").read().where("is_active"))
 
 
+def test_marts_refuse_a_history_that_was_never_built(spark, warehouse, built, data_dir):
+    warehouse.mart("snapshot_fact").replace(built.mart("snapshot_fact").read())
+    with pytest.raises(FileNotFoundError, match="no history"):
+        marts.build_star_schema(spark, data_dir, warehouse.root, ["snapshot_fact"])
+    assert warehouse.mart("snapshot_fact").read().count() == 6
+
+
+def test_the_checks_scan_the_fact_at_most_twice(spark, built, data_dir):
+    suite = warehouse_checks(built, built.incomplete_sightings.read(), read_rules(spark, data_dir).taxonomy)
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(quality_report(suite))
+    assert plan.count("marts/snapshot_fact") <= 2 and plan.count("marts/skill_bridge") == 1
+    assert plan.count("Exchange") <= 10
+
+
 def test_unknown_models_are_refused(spark, built, data_dir):
     with pytest.raises(ValueError, match="dim_company"):
         build.build_models(built, stage_jobs(built.raw.read()), read_rules(spark, data_dir), ["dim_company"])
