@@ -45,14 +45,12 @@ def approx_rolling_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_demand_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report: which percentage of each tracked role's postings asks for each skill."""
-    postings = read_postings(spark, data_dir)
-    return skills.skill_demand_by_role(postings.history("job_title"), postings.skill_sets())
+    return skills.skill_demand_by_role(skill_share_by_role(spark, data_dir))
 
 
 def skill_share_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the counts behind the main report, one row per skill and role."""
-    postings = read_postings(spark, data_dir)
-    return skills.skill_share(postings.history("job_title"), postings.skill_sets())
+    return skills.skill_share(read_postings(spark, data_dir).traits())
 
 
 def skill_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:

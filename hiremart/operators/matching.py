@@ -1,68 +1,115 @@
 """Finding a table of phrases in a table of texts."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.operators.bounded import MAX_BROADCAST_BYTES, collect_few, fits_broadcast
+from hiremart.operators.bounded import MAX_BROADCAST_BYTES, collect_if_few, fits_broadcast
 from hiremart.operators.joins import join_null_safe
 from hiremart.operators.spreading import spread
+from hiremart.operators.unions import union_all
 
-MAX_PATTERNS = 1_000
+# So many regular expressions can be constants of a plan, each compiled once. More are joined in as data.
+LITERAL_PATTERNS = 500
 
 # The only characters outside ASCII whose lower case holds an ASCII letter: dotted I and the Kelvin sign.
 _LOWER_TO_ASCII = "\u0130\u212a"
 
+# Unicode noncharacters, which mark where a phrase may start and end.
+_MAY_START, _MAY_END = "\ufdd0", "\ufdd1"
+
 
 def match_phrases(
-    texts: DataFrame, text: str, phrases: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    texts: DataFrame,
+    text: str,
+    phrases: DataFrame,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    keep_all: bool = False,
 ) -> DataFrame:
     """Join each text to the phrases that occur in it, with no ASCII letter, digit or underscore next to them.
 
     `phrases` needs the columns `phrase` and `ignore_case`; the result has the columns of both tables. Phrases
-    are literal, may overlap, and never match if null or empty.
+    are literal, may overlap, and never match if null or empty. With `keep_all`, every row of `texts` also appears
+    once without a phrase. The texts may be a stream.
 
     Trying every phrase on every text would grow with their product. Instead each text is cut into words once
     and joined to the phrases on their longest word, and only those candidates are confirmed.
     """
     usable = phrases.where(F.col("phrase") != "")
     anchored = _anchored(usable)
-    folded = _folded(spread(texts.where(F.col(text).isNotNull())), F.col(text))
-    anchors = F.explode(_anchors_in(F.col(text))).alias("_anchor")
+    if keep_all:
+        anchored = union_all([anchored, _one_row(phrases, _anchor="")])
+    content = F.coalesce(text, F.lit(""))
+    folded = _folded(texts if texts.isStreaming else spread(texts), content)
+    anchors = F.explode(_anchors_in(content)).alias("_anchor")
     if fits_broadcast(usable, max_broadcast_bytes):
         candidates = folded.select("*", anchors).join(F.broadcast(anchored), "_anchor")
+    elif texts.isStreaming:
+        candidates = folded.select("*", anchors).join(anchored, "_anchor")
     else:
         # Words cross the shuffle with a digest in place of their text, and copies of a text are cut up once.
         digested = folded.withColumn("_digest", F.sha2(text, 256))
         words = digested.select("_digest", text, "_folded", "_words_moved").distinct().select("_digest", anchors)
         candidates = join_null_safe(digested, join_null_safe(words, anchored, ["_anchor"]), ["_digest"])
-    searched = F.when(F.col("ignore_case"), F.col("_folded")).otherwise(F.col(text))
-    confirmed = (F.col("_is_one_word") & ~F.col("_words_moved")) | F.regexp_like(searched, F.col("_pattern"))
-    return candidates.where(confirmed).select(*texts.columns, *phrases.columns)
+    searched = F.when(F.col("ignore_case"), F.col("_folded")).otherwise(content)
+    needs_no_proof = F.col("phrase").isNull() | (F.col("_is_one_word") & ~F.col("_words_moved"))
+    confirmed = candidates.where(needs_no_proof | _stands_alone(F.col("_sought"), searched))
+    return confirmed.select(*texts.columns, *phrases.columns)
+
 
+def match_patterns(
+    texts: DataFrame, text: str, phrases: DataFrame, max_literal: int = LITERAL_PATTERNS, keep_all: bool = False
+) -> DataFrame:
+    """`match_phrases` for phrases that are regular expressions. Each is tried on every text.
 
-def match_patterns(texts: DataFrame, text: str, phrases: DataFrame) -> DataFrame:
-    """`match_phrases` for phrases that are regular expressions. Each is tried on every text, so keep them few."""
+    Beyond `max_literal` of them, they are packed in blocks of about that size, and each text is joined to each block.
+    """
     usable = phrases.where(F.col("phrase") != "")
-    patterns = collect_few(usable.select("phrase", "ignore_case").distinct(), MAX_PATTERNS, "patterns")
-    hits = [F.lit(None).cast("struct<phrase:string,ignore_case:boolean>")]
-    for phrase, ignore_case in patterns:
-        bounded = rf"(?s{'iu' if ignore_case else ''})(?<!\w)(?:{phrase})(?!\w)"
-        rule = F.struct(F.lit(phrase).alias("phrase"), F.lit(ignore_case).alias("ignore_case"))
-        hits.append(F.when(F.col(text).rlike(bounded), rule))
-    matched = texts.select("*", F.inline(F.array_compact(F.array(*hits))))
-    return join_null_safe(matched, usable, ["phrase", "ignore_case"]).select(*texts.columns, *phrases.columns)
+    flags = F.when(F.col("ignore_case"), "siu").otherwise("s")
+    bounded = F.format_string(r"(?%s)(?<!\w)(?:%s)(?!\w)", flags, "phrase")
+    patterns = usable.select(bounded.alias("_pattern")).distinct()
+    if (few := collect_if_few(patterns, max_literal)) is not None:
+        hits = F.array(*(F.when(F.col(text).rlike(pattern), pattern) for (pattern,) in few)).cast("array<string>")
+        tried = texts.withColumns({"_hits": F.array_compact(hits), "_block": F.lit(0)})
+    else:
+        count = math.ceil(patterns.count() / max(max_literal, 1))
+        blocks = patterns.groupBy(F.pmod(F.hash("_pattern"), F.lit(count)).alias("_block"))
+        copies = texts.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        paired = copies.join(blocks.agg(F.collect_list("_pattern").alias("_patterns")), "_block", "left")
+        hits = F.filter(F.coalesce("_patterns", F.array()), lambda pattern: F.regexp_like(text, pattern))
+        tried = paired.withColumn("_hits", hits)
+    listed = usable.withColumn("_pattern", bounded)
+    if keep_all:
+        listed = union_all([listed, _one_row(phrases, _pattern="")])
+    found = F.when(F.col("_block") == 0, F.array_append("_hits", "")).otherwise(F.col("_hits"))
+    matched = tried.select(*texts.columns, F.explode(found).alias("_pattern"))
+    return matched.join(listed, "_pattern").select(*texts.columns, *phrases.columns)
+
+
+def _one_row(beside: DataFrame, **values: str) -> DataFrame:
+    return beside.sparkSession.sql("VALUES (0)").select(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
 def _anchored(phrases: DataFrame) -> DataFrame:
-    """Add the word to join on, whether finding that word is already a match, and the pattern that confirms one."""
+    """Add the text to seek, the word to join on, and whether finding that word is already a match."""
     sought = F.when(F.col("ignore_case"), F.lower("phrase")).otherwise(F.col("phrase"))
     by_length = F.transform(_words(sought), lambda word: F.struct(F.length(word), word.alias("word")))
     anchor = F.lower(F.array_max(by_length)["word"])
-    literal = F.regexp_replace(sought, r"\p{Punct}", r"\\$0")
-    # The literal comes first because Java can then skip through the text instead of testing every position.
-    pattern = F.concat(literal, F.lit(r"(?!\w)(?<!\w"), literal, F.lit(")"))
     is_one_word = F.col("ignore_case") & (anchor == sought)
-    return phrases.withColumns({"_anchor": anchor, "_is_one_word": is_one_word, "_pattern": pattern})
+    return phrases.withColumns({"_sought": sought, "_anchor": anchor, "_is_one_word": is_one_word})
+
+
+def _stands_alone(phrase: Column, text: Column) -> Column:
+    """Whether the phrase occurs with no word character next to it. The first occurrence nearly always decides."""
+
+    def with_edges(value: Column) -> Column:
+        marked = F.regexp_replace(value, r"\W", f"{_MAY_END}$0{_MAY_START}")
+        return F.concat(F.lit(_MAY_START), marked, F.lit(_MAY_END))
+
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    first = F.substr(padded, F.position(phrase, text), F.length(phrase) + 2)
+    return text.contains(phrase) & (first.rlike(r"(?s)\A\W.*\W\z") | with_edges(text).contains(with_edges(phrase)))
 
 
 def _folded(texts: DataFrame, text: Column) -> DataFrame:

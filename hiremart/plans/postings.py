@@ -5,7 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hiremart.operators.unions import union_all
 from hiremart.plans.history import GRAIN, HISTORY_COLUMNS, POSTING_KEY, as_scrapes, latest_state, pick_winners
+from hiremart.plans.roles import with_role
 from hiremart.plans.skills import SkillRules, descriptions, skill_names, skill_sets
 from hiremart.plans.warehouse import RULE_TABLES, Warehouse
 from hiremart.sources.inputs import read_input
@@ -25,6 +27,10 @@ class Postings(ABC):
     def tags(self) -> DataFrame:
         """Pairs of posting key and `skill_name`, possibly repeated."""
 
+    @abstractmethod
+    def traits(self) -> DataFrame:
+        """Rows of posting key, `job_role` and `skill_name`, either possibly null, that name all that a posting has."""
+
     @abstractmethod
     def skill_names(self) -> list[str]:
         """The sorted names of all known skills."""
@@ -59,6 +65,10 @@ class SightedPostings(Postings):
     def tags(self) -> DataFrame:
         return self._rules.tag(descriptions(self.history("job_description")))
 
+    def traits(self) -> DataFrame:
+        adverts = with_role(self.history("job_title", "job_description"))
+        return self._rules.tag(adverts.select(POSTING_KEY, "job_role", "job_description").distinct(), keep_all=True)
+
     def skill_names(self) -> list[str]:
         return skill_names(self._rules.taxonomy)
 
@@ -76,6 +86,10 @@ class StoredPostings(Postings):
     def tags(self) -> DataFrame:
         return self._warehouse.mart("skill_bridge").read().join(self._warehouse.mart("dim_skills").read(), "skill_sk")
 
+    def traits(self) -> DataFrame:
+        roles = with_role(self._warehouse.mart("snapshot_fact").read()).select(POSTING_KEY, "job_role")
+        return union_all([roles, self.tags().select(POSTING_KEY, "skill_name")])
+
     def skill_names(self) -> list[str]:
         return skill_names(self._warehouse.mart("dim_skills").read())
 

@@ -1,25 +1,21 @@
 """Tagging job descriptions with the skills of a hand-kept taxonomy."""
 
 import logging
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import cached_property
 
-from pyspark.errors import SparkRuntimeException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hiremart.functions.columns import array_literal
 from hiremart.functions.text import has_text
-from hiremart.operators.bounded import collect_few
-from hiremart.operators.matching import match_patterns, match_phrases
+from hiremart.operators.bounded import collect_few, collect_if_few
+from hiremart.operators.joins import join_null_safe
+from hiremart.operators.matching import LITERAL_PATTERNS, match_patterns, match_phrases
 from hiremart.operators.unions import union_all
 from hiremart.plans.history import POSTING_KEY
 
 MAX_SKILLS = 100_000
-MAX_VETOES = 5_000
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +26,12 @@ class VetoScope(Enum):
     WHOLE = "whole"
     ANYWHERE = "anywhere"
 
-    def pattern(self, expression: str) -> str:
+    def pattern(self, expression: Column) -> Column:
         """The expression as Spark has to search for it: case-sensitive, with dots matching line breaks."""
         if self is VetoScope.WHOLE:
-            return rf"(?s)\A(?:{expression})\z"
+            return F.format_string(r"(?s)\A(?:%s)\z", expression)
         # A leading '.*' changes nothing in a search, but makes a miss take quadratic time.
-        return "(?s)" + re.sub(r"\A\.\*\??(?![+?{*])", "", expression)
+        return F.concat(F.lit("(?s)"), F.regexp_replace(expression, r"\A\.\*\??(?![+?{*])", ""))
 
 
 @dataclass(frozen=True)
@@ -55,44 +51,53 @@ class SkillRules:
             "skill_name", F.col("match_text").alias("phrase"), (F.col("match_type") == "standard").alias("ignore_case")
         )
 
-    def hits(self, rows: DataFrame) -> DataFrame:
+    def hits(self, rows: DataFrame, keep_all: bool = False) -> DataFrame:
         """Each row once per phrase that its `job_description` holds, before vetoes."""
-        return (match_patterns if self.regex else match_phrases)(rows, "job_description", self.phrases())
-
-    def tag(self, rows: DataFrame, scope: VetoScope = VetoScope.WHOLE) -> DataFrame:
-        """The hits that aren't vetoed, with `skill_name` in place of the description. A skill may repeat."""
-        return self.hits(rows).where(~self.is_vetoed(scope)).drop("job_description", "phrase", "ignore_case")
-
-    def is_vetoed(self, scope: VetoScope = VetoScope.WHOLE) -> Column:
-        """Whether a hit is vetoed. The patterns are constants in the plan, so each is compiled only once."""
-        description, vetoed = F.col("job_description"), F.when(F.lit(False), False)
-        for skill, expression in self._vetoes:
-            vetoed = vetoed.when((F.col("skill_name") == skill) & description.rlike(scope.pattern(expression)), True)
-        return vetoed.otherwise(False)
+        match = match_patterns if self.regex else match_phrases
+        return match(rows, "job_description", self.phrases(), keep_all=keep_all)
+
+    def tag(self, rows: DataFrame, scope: VetoScope = VetoScope.WHOLE, keep_all: bool = False) -> DataFrame:
+        """The hits that aren't vetoed, with `skill_name` in place of the description. A skill may repeat.
+
+        With `keep_all`, every row also appears once with a null skill.
+        """
+        judged = self.with_veto(self.hits(rows, keep_all), "_vetoed", scope)
+        return judged.where(~F.col("_vetoed")).drop("job_description", "phrase", "ignore_case", "_vetoed")
+
+    def with_veto(self, hits: DataFrame, name: str, scope: VetoScope = VetoScope.WHOLE) -> DataFrame:
+        """Add the column `name`: whether a hit is vetoed.
+
+        A few vetoes become constants in the plan, so that each is compiled once. More are joined in by skill.
+        """
+        description = F.col("job_description")
+        if self._few_vetoes is not None:
+            vetoed = F.when(F.lit(False), False)
+            for veto in self._few_vetoes:
+                applies = (F.col("skill_name") == veto.skill_name) & description.rlike(veto[scope.value])
+                vetoed = vetoed.when(applies, True)
+            return hits.withColumn(name, vetoed.otherwise(False))
+        lists = self._vetoes().where("is_valid").groupBy("skill_name").agg(F.collect_set(scope.value).alias("_vetoes"))
+        vetoed = F.exists("_vetoes", lambda pattern: F.regexp_like(description, pattern)).eqNullSafe(True)
+        return join_null_safe(hits, lists, ["skill_name"], "left").withColumn(name, vetoed).drop("_vetoes")
+
+    def _vetoes(self) -> DataFrame:
+        """Each veto with its pattern for each scope. The JVM itself says whether it `is_valid` in its dialect."""
+        listed = self.exclusions.select("skill_name", "exclusion_regex")
+        named = listed.where(F.col("skill_name").isNotNull() & has_text("exclusion_regex"))
+        patterns = {scope.value: scope.pattern(F.col("exclusion_regex")) for scope in VetoScope}
+        trials = [
+            F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+            for pattern in (F.col("exclusion_regex"), *patterns.values())
+        ]
+        return named.withColumns({**patterns, "is_valid": F.concat(*trials).isNotNull()})
 
     @cached_property
-    def _vetoes(self) -> list[tuple[str, str]]:
-        named = self.exclusions.where(F.col("skill_name").isNotNull() & has_text("exclusion_regex"))
-        vetoes = sorted(set(collect_few(named.select("skill_name", "exclusion_regex"), MAX_VETOES, "skill vetoes")))
-        spark = self.exclusions.sparkSession
-        if _are_valid(spark, [expression for _, expression in vetoes]):
-            return vetoes
-        invalid = {expression for _, expression in vetoes if not _are_valid(spark, [expression])}
-        log.warning("Ignoring vetoes that aren't valid regular expressions: %s", sorted(invalid))
-        return [(skill, expression) for skill, expression in vetoes if expression not in invalid]
-
-
-def _are_valid(spark: SparkSession, expressions: Sequence[str]) -> bool:
-    """Ask Spark itself, whose dialect differs from Python's. A query on constants starts no job."""
-    patterns = [*expressions, *(scope.pattern(expression) for expression in expressions for scope in VetoScope)]
-    trials = F.transform(array_literal(patterns, "string"), lambda pattern: F.regexp_like(F.lit(""), pattern))
-    try:
-        spark.sql("VALUES (0)").select(trials).first()
-    except SparkRuntimeException as error:
-        if error.getCondition() != "INVALID_PARAMETER_VALUE.PATTERN":
-            raise
-        return False
-    return True
+    def _few_vetoes(self) -> list[Row] | None:
+        few = collect_if_few(self._vetoes(), LITERAL_PATTERNS)
+        checked = self._vetoes().where(~F.col("is_valid")).take(LITERAL_PATTERNS) if few is None else few
+        if invalid := {veto.exclusion_regex for veto in checked if not veto.is_valid}:
+            log.warning("Ignoring vetoes that aren't valid regular expressions, such as %s", sorted(invalid))
+        return few and sorted({veto for veto in few if veto.is_valid})
 
 
 def descriptions(history: DataFrame) -> DataFrame:
@@ -130,8 +135,10 @@ def tags_by_edition(history: DataFrame, old: SkillRules, new: SkillRules) -> Dat
     listed = union_all(rules.phrases().withColumn(flag, F.lit(True)) for flag, rules in editions.items())
     phrases = listed.groupBy(*old.phrases().columns).agg(*((F.count(flag) > 0).alias(flag) for flag in editions))
     hits = match_phrases(descriptions(history), "job_description", phrases)
+    for flag, rules in editions.items():
+        hits = rules.with_veto(hits, f"vetoed_{flag}")
     return hits.groupBy(POSTING_KEY, "skill_name").agg(
-        *(F.bool_or(F.col(flag) & ~rules.is_vetoed()).alias(flag) for flag, rules in editions.items())
+        *(F.bool_or(F.col(flag) & ~F.col(f"vetoed_{flag}")).alias(flag) for flag in editions)
     )
 
 

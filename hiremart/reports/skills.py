@@ -16,7 +16,7 @@ from hiremart.operators.ranking import top_per_group
 from hiremart.operators.reshape import pivot
 from hiremart.operators.unions import union_all
 from hiremart.plans.history import POSTING_KEY
-from hiremart.plans.roles import in_tracked_roles
+from hiremart.plans.roles import OTHER_ROLE
 from hiremart.plans.skills import SkillRules, VetoScope, descriptions
 from hiremart.reports.activity import lifetimes
 from hiremart.reports.trends import change_since
@@ -33,9 +33,7 @@ def per_skill_and_overall(postings: DataFrame, skill_sets: DataFrame) -> DataFra
 
     One aggregation then gives both the figures per skill and their baseline, postings without skills included.
     """
-    skills = F.coalesce("skills", F.array())
-    with_skills = postings.join(skill_sets, POSTING_KEY, "left")
-    return with_skills.withColumn("skill_name", F.explode(F.concat(skills, F.array(F.lit(None))))).drop("skills")
+    return _each_skill_and_overall(postings.join(skill_sets, POSTING_KEY, "left"))
 
 
 def overall(figure: str, group: str) -> Column:
@@ -43,10 +41,18 @@ def overall(figure: str, group: str) -> Column:
     return F.max(F.when(F.col("skill_name").isNull(), F.col(figure))).over(Window.partitionBy(group))
 
 
-def skill_share(history: DataFrame, skill_sets: DataFrame) -> DataFrame:
-    """Per skill and tracked role: the postings with the skill, all the role's postings, and the percentage."""
-    counts = _named_counts(in_tracked_roles(history), "job_role", skill_sets)
-    return counts.select(
+def skill_share(traits: DataFrame) -> DataFrame:
+    """Per skill and tracked role: the postings with the skill, all the role's postings, and the percentage.
+
+    `traits` are as `Postings.traits` gives them. The roles and the taxonomy bound what a posting gathers.
+    """
+    postings = traits.groupBy(POSTING_KEY).agg(
+        F.array_remove(F.collect_set("job_role"), OTHER_ROLE).alias("roles"),
+        F.collect_set(F.when(has_text("skill_name"), F.col("skill_name"))).alias("skills"),
+    )
+    rows = _each_skill_and_overall(postings.select(F.explode("roles").alias("job_role"), "skills"))
+    counts = rows.groupBy("job_role", "skill_name").agg(F.count("*").alias("skill_postings"))
+    return _beside_overall(counts, "job_role").select(
         "skill_name",
         "job_role",
         F.col("skill_postings").alias("jobs_pr_skill"),
@@ -55,9 +61,8 @@ def skill_share(history: DataFrame, skill_sets: DataFrame) -> DataFrame:
     )
 
 
-def skill_demand_by_role(history: DataFrame, skill_sets: DataFrame) -> DataFrame:
+def skill_demand_by_role(shares: DataFrame) -> DataFrame:
     """The percentages of `skill_share` with one column per role, most demanded first."""
-    shares = skill_share(history, skill_sets)
     wide = pivot(shares, ["skill_name"], "job_role", DEMAND_COLUMNS, then_value=F.col("skill_percentage"))
     return wide.toDF("skill", *DEMAND_COLUMNS.values()).orderBy(*map(F.desc, DEMAND_COLUMNS.values()), "skill")
 
@@ -120,15 +125,22 @@ def veto_audit(history: DataFrame, rules: SkillRules) -> DataFrame:
         "standard_hits": F.col("ignore_case"),
         "contextual_hits": ~F.col("ignore_case"),
         "any_hits": F.lit(True),
-        "kept_whole": ~rules.is_vetoed(VetoScope.WHOLE),
-        "kept_contains": ~rules.is_vetoed(VetoScope.ANYWHERE),
+        "kept_whole": ~F.col("vetoed_whole"),
+        "kept_contains": ~F.col("vetoed_anywhere"),
     }
     hits = rules.hits(descriptions(history))
+    for scope in VetoScope:
+        hits = rules.with_veto(hits, f"vetoed_{scope.value}", scope)
     postings = hits.groupBy("skill_name", POSTING_KEY).agg(*(F.bool_or(flag).alias(n) for n, flag in outcomes.items()))
     all_skills = union_all([postings, rules.taxonomy.select("skill_name")]).where(has_text("skill_name"))
     return all_skills.groupBy("skill_name").agg(*(F.count_if(name).alias(name) for name in outcomes))
 
 
+def _each_skill_and_overall(postings: DataFrame) -> DataFrame:
+    names = F.concat(F.coalesce("skills", F.array()), F.array(F.lit(None)))
+    return postings.withColumn("skill_name", F.explode(names)).drop("skills")
+
+
 def _counts(members: DataFrame, group: str, skill_sets: DataFrame) -> DataFrame:
     rows = per_skill_and_overall(members, skill_sets)
     return rows.groupBy(group, "skill_name").agg(F.count("*").alias("skill_postings"))
@@ -136,5 +148,8 @@ def _counts(members: DataFrame, group: str, skill_sets: DataFrame) -> DataFrame:
 
 def _named_counts(rows: DataFrame, group: str, skill_sets: DataFrame) -> DataFrame:
     """Per group and skill: `skill_postings` and `all_postings`. Scrapes shrink to postings before the join."""
-    counts = _counts(rows.select(POSTING_KEY, group).distinct(), group, skill_sets)
+    return _beside_overall(_counts(rows.select(POSTING_KEY, group).distinct(), group, skill_sets), group)
+
+
+def _beside_overall(counts: DataFrame, group: str) -> DataFrame:
     return counts.withColumn("all_postings", overall("skill_postings", group)).where(F.col("skill_name").isNotNull())

@@ -39,3 +39,20 @@ def test_a_long_text_is_searched_to_its_end_in_linear_time(spark, scope):
     texts = ["open " * 200_000 + "open sponsor"]
     assert_rows(tagged(spark, texts, [("open sponsor", "standard")], [".*cannot sponsor.*"], scope), [(0,)])
     assert time.monotonic() - started < 60
+
+
+@pytest.mark.parametrize(("scope", "kept"), [(VetoScope.WHOLE, [1, 2]), (VetoScope.ANYWHERE, [2])])
+def test_any_number_of_vetoes(spark, scope, kept):
+    vetoes = [*(f"Run {number}!" for number in range(5_001)), "broken["]
+    found = tagged(spark, ["Run 5000!", "We Run 7!", "Run 5001!"], [("Run", "contextual")], vetoes, scope)
+    assert_rows(found, [(number,) for number in kept])
+
+
+def test_any_number_of_patterns(spark):
+    patterns = [(f"tools?{number}", "standard") for number in range(1_001)]
+    assert_rows(tagged(spark, ["TOOL1000", "a tools7.", "tool1001", None], patterns, regex=True), [(0,), (1,)])
+
+
+def test_a_phrase_is_found_after_occurrences_inside_words(spark):
+    texts = ["xa.a.a", "xa.a a.ax", "a.ax, (a.a)", "é😀 a.a"]
+    assert_rows(tagged(spark, texts, [("a.a", "standard")]), [(0,), (2,), (3,)])
