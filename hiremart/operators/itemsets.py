@@ -38,21 +38,20 @@ def cooccurrence(baskets: DataFrame, items: str, vocabulary: Sequence[str]) -> D
 def frequent_itemsets(baskets: DataFrame, items: str, min_baskets: int) -> DataFrame:
     """Every sorted `itemset`, of any size, that at least `min_baskets` `baskets` hold in full.
 
-    Sets are counted one size at a time with map-side sums, and only the frequent ones are stored. FP-growth
-    would instead build, in a single task, a tree of all the baskets that hold a popular item.
+    Sets are counted one size at a time with map-side sums. Each level is stored, with the baskets that have become
+    equal merged into one weighted row, so no level repeats the work of another. FP-growth would instead build, in a
+    single task, a tree of all the baskets that hold a popular item.
     """
-    weighted = baskets.groupBy(F.col(items).alias("rest")).agg(F.count("*").alias("weight"))
-    spark, levels = baskets.sparkSession, []
-    with temporary_folder(spark, "itemsets") as folder:
-        # Baskets are tiny but costly, so their size on disk says little about how many tasks they deserve.
-        spread = materialize(weighted.repartition(spark.sparkContext.defaultParallelism, "rest"), folder)
-        growing = spread.withColumn("prefix", F.slice("rest", 1, 0))
+    growing = baskets.select(F.slice(items, 1, 0).alias("prefix"), F.col(items).alias("rest"), F.lit(1).alias("weight"))
+    levels = []
+    with temporary_folder(baskets.sparkSession, "itemsets") as folder:
         while True:
-            levels.append(materialize(_frequent_extensions(growing, min_baskets)))
+            stored = materialize(growing.groupBy("prefix", "rest").agg(F.sum("weight").alias("weight")), folder)
+            levels.append(materialize(_frequent_extensions(stored, min_baskets)))
             branching = levels[-1].where(F.size("counts") > 1)
             if branching.isEmpty():
                 break
-            growing = _grow(growing, branching)
+            growing = _grow(stored, branching)
     found = union_all(levels).select("prefix", F.explode("counts").alias("item", "baskets"))
     return found.select(F.array_append("prefix", F.col("item")).alias("itemset"), "baskets")
 

@@ -1,18 +1,22 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, uneven data."""
 
+import json
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from hiremart.jobs import checks, reports
+from hiremart.operators import itemsets
 from hiremart.operators.incremental import after_high_water_mark
 from hiremart.operators.joins import with_group_totals, without_keys
 from hiremart.operators.spreading import spread
 from hiremart.operators.windows import SlicedWindow, even_slices
 from hiremart.plans.history import posting_history
-from hiremart.plans.responses import landing_objects
+from hiremart.plans.marts import with_lifetime
+from hiremart.plans.responses import landing_objects, rejected_responses
 from hiremart.plans.staging import stage_jobs
+from hiremart.scratch import materialize
 from hiremart.session import default_settings
 from hiremart.sources.inputs import read_input
 from hiremart.sources.tables import Partitioning
@@ -23,6 +27,12 @@ ROWS = 90_000
 # Makes a small table shuffle the way a large one would.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+SPLIT_EAGERLY = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 @pytest.fixture
 def skewed(spark):
@@ -65,17 +75,55 @@ def test_only_small_input_is_spread_and_only_large_input_rebalanced(spark):
 
 
 def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, skewed):
-    eager = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with default_settings(spark, eager):
+    with default_settings(spark, SPLIT_EAGERLY):
         orphans = without_keys(skewed, spark.range(1, ROWS).toDF("key"), ["key"])
         assert len(orphans.collect()) == ROWS / 2
     assert "skew=true" in physical_plan(orphans)
 
 
+def test_lifetimes_are_joined_per_posting_and_a_hot_posting_is_split(spark, skewed):
+    with default_settings(spark, SPLIT_EAGERLY):
+        facts = with_lifetime(skewed.withColumn("at", F.timestamp_seconds("id")), "key", "at")
+        assert sum(row.is_active for row in facts.collect()) == ROWS / 2 + 1
+    assert "skew=true" in physical_plan(facts)
+    assert {len(keys.split(",")) for keys in re.findall(r"Aggregate\(keys=\[(.*?)]", physical_plan(facts))} == {1}
+
+
+def test_the_main_report_picks_winners_once_and_compiles_no_pattern_per_row(spark, sample_data):
+    report = reports.skill_demand_by_role(spark, sample_data)
+    assert len(re.findall("WindowGroupLimit.*Final", physical_plan(report))) == 1
+    nodes = json.loads(report._jdf.queryExecution().optimizedPlan().toJSON())
+    assert set(pattern_kinds(nodes)) == {"Literal"}
+
+
+def pattern_kinds(nodes):
+    """The kinds of expression that give the patterns in a plan's JSON, where children follow their parents."""
+    for at, node in enumerate(nodes):
+        if isinstance(node, list):
+            yield from pattern_kinds(node)
+        elif isinstance(node, dict):
+            yield from pattern_kinds(list(node.values()))
+            if node.get("class", "").endswith(("RLike", "RegExpReplace")):
+                unfinished = 1
+                while unfinished:
+                    at += 1
+                    unfinished += nodes[at]["num-children"] - 1
+                yield nodes[at + 1]["class"].rpartition(".")[2]
+
+
+def test_no_level_of_itemsets_repeats_an_earlier_one(spark, monkeypatch):
+    plans = []
+
+    def noting(rows, *folder):
+        plans.append(physical_plan(rows))
+        return materialize(rows, *folder)
+
+    monkeypatch.setattr(itemsets, "materialize", noting)
+    baskets = spark.range(2).select(F.sequence(F.lit(1), F.lit(4)).alias("items"))
+    assert itemsets.frequent_itemsets(baskets, "items", 2).count() == 15
+    assert max(plan.count("Join") for plan in plans) == 1
+
+
 def test_history_takes_one_shuffle_and_drops_copies_before_it(spark, sample_data):
     plan = physical_plan(posting_history(read_input(spark, sample_data, "job_sightings")))
     _, before_shuffle = plan.split("Exchange")
@@ -92,9 +140,11 @@ def test_row_rules_reach_the_scan(spark, sample_data):
 
 def test_each_document_is_parsed_once(spark, sample_data):
     staged = physical_plan(stage_jobs(read_input(spark, sample_data, "raw_jobs")))
-    assert staged.count("parseJson") == 1
+    assert staged.count("from_json") == 1
     assert "Exchange" not in staged
-    assert physical_plan(landing_objects(read_input(spark, sample_data, "api_responses"))).count("parseJson") == 1
+    responses = read_input(spark, sample_data, "api_responses")
+    assert physical_plan(rejected_responses(responses)).count("from_json") == 1
+    assert "from_json" not in physical_plan(landing_objects(responses, responses.where("http_status = 500")))
 
 
 def test_the_high_water_mark_reaches_the_raw_scan(spark, sample_data):
