@@ -18,9 +18,10 @@ def predict_role_from_description(spark: SparkSession, data_dir: str) -> DataFra
     return predict_roles(read_postings(spark, data_dir).latest("job_title", "job_description"))
 
 
-def predict_missing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every posting's yearly pay, including those that state none."""
-    return predict_pay(read_postings(spark, data_dir).latest("job_title", "job_description", *LOCATION, *PAY_COLUMNS))
+def predict_missing_salary(spark: SparkSession, data_dir: str, prior_pay: float = 100_000.0) -> DataFrame:
+    """Estimate every posting's yearly pay, including those that state none. If none does, all get `prior_pay`."""
+    latest = read_postings(spark, data_dir).latest("job_title", "job_description", *LOCATION, *PAY_COLUMNS)
+    return predict_pay(latest, prior_pay=prior_pay)
 
 
 def cluster_postings_by_skills(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Recognising one employer behind differently written names.
 
 Names are merged only for reasons that can be spelled out. Edit distance is left aside on purpose: employers
-whose names differ in one letter are usually different employers. So is a shared job id, because agencies
-relist other employers' jobs.
+whose names differ in one letter are usually different employers. A shared beginning alone proves nothing
+either, nor does a shared job id alone, because agencies relist other employers' jobs. Together they show a division.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremart.functions.keys import surrogate_key
-from hiremart.functions.text import without_accents
-from hiremart.operators.joins import join_null_safe, with_group_totals
+from hiremart.functions.text import has_text, without_accents
+from hiremart.operators.components import connected_components
+from hiremart.operators.joins import join_null_safe, with_group_totals, with_keys
 from hiremart.scratch import materialize
 
 LEGAL_FORMS = (
@@ -30,6 +31,9 @@ PLACEHOLDERS = ("", "ANONYMOUS", "CONFIDENTIAL", "N A", "UNDISCLOSED", "UNKNOWN"
 # A longer name counts as a division of a listed employer only if they share at least this many leading words.
 MIN_SHARED_WORDS = 2
 
+# Unrelated employers share shorter descriptions, such as "See our website".
+MIN_ADVERT_LENGTH = 200
+
 
 def resolve_names(sightings: DataFrame) -> DataFrame:
     """One row per written `employer_name`, with the `resolved_name` and `resolved_sk` of its employer.
@@ -46,7 +50,7 @@ def resolve_names(sightings: DataFrame) -> DataFrame:
     )
     is_placeholder = F.col("stem").isin(*PLACEHOLDERS)
     employer = F.when(is_placeholder, F.concat(F.lit("?"), "employer_name")).otherwise(F.coalesce("parent", "stem"))
-    keyed = join_null_safe(names, _parents(names.where(~is_placeholder)), ["stem"], "left")
+    keyed = join_null_safe(names, _parents(names.where(~is_placeholder), sightings), ["stem"], "left")
     groups = with_group_totals(
         keyed.withColumn("resolved_sk", surrogate_key(employer)),
         ["resolved_sk"],
@@ -85,8 +89,11 @@ def _without_endings(name: str, endings: list[str]) -> Column:
     return F.regexp_replace(name, rf"(?: (?:AND )?(?:{'|'.join(endings)})(?!\S))++\z", "")
 
 
-def _parents(names: DataFrame) -> DataFrame:
-    """For each `stem` that starts with another one, the shortest such `parent`. A join on prefixes finds them."""
+def _parents(names: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The `parent` of each `stem` that is a division: it starts with another stem, and they share a job or advert.
+
+    A join on prefixes finds the candidates. A division of a division belongs to the shortest stem of the chain.
+    """
     stems = names.select("stem").distinct()
     word_count = F.size(F.split("stem", " "))
     prefixes = stems.where(word_count > MIN_SHARED_WORDS).select(
@@ -94,4 +101,13 @@ def _parents(names: DataFrame) -> DataFrame:
     )
     candidates = prefixes.select("stem", F.array_join(F.slice(F.split("stem", " "), 1, "words"), " ").alias("parent"))
     listed = join_null_safe(candidates, stems.toDF("parent"), ["parent"], "left_semi")
-    return listed.groupBy("stem").agg(F.min("parent").alias("parent"))
+    traces = join_null_safe(_traces(sightings), names, ["employer_name"]).select("stem", "trace")
+    proven = with_keys(join_null_safe(listed, traces, ["stem"]), traces.toDF("parent", "trace"), ["parent", "trace"])
+    return connected_components(proven.select("stem", "parent")).toDF("stem", "parent")
+
+
+def _traces(sightings: DataFrame) -> DataFrame:
+    """Digests of the job ids and the adverts that each written name has used."""
+    job = F.when(has_text("job_uid"), F.xxhash64(F.lit("job"), "job_uid"))
+    advert = F.when(F.length(F.trim("job_description")) >= MIN_ADVERT_LENGTH, F.xxhash64("job_description"))
+    return sightings.select("employer_name", F.explode(F.array(job, advert)).alias("trace")).dropna().distinct()

@@ -10,11 +10,6 @@ from hiremart.operators.spreading import spread
 from hiremart.operators.unions import union_all
 from hiremart.scratch import materialize
 
-MAX_PHRASE_WORDS = 3
-MIN_KNOWN_COMPANY = 0.5
-MIN_EMBEDDED_LENGTH = 4
-MAX_AFFIX_LENGTH = 8
-
 # Words that lead into or out of an enumeration and are never part of an item.
 STOP_WORDS = (
     "a an are as at equivalent etc for from in including is like of on other preferred required should similar such"
@@ -23,10 +18,17 @@ STOP_WORDS = (
 
 _END_OF_CLAUSE = rf"[\r\n\t():;•]|[.!?](?!\S)|(?<!\S)(?:[-*]|{'|'.join(STOP_WORDS)})(?![^\s.,])"
 _BETWEEN_ITEMS = r" (?:and|or) |[,/]"
-_SHORT_ITEM = rf"\A[^ ]+(?: +[^ ]+){{0,{MAX_PHRASE_WORDS - 1}}}(?<!…)\z"
 
 
-def suggest_phrases(sightings: DataFrame, taxonomy: DataFrame, min_descriptions: int = 3) -> DataFrame:
+def suggest_phrases(
+    sightings: DataFrame,
+    taxonomy: DataFrame,
+    min_descriptions: int = 3,
+    min_company: float = 0.5,
+    max_tool_words: int | None = 3,
+    min_core: int = 4,
+    max_affix: int | None = 8,
+) -> DataFrame:
     """Lower-case phrases that the taxonomy lacks, most promising first. Their `kind` is one of:
 
     - 'new_tool': listed in among known skills; `related_skill` is its most frequent neighbour;
@@ -36,9 +38,15 @@ def suggest_phrases(sightings: DataFrame, taxonomy: DataFrame, min_descriptions:
     `descriptions` counts the distinct texts that show this, so copies of one advert prove nothing. `score`, up
     to 1, is for a new tool the share of those with a known neighbour, and otherwise the share of the phrase that
     the known one makes up.
+
+    The other arguments say what a person would accept as each kind. A new tool has a score of at least `min_company`
+    and at most `max_tool_words` words, since longer items are mostly clauses. A look-alike adds at most `max_affix`
+    letters to a known phrase of at least `min_core`, since shorter ones occur in words by chance. None lifts either
+    maximum. A spelling may have any length.
     """
     texts, known = spread(sightings.select("job_description").distinct()), materialize(_known_phrases(taxonomy))
-    found = union_all([_from_lists(texts, known), _look_alikes(texts, known)])
+    listed = _from_lists(texts, known, min_company, max_tool_words)
+    found = union_all([listed, _look_alikes(texts, known, min_core, max_affix)])
     supported = found.where(F.col("descriptions") >= min_descriptions)
     best_first = [F.col("kind") == "look_alike", F.desc(F.col("descriptions") * F.col("score"))]
     return deduplicate(supported, ["phrase"], [*best_first, "related_skill"]).orderBy(*best_first, "phrase")
@@ -62,14 +70,14 @@ def _unknown_items(texts: DataFrame, known: DataFrame) -> DataFrame:
     """One row per text and unknown `phrase` that it enumerates, with a skill right next to it as `neighbour`."""
     lists = _enumerations(texts.withColumn("text_id", F.xxhash64("job_description")), "job_description")
     listed = lists.select("*", F.posexplode(F.when(F.size("items") > 1, F.col("items"))).alias("at", "phrase"))
-    mentions = without_keys(listed, known, ["phrase"]).where(F.col("phrase").rlike(_SHORT_ITEM))
+    mentions = without_keys(listed, known, ["phrase"])
     for side, step in (("before", -1), ("after", 1)):
         adjacent = mentions.withColumn("item", F.get("items", F.col("at") + step))
         mentions = join_null_safe(adjacent, known.toDF("item", side), ["item"], "left")
     return mentions.groupBy("phrase", "text_id").agg(F.min(F.coalesce("before", "after")).alias("neighbour"))
 
 
-def _from_lists(texts: DataFrame, known: DataFrame) -> DataFrame:
+def _from_lists(texts: DataFrame, known: DataFrame, min_company: float, max_words: int | None) -> DataFrame:
     """New tools and spellings among the unknown items. A word that a line break cut off a known phrase is neither."""
     items = _unknown_items(texts, known).groupBy("phrase").agg(
         F.count("*").alias("descriptions"),
@@ -80,7 +88,11 @@ def _from_lists(texts: DataFrame, known: DataFrame) -> DataFrame:
     spellings = known.groupBy(_letters("phrase").alias("letters")).agg(F.min("skill").alias("skill"))
     whole = without_keys(items, fragments, ["phrase"]).withColumn("letters", _letters("phrase"))
     is_spelling = F.col("skill").isNotNull()
-    judged = whole.join(spellings, "letters", "left").where(is_spelling | (F.col("company") >= MIN_KNOWN_COMPANY))
+    is_tool = F.col("company") >= min_company
+    if max_words is not None:
+        is_tool &= F.size(F.split("phrase", " +")) <= max_words
+    is_cut_off = F.col("phrase").endswith("…")
+    judged = whole.join(spellings, "letters", "left").where((is_spelling | is_tool) & ~is_cut_off)
     return judged.select(
         "phrase",
         F.when(is_spelling, "spelling").otherwise("new_tool").alias("kind"),
@@ -90,12 +102,14 @@ def _from_lists(texts: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _look_alikes(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """Unknown words that become a known phrase when a few letters are cut off one end."""
+def _look_alikes(texts: DataFrame, known: DataFrame, min_core: int, max_affix: int | None) -> DataFrame:
+    """Unknown words that become a known phrase when letters are cut off one end."""
     length = F.length("phrase")
-    mentions = texts.select(F.explode(words("job_description")).alias("phrase")).where(length > MIN_EMBEDDED_LENGTH)
+    mentions = texts.select(F.explode(words("job_description")).alias("phrase")).where(length > min_core)
     vocabulary = without_keys(mentions.groupBy("phrase").agg(F.count("*").alias("descriptions")), known, ["phrase"])
-    sizes = F.sequence(F.greatest(length - MAX_AFFIX_LENGTH, F.lit(MIN_EMBEDDED_LENGTH)), length - 1)
+    shortest = F.lit(min_core) if max_affix is None else F.greatest(length - max_affix, F.lit(min_core))
+    longest = F.least(length - 1, F.lit(known.select(F.max(length)).first()[0] or 0))
+    sizes = F.when(shortest <= longest, F.sequence(shortest, longest))
     cores = F.flatten(F.transform(sizes, lambda size: F.array(F.left("phrase", size), F.right("phrase", size))))
     skills = known.dropna().toDF("core", "related_skill")
     related = join_null_safe(vocabulary.withColumn("core", F.explode(cores)), skills, ["core"])

@@ -1,7 +1,5 @@
 """Estimating the yearly pay of postings that state none."""
 
-import math
-
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,36 +11,41 @@ from hiremart.plans.history import POSTING_KEY
 from hiremart.plans.marts import LOCATION
 from hiremart.reports.salaries import yearly_pay
 
-# Pay this many times above or below the median is taken for a slip, such as cents or an hourly rate.
-PLAUSIBLE_FACTOR = 5
-
 # How many description words one word of the title or place weighs, so that it isn't drowned out.
 HEADLINE_WEIGHT = 6
 
-# The estimate when no posting states a pay to learn from.
-UNINFORMED_PAY = 100_000.0
+# The error, as a logarithm, at which a posting counts half: first against the median, then against the first fit.
+ERROR_SCALES = (0.7, 0.35)
+
+# Beyond this, the exponential function leaves the range of a double.
+_LARGEST_EXPONENT = 600.0
 
 
-def predict_pay(latest: DataFrame, penalty: float = 10, iterations: int = 25) -> DataFrame:
+def predict_pay(
+    latest: DataFrame, penalty: float = 10, iterations: int = 25, prior_pay: float | None = None
+) -> DataFrame:
     """Each posting with its `stated_pay`, if any, and a `predicted_pay` from its title, place and description.
 
-    Ridge regression on the logarithm of pay, since seniority and place multiply it, fitted on the plausible
-    pay of the postings that aren't held out. Estimates stay within the plausible range.
+    Ridge regression on the logarithm of pay, since seniority and place multiply it, fitted on all postings that state
+    a positive pay and aren't held out. It is reweighted towards Cauchy's loss, under which slips such as cents or an
+    hourly rate pull little. With nothing to learn from, the estimate is `prior_pay`, by default null.
     """
     rows, pay = examples(latest, yearly_pay().alias("stated_pay"), _tokens()), F.col("stated_pay")
     stated = rows.where(~F.col("is_test") & (pay > 0))
     count, median = stated.select(F.count("*"), F.percentile_approx(pay, 0.5)).first()
     if median is None:
-        estimate = F.lit(UNINFORMED_PAY)
-    else:
-        reach = math.log(PLAUSIBLE_FACTOR)
-        training = stated.withColumn("label", F.log(pay / median)).where(F.abs("label") <= reach)
-        learner = LinearRegression(
-            regParam=penalty / count, maxIter=iterations, standardization=False, solver="l-bfgs"
-        )
-        rows = learner.fit(training).transform(rows)
-        estimate = median * F.exp(F.greatest(F.lit(-reach), F.least("prediction", F.lit(reach))))
-    return rows.select(POSTING_KEY, pay, "is_test", estimate.alias("predicted_pay"))
+        return rows.select(POSTING_KEY, pay, "is_test", F.lit(prior_pay).cast("double").alias("predicted_pay"))
+    learner = LinearRegression(
+        regParam=penalty / count, maxIter=iterations, standardization=False, solver="l-bfgs", weightCol="weight"
+    )
+    training = stated.withColumns({"label": F.log(pay / median), "prediction": F.lit(0.0)})
+    for scale in ERROR_SCALES:
+        error = (F.col("label") - F.col("prediction")) / scale
+        weighted = training.withColumn("weight", 1 / (1 + error * error)).drop("prediction")
+        model = learner.fit(weighted)
+        training = model.transform(weighted)
+    exponent = F.greatest(F.lit(-_LARGEST_EXPONENT), F.least("prediction", F.lit(_LARGEST_EXPONENT)))
+    return model.transform(rows).select(POSTING_KEY, pay, "is_test", (median * F.exp(exponent)).alias("predicted_pay"))
 
 
 def _tokens() -> Column:

@@ -1,5 +1,7 @@
 """Models by their held-out accuracy, and proposals on made-up input with a known answer."""
 
+from itertools import combinations, product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -21,6 +23,7 @@ LATEST = """
     job_posting_sk string, job_title string, job_description string, job_city string, job_state string,
     job_country string, min_salary int, max_salary int, salary_period string
 """
+NAMED = "employer_name string, job_uid string, job_description string"
 
 
 def test_role_model_beats_guessing_and_knows_how_sure_it_is(spark, sample_data):
@@ -77,7 +80,7 @@ def test_models_answer_for_every_awkward_posting(spark, awkward_data):
     assert (np.isfinite(pay.predicted_pay) & (pay.predicted_pay > 0)).all()
 
 
-@pytest.mark.parametrize(("key", "role", "pay"), [("f", ("BI Engineer", 1.0), 50.0), ("0", ("Other", 0.25), 100_000.0)])
+@pytest.mark.parametrize(("key", "role", "pay"), [("f", ("BI Engineer", 1.0), 50.0), ("0", ("Other", 0.25), None)])
 def test_models_with_one_example_or_none(spark, key, role, pay):
     latest = frame(spark, [(key, "BI Engineer", "?", None, None, None, 40, 60, "YEAR")], LATEST)
     assert_rows(predict_roles(latest).select("predicted_role", "confidence"), [role])
@@ -148,15 +151,50 @@ def test_employer_names_merge_only_for_a_reason(spark):
         "Tandrix Foods": ("Tandrix Foods", "none"),
         "Tandrex": ("Tandrex", "none"),
         "Global": ("Global", "none"),
+        "Port Ames": ("Port Ames", "none"),
+        "Port Ames Times": ("Port Ames Times", "none"),
+        "Port Ames Life": ("Port Ames Life", "none"),
         "Confidential": ("Confidential", "placeholder"),
         "CONFIDENTIAL": ("CONFIDENTIAL", "placeholder"),
         " ": (" ", "placeholder"),
     }
-    sightings = frame(spark, [(name,) for name in [*names, "Müller & Vey Robotics Inc", None]], "employer_name string")
+    shared_job = [(name, "shared", None) for name in ("Müller & Vey", "Müller & Vey Robotics Inc", "Tandrex", None)]
+    sightings = frame(spark, [*((name, name, "See our website") for name in names), *shared_job], NAMED)
     resolved = resolve_names(sightings).select("employer_name", "resolved_name", "difference")
     assert_rows(resolved, [(name, *outcome) for name, outcome in names.items()])
 
 
+def test_precision_and_recall_of_merged_employer_names(spark):
+    rows, truth = [], {}
+    employers = product(["Port Ames", "New Vesk", "Old Harn"], ["", "Times", "Life", "Mills"])
+    for number, (town, trade) in enumerate(employers):
+        base, advert = f"{town} {trade}".strip(), f"Advert {number}. " * 30
+        own = [(base, f"job {number}", advert), (f"{base} Robotics", f"job {number}", ""), (f"{base} Labs", "", advert)]
+        own += [(form.format(base), None, None) for form in ("The {}, Inc.", "{} Holdings", "{} Global Services LLC")]
+        own += [(f"{base} Aviation", f"unrelated {number}", None)] * (number % 4 == 1)
+        rows, truth = rows + own, truth | {name: number for name, _, _ in own}
+    found = dict(as_tuples(resolve_names(frame(spark, rows, NAMED)).select("employer_name", "resolved_sk")))
+    true, merged = ({(a, b) for a, b in combinations(truth, 2) if groups[a] == groups[b]} for groups in (truth, found))
+    assert merged <= true
+    assert len(merged) >= 0.9 * len(true)
+
+
+def test_a_long_phrase_gets_a_spelling_and_the_other_limits_can_be_lifted(spark):
+    text = "Pyrrel, slow-changing wide fact tables, counterrevolutionpyrrel"
+    texts = frame(spark, [(text,)], "job_description string")
+    names = ("pyrrel", "slow changing wide fact tables")
+    taxonomy = frame(spark, [("c", name, name, "standard") for name in names], SCHEMAS["skill_lookup"])
+    proposals = suggest_phrases(texts, taxonomy, min_descriptions=1, max_affix=None).select("phrase", "kind")
+    assert_rows(proposals, [("slow-changing wide fact tables", "spelling"), ("counterrevolutionpyrrel", "look_alike")])
+
+
+def test_pay_far_from_the_median_is_learned_but_slips_are_not(spark):
+    jobs = [("Clerk", 50_000)] * 300 + [("Clerk", 5_000_000)] * 15 + [("Chief", 600_000)] * 100
+    rows = [(f"f{at}", title, None, None, None, None, pay, pay, "YEAR") for at, (title, pay) in enumerate(jobs)]
+    estimates = dict(as_tuples(predict_pay(frame(spark, rows, LATEST)).select("job_posting_sk", "predicted_pay")))
+    assert [estimates["f0"], estimates["f400"]] == pytest.approx([50_000, 600_000], rel=0.05)
+
+
 @pytest.mark.parametrize("name", LEARNING_JOBS)
 def test_no_input_gives_no_rows(spark, empty_data, name):
     assert all_jobs()[name](spark, empty_data).collect() == []
