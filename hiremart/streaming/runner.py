@@ -1,18 +1,20 @@
 """What all streams share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hiremart.session import default_settings
 
-STATE_ON_DISK = {
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Without this, a Python source that catches up after a stop would end with the batch that it repeats.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
 }
 
 
@@ -21,16 +23,20 @@ def start(
 ) -> StreamingQuery:
     """Hand each batch and its number to `fold`. After a stop the last batch comes again, so `fold` must bear that."""
     writer = stream.writeStream.outputMode("update").foreachBatch(fold).option("checkpointLocation", checkpoint)
-    with default_settings(stream.sparkSession, STATE_ON_DISK):
+    with default_settings(stream.sparkSession, STREAM_SETTINGS):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch in which it first arrives.
+def keyed_totals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """For each key of a batch: its aggregates over the whole stream so far, and whether it `is_new` in this batch.
 
-    `dropDuplicates` would send every copy of a row to one task. An aggregation merges copies before the
-    shuffle, and a row is new as long as all its copies bear the time of the same batch.
+    A batch looks up only its own keys in the state. Copies are merged before the shuffle, where `dropDuplicates`
+    would send them all to one task, and a key is new as long as all its rows bear the time of the same batch.
     """
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    return stamped.groupBy(*keys).agg((F.min("_batch_time") == F.max("_batch_time")).alias("is_new"), *aggregates)
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row, in the batch in which it first arrives."""
+    return keyed_totals(stream, stream.columns).where("is_new").drop("is_new")

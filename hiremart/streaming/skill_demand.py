@@ -5,22 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hiremart.functions.text import has_text
-from hiremart.operators.joins import with_keys, without_keys
 from hiremart.operators.unions import union_all
 from hiremart.plans.history import POSTING
 from hiremart.plans.skills import SkillRules
 from hiremart.plans.warehouse import Warehouse
 from hiremart.scratch import cached
-from hiremart.sources.tables import Table
-from hiremart.streaming.runner import start
+from hiremart.sources.tables import Partitioning, Table
+from hiremart.streaming.runner import keyed_totals, start
 
 _PAIR = (*POSTING, "skill_name")
 
 
 def posting_skills_table(warehouse: Warehouse) -> Table:
-    """Each posting and skill once, with the batch that first brought the pair."""
+    """Each posting and skill once, in the partition of the batch that first brought the pair."""
     schema = "job_uid string, employer_name string, skill_name string, first_batch bigint"
-    return warehouse.table("live/posting_skills", schema=schema)
+    return warehouse.table("live/posting_skills", Partitioning("batch", F.col("first_batch"), few=True), schema)
 
 
 def skill_demand_table(warehouse: Warehouse) -> Table:
@@ -32,22 +31,21 @@ def skill_demand_table(warehouse: Warehouse) -> Table:
 def keep_skill_demand(
     warehouse: Warehouse, sightings: DataFrame, rules: SkillRules, every: str | None = None
 ) -> StreamingQuery:
-    """Tag arriving sightings, store the pairs that are new, and add their numbers to the totals."""
+    """Tag arriving sightings, store the pairs that are new, and add their numbers to the totals.
+
+    The stream's state tells which pairs are new, so no stored pair is ever read.
+    """
     pairs_table, demand_table = posting_skills_table(warehouse), skill_demand_table(warehouse)
 
-    def fold(arrived: DataFrame, batch: int) -> None:
-        texts = arrived.groupBy(*POSTING, "job_description").agg(*_seen("scraped_at", "scraped_at"))
-        tags = rules.tag(texts).where(has_text("skill_name"))
-        with cached(tags.groupBy(*_PAIR).agg(*_seen())) as pairs:
-            # Narrowing the stored pairs to this batch's postings first lets a small batch be broadcast to them.
-            new_pairs = without_keys(pairs, with_keys(pairs_table.read(), pairs, POSTING), _PAIR)
-            pairs_table.append(new_pairs.select(*_PAIR, F.lit(batch).cast("long").alias("first_batch")))
-            # Counted from the table, because a replayed batch finds its pairs already stored.
-            gains = pairs_table.read().where(F.col("first_batch") == batch).withColumn("postings", F.lit(1))
-            demand_table.merge(union_all([gains, pairs]), _add_up, batch)
+    def fold(touched: DataFrame, batch: int) -> None:
+        with cached(touched) as pairs:
+            new_pairs = pairs.where("is_new").select(*_PAIR, F.lit(batch).cast("long").alias("first_batch"))
+            pairs_table.merge(new_pairs, lambda _, rows: rows, partitions=[str(batch)])
+            demand_table.merge(pairs.withColumn("postings", F.col("is_new").cast("long")), _add_up, batch)
 
     needed = sightings.select(*POSTING, "job_description", F.col("source_ingest_timestamp").alias("scraped_at"))
-    return start(needed, fold, warehouse.checkpoint("skill_demand"), every)
+    pairs = keyed_totals(rules.tag(needed).where(has_text("skill_name")), _PAIR, *_seen("scraped_at", "scraped_at"))
+    return start(pairs, fold, warehouse.checkpoint("skill_demand"), every)
 
 
 def _seen(first: str = "first_seen_at", last: str = "last_seen_at") -> list[Column]:

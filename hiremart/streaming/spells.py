@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hiremart.functions.columns import ColumnOrName
 from hiremart.functions.times import period_number, shifted, utc_date
-from hiremart.operators.joins import with_keys, without_keys
+from hiremart.operators.joins import join_null_safe, with_keys, without_keys
 from hiremart.operators.unions import union_all
 from hiremart.plans.history import POSTING
 from hiremart.plans.warehouse import Warehouse
-from hiremart.scratch import cached
+from hiremart.scratch import materialize, temporary_folder
 from hiremart.sources.tables import Partitioning, Table
-from hiremart.streaming.runner import first_arrivals, start
+from hiremart.streaming.runner import keyed_totals, start
 
 MAX_GAP = timedelta(days=14)
 
@@ -29,30 +29,43 @@ def spells_table(warehouse: Warehouse) -> Table:
 
 
 def keep_spells(warehouse: Warehouse, sightings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Work each posting's new scrape times into its stored spells. A late one can extend a spell or join two."""
-    table = spells_table(warehouse)
-    times = sightings.select(*POSTING, F.col("source_ingest_timestamp").alias("scraped_at"))
+    """Work each posting's new scrape times into its stored spells. A late one can extend a spell or join two.
 
-    def fold(new_times: DataFrame, batch: int) -> None:
-        with cached(_stretches(new_times)) as stretches:
-            _merge_stretches(table, stretches, batch)
+    The stream's state knows which times are new and when each posting was first seen. So a batch reads only the
+    months that its times can reach, and rewrites only those in which a spell changes.
+    """
+    table, scraped_at = spells_table(warehouse), F.col("scraped_at")
+    dated = sightings.select(*POSTING, F.col("source_ingest_timestamp").alias("seen_at")).dropna(subset="seen_at")
+    # The key with a null time stands for the whole posting.
+    entries = dated.withColumn("scraped_at", F.explode(F.array("seen_at", F.lit(None))))
+
+    def fold(touched: DataFrame, batch: int) -> None:
+        with temporary_folder(warehouse.spark, "spells") as folder:
+            touched = materialize(touched, folder)
+            first_seen = touched.where(scraped_at.isNull()).select(*POSTING, "first_seen_at")
+            stretches = _stretches(touched.where(scraped_at.isNotNull() & F.col("is_new")))
+            table.merge(materialize(_changes(table, stretches, first_seen), folder), _apply_changes, batch)
 
-    new_times = first_arrivals(times.where(F.col("scraped_at").isNotNull()))
-    return start(new_times, fold, warehouse.checkpoint("posting_spells"), every)
+    touched = keyed_totals(entries, [*POSTING, "scraped_at"], F.min("seen_at").alias("first_seen_at"))
+    return start(touched, fold, warehouse.checkpoint("posting_spells"), every)
 
 
-def _merge_stretches(table: Table, stretches: DataFrame, batch: int) -> None:
+def _changes(table: Table, stretches: DataFrame, first_seen: DataFrame) -> DataFrame:
+    """The spells that come, with a `gain` of 1, and the stored ones that go, with -1."""
     # No spell that ended more than a gap before the earliest new time can change.
     horizon = stretches.select(_month(shifted(F.min("spell_start"), -MAX_GAP)).cast("string")).first()[0]
-    if horizon is None:
-        return
+    table.recover()
+    reachable = table.read([month for month in table.partitions() if horizon and month >= horizon])
+    before = with_keys(reachable, stretches, POSTING)
+    spells = join_null_safe(_join_up(union_all([before, stretches])), first_seen, POSTING)
+    after = spells.withColumn("is_relisting", F.col("spell_start") > F.col("first_seen_at"))
+    both = union_all([before.withColumn("gain", F.lit(-1)), after.withColumn("gain", F.lit(1))])
+    return both.groupBy(*before.columns).agg(F.sum("gain").alias("gain")).where(F.col("gain") != 0)
 
-    def combine(recent: DataFrame, new: DataFrame) -> DataFrame:
-        spells = _join_up(union_all([with_keys(table.read(), new, POSTING), new]))
-        return without_keys(recent, new, POSTING).unionByName(spells.where(table.partitioning.label() >= horizon))
 
-    table.recover()
-    table.merge(stretches, combine, batch, [month for month in table.partitions() if month >= horizon])
+def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    kept = without_keys(stored, changes.where(F.col("gain") < 0), [*POSTING, "spell_start"])
+    return kept.unionByName(changes.where(F.col("gain") > 0).drop("gain"))
 
 
 def _stretches(times: DataFrame) -> DataFrame:
@@ -77,7 +90,7 @@ def _join_up(stretches: DataFrame) -> DataFrame:
         F.max("spell_end").alias("spell_end"),
         F.sum("scrapes").alias("scrapes"),
     )
-    return spells.withColumn("is_relisting", F.col("gaps_before") > 0).drop("gaps_before")
+    return spells.drop("gaps_before")
 
 
 def _month(instant: ColumnOrName) -> Column:
