@@ -7,27 +7,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from hiremart.jobs import all_jobs
+from hiremart.jobs import all_jobs, folders
 from hiremart.plans import build
-from hiremart.plans.ingest import load_files, load_rules
+from hiremart.plans.ingest import load_folder, load_rules
 from hiremart.plans.postings import read_rules
 from hiremart.plans.skills import SkillRules
 from hiremart.plans.staging import stage_jobs
 from hiremart.plans.warehouse import Warehouse
 from hiremart.quality.report import failed_checks
-from hiremart.scratch import scratch_scope
-from hiremart.session import build_session
+from hiremart.scratch import materialize, scratch_scope
+from hiremart.session import build_session, expect_json
 from hiremart.sources.csv_files import read_csv_files
 from hiremart.sources.files import Location
 from hiremart.sources.inputs import read_documents
-from hiremart.sources.landing import BundleFolder, ObjectFolder
-from hiremart.streaming.files import auto_ingest, keep_history
+from hiremart.sources.landing import LAYOUTS
+from hiremart.streaming.files import auto_ingest, keep_history, keep_marts
 
 CHECKS_FAILED = 3
 
-LANDING_LAYOUTS = {"objects": ObjectFolder, "bundles": BundleFolder}
-WATCH_TARGETS = {"raw": auto_ingest, "history": keep_history}
-
 log = logging.getLogger(__name__)
 
 
@@ -62,14 +59,35 @@ def _run(options: argparse.Namespace) -> list[str]:
 def _load(options: argparse.Namespace) -> None:
     """Load the files of a landing folder that the raw table doesn't have yet."""
     spark = _session()
-    load_files(Warehouse(spark, options.warehouse), LANDING_LAYOUTS[options.layout](spark, options.landing).read())
+    load_folder(Warehouse(spark, options.warehouse), LAYOUTS[options.layout](spark, options.landing))
 
 
 def _watch(options: argparse.Namespace) -> None:
-    """Stream the files of a landing folder into the raw table or straight into the history."""
+    """Stream the files of a landing folder into the raw table, straight into the history, or through to the marts."""
+    spark = _session()
+    warehouse, folder = Warehouse(spark, options.warehouse), LAYOUTS[options.layout](spark, options.landing)
+    if options.into == "marts":
+        query = keep_marts(warehouse, folder, _skill_rules(spark, options), options.every)
+    else:
+        query = (auto_ingest if options.into == "raw" else keep_history)(warehouse, folder, options.every)
+    query.awaitTermination()
+
+
+def _rebuild(options: argparse.Namespace) -> list[str]:
+    """Build a warehouse from nothing but landed JSON files and CSV rule files, check it and publish its reports."""
     spark = _session()
-    arrivals = LANDING_LAYOUTS[options.layout](spark, options.landing).stream()
-    WATCH_TARGETS[options.into](Warehouse(spark, options.warehouse), arrivals, options.every).awaitTermination()
+    folders.rebuild_warehouse(spark, options.landing, options.csv_dir, options.warehouse)
+    return failed_checks(Warehouse(spark, options.warehouse).quality_report.read())
+
+
+def _audit(options: argparse.Namespace) -> list[str]:
+    """Show the files of a landing folder and of the raw table that aren't loaded exactly once."""
+    spark = _session()
+    with scratch_scope(spark):
+        audit = folders.audit_folder(spark, options.landing, Warehouse(spark, options.warehouse).raw.read())
+        faults = materialize(audit.where("status != 'complete'"))
+        faults.show(options.rows, truncate=False)
+        return [status for (status,) in faults.select("status").distinct().collect()]
 
 
 def _update(options: argparse.Namespace) -> list[str]:
@@ -117,7 +135,9 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session()
+    expect_json(spark)
+    return spark
 
 
 def _skill_rules(spark: SparkSession, options: argparse.Namespace) -> SkillRules:
@@ -140,22 +160,24 @@ def _parser() -> argparse.ArgumentParser:
 
     load, watch = add("load", _load, "landing", "warehouse"), add("watch", _watch, "landing", "warehouse")
     for subparser in (load, watch):
-        subparser.add_argument("--layout", choices=LANDING_LAYOUTS, default="objects")
-    watch.add_argument("--into", choices=WATCH_TARGETS, default="raw")
+        subparser.add_argument("--layout", choices=LAYOUTS, default="objects")
+    watch.add_argument("--into", choices=("raw", "history", "marts"), default="raw")
     watch.add_argument("--every", help="keep running with this pause, such as '1 minute'; else catch up and stop")
 
     update, rebuild = add("update", _update, "warehouse"), add("build", _build, "warehouse")
     rebuild.add_argument("--models", nargs="+", choices=build.MODELS, default=build.MODELS)
     rebuild.add_argument("--strict", action="store_true", help="stop at a value that staging can't convert")
-    for subparser in (run, update, rebuild, add("check", _check, "warehouse")):
+    for subparser in (run, watch, update, rebuild, add("check", _check, "warehouse")):
         subparser.add_argument("--rules", help="a data folder with the skill rules, if the warehouse has none")
 
-    job = add("job", _job)
+    add("rebuild", _rebuild, "landing", "csv_dir", "warehouse")
+    audit, job = add("audit", _audit, "landing", "warehouse"), add("job", _job)
     job.add_argument("name", choices=all_jobs(), metavar="name")
     job.add_argument("data_dir")
     job.add_argument("--warehouse", help="where the job keeps its tables")
     job.add_argument("--output", help="a new folder for the result")
-    job.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    for subparser in (audit, job):
+        subparser.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     add("list", _list)
     return parser

@@ -1,7 +1,7 @@
 """Ready-made jobs. Each takes `(spark, data_dir)`, reads its input tables there and returns a DataFrame.
 
 A job that stores tables also takes `warehouse_dir`. Without it, it works in a new folder below
-`spark.checkpoint.dir`.
+`spark.checkpoint.dir`. The jobs in `folders` take landing folders or catalog names in place of a data folder.
 """
 
 import inspect

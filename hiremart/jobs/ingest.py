@@ -6,6 +6,7 @@ from hiremart.operators.unions import union_relations
 from hiremart.plans import ingest, manifests, responses, staging
 from hiremart.plans.warehouse import Warehouse
 from hiremart.reports import feed
+from hiremart.session import expect_json
 from hiremart.sources.inputs import read_documents, read_input
 
 
@@ -13,7 +14,7 @@ def land_api_responses(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Land the usable search responses as repaired, stamped JSON, and describe what their dates' folders hold."""
     warehouse = Warehouse(spark, warehouse_dir)
     days = ingest.land_responses(warehouse, read_documents(spark, data_dir, "api_responses"))
-    return responses.describe_landed(warehouse.landing.read(days))
+    return responses.describe_landed(warehouse.landing.read_days(days))
 
 
 def repair_response_text(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -25,6 +26,7 @@ def repair_response_text(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def confirm_run_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each ingest run whether the files it reported reached the raw table in time."""
+    expect_json(spark)
     return manifests.run_statuses(read_input(spark, data_dir, "run_manifests"), read_input(spark, data_dir, "raw_jobs"))
 
 
@@ -38,7 +40,7 @@ def load_rule_files(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 def stage_raw_jobs(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Publish the raw documents' jobs as the staging view, and set aside the values that don't convert."""
+    """Publish the raw documents' jobs as the staging view, and set aside what can't be read or converted."""
     raw = read_documents(spark, data_dir, "raw_jobs")
     Warehouse(spark, warehouse_dir).set_aside("values").replace(staging.unconverted_values(raw))
     staged = staging.stage_jobs(raw, strict)

@@ -1,11 +1,16 @@
 """The steps that bring data into the warehouse. Each looks at what is stored first, so a rerun adds nothing twice."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.operators.incremental import replace_groups
+from hiremart.operators.joins import without_keys
+from hiremart.operators.ranking import deduplicate
 from hiremart.operators.unions import union_all
 from hiremart.plans.manifests import missing_files
 from hiremart.plans.raw import raw_rows, split_files
@@ -13,39 +18,75 @@ from hiremart.plans.responses import landing_objects, object_key, rejected_respo
 from hiremart.plans.skills import SkillRules
 from hiremart.plans.warehouse import RULE_TABLES, Warehouse
 from hiremart.quality.report import require_none
-from hiremart.scratch import cached
+from hiremart.scratch import cached, materialize, temporary_folder
 from hiremart.session import run_together
 from hiremart.sources.csv_files import parse_csv
 from hiremart.sources.inputs import SCHEMAS
+from hiremart.sources.landing import LandingFolder
+
+# A backlog of more ingest dates is shuffled by date before it is written, so that no task writes too many files.
+FEW_DAYS = 7
 
 
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> list[str]:
     """Land the usable responses, list their keys by run and set the others aside. Returns the ingest dates."""
-    landing = warehouse.landing
-    days = landing.days.labels_of(responses.select(object_key().alias("object_key")))
+    spark, landing = warehouse.spark, warehouse.landing
+    with temporary_folder(spark, "rejected") as folder:
+        find_days = partial(landing.days.labels_of, responses.select(object_key().alias("object_key")))
+        days, rejected = run_together(spark, [find_days, partial(materialize, rejected_responses(responses), folder)])
+        objects = landing_objects(responses, rejected)
+
+        def land() -> None:
+            # The bundles themselves say what has landed, since a run may have stopped before it listed its keys.
+            earlier = landing.read_days(days).select("run_id", "object_key")
+            landing.append(without_keys(objects, earlier, ["object_key"]))
+            keys = replace_groups(objects.select(*earlier.columns), earlier, ["object_key"])
+            warehouse.landed_keys.append_unknown(keys, ["object_key"])
+
+        run_together(spark, [land, partial(warehouse.set_aside("responses").append_unknown, rejected, ["request_id"])])
+    return days
 
-    def land() -> None:
-        landing.append(landing.unknown(landing_objects(responses), days))
-        # Listing what the folder holds, not what was just sent, also covers a run that stopped in between.
-        warehouse.landed_keys.append_unknown(landing.read(days).select("run_id", "object_key"), ["object_key"])
 
-    def set_aside() -> None:
-        warehouse.set_aside("responses").append_unknown(rejected_responses(responses), ["request_id"])
+@contextmanager
+def unopened_files(warehouse: Warehouse, target: str, files: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
+    """Those of a landing folder's files that `target` hasn't taken in, and their ingest dates.
 
-    run_together(warehouse.spark, [land, set_aside])
-    return days
+    They are recorded as opened if the block succeeds, so after a stop they come again. So does a file that has
+    changed its size, because it was still being written.
+    """
+    opened = warehouse.opened_files(target)
+    with temporary_folder(warehouse.spark, "files") as folder:
+        new = materialize(opened.unknown(files, files.columns), folder)
+        days = opened.partitions_of(new)
+        yield new, days
+        opened.append(new, few=len(days) <= FEW_DAYS)
+
+
+def load_folder(
+    warehouse: Warehouse, folder: LandingFolder, files: DataFrame | None = None, loaded_at: datetime | None = None
+) -> None:
+    """Load a landing folder, or some of its `files`. A file that an earlier load has opened is only listed."""
+    with unopened_files(warehouse, "raw_jobs", folder.files() if files is None else files) as (new, days):
+        load_files(warehouse, folder.read(new), loaded_at, days)
 
 
-def load_files(warehouse: Warehouse, objects: DataFrame, loaded_at: datetime | None = None) -> None:
+def load_files(
+    warehouse: Warehouse, objects: DataFrame, loaded_at: datetime | None = None, days: Sequence[str] | None = None
+) -> None:
     """Append the documents of landed objects to the raw table, skipping files that it has and repeated notices.
 
-    A file's documents travel together into one Parquet file, so a stop can't leave a file half loaded.
+    Naming their ingest dates in `days` saves a pass over the objects. One shuffle brings each file's notices and its
+    stored name together. A file's documents then go into one Parquet file, so a stop can't leave it half loaded.
     """
-    files = objects.select(F.col("object_key").alias("filename"), "content")
-    unloaded = warehouse.raw.unknown(files, ["filename"]).dropDuplicates(["filename"])
+    raw = warehouse.raw
+    raw.recover()
+    notices = objects.select(F.col("object_key").alias("filename"), "content", F.lit(True).alias("is_new"))
+    days = raw.partitions_of(notices) if days is None else days
+    stored = raw.read(days).select("filename", F.lit(False).alias("is_new"))
+    unloaded = deduplicate(union_all([notices, stored]), ["filename"], ["is_new"]).where("is_new")
     with cached(split_files(unloaded)) as split:
-        set_aside_unreadable(warehouse, split)
-        warehouse.raw.append(raw_rows(split, loaded_at or datetime.now(UTC)))
+        append = partial(raw.append, raw_rows(split, loaded_at or datetime.now(UTC)), few=len(days) <= FEW_DAYS)
+        run_together(warehouse.spark, [append, partial(set_aside_unreadable, warehouse, split)])
 
 
 def set_aside_unreadable(warehouse: Warehouse, split: DataFrame) -> None:

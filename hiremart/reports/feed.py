@@ -6,13 +6,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.functions.documents import fields_at, json_type
+from hiremart.functions.documents import array_at, fields_at, json_type, opens_object, with_json
 from hiremart.functions.times import shifted
 from hiremart.operators.joins import join_null_safe
+from hiremart.operators.unions import union_all
 from hiremart.operators.windows import SlicedWindow
 from hiremart.plans.history import GRAIN, POSTING_KEY
 from hiremart.plans.responses import with_rejection
-from hiremart.plans.staging import JOB_FIELDS, flatten_payload, unconverted_values
+from hiremart.plans.staging import JOB_FIELDS, WHOLE_DOCUMENT, flatten_payload, unconverted_values
 
 
 def run_outcomes(responses: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def schema_drift(raw: DataFrame) -> DataFrame:
 
 def conversion_losses(raw: DataFrame) -> DataFrame:
     """Each value that staging turns into null, with the number of jobs and of files that held it."""
-    values = unconverted_values(raw).groupBy("column_name", "value")
+    values = unconverted_values(raw).where(F.col("column_name") != WHOLE_DOCUMENT).groupBy("column_name", "value")
     return values.agg(F.count("*").alias("jobs"), F.count_distinct("file_name").alias("files"))
 
 
@@ -117,3 +118,32 @@ def publisher_coverage(stacked: DataFrame, source: str) -> DataFrame:
         F.count("salary_range").alias("with_salary_range"),
         F.count("job_latitude").alias("with_latitude"),
     )
+
+
+def landing_audit(files: DataFrame, objects: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per file of a folder with one file per object, or of the raw table: whether its documents are loaded once.
+
+    The three tables are reduced to counts and stacked, so no text is shuffled and no file name is hot.
+    """
+    value = F.col("value")
+    documents = F.when(value.isNotNull() & opens_object("content"), 1).otherwise(F.array_size(array_at(value)))
+    sides = [
+        files.withColumnRenamed("file", "object_key"),
+        with_json(objects, "value", "content").select("object_key", documents.cast("long").alias("file_documents")),
+        raw.select(F.col("filename").alias("object_key"), F.lit(1).alias("raw_rows")),
+    ]
+    counts = union_all(sides).groupBy("object_key").agg(
+        F.max("size_bytes").alias("size_bytes"),
+        F.max("file_documents").alias("file_documents"),
+        F.count("raw_rows").alias("raw_rows"),
+    )
+    expected, loaded = F.col("file_documents"), F.col("raw_rows")
+    status = (
+        F.when(F.col("size_bytes").isNull(), "no_file")
+        .when(expected.isNull(), "unreadable")
+        .when(loaded == expected, "complete")
+        .when(loaded == 0, "not_loaded")
+        .when(loaded < expected, "too_few_rows")
+        .otherwise("too_many_rows")
+    )
+    return counts.withColumn("status", status)

@@ -1,22 +1,30 @@
-"""Landing folders. Either kind reads as a table, or a stream, of `object_key` and `content`."""
+"""Landing folders, with one file per object or with many objects to a file."""
 
+import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from hiremart.functions.columns import array_literal
+from hiremart.functions.documents import JSON_OPTIONS
+from hiremart.operators.bounded import collect_few
 from hiremart.operators.columns import empty_frame
-from hiremart.operators.joins import without_keys
 from hiremart.sources.files import Location
 from hiremart.sources.inputs import file_stream
+from hiremart.sources.object_store import FILES_SCHEMA, FileNotices, ObjectStore
 from hiremart.sources.tables import Partitioning, appending
 
 BUNDLE_SCHEMA = "object_key string, run_id bigint, content string"
-# A whole file can be one string here, and the parser would refuse more than 20 million characters.
-BUNDLE_OPTIONS = {"mode": "FAILFAST", "recursiveFileLookup": True, "maxStringLen": 2**31 - 1}
+MAX_NEW_BUNDLES = 2_000_000
 
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A task reads about this many bytes of objects, where opening one counts as much as reading `OPENING_BYTES`.
+BYTES_PER_TASK = 128 * 1024 * 1024
+OPENING_BYTES = 64 * 1024
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def by_ingest_date(key: str) -> Partitioning:
@@ -25,60 +33,107 @@ def by_ingest_date(key: str) -> Partitioning:
     return Partitioning("ingest_date", F.nullif(day, F.lit("")))
 
 
-class BundleFolder:
-    """Landed objects packed as JSON Lines, one folder per ingest date.
-
-    A file per response would mean billions of tiny files. Instead each line holds one object's `object_key`,
-    its `run_id`, and its `content`: the document itself, or a string with the text of a foreign file.
-    """
+class LandingFolder(ABC):
+    """Files are listed apart from being read, so that a load can leave those it knows unopened."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.days = by_ingest_date("object_key")
         self._root = Location(spark, path)
 
-    def read(self, days: Sequence[str] | None = None) -> DataFrame:
-        """The objects of the given ingest dates, or all."""
-        folders = self.days.folders(self._root, self.days.labels_in(self._root) if days is None else days)
-        if not folders:
-            return empty_frame(self.spark, BUNDLE_SCHEMA)
-        return self.spark.read.options(**BUNDLE_OPTIONS).json(folders, BUNDLE_SCHEMA)
+    @abstractmethod
+    def files(self) -> DataFrame:
+        """Each `file`, by its path below the folder, with its `size_bytes`."""
 
+    @abstractmethod
     def stream(self) -> DataFrame:
-        """The objects as their bundles arrive."""
-        return file_stream(self.spark).options(**BUNDLE_OPTIONS).json(self.path, BUNDLE_SCHEMA)
+        """The rows of `files` as they arrive, each at least once."""
+
+    @abstractmethod
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        """The `object_key` and `content` of the objects in some of `files`, or in all."""
+
+    def keys(self, files: DataFrame) -> DataFrame:
+        """The `object_key` of the objects in some of `files`."""
+        return self.read(files).select("object_key")
+
+
+class BundleFolder(LandingFolder):
+    """Landed objects packed as JSON Lines, one folder per ingest date.
+
+    A file per response would mean billions of tiny files. Instead each line holds one object's `object_key`,
+    its `run_id`, and its text as `content`.
+    """
+
+    @property
+    def days(self) -> Partitioning:
+        """The folders of the ingest dates."""
+        return by_ingest_date("object_key")
 
-    def unknown(self, objects: DataFrame, days: Sequence[str]) -> DataFrame:
-        """The objects, all from the given ingest dates, that haven't landed yet."""
-        return without_keys(objects, self.read(days), ["object_key"])
+    def files(self) -> DataFrame:
+        return self._listed(self.spark.read) if self._root.exists() else empty_frame(self.spark, FILES_SCHEMA)
+
+    def stream(self) -> DataFrame:
+        return self._listed(file_stream(self.spark))
+
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        if files is None:
+            return self.read_days(self.days.labels_in(self._root))
+        names = collect_few(files.select("file"), MAX_NEW_BUNDLES, "bundles in one load")
+        return self._objects([f"{self._root.path}/{name}" for (name,) in names])
+
+    def read_days(self, days: Sequence[str]) -> DataFrame:
+        """The objects of the given ingest dates."""
+        return self._objects(self.days.folders(self._root, days))
 
     def append(self, objects: DataFrame) -> None:
         """Land the objects in new bundles."""
         appending(self.days.cluster(objects).write.partitionBy(self.days.name)).json(self.path)
 
+    def _listed(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        root = self._root.qualified()
+        files = reader.load(root, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+        return files.select(F.substr("path", F.lit(len(root) + 2)).alias("file"), F.col("length").alias("size_bytes"))
+
+    def _objects(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, BUNDLE_SCHEMA)
+        reader = self.spark.read.options(**JSON_OPTIONS, mode="FAILFAST", recursiveFileLookup=True)
+        return reader.json(paths, BUNDLE_SCHEMA)
+
 
-class ObjectFolder:
-    """One JSON file per object, as an outside fetcher leaves them. The key is the path below the folder.
+class ObjectFolder(LandingFolder):
+    """One file per object, as an outside fetcher leaves them. The key is the path below the folder.
 
-    Spark never opens a file of zero bytes, so those are passed over.
+    Every file whose name ends with `suffix` counts, also an empty one or one that Spark would take for hidden.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, suffix: str = ""):
+        super().__init__(spark, path)
+        self._counts = F.col("file").endswith(suffix)
+        self._cores = spark.sparkContext.defaultParallelism
 
-    def read(self) -> DataFrame:
-        """All objects. Asking for their keys alone opens no file."""
-        return self._objects(self.spark.read)
+    def files(self) -> DataFrame:
+        store = ObjectStore(self._root.uri())
+        folders = list(store.folders())
+        numbers = self.spark.range(len(folders), numPartitions=min(len(folders), self._cores))
+        listed = numbers.select(array_literal(folders, "string")[F.col("id").cast("int")].alias("folder"))
+        return listed.mapInArrow(store.list_files, FILES_SCHEMA).where(self._counts)
 
     def stream(self) -> DataFrame:
-        """The objects as they arrive."""
-        return self._objects(file_stream(self.spark))
-
-    def _objects(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        root = Location(self.spark, self.path).qualified()
-        files = reader.load(root, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter="*.json")
-        key = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
+        self.spark.dataSource.register(FileNotices)
+        return self.spark.readStream.load(format=FileNotices.name(), uri=self._root.uri()).where(self._counts)
+
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        files = self.files() if files is None else files
+        work = files.select(F.sum(F.col("size_bytes") + OPENING_BYTES)).first()[0] or 0
+        dealt = files.select("file").repartition(max(self._cores, math.ceil(work / BYTES_PER_TASK)), "file")
+        contents = dealt.mapInArrow(ObjectStore(self._root.uri()).read_files, "file string, content binary")
         text = F.make_valid_utf8(F.col("content").cast("string"))
-        return files.select(key.alias("object_key"), text.alias("content"))
+        return contents.select(F.col("file").alias("object_key"), text.alias("content"))
+
+    def keys(self, files: DataFrame) -> DataFrame:
+        return files.select(F.col("file").alias("object_key"))
+
+
+LAYOUTS = {"objects": ObjectFolder, "bundles": BundleFolder}

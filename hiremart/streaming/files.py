@@ -1,4 +1,4 @@
-"""Streams over a landing folder."""
+"""Streams over a landing folder. Each opens a file once, however often it is announced."""
 
 from datetime import UTC, datetime
 
@@ -6,29 +6,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hiremart.plans.ingest import load_files, set_aside_unreadable
+from hiremart.operators.joins import with_keys
+from hiremart.plans.build import build_missing
+from hiremart.plans.history import as_scrapes
+from hiremart.plans.ingest import load_files, load_folder, set_aside_unreadable, unopened_files
+from hiremart.plans.mart_upkeep import update_marts
 from hiremart.plans.raw import raw_rows, split_files
+from hiremart.plans.skills import SkillRules
 from hiremart.plans.staging import stage_jobs
 from hiremart.plans.upkeep import absorb_sightings
 from hiremart.plans.warehouse import Warehouse
-from hiremart.scratch import cached
+from hiremart.scratch import cached, materialize, temporary_folder
+from hiremart.sources.landing import LandingFolder
 from hiremart.streaming.runner import start
 
 
-def auto_ingest(warehouse: Warehouse, objects: DataFrame, every: str | None = None) -> StreamingQuery:
+def auto_ingest(warehouse: Warehouse, folder: LandingFolder, every: str | None = None) -> StreamingQuery:
     """Append each arriving object to the raw table once, also if a bulk load has been there first."""
-    return start(objects, lambda batch, _: load_files(warehouse, batch), warehouse.checkpoint("raw_jobs"), every)
 
+    def fold(files: DataFrame, _: int) -> None:
+        load_folder(warehouse, folder, files)
 
-def keep_history(warehouse: Warehouse, objects: DataFrame, every: str | None = None) -> StreamingQuery:
+    return start(folder.stream(), fold, warehouse.checkpoint("raw_jobs"), every)
+
+
+def keep_history(warehouse: Warehouse, folder: LandingFolder, every: str | None = None) -> StreamingQuery:
     """Merge the jobs of each arriving object into the history.
 
-    Repeated notices and replayed batches need no care: a copy of a row never beats the row itself.
+    Repeated objects and replayed batches need no care: a copy of a row never beats the row itself.
+    """
+
+    def fold(files: DataFrame, _: int) -> None:
+        with unopened_files(warehouse, "posting_history", files) as (new, _):
+            objects = folder.read(new).select(F.col("object_key").alias("filename"), "content")
+            with cached(split_files(objects)) as split:
+                set_aside_unreadable(warehouse, split)
+                absorb_sightings(warehouse.history, stage_jobs(raw_rows(split, datetime.now(UTC))))
+
+    return start(folder.stream(), fold, warehouse.checkpoint("posting_history"), every)
+
+
+def keep_marts(
+    warehouse: Warehouse, folder: LandingFolder, rules: SkillRules, every: str | None = None
+) -> StreamingQuery:
+    """Take each batch of arriving objects through the raw table and the history into the marts.
+
+    After every batch the marts equal a rebuild from the history. Each step can be repeated, and the files count as
+    opened only after the last, so a batch that was stopped anywhere is simply done again.
     """
 
-    def fold(batch: DataFrame, _: int) -> None:
-        with cached(split_files(batch.select(F.col("object_key").alias("filename"), "content"))) as split:
-            set_aside_unreadable(warehouse, split)
-            absorb_sightings(warehouse.history, stage_jobs(raw_rows(split, datetime.now(UTC))))
+    def fold(files: DataFrame, _: int) -> None:
+        with unopened_files(warehouse, "marts", files) as (new, days):
+            load_files(warehouse, folder.read(new), days=days)
+            documents = with_keys(warehouse.raw.read(days), folder.keys(new).toDF("filename"), ["filename"])
+            with temporary_folder(warehouse.spark, "sightings") as scratch:
+                sightings = materialize(stage_jobs(documents), scratch)
+                absorb_sightings(warehouse.history, sightings)
+                update_marts(warehouse, as_scrapes(sightings), rules)
 
-    return start(objects, fold, warehouse.checkpoint("posting_history"), every)
+    build_missing(warehouse, stage_jobs(warehouse.raw.read()), rules)
+    return start(folder.stream(), fold, warehouse.checkpoint("marts"), every)

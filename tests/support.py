@@ -36,6 +36,18 @@ def stopping_at(owner: object, name: str, call: int = 1, after: bool = False) ->
         yield
 
 
+@contextmanager
+def made_unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill files with zeros for the length of the block, so that reading one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def lose_executors(spark: SparkSession) -> None:
     """Drop what a lost executor takes with it: all shuffle output and every cached block."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

@@ -4,11 +4,13 @@ import json
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from hiremart.jobs import ingest as jobs
 from hiremart.plans import ingest, staging
 from hiremart.plans.raw import describe_files
 from hiremart.quality.report import QualityError
+from hiremart.session import REPEATED_NAMES_SETTING, expect_json
 from hiremart.sources.landing import ObjectFolder
 from tests.datasets import input_frame
 from tests.support import as_tuples, assert_rows, assert_same, data_files, frame
@@ -31,11 +33,56 @@ def test_landed_document_is_the_repaired_and_stamped_body(spark, warehouse):
     stamp = {"source_ingest_timestamp": "2026-04-19T23:59:58.25+00:00", **origin}
     document = {"twice": 2, "metadata": stamp, "data": [{"half": "x\N{REPLACEMENT CHARACTER}"}], **values}
     assert bundle.parent.name == "ingest_date=2026-04-19"
-    assert json.loads(bundle.read_text("utf-8")) == {"object_key": KEY, "run_id": 1, "content": document}
+    line = json.loads(bundle.read_text("utf-8"))
+    assert line | {"content": json.loads(line["content"])} == {"object_key": KEY, "run_id": 1, "content": document}
     ingest.load_files(warehouse, warehouse.landing.read())
     assert json.loads(warehouse.raw.read().first().raw_data) == document
 
 
+def test_landing_leaves_all_but_the_own_metadata_as_written(spark, warehouse):
+    kept = ['"a": [1e400, 1.2345678901234567890123e5]', f'"b":{"7" * 43}', r'"c": {"metadata": "},\"metadata\":["}']
+    body = ' {"metadata": {"x": [1, 2]},\n' + ", ".join(kept) + "} "
+    ingest.land_responses(warehouse, responses(spark, {"body": body}))
+    assert warehouse.landing.read().first().content.startswith("{" + ",".join(kept) + ',"metadata":{"source_ingest')
+
+
+def test_a_document_with_a_huge_string_lands_loads_and_stages(spark, warehouse):
+    body = F.format_string('{"data": [{"job_description": "%s"}, {}]}', F.expr("repeat('x', int(run_id))"))
+    ingest.land_responses(warehouse, responses(spark, {"run_id": 21_000_000}).repartition(1).withColumn("body", body))
+    ingest.load_folder(warehouse, warehouse.landing)
+    staged = staging.stage_jobs(warehouse.raw.read(), strict=True)
+    assert_rows(staged.select(F.length("job_description")), [(21_000_000,), (None,)])
+
+
+def test_text_that_is_not_exactly_one_json_value_is_set_aside_at_every_step(spark, warehouse):
+    one = '{"data": [{}]}'
+    texts = [f"{one}],[{one}", f"{one},0],[{one}", f"{one},0]] junk", f"{one},{one}", f'{one},"end"]', f"{one} {one}"]
+    texts += ["{'data': []}", "{data: []}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}', "{} // note"]
+    ingest.land_responses(warehouse, responses(spark, *({"body": text} for text in texts)))
+    assert_rows(warehouse.set_aside("responses").read().select("body"), [(text,) for text in texts])
+    ingest.load_files(warehouse, frame(spark, zip(texts, texts), "object_key string, content string"))
+    assert warehouse.unreadable_files.read().count() == len(texts)
+    assert warehouse.landing.read().isEmpty() and warehouse.raw.read().isEmpty()
+    raw = input_frame(spark, "raw_jobs", [{"filename": text, "raw_data": text} for text in [*texts, "{}", "[1]"]])
+    assert_rows(staging.unconverted_values(raw), [(text, None, staging.WHOLE_DOCUMENT, None) for text in texts])
+    with pytest.raises(QualityError, match="can't be read"):
+        staging.stage_jobs(raw, strict=True)
+
+
+def test_a_time_may_have_only_an_hour(spark):
+    raw = input_frame(spark, "raw_jobs", [{"raw_data": '{"data": [{"job_posted_at_datetime_utc": "2026-03-08T02Z"}]}'}])
+    assert_rows(staging.stage_jobs(raw).select("job_posted_at"), [(datetime(2026, 3, 8, 2),)])
+
+
+def test_reading_json_never_changes_the_session(spark):
+    spark.conf.unset(REPEATED_NAMES_SETTING)
+    raw = input_frame(spark, "raw_jobs", [{"raw_data": '{"data": [], "data": [{}]}'}])
+    with pytest.raises(RuntimeError, match="allowDuplicateKeys"):
+        staging.stage_jobs(raw)
+    expect_json(spark)
+    assert staging.stage_jobs(raw).count() == 1
+
+
 def test_landing_again_adds_only_what_is_new(spark, warehouse):
     first = [
         {"body": "{}"},
@@ -64,7 +111,7 @@ def test_loading_a_folder_of_files_twice(spark, warehouse, tmp_path):
     for name, content in files.items():
         (tmp_path / "in" / f"{name}.json").write_text(content)
     for _ in range(2):
-        ingest.load_files(warehouse, ObjectFolder(spark, str(tmp_path / "in")).read())
+        ingest.load_folder(warehouse, ObjectFolder(spark, str(tmp_path / "in")))
     assert_rows(describe_files(warehouse.raw.read()), [("one.json", 1, 2, FETCHED), ("many.json", 2, 2, FETCHED)])
     assert_rows(warehouse.unreadable_files.read(), [("cut.json", '{"da')])
 

@@ -1,9 +1,11 @@
 """Stored tables, landing folders, CSV files, the catalog and scratch space."""
 
+import shutil
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from hiremart.sources.catalog import find_tables, find_tables_by_prefix, union_b
 from hiremart.sources.csv_files import parse_csv, read_csv_files
 from hiremart.sources.files import Location
 from hiremart.sources.landing import BundleFolder, ObjectFolder
-from hiremart.sources.tables import Partitioning, Table
+from hiremart.sources.tables import Partitioning, Table, TornTableError
 from tests.support import as_tuples, assert_rows, data_files, frame, stopping_at
 
 SCHEMA = "day int, amount int"
@@ -52,10 +54,12 @@ def test_replace_leaves_nothing_of_the_old_table(spark, table):
 
 def test_merge_rewrites_only_touched_partitions_and_widens_the_schema(spark, table):
     before = data_files(table.path)
-    table.merge(frame(spark, [(2, 21, "new")], f"{SCHEMA}, note string"), stack)
+    with mock.patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=DataFrameWriter.__init__) as writes:
+        table.merge(frame(spark, [(2, 21, "new")], f"{SCHEMA}, note string"), stack)
+    assert writes.call_count == 1
     assert {file.parent.name for file in before ^ data_files(table.path)} == {"part=2"}
     assert_rows(table.read(), [(*row, None) for row in ROWS] + [(2, 21, "new")])
-    assert not data_files(f"{table.path}.pending")
+    assert len(data_files(Path(table.path).parent)) == len(data_files(table.path)) == len(table.read().inputFiles())
 
 
 def test_merge_can_empty_a_partition(spark, table):
@@ -63,25 +67,45 @@ def test_merge_can_empty_a_partition(spark, table):
     assert_rows(table.read(), [(1, 10), (3, 20), (None, 30)])
 
 
-@pytest.mark.parametrize("marker", [1, 2, 3], ids=["rows saved", "table overwritten", "state written"])
-def test_a_stopped_batch_counts_once_when_repeated(spark, table, marker):
+@pytest.mark.parametrize("stop", [(1, True), (2, False), (2, True)], ids=["begun", "overwritten", "state written"])
+def test_a_stopped_batch_counts_once_when_repeated(spark, table, stop):
     updates = frame(spark, [(1, 11), (4, 40)], SCHEMA)
-    with stopping_at(Location, "write_marker", marker):
+    with stopping_at(Location, "write_marker", *stop):
         table.merge(updates, stack, batch=7)
     table.merge(updates, stack, batch=7)
     assert_rows(table.read(), [*ROWS, (1, 11), (4, 40)])
 
 
-def test_recovery_restores_what_a_stopped_overwrite_destroyed(spark, table):
-    with stopping_at(Location, "write_marker", after=True):
-        table.merge(frame(spark, [(1, 11)], SCHEMA), stack)
-    for file in data_files(f"{table.path}/part=1"):
-        file.unlink()
+def test_recovery_restores_what_a_stopped_overwrite_destroyed(spark, table, tmp_path):
+    root, staging = Path(table.path), Path(table.path, ".spark-staging-killed")
+    old = shutil.copytree(root / "part=2", tmp_path / "old")
+    with stopping_at(Location, "write_marker", call=2):
+        table.merge(frame(spark, [(1, 11), (2, 21), (None, 31)], SCHEMA), stack)
+    # As a kill leaves it: one partition is switched, one is gone and one is still the old.
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    for name in ("part=1", "part=2"):
+        (root / name).rename(staging / name)
+    old.rename(root / "part=2")
     table.recover()
-    assert_rows(table.read(), [*ROWS, (1, 11)])
+    assert_rows(table.read(), [*ROWS, (1, 11), (2, 21), (None, 31)])
     table.merge(frame(spark, [(1, 12)], SCHEMA), stack)
     table.recover()
-    assert_rows(table.read(), [*ROWS, (1, 11), (1, 12)])
+    assert_rows(table.read(), [*ROWS, (1, 11), (2, 21), (None, 31), (1, 12)])
+
+
+def test_a_table_that_a_failing_file_system_tore_is_refused_until_it_is_replaced(spark, table, tmp_path):
+    def fail_midway(*_, **__):
+        Path(table.path, "part=1").rename(tmp_path / "lost")
+        raise PySparkException("made-up failure")
+
+    with mock.patch.object(DataFrameWriter, "save", fail_midway), pytest.raises(PySparkException):
+        table.merge(frame(spark, [(1, 11)], SCHEMA), stack)
+    for use in (table.read, table.recover):
+        with pytest.raises(TornTableError):
+            use()
+    table.replace(frame(spark, ROWS, SCHEMA))
+    assert_rows(table.read(), ROWS)
 
 
 def test_append_widens_the_schema_and_compact_merges_its_files(spark, table):
@@ -105,10 +129,16 @@ def test_a_half_written_marker_does_not_lose_the_table(spark, table):
     assert_rows(table.read(), ROWS)
 
 
-def test_a_stopped_replace_leaves_a_table_that_counts_as_not_built(spark, table):
-    with stopping_at(DataFrameWriter, "save"):
-        table.replace(frame(spark, ROWS, SCHEMA))
-    assert not table.exists()
+def test_a_failed_replace_keeps_the_old_table_and_a_failed_first_build_none(spark, table, tmp_path):
+    failing = frame(spark, ROWS, SCHEMA).withColumn("amount", F.expr("if(day = 2, raise_error('made up'), 0)"))
+    new_table = Table(spark, str(tmp_path / "new"))
+    for target in (table, new_table):
+        with pytest.raises(PySparkException, match="made up"):
+            target.replace(failing)
+    assert_rows(table.read(), ROWS)
+    table.recover()
+    assert_rows(table.read(), ROWS)
+    assert not new_table.exists()
 
 
 def test_append_unknown_adds_a_key_once(spark, table):
@@ -122,11 +152,14 @@ def test_object_folder_keeps_keys_and_whole_texts(spark, tmp_path):
     objects = {
         "raw/ingest_date=2026-01-01/a+b & 100%_%20.json": '{\n"é": 1\n}',
         "raw/ingest_date=2026-01-02/x/y.json": "[",
+        "raw/ingest_date=2026-01-02/.net/_a: *.json": "{}",
+        "_empty.json": "",
+        "a/b/c/d/e/f.json": "deep",
     }
     for key, content in {**objects, "raw/notes.txt": "not landed"}.items():
         (root / key).parent.mkdir(parents=True, exist_ok=True)
         (root / key).write_text(content, "utf-8")
-    assert_rows(ObjectFolder(spark, str(root)).read(), objects.items())
+    assert_rows(ObjectFolder(spark, str(root), suffix=".json").read(), objects.items())
 
 
 def test_bundles_return_any_key_and_text_unchanged(spark, tmp_path):
@@ -135,7 +168,7 @@ def test_bundles_return_any_key_and_text_unchanged(spark, tmp_path):
     assert folder.read().isEmpty()
     folder.append(frame(spark, objects, "object_key string, content string"))
     assert_rows(folder.read().drop("run_id"), objects)
-    assert_rows(folder.read(["2026-01-01"]).drop("run_id"), objects[:1])
+    assert_rows(folder.read_days(["2026-01-01"]).drop("run_id"), objects[:1])
 
 
 def test_bundles_hold_very_large_files(spark, tmp_path):

@@ -3,6 +3,7 @@
 import os
 import random
 import time
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ from hiremart.sources.landing import ObjectFolder
 from hiremart.sources.tables import Table
 from hiremart.streaming import files
 from tests import datasets
-from tests.support import assert_rows, assert_same, lose_executors, run_sql, stopping_at
+from tests.support import assert_rows, assert_same, data_files, lose_executors, made_unreadable, run_sql, stopping_at
 
 STREAMED_TABLES = ("job_sightings", "run_manifests", "raw_jobs")
 
@@ -31,16 +32,16 @@ def deliveries(rows, count=3):
 
 
 @pytest.mark.parametrize(
-    ("name", "step"),
+    ("name", "merges"),
     [
-        ("stream_daily_role_counts", "merge"),
-        ("stream_posting_spells", "merge"),
-        ("stream_skill_demand", "append"),
-        ("stream_skill_demand", "merge"),
-        ("stream_load_confirmation", "merge"),
+        ("stream_daily_role_counts", 1),
+        ("stream_posting_spells", 1),
+        ("stream_skill_demand", 1),
+        ("stream_skill_demand", 2),
+        ("stream_load_confirmation", 1),
     ],
 )
-def test_live_table_is_current_after_each_delivery(spark, warehouse, tmp_path, name, step):
+def test_live_table_is_current_after_each_delivery(spark, warehouse, tmp_path, name, merges):
     tables, job, data_dir = datasets.awkward_tables(), all_jobs()[name], tmp_path / "data"
     for table in STREAMED_TABLES:
         (data_dir / f"{table}.parquet").mkdir(parents=True)
@@ -51,7 +52,7 @@ def test_live_table_is_current_after_each_delivery(spark, warehouse, tmp_path, n
             rows = deliveries(tables[table])[part]
             pq.write_table(datasets.arrow_table(table, rows), data_dir / f"{table}.parquet" / f"{part}.parquet")
         if part == 1:
-            with stopping_at(Table, step, after=True):
+            with stopping_at(Table, "merge", merges, after=True):
                 job(spark, str(data_dir), warehouse.root)
         assert_same(job(spark, str(data_dir), warehouse.root), run_sql(statement(name), data_dir))
 
@@ -68,6 +69,35 @@ def test_a_batch_is_recomputed_after_losing_its_executors(spark, awkward_data, m
     assert_same(all_jobs()[name](spark, awkward_data), run_sql(statement(name), awkward_data))
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "month", "unread", "rewritten"),
+    [
+        ("stream_skill_demand", "posting_skills", 6, "batch=0", {"batch=1"}),
+        ("stream_posting_spells", "posting_spells", 6, "end_month=2026-0[1-4]-01", {"end_month=2026-06-01"}),
+        ("stream_posting_spells", "posting_spells", 3, "end_month=2026-01-01", {"end_month=2026-03-01"}),
+    ],
+    ids=["skills", "spells", "late spells"],
+)
+def test_a_batch_of_one_row_leaves_other_files_alone(spark, warehouse, tmp_path, name, table, month, unread, rewritten):
+    def deliver(part, months, postings, day):
+        seen = [(f"{month}-{job}", datetime(2026, month, day, tzinfo=UTC)) for month in months for job in postings]
+        rows = [{"job_uid": uid, "source_ingest_timestamp": at, "job_description": "Pyrrel"} for uid, at in seen]
+        rows[0]["job_description"] += " and TQL" * part
+        pq.write_table(datasets.arrow_table("job_sightings", rows), data_dir / f"job_sightings.parquet/{part}.parquet")
+        return all_jobs()[name](spark, str(data_dir), warehouse.root)
+
+    data_dir, stored = tmp_path / "data", Path(warehouse.root, "live", table)
+    (data_dir / "job_sightings.parquet").mkdir(parents=True)
+    for rules in ("skill_lookup", "skill_exclusions"):
+        pq.write_table(datasets.arrow_table(rules, datasets.awkward_tables()[rules]), data_dir / f"{rules}.parquet")
+    deliver(0, range(1, 7), range(2000), day=10)
+    before = data_files(stored)
+    with made_unreadable(stored.glob(f"{unread}/part-*")):
+        result = deliver(1, [month], [0], day=11)
+    assert {file.parent.name for file in before ^ data_files(stored)} == rewritten
+    assert_same(result, run_sql(statement(name), data_dir))
+
+
 @pytest.fixture(scope="module")
 def bulk_loaded(spark, awkward_data):
     warehouse = Warehouse(spark)
@@ -80,12 +110,12 @@ def stream_in_deliveries(spark, warehouse, stream, last_step):
         warehouse.landing.append(datasets.input_frame(spark, "landed_files", notices).drop("arrived_at"))
         if part == 1:
             with stopping_at(files, last_step, after=True):
-                stream(warehouse, warehouse.landing.stream()).awaitTermination()
-        stream(warehouse, warehouse.landing.stream()).awaitTermination()
+                stream(warehouse, warehouse.landing).awaitTermination()
+        stream(warehouse, warehouse.landing).awaitTermination()
 
 
 def test_streamed_raw_table_equals_a_bulk_load(spark, warehouse, bulk_loaded):
-    stream_in_deliveries(spark, warehouse, files.auto_ingest, "load_files")
+    stream_in_deliveries(spark, warehouse, files.auto_ingest, "load_folder")
     assert_same(warehouse.raw.read().drop("load_timestamp"), bulk_loaded.raw.read().drop("load_timestamp"))
     assert_same(warehouse.unreadable_files.read(), bulk_loaded.unreadable_files.read())
 
@@ -107,7 +137,7 @@ def test_a_running_stream_picks_up_even_old_files_but_not_those_bulk_loaded(spar
     Path(folder.path, "ingest_date=2026-01-01").mkdir(parents=True)
     arrive("a + 100%.json")
     load_files(warehouse, folder.read())
-    query = files.auto_ingest(warehouse, folder.stream(), every="1 second")
+    query = files.auto_ingest(warehouse, folder, every="1 second")
     try:
         query.processAllAvailable()
         arrive("b.json", days_old=30)
