@@ -86,8 +86,8 @@ def drop_near_copies(
     prints = docs.select(identity.alias("key"), simhash(text, settings.shingle_words).alias("bits"))
     holder = unused_name()
     leaders = _least_keys(prints, settings).where("leads").select(F.col("least").alias(holder))
-    kept = docs.withColumn(holder, identity).join(leaders, holder, "left_semi")
-    return deduplicate(kept, [holder], [F.col(holder)]).drop(holder)
+    # Repeated rows shrink before the one shuffle of the texts, which the join then reuses.
+    return deduplicate(docs.withColumn(holder, identity), [holder], [holder]).join(leaders, holder).drop(holder)
 
 
 def fingerprint_links(fingerprints: DataFrame, settings: SimHashSettings, folder: str) -> DataFrame:
