@@ -9,6 +9,7 @@ A *gram* is a byte with its context, packed into one integer of nine bits per sy
 never 0, so a gram's size tells its order, and dropping its highest symbol leads to its parent in the tree.
 """
 
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,6 +33,8 @@ _SYMBOL_BITS = 9
 _BEFORE_TEXT = 257
 _LETTER = regex.compile(r"\p{L}")
 
+log = logging.getLogger(__name__)
+
 
 class ContextTree(NamedTuple):
     """One language's frozen model: the bits for each known gram, and for escaping from each known context."""
@@ -113,8 +116,12 @@ def keep_identified(
     """The rows of `docs`, unchanged, that are clearly in one learned language.
 
     Rejected are `und` texts, texts that fit several languages about equally, and texts that even their best
-    language can't compress, as happens with an unlearned script.
+    language can't compress, as happens with an unlearned script. If no language was learned, nothing can be judged,
+    and only the texts without a letter go.
     """
+    if not models:
+        log.warning("No language was learned, so every text with a letter is kept")
+        return docs.where(F.col(text).rlike(_LETTER.pattern))
     wrapped = docs.select(F.col(text).alias("text"), F.struct("*").alias("document"))
     is_clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
     return identify_languages(wrapped, models).where(is_clear).select("document.*")

@@ -95,3 +95,4 @@ def test_only_clear_texts_are_kept_unchanged(spark, models):
     kept = language.keep_identified(docs, models)
     assert kept.columns == docs.columns
     assert_rows(kept.select(*docs.columns[:5], "score"), [(*row, "theirs") for row in ODD_ROWS[3:-1]])
+    assert language.keep_identified(docs, {}).count() == kept.count() + 1
