@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
 `jobs` binds them to input tables. Unless an operator says otherwise, it returns a row for every input row, repeated
-rows included, and a column that it adds replaces an input column of the same name.
+rows included, so an empty table gives an empty result. Texts are processed whole, however long, and a column that an
+operator adds replaces an input column of the same name.
 """
 
 import sys

@@ -155,6 +155,13 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return entries.select(identifier, text.alias("text")).union(names.select(identifier, F.explode(notices)))
 
 
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalog of the files `<license>.txt` in a folder, such as the full texts of the SPDX licence list."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    identifier = F.regexp_replace("_metadata.file_name", r"\.txt\z", "")
+    return files.select(identifier.alias("license"), F.col("value").alias("text"))
+
+
 def _names() -> dict[str, list[str]]:
     names = dict(OTHER_NAMES)
     for short, name, version in GNU_LICENSES:

@@ -65,3 +65,9 @@ def test_odd_rows_against_an_own_catalog(spark):
     own = frame(spark, [("Own", prose(5).upper()), ("Blank", " "), ("Lost", None)], "license string, text string")
     expected = {(doc_id, ("Own",) if text == prose(5) else ()) for doc_id, text, *_ in ODD_ROWS}
     assert_rows(scan_licenses(odd_documents(spark), own).select("doc_id", "licenses"), expected)
+
+
+def test_a_catalog_is_read_from_text_files(spark, tmp_path):
+    (tmp_path / "Made-Up-1.0.txt").write_text("Copyright <year> <owner>\n\nYou may organise\nthe programme.\n")
+    own = texts.read_licenses(spark, str(tmp_path))
+    assert scan_licenses(documents(spark, ["you may organize the program"]), own).first().licenses == ["Made-Up-1.0"]
