@@ -25,8 +25,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are marked with, and keep the texts that are clearly in one of them.
 
-    Null and empty texts and those without a letter go. A document needs no mark of its own to stay, but if none has
-    one, no language is known and all go.
+    Null and empty texts and those without a letter go. A document needs no mark of its own to stay.
     """
     docs = _documents(docs)
     return language.keep_identified(docs, language.fit_languages(docs))
