@@ -41,7 +41,7 @@ class GrayIndex:
         self.levels = self._factor_levels()
 
     def close_pairs(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each pair of places in `fingerprints` at most `max_distance` bits apart, once, in portions of bounded size."""
+        """Each pair of places in `fingerprints` at most `max_distance` bits apart, once, in bounded portions."""
         places = np.arange(len(self.fingerprints))
         pending = [(0, places, np.zeros_like(places), np.zeros(len(places), dtype=np.uint8))]
         while pending:

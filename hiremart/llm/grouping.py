@@ -28,10 +28,10 @@ def linked_groups(links: DataFrame) -> DataFrame:
     `links` has two columns of type long, without nulls. Each task first shrinks its own links to stars, a bounded
     number at a time, which leaves the distributed passes far fewer and shorter paths.
     """
-    return connected_components(links.toDF("node", "root").mapInArrow(_contract, "node long, root long"))
+    return connected_components(links.toDF("node", "root").mapInArrow(_shrink, "node long, root long"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
         held.append(np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]))

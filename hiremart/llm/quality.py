@@ -113,11 +113,16 @@ def fit_quality(
 
 
 def score_quality(described: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """Add `score`, the chance of label 1, and `predicted` (1 from `threshold` up) to rows that have `statistics`."""
+    """Add `score`, the chance of label 1, and `predicted` (1 from `threshold` up) to rows that have `statistics`.
+
+    A text without a word, such as a null or empty one, scores 0. Equal texts score alike.
+    """
 
     @F.arrow_udf("double")
     def quality(statistics: pa.Array) -> pa.Array:
-        return pa.array(model.calibration(model.features(_matrix(statistics)) @ model.weights))
+        rows = _matrix(statistics)
+        has_words = rows[:, Statistics._fields.index("log_words")] > 0
+        return pa.array(model.calibration(model.features(rows) @ model.weights) * has_words)
 
     scored = with_fields(described, F.struct(quality("statistics").alias("score")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

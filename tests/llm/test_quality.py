@@ -94,7 +94,7 @@ def test_statistics_of_a_known_text(spark):
 def test_odd_rows_are_all_scored(spark, model):
     scored = quality.score_quality(quality.with_statistics(odd_documents(spark)), model).toPandas()
     assert len(scored) == len(ODD_ROWS) and scored.columns.is_unique and (scored["a.b"] == "theirs").all()
-    assert scored.score.between(0, 1).all()
+    assert scored.score.between(0, 1).all() and not scored.score[:3].any()
     assert (scored.groupby(scored.text.fillna("")).score.agg(np.ptp) < 1e-9).all()
 
 
