@@ -8,6 +8,7 @@ import hashlib
 import re
 import sys
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyarrow import fs
@@ -91,11 +92,15 @@ class _ChangedFolders(DataSourceStreamReader):
         return {}
 
     def latestOffset(self) -> dict:
-        listings = ((folder, repr(self.store.listing(folder).to_pydict())) for folder in sorted(self.store.folders()))
-        return {folder: hashlib.sha256(listing.encode()).hexdigest() for folder, listing in listings}
+        folders = sorted(self.store.folders())
+        with ThreadPoolExecutor() as pool:
+            return dict(zip(folders, pool.map(self._digest, folders)))
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return [InputPartition(folder) for folder, digest in end.items() if start.get(folder) != digest]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         yield self.store.listing(partition.value)
+
+    def _digest(self, folder: str) -> str:
+        return hashlib.sha256(repr(self.store.listing(folder).to_pydict()).encode()).hexdigest()
