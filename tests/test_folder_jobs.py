@@ -1,4 +1,4 @@
-"""Jobs on folders with one file per object, with answers worked out by hand. The files, broken ones too, are made up."""
+"""Jobs on folders with one file per object, with answers worked out by hand. All files are made up."""
 
 import json
 from datetime import UTC, date, datetime
@@ -105,7 +105,8 @@ def test_a_late_file_replaces_a_row_and_takes_its_tags_and_place_along(spark, wa
 def test_refreshed_marts_catch_up_after_a_stop_and_a_rerun_changes_nothing(spark, warehouse, sample_data):
     with stopping_at(mart_upkeep, "_add_unseen", after=True):
         marts.refresh_marts(spark, sample_data, warehouse.root)
-    assert_same(marts.refresh_marts(spark, sample_data, warehouse.root), run_sql(statement("refresh_marts"), sample_data))
+    expected = run_sql(statement("refresh_marts"), sample_data)
+    assert_same(marts.refresh_marts(spark, sample_data, warehouse.root), expected)
     before = data_files(warehouse.root)
     assert marts.refresh_marts(spark, sample_data, warehouse.root).where("is_new").isEmpty()
     assert data_files(warehouse.root) == before
@@ -131,7 +132,8 @@ def test_a_warehouse_is_rebuilt_from_files_alone(spark, warehouse, landing, tmp_
 
 
 def test_the_audit_tells_how_each_file_is_loaded(spark, tmp_path):
-    landing = land(tmp_path, {"once": " {} ", "_twice": "{}", ".half": "[1, {}]", "never": "{}", "none": "[]", "no": ""})
+    contents = {"once": " {} ", "_twice": "{}", ".half": "[1, {}]", "never": "{}", "none": "[]", "no": ""}
+    landing = land(tmp_path, contents)
     loaded = ["once", "_twice", "_twice", ".half", "gone", "no"]
     raw = input_frame(spark, "raw_jobs", [{"filename": f"{DAY}/{name}"} for name in loaded])
     expected = [

@@ -74,12 +74,13 @@ def test_posting_identity(run):
 def test_load_confirmation(run):
     lists = [["prompt", "prompt"], ["prompt", "slow"], ["z", "slow", "a"], []]
     replies = [*(json.dumps({"body": json.dumps({"objects": names})}) for names in lists), '{"error": 1}']
-    delays = [("prompt", 600), ("prompt", 9000), ("slow", 601)]
+    deadline = clock(day(1) + timedelta(seconds=600))
+    loads = [("prompt", deadline), ("prompt", clock(day(2))), ("slow", deadline + timedelta(seconds=1))]
     assert_rows(
         run(
             "confirm_run_loads",
             run_manifests=[{"run_id": at, "finished_at": day(1), "reply": reply} for at, reply in enumerate(replies)],
-            raw_jobs=[{"filename": name, "load_timestamp": clock(day(1) + timedelta(0, wait))} for name, wait in delays],
+            raw_jobs=[{"filename": name, "load_timestamp": loaded_at} for name, loaded_at in loads],
         ),
         [
             (0, "complete", 1, 1, ()),
@@ -101,7 +102,7 @@ def test_repaired_text(run):
 def test_run_outcomes(run):
     tries = [(1, "a", 1, 503, "{}"), (1, "a", 2, 200, "{}"), (2, "a", 1, 200, "{}"), (2, "A", 1, 200, "[]")]
     tries.append((2, "A", 4, 200, "{}"))
-    rows = [(at, run_id, query, attempt, day(at), *reply) for at, (run_id, query, attempt, *reply) in enumerate(tries, 1)]
+    rows = [(at, *request[:3], day(at), *request[3:]) for at, request in enumerate(tries, 1)]
     expected = [(1, 2, 1, 1, 1, True, day(1), day(2)), (2, 3, 1, 2, 1, False, day(3), day(5))]
     assert_rows(run("ingest_run_outcomes", api_responses=named("api_responses", rows)), expected)
 
@@ -132,7 +133,8 @@ def test_search_yield(run):
 
 
 def test_change_history(run):
-    sightings = [seen("a", number, job_title=title) for number, title in enumerate(["Clerk", "Clerk", None, "Clerk"], 1)]
+    titles = ["Clerk", "Clerk", None, "Clerk"]
+    sightings = [seen("a", number, job_title=title) for number, title in enumerate(titles, 1)]
     versions = run("posting_change_history", job_sightings=[*sightings, seen("a", None, job_title="Baker")])
     assert_rows(
         versions.select("version", "job_title", "valid_from", "valid_to", "scrapes"),

@@ -189,7 +189,8 @@ def test_constraints_in_one_pass_score_like_the_single_checks(spark):
     repeated_hour = datetime(2026, 11, 1, 8, 30, tzinfo=UTC)
     times = [repeated_hour, repeated_hour + timedelta(hours=1)]
     children = [(1, times[0]), (1, times[1]), (9, None), (9, None), (9, None), (None, None), (None, times[0])]
-    tables = {"child": frame(spark, children, "id int, at timestamp"), "parent": frame(spark, [(1,), (None,)], "id int")}
+    parents = frame(spark, [(1,), (None,)], "id int")
+    tables = {"child": frame(spark, children, "id int, at timestamp"), "parent": parents}
     listed = {"child": ["id"], "parent": ["id"]}
     suite = constraint_checks(tables, listed, listed, {"child": ["id", "at"]}, [("child", "id", "parent")])
     expected = {"not_null:child:id": 2, "not_null:parent:id": 1, "unique:child:id": 2, "unique:parent:id": 0}
