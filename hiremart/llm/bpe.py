@@ -11,7 +11,8 @@ outside provably stay as they are. That happens on two levels:
   own bytes, because the first merge across a boundary would also happen with those two alone. So a window is wide
   enough once the pairs across its two edges hold.
 
-The ids equal those of tiktoken's `encode_ordinary` for the same ranks.
+The ids equal those of tiktoken's `encode_ordinary` for the same ranks. Only a character so new that just one of the
+two regex engines knows it as a letter or digit may be split off differently.
 """
 
 import base64
@@ -26,11 +27,10 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.functions.columns import ColumnOrName
-from hiremart.llm.tasks import share, whole_text, with_fields
+from hiremart.llm.tasks import batched, share, whole_text, with_fields
 
 # The split pattern of GPT-2. The rule for joining pieces is proved for this pattern.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -60,20 +60,57 @@ class _Encoded(NamedTuple):
     ids: list[bytes]
 
 
-class _Memo(dict):
-    """Results of a function of short strings. It starts afresh when full, which bounds a worker's memory."""
+class _PieceIds(dict):
+    """The packed ids of any piece. Short pieces are remembered, up to a number that bounds a worker's memory."""
 
-    def __init__(self, function: Callable[[str], bytes]):
+    def __init__(self, ranks: Mapping[bytes, int], leaf_bytes: int):
         super().__init__()
-        self.function = function
+        self._ranks, self._leaf_bytes = dict(ranks), leaf_bytes
 
-    def __missing__(self, key: str) -> bytes:
-        result = self.function(key)
-        if len(key) <= LONGEST_REMEMBERED_PIECE:
+    def __missing__(self, piece: str) -> bytes:
+        content = piece.encode()
+        if content in self._ranks:
+            tokens = [content]
+        else:
+            tokens = reduce_halves(content, self._leaf_bytes, self._merge, self._join_tokens)
+        ids = struct.pack(f"<{len(tokens)}i", *map(self._ranks.__getitem__, tokens))
+        if len(piece) <= LONGEST_REMEMBERED_PIECE:
             if len(self) >= REMEMBERED_PIECES:
                 self.clear()
-            self[key] = result
-        return result
+            self[piece] = ids
+        return ids
+
+    def _join_tokens(self, left: list[bytes], right: list[bytes]) -> list[bytes]:
+        back = ahead = 1
+        while True:
+            window = self._merge(b"".join(left[-back:] + right[:ahead]))
+            left_holds = back >= len(left) or self._stay_apart(left[-back - 1], window[0])
+            right_holds = ahead >= len(right) or self._stay_apart(window[-1], right[ahead])
+            if left_holds and right_holds:
+                return left[:-back] + window + right[ahead:]
+            back, ahead = back if left_holds else 2 * back, ahead if right_holds else 2 * ahead
+
+    def _stay_apart(self, first: bytes, second: bytes) -> bool:
+        return self._merge(first + second) == [first, second]
+
+    def _merge(self, content: bytes) -> list[bytes]:
+        """Plain BPE: merge the neighbours of lowest rank, leftmost first, until no pair has a rank."""
+        rank_of, size = self._ranks.get, len(content)
+        # The token that starts at a place ends at `ends[place]`; 0 marks places where none starts any more.
+        ends, earlier = list(range(1, size + 1)) + [0], list(range(-1, size))
+        pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(content[at : at + 2])) is not None]
+        heapq.heapify(pairs)
+        while pairs:
+            _, start, end = heapq.heappop(pairs)
+            middle = ends[start]
+            if not middle or ends[middle] != end:
+                continue
+            ends[start], ends[middle], earlier[end] = end, 0, start
+            if start and (rank := rank_of(content[earlier[start] : end])) is not None:
+                heapq.heappush(pairs, (rank, earlier[start], end))
+            if end < size and (rank := rank_of(content[start : ends[end]])) is not None:
+                heapq.heappush(pairs, (rank, start, ends[end]))
+        return [content[start:end] for start, end in enumerate(ends) if end]
 
 
 class Tokenizer:
@@ -84,13 +121,12 @@ class Tokenizer:
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
         if min(leaf_chars, leaf_bytes, leaf_ids) < 1:
             raise ValueError("Leaf sizes must be positive.")
-        self._ranks = dict(ranks)
-        self._leaf_chars, self._leaf_bytes, self._leaf_ids = leaf_chars, leaf_bytes, leaf_ids
+        self._leaf_chars, self._leaf_ids = leaf_chars, leaf_ids
         self._tokens = np.full(max(ranks.values()) + 1, None, dtype=object)
         for token, rank in ranks.items():
             self._tokens[rank] = token
         self._known = np.not_equal(self._tokens, None)
-        self._piece_ids = _Memo(self._encode_piece)
+        self._piece_ids = _PieceIds(ranks, leaf_bytes)
 
     @classmethod
     def from_rank_file(cls, name: str, folder: str | None = None) -> "Tokenizer":
@@ -125,46 +161,6 @@ class Tokenizer:
             before += after[reach:]
         return left
 
-    def _encode_piece(self, piece: str) -> bytes:
-        content = piece.encode()
-        if content in self._ranks:
-            tokens = [content]
-        else:
-            tokens = reduce_halves(content, self._leaf_bytes, self._merge, self._join_tokens)
-        return struct.pack(f"<{len(tokens)}i", *map(self._ranks.__getitem__, tokens))
-
-    def _join_tokens(self, left: list[bytes], right: list[bytes]) -> list[bytes]:
-        back = ahead = 1
-        while True:
-            window = self._merge(b"".join(left[-back:] + right[:ahead]))
-            left_holds = back >= len(left) or self._stay_apart(left[-back - 1], window[0])
-            right_holds = ahead >= len(right) or self._stay_apart(window[-1], right[ahead])
-            if left_holds and right_holds:
-                return left[:-back] + window + right[ahead:]
-            back, ahead = back if left_holds else 2 * back, ahead if right_holds else 2 * ahead
-
-    def _stay_apart(self, first: bytes, second: bytes) -> bool:
-        return self._merge(first + second) == [first, second]
-
-    def _merge(self, content: bytes) -> list[bytes]:
-        """Plain BPE: merge the neighbours of lowest rank, leftmost first, until no pair has a rank."""
-        rank_of, size = self._ranks.get, len(content)
-        # The token that starts at a place ends at `ends[place]`; 0 marks places where none starts any more.
-        ends, earlier = list(range(1, size + 1)) + [0], list(range(-1, size))
-        pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(content[at : at + 2])) is not None]
-        heapq.heapify(pairs)
-        while pairs:
-            _, start, end = heapq.heappop(pairs)
-            middle = ends[start]
-            if not middle or ends[middle] != end:
-                continue
-            ends[start], ends[middle], earlier[end] = end, 0, start
-            if start and (rank := rank_of(content[earlier[start] : end])) is not None:
-                heapq.heappush(pairs, (rank, earlier[start], end))
-            if end < size and (rank := rank_of(content[start : ends[end]])) is not None:
-                heapq.heappush(pairs, (rank, start, ends[end]))
-        return [content[start:end] for start, end in enumerate(ends) if end]
-
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """The ranks of a file in which each line holds a token in Base64 and its rank."""
@@ -172,19 +168,23 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
-def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", round_trip: bool = False) -> DataFrame:
     """Add `token_ids` and `n_tokens` for each whole text, without a shuffle.
 
+    `packed_ids` holds the ids as little-endian unsigned 32-bit integers, the layout of training shards. With
+    `round_trip`, the same task also decodes them into `decoded`, which spares the second worker of `decode_ids`.
+
     Null and empty texts have no ids. The names of special tokens are ordinary text. Time grows about in proportion
     to a text's length, even if it is a single endless word.
     """
     shared = share(docs.sparkSession, tokenizer)
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.encode(content.as_py()) for content in texts], pa.list_(pa.int32()))
+    def encode(content: str) -> tuple:
+        ids = shared.value.encode(content)
+        return (ids, ids.tobytes(), shared.value.decode(ids)) if round_trip else (ids, ids.tobytes())
 
-    encoded = with_fields(docs, F.struct(encode(whole_text(text)).alias("token_ids")))
+    result_type = "token_ids array<int>, packed_ids binary" + (", decoded binary" if round_trip else "")
+    encoded = with_fields(docs, batched(encode, result_type)(whole_text(text)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -194,22 +194,9 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") ->
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        return _bytes_per_list(lists, shared.value.decode)
+        values, offsets = lists.values.fill_null(-1).to_numpy(), lists.offsets.to_pylist()
+        spans = zip(lists.is_valid().to_pylist(), offsets, offsets[1:])
+        decoded = [shared.value.decode(values[start:end]) if valid else None for valid, start, end in spans]
+        return pa.array(decoded, pa.binary())
 
     return rows.withColumn("decoded", decode(ids))
-
-
-def packed_ids(ids: ColumnOrName) -> Column:
-    """An id list as little-endian unsigned 32-bit integers, the layout of training shards. Null stays null."""
-
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        return _bytes_per_list(lists, lambda values: values.astype("<u4").tobytes())
-
-    return pack(ids)
-
-
-def _bytes_per_list(lists: pa.Array, convert: Callable[[np.ndarray], bytes | None]) -> pa.Array:
-    values, offsets = lists.values.fill_null(-1).to_numpy(), lists.offsets.to_pylist()
-    rows = zip(lists.is_valid().to_pylist(), offsets, offsets[1:])
-    return pa.array([convert(values[start:end]) if valid else None for valid, start, end in rows], pa.binary())

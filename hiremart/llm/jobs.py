@@ -65,11 +65,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again. Returns its token count and digests of the ids and the bytes."""
     tokenizer = bpe.Tokenizer.from_rank_file(RANK_FILE, tokenizer_dir)
-    encoded = bpe.encode_texts(read_corpus(spark, data_dir).select("doc_id", "text"), tokenizer)
-    return bpe.decode_ids(encoded, tokenizer).select(
+    return bpe.encode_texts(read_corpus(spark, data_dir), tokenizer, round_trip=True).select(
         "doc_id",
         "n_tokens",
-        F.sha2(bpe.packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -16,7 +16,11 @@ from tests.llm.corpus import ODD_ROWS, odd_documents
 from tests.support import assert_rows, frame, physical_plan
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-SEAMS = ["'", "l", "ll", "s", "re", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "1", "²", "!", "é", "語", "the", "😀"]
+SEAMS = ["'", "l", "ll", "s", "re", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0"]
+SEAMS += ["1", "²", "!", "é", "語", "the", "😀"]
+
+# The two regex engines may disagree about characters that are newer than one of them.
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 
 
 def library(ranks):
@@ -39,7 +43,7 @@ def tokenizer(ranks, request):
 
 
 @settings(deadline=None, derandomize=True, max_examples=300)
-@given(text=st.one_of(st.text(), st.lists(st.sampled_from(SEAMS), max_size=40).map("".join)))
+@given(text=st.one_of(st.text(ASSIGNED), st.lists(st.sampled_from(SEAMS), max_size=40).map("".join)))
 def test_any_tree_gives_the_library_ids_and_the_text_back(tokenizer, expected, text):
     ids = tokenizer.encode(text)
     assert ids.tolist() == expected(text)
@@ -67,10 +71,11 @@ def test_a_vocabulary_must_cover_all_bytes():
         bpe.Tokenizer({b"a": 0})
 
 
-def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, ranks, expected):
+@pytest.mark.parametrize("at_once", [False, True])
+def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, ranks, expected, at_once):
     tokenizer = bpe.Tokenizer(ranks)
-    decoded = bpe.decode_ids(bpe.encode_texts(odd_documents(spark), tokenizer), tokenizer)
-    result = decoded.select("n_tokens", bpe.packed_ids("token_ids"), "decoded")
+    encoded = bpe.encode_texts(odd_documents(spark), tokenizer, round_trip=at_once)
+    result = (encoded if at_once else bpe.decode_ids(encoded, tokenizer)).select("n_tokens", "packed_ids", "decoded")
     assert "Exchange" not in physical_plan(result) and physical_plan(result).count("[encode(") == 1
     texts = [row[1] or "" for row in ODD_ROWS]
     assert_rows(result, [(len(expected(t)), np.array(expected(t), "<u4").tobytes(), t.encode()) for t in texts])
