@@ -52,13 +52,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its `token_ids`, and tell in `round_trips` whether they decode to its text. Null is empty."""
     tokenizer = bpe.Tokenizer.from_rank_file(jobs.RANK_FILE)
-    decoded = bpe.decode_ids(bpe.encode_texts(_documents(docs), tokenizer), tokenizer)
-    return decoded.select(
+    return bpe.encode_texts(_documents(docs), tokenizer, round_trip=True).select(
         "doc_id",
         "lang",
         "source",
         "n_tokens",
         "token_ids",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         (F.col("decoded") == whole_text("text").cast("binary")).alias("round_trips"),
     )
