@@ -119,3 +119,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose fingerprints of three-word shingles are linked by at most two differing bits."""
     return simhash.simhash_groups(read_corpus(spark, data_dir), SIMHASH)
+
+
+ALL_JOBS = (
+    quality_scores,
+    pseudonymized_texts,
+    toxicity_scores,
+    token_round_trip,
+    source_mix,
+    document_licenses,
+    embedding_duplicates,
+    document_fingerprints,
+    document_languages,
+    simhash_duplicates,
+)

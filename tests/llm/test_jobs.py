@@ -13,23 +13,15 @@ import pytest
 
 import corpus_pipeline
 from hiremart.llm import bpe, jobs, pii
+from hiremart.llm.__main__ import main
 from hiremart.scratch import materialize
 from hiremart.session import default_settings
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, odd_documents, prose, with_clashes
 from tests.llm.test_bpe import library
 from tests.support import as_tuples, frame, lose_executors
 
-ROW_FOR_ROW = [
-    jobs.quality_scores,
-    jobs.pseudonymized_texts,
-    jobs.toxicity_scores,
-    jobs.token_round_trip,
-    jobs.source_mix,
-    jobs.document_fingerprints,
-    jobs.document_languages,
-    jobs.simhash_duplicates,
-]
-ALL_JOBS = [*ROW_FOR_ROW, jobs.document_licenses, jobs.embedding_duplicates, corpus_pipeline.run]
+ALL_JOBS = [*jobs.ALL_JOBS, corpus_pipeline.run]
+ROW_FOR_ROW = [job for job in jobs.ALL_JOBS if job not in (jobs.document_licenses, jobs.embedding_duplicates)]
 
 
 def write_tables(spark, folder, docs, labels):
@@ -96,6 +88,12 @@ def test_the_mix_comes_near_its_targets(spark, sample_data):
     assert (rows.taken == rows["size"] * rows.copies).all() and rows.copies.max() == 2
 
 
+def test_the_command_line_writes_a_result(spark, sample_data, tmp_path):
+    main(["document_fingerprints", sample_data, str(tmp_path / "out")])
+    rows = with_table(spark.read.parquet(str(tmp_path / "out")).drop("tree"), sample_data, "documents")
+    assert rows.fingerprint.nunique() == rows.text.nunique() < len(rows)
+
+
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     letter = f"{prose(20)} ann.lee@example.org, born May 5, 1987"
     extra = [(20, letter, "aa", "s1", len(letter)), (21, letter.replace(" ", "  "), "aa", "s2", 0)]
