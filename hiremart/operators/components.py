@@ -7,7 +7,7 @@ edges never grows, and a chain of n nodes takes about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.operators.joins import with_group_totals
+from hiremart.operators.joins import join_null_safe
 from hiremart.scratch import materialize, temporary_folder
 
 
@@ -30,7 +30,8 @@ def _downhill(links: DataFrame) -> DataFrame:
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
-    return with_group_totals(edges, ["node"], {"lowest": (F.min, "root")}, spread_by=["root"])
+    """The centre of a huge star sends one minimum per task, and adaptive execution splits its edges in the join."""
+    return join_null_safe(edges, edges.groupBy("node").agg(F.min("root").alias("lowest")), ["node"], "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
