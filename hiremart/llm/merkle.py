@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.columns import ColumnOrName
 from hiremart.llm.tasks import batched, whole_text, with_fields
+from hiremart.operators.joins import join_null_safe
+from hiremart.operators.ranking import deduplicate
+from hiremart.operators.unions import union_all
+from hiremart.scratch import materialize
 
 DIGEST_BYTES = 16
 PARAGRAPHS_PER_SECTION = 8
@@ -58,6 +62,25 @@ def tree_difference(old: ColumnOrName, new: ColumnOrName) -> Column:
     return batched(_compare_trees, DIFFERENCE_TYPE)(old, new)
 
 
+def changed_documents(old: DataFrame, new: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The keys that differ between two stored results of `with_fingerprints`, with the `tree_difference` of each.
+
+    `change` is 'added', 'removed' or 'edited'. The roots are compared first, so that if few differ, no other tree is
+    shuffled. Null is a key like any other, and of rows that share a key, the one with the least root counts.
+    """
+    sides = {"old": old, "new": new}
+    roots = union_all(rows.select(key, F.col("fingerprint").alias(side)) for side, rows in sides.items())
+    least = roots.groupBy(key).agg(F.min("old").eqNullSafe(F.min("new")).alias("is_equal"))
+    differing = materialize(least.where(~F.col("is_equal")).select(key))
+    old_trees, new_trees = (
+        deduplicate(join_null_safe(rows.select(key, F.col("tree").alias(side)), differing, [key]), [key], [side])
+        for side, rows in sides.items()
+    )
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("edited")
+    compared = with_fields(join_null_safe(old_trees, new_trees, [key], "full"), tree_difference("old", "new"))
+    return compared.select(key, change.alias("change"), "likeness", "edits")
+
+
 def _digest(level: bytes, content: bytes) -> bytes:
     return blake2b(content, digest_size=DIGEST_BYTES, person=level).digest()
 

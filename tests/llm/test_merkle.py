@@ -7,7 +7,7 @@ import pytest
 
 from hiremart.llm import merkle
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
-from tests.support import frame, physical_plan
+from tests.support import assert_rows, frame, physical_plan
 
 TEXT = "# One\nAa bb. Cc dd.\nEe ff.\n# Two\nGg hh.\nIi jj.\n"
 MIDDLE = LONG_TEXT.index("\n", len(LONG_TEXT) // 2) + 1
@@ -65,6 +65,14 @@ def test_an_insertion_changes_only_its_own_branch(spark):
     assert set(old.sections.ends) <= set(old.paragraphs.ends) <= set(old.sentences.ends)
 
 
+def test_two_versions_of_a_corpus_are_compared_by_their_trees(spark):
+    old = [(1, "Aa."), (1, "Aa."), (2, "Aa. Bb."), (3, None), (None, "Aa.")]
+    new = [(1, "Aa."), (2, "Aa. Cc."), (2, "Aa. Cc."), (4, ""), (None, "Bb.")]
+    trees = (merkle.with_fingerprints(frame(spark, rows, "doc_id long, text string")) for rows in (old, new))
+    expected = [(2, "edited", 4 / 7), (3, "removed", None), (4, "added", None), (None, "edited", 0.0)]
+    assert_rows(merkle.changed_documents(*trees).drop("edits"), expected)
+
+
 def test_unrelated_texts_are_unlike(spark):
     assert differences(spark, [(prose(1, 300), prose(2, 300))])[0].likeness < 0.05
 
