@@ -24,6 +24,9 @@ from hiremart.operators.ranking import top_per_group
 from hiremart.operators.unions import union_all
 from hiremart.scratch import materialize
 
+# A node meets many groups in a round, so the nearest few of each are enough to fill its list.
+OFFERS_PER_GROUP = 2
+
 # Floors that every cosine beats, and that none does.
 _OPEN, _CLOSED = -2.0, 2.0
 _CANDIDATE_TYPE = "node long, neighbour long, cosine double"
@@ -60,13 +63,13 @@ class NeighbourGraph:
         The first round joins around every node. Later ones join only around nodes with a fresh entry within twice
         the threshold's angle, since only such an entry can close a path of two links.
         """
-        self._offer(self._bucket_mates(seed))
+        self._seed(seed)
         is_active = F.col("fresh") & ~F.col("crowded")
         for _ in range(self._settings.max_rounds):
-            changed = self.entries.where(is_active)
-            if changed.isEmpty():
+            ends = self.entries.where(is_active).select(F.explode(F.array("node", "neighbour")).alias("group"))
+            if (centres := materialize(ends.distinct(), self._folder)).isEmpty():
                 return
-            self._offer(self._neighbourhoods(changed.select(F.explode(F.array("node", "neighbour")).alias("group"))))
+            self._offer(self._neighbourhoods(centres), OFFERS_PER_GROUP)
             is_active = F.col("fresh") & ~F.col("crowded") & (F.col("cosine") >= 2 * self._settings.threshold**2 - 1)
 
     def links(self) -> DataFrame:
@@ -77,18 +80,23 @@ class NeighbourGraph:
         """Pairs that connect all that any link ever seen connects, even if no list had room for that link."""
         return union_all(self._paths)
 
-    def _offer(self, groups: DataFrame) -> None:
-        """Compare the `node`s within each `group`, and merge what they find into their lists."""
+    def _offer(self, groups: DataFrame, offers: int) -> None:
+        """Compare the `node`s within each `group`. Each is offered its links and its `offers` nearest there."""
         gathered = groups.groupBy("group").agg(members("node", "floor").alias("members"))
-        found = materialize(_compare_members(gathered.select("members"), self._settings), self._folder)
+        found = materialize(_compare_members(gathered.select("members"), self._settings, offers), self._folder)
         self._paths.append(found.where(F.isnan("cosine")).select("node", "neighbour"))
         offered = found.where(~F.isnan("cosine")).withColumn("fresh", F.lit(True))
-        if self.entries is not None:
-            offered = offered.union(self.entries.select("node", "neighbour", "cosine", F.lit(False)))
-        self.entries = materialize(_best_entries(offered, self._settings), self._folder)
-
-    def _bucket_mates(self, seed: int) -> DataFrame:
-        """Groups of nodes on the same sides of random hyperplanes. Oversized buckets are salted."""
+        if self.entries is None:
+            self.entries = materialize(_best_entries(offered, self._settings), self._folder)
+            return
+        held = self.entries.withColumn("fresh", F.lit(False))
+        takers = materialize(offered.select("node").distinct(), self._folder)
+        competing = offered.union(held.join(takers, "node", "left_semi").select(*offered.columns))
+        lists = _best_entries(competing, self._settings).unionByName(held.join(takers, "node", "left_anti"))
+        self.entries = materialize(lists, self._folder)
+
+    def _seed(self, seed: int) -> None:
+        """Compare the nodes on the same sides of random hyperplanes. Oversized buckets are salted."""
         size = self._settings.bucket_size
         planes = math.ceil(math.log2(max(self._nodes.count() / size, 1)))
         together = (1 - math.acos(self._settings.threshold) / math.pi) ** planes
@@ -108,21 +116,24 @@ class NeighbourGraph:
         sizes = placed.groupBy("bucket").count()
         oversized = materialize(sizes.where(F.col("count") > 2 * size), self._folder)
         salt = F.pmod(F.xxhash64("node", "bucket", F.lit(seed)), F.ceil(F.col("count") / size))
-        salted = placed.join(oversized, "bucket", "left")
-        return salted.select(F.struct("bucket", salt).alias("group"), "node", "vector", F.lit(_OPEN).alias("floor"))
+        groups = placed.join(oversized, "bucket", "left").withColumn("group", F.struct("bucket", salt))
+        offers = max(OFFERS_PER_GROUP, math.ceil(self._settings.neighbours / tables))
+        self._offer(groups.withColumn("floor", F.lit(_OPEN)), offers)
 
     def _neighbourhoods(self, centres: DataFrame) -> DataFrame:
-        """Around each centre: itself, and the nearest of the nodes that it lists or that list it."""
-        lists = self.entries.where(~F.col("crowded"))
-        ends = F.explode(F.array(F.array("node", "neighbour"), F.array("neighbour", "node"))).alias("ends")
-        around = lists.select(ends, "cosine").select(F.col("ends")[0], F.col("ends")[1], "cosine")
-        around = around.union(centres.select("group", "group", F.lit(_CLOSED))).toDF("group", "node", "cosine")
+        """Around each centre: itself, and the nearest of the nodes that it lists or that list it.
+
+        The steps are stored, so that Spark knows when they are small, and a late round then shuffles no vectors but
+        those of its few groups.
+        """
+        lists = self.entries.where(~F.col("crowded")).select("node", "neighbour", "cosine")
+        both_ways = lists.union(lists.select("neighbour", "node", "cosine")).toDF("group", "node", "cosine")
+        around = both_ways.join(centres, "group").union(centres.select("group", "group", F.lit(_CLOSED)))
         distinct = around.groupBy("group", "node").agg(F.max("cosine").alias("cosine"))
         nearest = top_per_group(distinct, ["group"], [F.desc("cosine"), "node"], 2 * self._settings.max_neighbours + 1)
-        is_centre = F.max("cosine").over(Window.partitionBy("group")) == _CLOSED
-        wanted = nearest.withColumn("wanted", is_centre).where("wanted").select("group", "node")
+        wanted = materialize(nearest.select("group", "node"), self._folder)
         floors = self.entries.where(F.col("position") == 1).select("node", "floor")
-        return wanted.join(materialize(self._nodes.join(floors, "node"), self._folder), "node")
+        return materialize(wanted.join(floors, "node"), self._folder).join(self._nodes, "node")
 
 
 def _best_entries(offered: DataFrame, settings: DescentSettings) -> DataFrame:
@@ -141,7 +152,7 @@ def _best_entries(offered: DataFrame, settings: DescentSettings) -> DataFrame:
     return flagged.where(F.col("position") <= F.col("length")).drop("links", "length")
 
 
-def _compare_members(groups: DataFrame, settings: DescentSettings) -> DataFrame:
+def _compare_members(groups: DataFrame, settings: DescentSettings, offers: int) -> DataFrame:
     """For each member, the few others that may enter its list: never all pairs of the group.
 
     Rows whose cosine is NaN aren't entries. They connect each member to the first that it reaches by links.
@@ -153,7 +164,7 @@ def _compare_members(groups: DataFrame, settings: DescentSettings) -> DataFrame:
         linked = cosines >= settings.threshold
         nearest = np.argsort(-cosines, axis=1)[:, : settings.max_neighbours]
         best = np.take_along_axis(cosines, nearest, axis=1)
-        is_useful = (best >= settings.threshold) | (np.arange(best.shape[1]) < settings.neighbours)
+        is_useful = (best >= settings.threshold) | (np.arange(best.shape[1]) < offers)
         rows, ranks = np.nonzero(is_useful & (best > floors[:, None]))
         yield nodes[rows], nodes[nearest[rows, ranks]], best[rows, ranks]
         if linked.any():

@@ -1,6 +1,7 @@
 """Near-duplicate embeddings: the links of an audited neighbour graph, and the groups that they form."""
 
 import logging
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from hiremart.functions.arithmetic import or_zero
+from hiremart.functions.columns import array_literal
 from hiremart.llm.crowds import BLOCK_SIZE, crowd_link_counts
 from hiremart.llm.descent import DescentSettings, NeighbourGraph
 from hiremart.llm.grouping import linked_groups
@@ -43,19 +45,19 @@ def embedding_groups(
     spark = rows.sparkSession
     vectors = materialize(_keyed_vectors(rows, vector, key))
     with temporary_folder(spark, "embeddings") as folder:
-        distinct = vectors.dropna().groupBy("vector").agg(F.min("key").alias("node"), F.count("*").alias("copies"))
-        nodes = materialize(distinct, folder)
+        equal = vectors.dropna().groupBy("digest", "vector")
+        nodes = materialize(equal.agg(F.min("key").alias("node"), F.count("*").alias("copies")), folder)
         graph = NeighbourGraph(nodes, settings, folder)
         for attempt in range(max(max_attempts, 1)):
             graph.improve(seed=attempt)
             linked = materialize(_linked_nodes(nodes, graph, settings.threshold, folder))
-            recall = audit_recall(linked, settings.threshold, audit_size, seed=attempt)
+            recall = audit_recall(nodes, linked, settings.threshold, audit_size, seed=attempt)
             if recall >= min_recall:
                 break
         else:
             log.warning("The audit shows a recall of %.3f, below the wanted %.3f", recall, min_recall)
     component = F.coalesce("root", "key")
-    return vectors.join(linked, "vector", "left").select(
+    return vectors.join(linked, "digest", "left").select(
         F.col("key").alias(key),
         or_zero(F.col("links") + F.col("copies") - 1).alias("n_links"),
         component.alias("component_id"),
@@ -64,14 +66,15 @@ def embedding_groups(
     )
 
 
-def audit_recall(linked: DataFrame, threshold: float, size: int, seed: int) -> float:
+def audit_recall(nodes: DataFrame, found: DataFrame, threshold: float, size: int, seed: int) -> float:
     """The mean share of their true links that `size` nodes, drawn by hash, have found; 1 if they have none.
 
-    `linked` has the columns `node`, `vector`, `copies` and `links`. The drawn nodes meet all rows, block by block.
+    `nodes` has the columns `node`, `vector` and `copies`, and `found` has `node` and `links`. The drawn nodes meet
+    all rows, block by block.
     """
-    drawn = linked.orderBy(F.xxhash64("node", F.lit(seed)), "node").limit(size).toArrow()
+    drawn = nodes.orderBy(F.xxhash64("node", F.lit(seed)), "node").limit(size).toArrow()
     probes = {units.shape[1]: (places, units) for places, units in by_dimension(drawn["vector"].combine_chunks())}
-    shared = linked.sparkSession.sparkContext.broadcast(probes)
+    shared = nodes.sparkSession.sparkContext.broadcast(probes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size, dtype=np.int64)
@@ -83,42 +86,46 @@ def audit_recall(linked: DataFrame, threshold: float, size: int, seed: int) -> f
                     totals[places] += (probe_units @ units.T >= threshold) @ block["copies"].to_numpy()[rows]
         yield pa.record_batch({"probe": np.flatnonzero(totals), "links": totals[totals > 0]})
 
-    partial = linked.select("vector", "copies").mapInArrow(count, "probe long, links long")
+    partial = nodes.select("vector", "copies").mapInArrow(count, "probe long, links long")
     true = -drawn["copies"].to_numpy()
     for probe, links in partial.groupBy("probe").sum("links").collect():
         true[probe] += links
-    shares = drawn["links"].to_numpy()[true > 0] / true[true > 0]
-    return float(np.minimum(shares, 1).mean()) if len(shares) else 1.0
+    wanted = {node: links for node, links in zip(drawn["node"].to_pylist(), true.tolist()) if links > 0}
+    audited = found.where(F.array_contains(array_literal(list(wanted), "long"), F.col("node")))
+    shares = [min(links / wanted[node], 1.0) for node, links in audited.select("node", "links").collect()]
+    return math.fsum(shares) / len(shares) if shares else 1.0
 
 
 def _keyed_vectors(rows: DataFrame, vector: str, key: str) -> DataFrame:
-    """One row per `key`, with its `vector`, or null if it has none that can link. Floats stay half the size."""
+    """One row per `key`, with its `vector` and that vector's 128-bit `digest`; null if it has none that can link."""
     is_float = rows.select(vector).schema[0].dataType.elementType == FloatType()
     values = F.col(vector) if is_float else F.col(vector).cast("array<double>")
     usable = F.when(F.col(key).isNotNull() & has_direction(values), values)
     keyed = rows.select(F.col(key).cast("long").alias("key"), usable.alias("vector"))
-    return keyed.groupBy("key").agg(F.min("vector").alias("vector"))
+    digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")))
+    least = keyed.groupBy("key").agg(F.min("vector").alias("vector"))
+    return least.withColumn("digest", F.when(F.col("vector").isNotNull(), digest))
 
 
 def _linked_nodes(nodes: DataFrame, graph: NeighbourGraph, threshold: float, folder: str) -> DataFrame:
-    """The nodes with their `root`, and `links`: the copies of all other nodes that they link."""
+    """The nodes without their vectors, with their `root` and `links`: the copies of all other nodes that they link."""
     roots = linked_groups(graph.connections().hint("rebalance", "neighbour"))
     links = graph.links()
     both_ways = links.select("node", "neighbour").union(links.select("neighbour", "node"))
     crowded = links.where(F.col("crowded") & (F.col("position") == 1)).select("node")
     beside_crowded = both_ways.join(crowded, "node", "left_semi").select(F.col("neighbour").alias("node"))
     in_crowd = crowded.union(beside_crowded).distinct().withColumn("in_crowd", F.lit(True))
-    placed = nodes.join(roots, "node", "left").join(in_crowd, "node", "left").fillna({"in_crowd": False})
-    placed = materialize(placed.withColumn("root", F.coalesce("root", "node")), folder)
+    placed = nodes.drop("vector").join(roots, "node", "left").join(in_crowd, "node", "left")
+    placed = materialize(placed.withColumn("root", F.coalesce("root", "node")).fillna({"in_crowd": False}), folder)
 
     partners = placed.select(F.col("node").alias("neighbour"), "copies", "in_crowd")
     listed = both_ways.distinct().join(partners, "neighbour")
     outside = F.when(~F.col("in_crowd"), F.col("copies")).alias("counted")
     counts = [listed.select("node", F.col("copies").alias("listed"), outside)]
-    crowds = placed.where("in_crowd").select(F.col("root").alias("crowd"), "node", "copies", "vector")
+    crowds = placed.where("in_crowd").select(F.col("root").alias("crowd"), "node")
     if not crowds.isEmpty():
-        counts.append(crowd_link_counts(crowds, threshold, folder).toDF("node", "counted"))
+        counts.append(crowd_link_counts(crowds.join(nodes, "node"), threshold, folder).toDF("node", "counted"))
     totals = union_all(counts).groupBy("node").agg(F.sum("listed").alias("listed"), F.sum("counted").alias("counted"))
     # A member of a crowd takes its exact count there, and from the lists only the links that lead outside.
     total = F.when(F.col("in_crowd"), F.col("counted")).otherwise(F.col("listed"))
-    return placed.join(totals, "node", "left").select(*nodes.columns, "root", or_zero(total).alias("links"))
+    return placed.join(totals, "node", "left").select("node", "digest", "copies", "root", or_zero(total).alias("links"))

@@ -48,15 +48,16 @@ def test_descent_finds_what_poor_seeds_miss_and_lengthens_saturated_lists(spark,
     draw = np.random.default_rng(1)
     matrix = np.vstack([cluster(draw, 15, noise=0.1) for _ in range(20)])
 
-    def recall(rounds):
-        settings = DescentSettings(neighbours=2, max_rounds=rounds, bucket_size=2, seed_recall=0.7)
-        graph = NeighbourGraph(nodes_of(spark, matrix), settings, str(tmp_path))
-        graph.improve(seed=0)
+    def recall(graph, seed):
+        graph.improve(seed)
         found = as_tuples(graph.links().select("node", "neighbour"))
         assert all_links(matrix)[tuple(zip(*found))].all()
         return len(found) / all_links(matrix).sum()
 
-    assert recall(0) < 0.6 and recall(3) > 0.95
+    poor = [DescentSettings(neighbours=2, max_rounds=rounds, bucket_size=2, seed_recall=0.7) for rounds in (0, 3)]
+    seeded, refined = (NeighbourGraph(nodes_of(spark, matrix), settings, str(tmp_path)) for settings in poor)
+    assert recall(seeded, seed=0) < min(0.6, recall(seeded, seed=1))
+    assert recall(refined, seed=0) > 0.95
 
 
 def test_crowds_are_counted_exactly_over_several_blocks(spark, tmp_path):
@@ -75,7 +76,7 @@ def test_the_audit_measures_the_share_of_links_found(spark):
     matrix = np.array([[1, 0], [1, 0.1], [1, 0.2], [0, 1]])
     found = F.when(F.col("node") < 2, 1).otherwise(0)
     linked = nodes_of(spark, matrix).withColumns({"copies": F.lit(1), "links": found})
-    assert audit_recall(linked, 0.95, size=10, seed=0) == pytest.approx(1 / 3)
+    assert audit_recall(linked, linked, 0.95, size=10, seed=0) == pytest.approx(1 / 3)
 
 
 def test_odd_vectors(spark):
