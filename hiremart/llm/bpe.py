@@ -76,7 +76,9 @@ class _PieceIds(dict):
         ids = struct.pack(f"<{len(tokens)}i", *map(self._ranks.__getitem__, tokens))
         if len(piece) <= LONGEST_REMEMBERED_PIECE:
             if len(self) >= REMEMBERED_PIECES:
-                self.clear()
+                # Frequent pieces come early, so it is the latest that make room.
+                for _ in range(REMEMBERED_PIECES // 8):
+                    self.popitem()
             self[piece] = ids
         return ids
 
@@ -122,9 +124,8 @@ class Tokenizer:
         if min(leaf_chars, leaf_bytes, leaf_ids) < 1:
             raise ValueError("Leaf sizes must be positive.")
         self._leaf_chars, self._leaf_ids = leaf_chars, leaf_ids
-        self._tokens = np.full(max(ranks.values()) + 1, None, dtype=object)
-        for token, rank in ranks.items():
-            self._tokens[rank] = token
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = np.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], dtype=object)
         self._known = np.not_equal(self._tokens, None)
         self._piece_ids = _PieceIds(ranks, leaf_bytes)
 
@@ -145,7 +146,7 @@ class Tokenizer:
         return reduce_halves(ids, self._leaf_ids, lambda few: b"".join(self._tokens[few].tolist()), concat)
 
     def _split(self, text: str) -> _Encoded:
-        pieces = SPLIT_PATTERN.findall(text)
+        pieces = SPLIT_PATTERN.findall(text, concurrent=False)
         return _Encoded(pieces, list(map(self._piece_ids.__getitem__, pieces)))
 
     def _join_pieces(self, left: _Encoded, right: _Encoded) -> _Encoded:
