@@ -20,7 +20,7 @@ from hiremart.functions.columns import ColumnOrName, as_column
 from hiremart.llm.gray_index import GrayIndex
 from hiremart.llm.grouping import linked_groups, merge_groups
 from hiremart.llm.tasks import batched, unused_name
-from hiremart.operators.ranking import deduplicate
+from hiremart.operators.ranking import top_per_group
 from hiremart.scratch import materialize, temporary_folder
 
 HASH_SEED = 42
@@ -82,12 +82,17 @@ def drop_near_copies(
 
     Of repeated rows one stays, and unrelated texts that share a key all stay.
     """
-    identity = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
-    prints = docs.select(identity.alias("key"), simhash(text, settings.shingle_words).alias("bits"))
-    holder = unused_name()
-    leaders = _least_keys(prints, settings).where("leads").select(F.col("least").alias(holder))
-    # Repeated rows shrink before the one shuffle of the texts, which the join then reuses.
-    return deduplicate(docs.withColumn(holder, identity), [holder], [holder]).join(leaders, holder).drop(holder)
+
+    def flat(identity: Column) -> Column:
+        return F.concat_ws(":", identity["text"], identity["key"])
+
+    own = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    prints = docs.select(own.alias("key"), simhash(text, settings.shingle_words).alias("bits"))
+    holder, position = unused_name(), unused_name()
+    leaders = _least_keys(prints, settings).where("leads").select(flat(F.col("least")).alias(holder))
+    # Repeated rows shrink before the one shuffle of the texts, which the join reuses as long as the key is flat.
+    single = top_per_group(docs.withColumn(holder, flat(own)), [holder], [holder], 1, position)
+    return single.join(leaders, holder).drop(holder, position)
 
 
 def fingerprint_links(fingerprints: DataFrame, settings: SimHashSettings, folder: str) -> DataFrame:

@@ -12,8 +12,9 @@ import xxhash
 from hiremart.llm import gray_index, simhash
 from hiremart.llm.gray_index import GrayIndex, gray_rank
 from hiremart.llm.grouping import linked_groups
+from hiremart.session import default_settings
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, least_reachable, odd_documents, prose
-from tests.support import as_tuples, assert_rows, frame, lose_executors
+from tests.support import as_tuples, assert_rows, frame, lose_executors, physical_plan
 
 
 def plain_fingerprint(text):
@@ -97,6 +98,8 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     docs = odd_documents(spark)
     namesake = docs.where("doc_id = 2").replace("", prose(8), "text")
     kept = simhash.drop_near_copies(docs.union(docs).union(namesake))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert physical_plan(kept).count("Exchange") == 2, "one shuffle of the texts, and one of the leaders"
     assert kept.columns == docs.columns
     expected = [ODD_ROWS[at][:2] for at in (0, 3, 6, 7, 8)] + [(2, prose(8))]
     assert_rows(kept.select("doc_id", "text", "bits"), [(*row, "theirs") for row in expected])
