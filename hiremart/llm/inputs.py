@@ -8,7 +8,7 @@ from hiremart.session import set_missing
 from hiremart.sources.inputs import read_input
 
 # A Python worker holds several times the size of its batch, and Spark's default of 64 MB is meant for narrow rows.
-CORPUS_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 1024 * 1024)}
+CORPUS_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
