@@ -4,6 +4,10 @@ Each node keeps a short list of its nearest known nodes. The lists start from bu
 rounds, the neighbours and reverse neighbours of each node are compared with one another, and better ones replace
 worse. A list that is saturated with links, which are entries at or above the threshold, doubles in length.
 
+What travels to these groups is a sketch, a quarter of a vector of floats, whose error has a known bound. Whole
+vectors are fetched only for members with a pair so near the threshold that the bound can't decide it. So the
+sketches neither add a link nor hide one.
+
 `nodes` are rows of `node` and `vector`. A graph has a row per entry: `node`, `neighbour`, `cosine`, whether the entry
 is `fresh` from the last round, the `floor` that a newcomer to the list must beat, and whether the node is `crowded`:
 saturated even at the greatest length.
@@ -11,15 +15,17 @@ saturated even at the greatest length.
 
 import math
 from collections.abc import Iterator
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from hiremart.llm.grouping import merge_groups
-from hiremart.llm.vectors import by_dimension, members, read_members
+from hiremart.llm.vectors import by_dimension, members, read_members, sketch, sketch_error
 from hiremart.operators.ranking import top_per_group
 from hiremart.operators.unions import union_all
 from hiremart.scratch import materialize
@@ -29,7 +35,8 @@ OFFERS_PER_GROUP = 2
 
 # Floors that every cosine beats, and that none does.
 _OPEN, _CLOSED = -2.0, 2.0
-_CANDIDATE_TYPE = "node long, neighbour long, cosine double"
+
+_ENTRY, _PATH, _DOUBT = range(3)
 
 
 class DescentSettings(NamedTuple):
@@ -53,7 +60,8 @@ class NeighbourGraph:
     def __init__(self, nodes: DataFrame, settings: DescentSettings, folder: str):
         if not 0 < settings.threshold < 1 or not 0 < settings.neighbours <= settings.max_neighbours:
             raise ValueError("The threshold must lie between 0 and 1, and neighbours between 1 and max_neighbours.")
-        self._nodes, self._settings, self._folder = nodes.select("node", "vector"), settings, folder
+        self._vectors, self._settings, self._folder = nodes.select("node", "vector"), settings, folder
+        self._sketches = materialize(nodes.select("node", sketch("vector").alias("vector")), folder)
         self._paths: list[DataFrame] = []
         self.entries: DataFrame | None = None
 
@@ -82,10 +90,9 @@ class NeighbourGraph:
 
     def _offer(self, groups: DataFrame, offers: int) -> None:
         """Compare the `node`s within each `group`. Each is offered its links and its `offers` nearest there."""
-        gathered = groups.groupBy("group").agg(members("node", "floor").alias("members"))
-        found = materialize(_compare_members(gathered.select("members"), self._settings, offers), self._folder)
-        self._paths.append(found.where(F.isnan("cosine")).select("node", "neighbour"))
-        offered = found.where(~F.isnan("cosine")).withColumn("fresh", F.lit(True))
+        found = self._settle_doubts(self._compare(groups, offers, sketched=True))
+        self._paths.append(found.where(F.col("kind") == _PATH).select("node", "neighbour"))
+        offered = found.where(F.col("kind") == _ENTRY).drop("kind").withColumn("fresh", F.lit(True))
         if self.entries is None:
             self.entries = materialize(_best_entries(offered, self._settings), self._folder)
             return
@@ -95,10 +102,23 @@ class NeighbourGraph:
         lists = _best_entries(competing, self._settings).unionByName(held.join(takers, "node", "left_anti"))
         self.entries = materialize(lists, self._folder)
 
+    def _compare(self, groups: DataFrame, offers: int, sketched: bool) -> DataFrame:
+        gathered = groups.groupBy("group").agg(members("node", "floor").alias("members")).select("members")
+        return materialize(_compare_members(gathered, self._settings, offers, sketched), self._folder)
+
+    def _settle_doubts(self, found: DataFrame) -> DataFrame:
+        """Add the links that the whole vectors show among each group's members in doubt."""
+        in_doubt = found.where(F.col("kind") == _DOUBT).select("node", F.col("neighbour").alias("group"))
+        if in_doubt.isEmpty():
+            return found
+        whole = materialize(in_doubt.distinct(), self._folder).join(self._vectors, "node")
+        groups = whole.withColumns({"group": F.struct("group", F.size("vector")), "floor": F.lit(_OPEN)})
+        return found.union(self._compare(groups, offers=0, sketched=False))
+
     def _seed(self, seed: int) -> None:
         """Compare the nodes on the same sides of random hyperplanes. Oversized buckets are salted."""
         size = self._settings.bucket_size
-        planes = math.ceil(math.log2(max(self._nodes.count() / size, 1)))
+        planes = math.ceil(math.log2(max(self._sketches.count() / size, 1)))
         together = (1 - math.acos(self._settings.threshold) / math.pi) ** planes
         tables = math.ceil(math.log(1 - self._settings.seed_recall) / math.log(1 - together)) if planes else 1
 
@@ -110,9 +130,9 @@ class NeighbourGraph:
                 codes[places] = (units @ normals > 0).reshape(len(units), tables, planes) @ (1 << np.arange(planes))
             return pa.array(list(codes), pa.list_(pa.int64()))
 
-        coded = materialize(self._nodes.withColumn("codes", sides("vector")), self._folder)
+        coded = materialize(self._sketches.withColumn("codes", sides("vector")), self._folder)
         placed = coded.select("node", "vector", F.posexplode("codes").alias("table", "code"))
-        placed = placed.select("node", "vector", F.struct("table", "code", F.size("vector")).alias("bucket"))
+        placed = placed.select("node", "vector", F.struct("table", "code", F.length("vector")).alias("bucket"))
         sizes = placed.groupBy("bucket").count()
         oversized = materialize(sizes.where(F.col("count") > 2 * size), self._folder)
         salt = F.pmod(F.xxhash64("node", "bucket", F.lit(seed)), F.ceil(F.col("count") / size))
@@ -133,7 +153,7 @@ class NeighbourGraph:
         nearest = top_per_group(distinct, ["group"], [F.desc("cosine"), "node"], 2 * self._settings.max_neighbours + 1)
         wanted = materialize(nearest.select("group", "node"), self._folder)
         floors = self.entries.where(F.col("position") == 1).select("node", "floor")
-        return materialize(wanted.join(floors, "node"), self._folder).join(self._nodes, "node")
+        return materialize(wanted.join(floors, "node"), self._folder).join(self._sketches, "node")
 
 
 def _best_entries(offered: DataFrame, settings: DescentSettings) -> DataFrame:
@@ -152,28 +172,43 @@ def _best_entries(offered: DataFrame, settings: DescentSettings) -> DataFrame:
     return flagged.where(F.col("position") <= F.col("length")).drop("links", "length")
 
 
-def _compare_members(groups: DataFrame, settings: DescentSettings, offers: int) -> DataFrame:
-    """For each member, the few others that may enter its list: never all pairs of the group.
+def _doubtful_range(threshold: float, sketches: np.ndarray) -> tuple[float, float]:
+    """The cosine of two of these sketches from which their vectors may be linked, and that from which they are."""
+    angle, slack = math.acos(threshold), 2 * sketch_error(sketches)
+    return math.cos(min(angle + slack, math.pi)), math.cos(angle - slack) if slack < angle else _CLOSED
+
+
+def _compare_members(groups: DataFrame, settings: DescentSettings, offers: int, sketched: bool) -> DataFrame:
+    """A few findings for each member, never all pairs of the group. By `kind`, the `neighbour` is:
 
-    Rows whose cosine is NaN aren't entries. They connect each member to the first that it reaches by links.
+    - `_ENTRY`: another member that may enter its list. The `cosine` reaches the threshold only for a proven link.
+    - `_PATH`: the first member that it reaches by proven links.
+    - `_DOUBT`: a name for all the members with a pair that their sketches can't decide.
     """
+    threshold = settings.threshold
 
-    def candidates(nodes: np.ndarray, floors: np.ndarray, units: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def findings(nodes: np.ndarray, floors: np.ndarray, units: np.ndarray) -> Iterator[tuple]:
         cosines = units @ units.T
         np.fill_diagonal(cosines, _OPEN)
-        linked = cosines >= settings.threshold
+        possible, proven = _doubtful_range(threshold, units) if sketched else (threshold, threshold)
+        linked = cosines >= proven
+        if (undecided := (cosines >= possible) & ~linked).any():
+            cosines[undecided] = np.minimum(cosines[undecided], math.nextafter(threshold, 0))
+            in_doubt = nodes[undecided.any(axis=1)]
+            yield _DOUBT, in_doubt, xxh64_intdigest(in_doubt.tobytes()) >> 1, _OPEN
         nearest = np.argsort(-cosines, axis=1)[:, : settings.max_neighbours]
         best = np.take_along_axis(cosines, nearest, axis=1)
-        is_useful = (best >= settings.threshold) | (np.arange(best.shape[1]) < offers)
+        is_useful = (best >= threshold) | (np.arange(best.shape[1]) < offers)
         rows, ranks = np.nonzero(is_useful & (best > floors[:, None]))
-        yield nodes[rows], nodes[nearest[rows, ranks]], best[rows, ranks]
+        yield _ENTRY, nodes[rows], nodes[nearest[rows, ranks]], best[rows, ranks]
         if linked.any():
             roots = nodes[merge_groups(np.arange(len(nodes)), *np.nonzero(linked))]
-            yield nodes[roots != nodes], roots[roots != nodes], np.full(np.count_nonzero(roots != nodes), np.nan)
+            yield _PATH, nodes[roots != nodes], roots[roots != nodes], _OPEN
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if found := [rows for group in read_members(batch["members"]) for rows in candidates(*group)]:
-                yield pa.record_batch(dict(zip(("node", "neighbour", "cosine"), map(np.concatenate, zip(*found)))))
+            found = [rows for group in read_members(batch["members"]) for rows in findings(*group)]
+            if columns := list(map(np.concatenate, zip(*starmap(np.broadcast_arrays, found)))):
+                yield pa.record_batch(columns, names=["kind", "node", "neighbour", "cosine"])
 
-    return groups.mapInArrow(compare, _CANDIDATE_TYPE)
+    return groups.mapInArrow(compare, "kind long, node long, neighbour long, cosine double")

@@ -1,5 +1,6 @@
-"""Embedding vectors in Spark rows and in Arrow batches."""
+"""Embedding vectors in Spark rows and in Arrow batches. Whatever reads vectors from Arrow takes sketches too."""
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -8,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SKETCH_LEVELS = 127
+
 
 def has_direction(vector: Column) -> Column:
     """Whether the vector has a cosine with others: all its components are finite, and not all are zero."""
@@ -15,6 +18,25 @@ def has_direction(vector: Column) -> Column:
     return (is_finite & F.exists(vector, lambda value: value != 0)).eqNullSafe(True)
 
 
+def sketch(vector: str) -> Column:
+    """A vector's direction in one signed byte per component, scaled so that the largest is `SKETCH_LEVELS`."""
+
+    @F.arrow_udf("binary")
+    def rounded(vectors: pa.Array) -> pa.Array:
+        sketches = np.empty(len(vectors), dtype=object)
+        for places, units in by_dimension(vectors):
+            levels = np.rint(SKETCH_LEVELS * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+            sketches[places] = np.array([row.tobytes() for row in levels], dtype=object)
+        return pa.array(sketches, pa.binary())
+
+    return rounded(vector)
+
+
+def sketch_error(units: np.ndarray) -> float:
+    """A bound on the angle between each of these sketches and its vector. No component is off by over half a level."""
+    return math.asin(min(math.sqrt(units.shape[1]) / 2 * np.abs(units).max() / SKETCH_LEVELS, 1.0))
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows in double precision and scaled to length 1, however large or small their components."""
     scaled = matrix.astype(np.float64) / np.abs(matrix).max(axis=1, keepdims=True)
@@ -23,6 +45,7 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def by_dimension(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each dimension among the vectors: the places of those vectors, and their unit rows."""
+    vectors = _as_lists(vectors)
     dimensions = vectors.value_lengths().to_numpy()
     for dimension in np.unique(dimensions):
         places = np.flatnonzero(dimensions == dimension)
@@ -37,8 +60,18 @@ def members(*columns: str) -> Column:
 def read_members(groups: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """For each array of `members`, whose vectors must have one dimension: its columns, and its unit rows."""
     *columns, vectors = groups.flatten().flatten()
+    vectors = _as_lists(vectors)
     columns, values = [column.to_numpy() for column in columns], vectors.flatten().to_numpy()
     starts = np.concatenate([[0], np.cumsum(vectors.value_lengths().to_numpy())])
     for low, high in pairwise([0, *np.cumsum(groups.value_lengths().to_numpy()).tolist()]):
         units = unit_rows(values[starts[low] : starts[high]].reshape(high - low, -1))
         yield *(column[low:high] for column in columns), units
+
+
+def _as_lists(vectors: pa.Array) -> pa.Array:
+    if pa.types.is_list(vectors.type):
+        return vectors
+    sketches = vectors.cast(pa.binary())
+    _, offsets, content = sketches.buffers()
+    levels = pa.array(np.frombuffer(content, np.int8))
+    return pa.Array.from_buffers(pa.list_(pa.int8()), len(sketches), [None, offsets], 0, sketches.offset, [levels])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hiremart.llm.crowds import crowd_link_counts
 from hiremart.llm.descent import DescentSettings, NeighbourGraph
 from hiremart.llm.embeddings import audit_recall, embedding_groups
+from hiremart.llm.vectors import by_dimension, sketch, sketch_error, unit_rows
 from tests.llm.corpus import least_reachable, with_clashes
 from tests.support import as_tuples, assert_rows, frame, lose_executors
 
@@ -44,6 +45,32 @@ def test_groups_and_link_counts_equal_brute_force(spark):
     assert_rows(groups, [(at, links[at].sum(), root, root == at, 1.0) for at, root in roots.items()])
 
 
+def test_pairs_a_hair_from_the_threshold_fall_on_their_true_side(spark, tmp_path):
+    draw = np.random.default_rng(3)
+    pairs = []
+    for cosine in [0.95 + 1e-9, 0.95 - 1e-9] * 40:
+        first, across = np.linalg.qr(draw.standard_normal((24, 2)))[0].T
+        pairs += [first, cosine * first + math.sqrt(1 - cosine**2) * across]
+    matrix = np.array(pairs)
+    graph = NeighbourGraph(nodes_of(spark, matrix), DescentSettings(max_rounds=0), str(tmp_path))
+    graph.improve(seed=0)
+    assert all_links(matrix).sum() == 80
+    assert_rows(graph.links().select("node", "neighbour"), list(map(tuple, np.argwhere(all_links(matrix)).tolist())))
+    assert_rows(graph.connections(), [(first + 1, first) for first in range(0, 160, 4)])
+
+
+def test_sketches_take_a_byte_a_component_and_keep_their_error_bound(spark):
+    draw = np.random.default_rng(4)
+    vectors = [draw.standard_cauchy(dimension).tolist() for dimension in (1, 2, 24, 768)]
+    vectors += [[-3.0, 4.0, 0.0], [127.0] + [0.499] * 99]
+    rows = frame(spark, [(vector,) for vector in vectors], "vector array<double>")
+    table = rows.withColumn("sketch", sketch("vector")).toArrow()
+    for (place,), units in by_dimension(table["sketch"].combine_chunks()):
+        vector = table["vector"][place].as_py()
+        assert len(table["sketch"][place].as_py()) == len(vector)
+        assert (units @ unit_rows(np.array([vector])).T).item() >= math.cos(sketch_error(units))
+
+
 def test_descent_finds_what_poor_seeds_miss_and_lengthens_saturated_lists(spark, tmp_path):
     draw = np.random.default_rng(1)
     matrix = np.vstack([cluster(draw, 15, noise=0.1) for _ in range(20)])
