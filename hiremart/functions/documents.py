@@ -69,13 +69,13 @@ def with_member(json_object: ColumnOrName, name: str, value_json: Column) -> Col
     text, label = as_column(json_object), json.dumps(name)
     trimmed = F.btrim(text, F.lit(_SPACE))
     inside = F.btrim(F.substr(trimmed, F.lit(2), F.length(trimmed) - 2), F.lit(_SPACE))
-    members = F.when(text.contains(label), _members(text)).otherwise(F.array(inside))
+    members = F.when(text.contains(label), parts_as_written(text)).otherwise(F.array(inside))
     others = F.filter(members, lambda member: (member != "") & ~member.startswith(label))
     return F.concat(F.lit("{"), F.concat_ws(",", others, F.concat(F.lit(f"{label}:"), value_json)), F.lit("}"))
 
 
-def _members(json_object: Column) -> Column:
-    """The texts between an object's own braces and commas."""
+def parts_as_written(json_text: ColumnOrName) -> Column:
+    """The texts of a valid JSON object's members or a valid array's elements, without the space around them."""
 
     def step(seen: Column, token: Column) -> Column:
         depth = seen["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
@@ -94,7 +94,7 @@ def _members(json_object: Column) -> Column:
         start = F.struct(F.lit(0), F.lit(1), F.array()).cast("struct<depth: int, at: int, cuts: array<int>>")
         return F.aggregate(tokens, start, step, finish)
 
-    return F.transform(F.array(F.regexp_extract_all(json_object, F.lit(_TOKEN), 0)), split)[0]
+    return F.array_remove(F.transform(F.array(F.regexp_extract_all(json_text, F.lit(_TOKEN), 0)), split)[0], "")
 
 
 def opens_object(text: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.arithmetic import or_zero
 from hiremart.functions.columns import ColumnOrName
-from hiremart.functions.documents import array_at, opens_object, string_at, text_at, with_json
+from hiremart.functions.documents import array_at, opens_object, parts_as_written, string_at, text_at, with_json
 from hiremart.functions.times import parse_instant
 
 # Where a document keeps its jobs, its search and its scrape time.
@@ -32,7 +32,7 @@ def load_time(loaded_at: datetime) -> Column:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Each file's `documents`: one for a JSON object, one per element for an array.
+    """Each file's `documents`: one for a JSON object, one per element for an array, all as they are written.
 
     For any other content `documents` is null, and the text is kept as `unreadable_content`.
     """
@@ -41,7 +41,7 @@ def split_files(files: DataFrame) -> DataFrame:
         return F.struct(stamped_time(value).alias("source_ingest_timestamp"), text.alias("raw_data"))
 
     value, content = F.col("value"), F.col("content")
-    elements = F.transform(array_at(value), lambda element: raw_document(element, F.to_json(element)))
+    elements = F.zip_with(array_at(value), parts_as_written(content), raw_document)
     documents = F.when(value.isNotNull() & opens_object(content), F.array(raw_document(value, content)))
     split = with_json(files, "value", content).withColumn("documents", documents.otherwise(elements))
     unreadable = F.when(F.col("documents").isNull(), content)

@@ -46,6 +46,16 @@ def test_landing_leaves_all_but_the_own_metadata_as_written(spark, warehouse):
     assert warehouse.landing.read().first().content.startswith("{" + ",".join(kept) + ',"metadata":{"source_ingest')
 
 
+def test_the_elements_of_an_array_file_are_loaded_as_written(spark, warehouse):
+    stamped = f'{{"n": [1e400, {"7" * 43}], "metadata": {{"source_ingest_timestamp": "{FETCHED.isoformat()}"}}}}'
+    others = [r'{"b": "],\"[", "a": "\ud83d"}', "[1.50, {}]", '""', "null"]
+    files = [("many", "\n[ " + " ,\r\n".join([*others, stamped]) + "\t] "), ("none", "[ ]")]
+    ingest.load_files(warehouse, frame(spark, files, "object_key string, content string"))
+    loaded = warehouse.raw.read().select("raw_data", "source_ingest_timestamp")
+    assert_rows(loaded, [(stamped, FETCHED), *((text, None) for text in others)])
+    assert warehouse.unreadable_files.read().isEmpty()
+
+
 def test_a_document_with_a_huge_string_lands_loads_and_stages(spark, warehouse):
     body = F.format_string('{"data": [{"job_description": "%s"}, {}]}', F.expr("repeat('x', int(run_id))"))
     ingest.land_responses(warehouse, responses(spark, {"run_id": 21_000_000}).repartition(1).withColumn("body", body))
