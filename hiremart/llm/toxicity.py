@@ -1,13 +1,15 @@
 """Toxicity scores from the votes of the nearest labelled examples.
 
 Texts are TF-IDF vectors over the words that the labels show to be telling. Over all words, the nearest examples
-would be those on the same topic, since a few insults hardly turn a vector. The examples are indexed once and sent to
-the documents, which are never shuffled.
+would be those on the same topic, since a few insults hardly turn a vector. All other words count as one last term,
+so that a passing mention in a long text lies near other such mentions, and not near a short insult. The examples are
+indexed once and sent to the documents, which are never shuffled.
 """
 
 import re
 from collections import Counter
 from collections.abc import Mapping
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -42,7 +44,7 @@ class ToxicitySettings(NamedTuple):
 
 
 class Examples(NamedTuple):
-    """The indexed examples: the number of each word, its inverse document frequency, and each entry's key and label."""
+    """The term of each telling word, each term's inverse document frequency, and the index with its keys and labels."""
 
     vocabulary: dict[str, int]
     idf: np.ndarray
@@ -109,8 +111,8 @@ def score_toxicity(
         entries, cosines, _ = examples.index.best(terms, weights, neighbours)
         first = entries[:shown]
         nearest = zip(examples.keys[first].tolist(), examples.labels[first].tolist(), np.minimum(cosines, 1.0))
-        weightiest = terms[np.argsort(-weights, kind="stable")[:shown]]
-        return float(calibration(examples.vote(entries, cosines))), list(nearest), [words[at] for at in weightiest]
+        weightiest = [words[term] for term in terms[np.argsort(-weights, kind="stable")] if term < len(words)]
+        return float(calibration(examples.vote(entries, cosines))), list(nearest), weightiest[:shown]
 
     neighbour_type = "struct<example_id: long, label: int, cosine: double>"
     judged = batched(judge, f"score double, nearest array<{neighbour_type}>, telling_words array<string>")
@@ -119,8 +121,10 @@ def score_toxicity(
 
 
 def text_vector(text: str, vocabulary: Mapping[str, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A text's ascending terms, and their weights (1 + ln tf) × idf scaled to length 1."""
-    terms, uses = np.array(sorted(_term_counts(text, vocabulary).items()), dtype=np.int64).reshape(-1, 2).T
+    """A text's ascending terms, and their weights (1 + ln tf) × idf scaled to length 1; none if no word is telling."""
+    counts = _term_counts(text, vocabulary)
+    is_telling = any(term < len(vocabulary) for term in counts)
+    terms, uses = np.array(sorted(counts.items()) if is_telling else [], dtype=np.int64).reshape(-1, 2).T
     weights = (1 + np.log(uses)) * idf[terms]
     return terms, weights / np.sqrt(weights @ weights)
 
@@ -130,7 +134,7 @@ def _words(text: str) -> list[str]:
 
 
 def _term_counts(text: str, vocabulary: Mapping[str, int]) -> Counter[int]:
-    return Counter(map(vocabulary.__getitem__, filter(vocabulary.__contains__, _words(text))))
+    return Counter(map(vocabulary.get, _words(text), repeat(len(vocabulary))))
 
 
 def _label_counts(rows: DataFrame) -> tuple[int, int]:
@@ -169,7 +173,7 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: dict[str, int]) -> np.nda
     def terms(content: str) -> list[int]:
         return list(_term_counts(content, vocabulary))
 
-    frequencies = np.zeros(len(vocabulary))
+    frequencies = np.zeros(len(vocabulary) + 1)
     present = texts.select(F.explode(batched(terms, "array<int>")("text")).alias("term"))
     for term, documents in present.groupBy("term").count().collect():
         frequencies[term] = documents
@@ -182,12 +186,12 @@ def _index_examples(drawn: DataFrame, vocabulary: dict[str, int], idf: np.ndarra
 
     vectors = with_fields(drawn, batched(vector, "terms array<long>, weights array<double>")("text")).drop("text")
     # Examples with the same weightiest word share blocks, which keeps the bounds of the other blocks low.
-    weightiest = F.array_max(F.arrays_zip("weights", "terms"))
+    weightiest = F.array_max(F.filter(F.arrays_zip("weights", "terms"), lambda use: use["terms"] < len(vocabulary)))
     placed = vectors.where(F.size("terms") > 0).select("*", weightiest["terms"].alias("main"))
     table = placed.toArrow().sort_by([("main", "ascending"), ("key", "ascending")])
     terms, weights = table["terms"].combine_chunks(), table["weights"].combine_chunks()
     entries = np.repeat(np.arange(len(table)), terms.value_lengths().to_numpy())
-    index = BlockMaxIndex(entries, terms.flatten().to_numpy(), weights.flatten().to_numpy(), len(vocabulary))
+    index = BlockMaxIndex(entries, terms.flatten().to_numpy(), weights.flatten().to_numpy(), len(idf))
     return Examples(vocabulary, idf, index, table["key"].to_numpy(), table["label"].to_numpy())
 
 

@@ -60,7 +60,9 @@ def test_the_evidence_has_the_exact_cosines_with_frequencies_from_all_documents(
     words = list(model.examples.vocabulary)
     assert set(INSULTS) <= set(words)
     uses = np.array([[re.findall(r"\w+", text.lower()).count(word) for word in words] for text in TEXTS])
+    uses = np.column_stack([uses, [len(re.findall(r"\w+", text)) for text in TEXTS] - uses.sum(axis=1)])
     weights = (uses > 0) * (1 + np.log(np.maximum(uses, 1))) * (1 + np.log(401 / (1 + (uses > 0).sum(axis=0))))
+    weights *= uses[:, :-1].any(axis=1, keepdims=True)
     units = weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
     for row in toxicity.score_toxicity(documents(spark, TEXTS), model, shown=5).collect():
         cosines = units[:300] @ units[row.doc_id]
@@ -75,6 +77,15 @@ def test_insults_at_the_end_of_a_very_long_text_are_found(spark, model):
     assert row.predicted == 1
 
 
+def test_a_passing_mention_is_told_from_an_outburst_of_the_same_word(spark):
+    kinds = [(5, " blarg" * 4), (400, " blarg"), *[(40, "")] * 6]
+    texts = [prose(number, kinds[number % 8][0]) + kinds[number % 8][1] for number in range(640)]
+    labels = frame(spark, [(number, int(number % 8 == 0)) for number in range(560)], LABELS)
+    model = toxicity.fit_toxicity(documents(spark, texts), labels)
+    scored = toxicity.score_toxicity(documents(spark, texts[560:]), model)
+    assert_rows(scored.select("doc_id", "predicted"), [(number, int(number % 8 == 0)) for number in range(80)])
+
+
 def test_odd_rows_are_clean(spark, model):
     scored = toxicity.score_toxicity(odd_documents(spark), model)
     assert_rows(scored.select("doc_id", "predicted", "key"), [(row[0], 0, "theirs") for row in ODD_ROWS])
