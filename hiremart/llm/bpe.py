@@ -11,15 +11,16 @@ outside provably stay as they are. That happens on two levels:
   own bytes, because the first merge across a boundary would also happen with those two alone. So a window is wide
   enough once the pairs across its two edges hold.
 
-The ids equal those of tiktoken's `encode_ordinary` for the same ranks. Only a character so new that just one of the
-two regex engines knows it as a letter or digit may be split off differently.
+The ids equal those of tiktoken's `encode_ordinary` for the same ranks.
 """
 
 import base64
 import heapq
 import os
+import re
 import struct
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate, pairwise
 from operator import concat
 from pathlib import Path
 from typing import NamedTuple, TypeVar
@@ -36,6 +37,21 @@ from hiremart.llm.tasks import batched, share, whole_text, with_fields
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 UNSETTLED_PIECES = 2
 
+# The letters and digits that the `regex` module knows and tiktoken 0.14 doesn't. They are split like symbols.
+NEWER_CHARACTERS = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff3\U00016ff4-\U00016ff6\U000187f8-\U000187ff"
+    "\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    "\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed"
+    "\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
+# The plain first class spares most characters the long one.
+_NEWER_CHARACTER = re.compile(f"[^\0-\u0557](?<=[{NEWER_CHARACTERS}])")
+
 REMEMBERED_PIECES = 600_000
 LONGEST_REMEMBERED_PIECE = 32
 
@@ -53,6 +69,15 @@ def reduce_halves(
     return join(reduce_halves(left, leaf_size, leaf, join), reduce_halves(right, leaf_size, leaf, join))
 
 
+def split_pieces(text: str) -> list[str]:
+    """The matches of the split pattern, with `NEWER_CHARACTERS` taken as symbols."""
+    masked, replaced = _NEWER_CHARACTER.subn("?", text)
+    pieces = SPLIT_PATTERN.findall(masked, concurrent=False)
+    if not replaced:
+        return pieces
+    return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))]
+
+
 class _Encoded(NamedTuple):
     """A stretch of text: its pieces, and the packed ids of each."""
 
@@ -146,7 +171,7 @@ class Tokenizer:
         return reduce_halves(ids, self._leaf_ids, lambda few: b"".join(self._tokens[few].tolist()), concat)
 
     def _split(self, text: str) -> _Encoded:
-        pieces = SPLIT_PATTERN.findall(text, concurrent=False)
+        pieces = split_pieces(text)
         return _Encoded(pieces, list(map(self._piece_ids.__getitem__, pieces)))
 
     def _join_pieces(self, left: _Encoded, right: _Encoded) -> _Encoded:

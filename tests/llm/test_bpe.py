@@ -17,10 +17,7 @@ from tests.support import assert_rows, frame, physical_plan
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 SEAMS = ["'", "l", "ll", "s", "re", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0"]
-SEAMS += ["1", "²", "!", "é", "語", "the", "😀"]
-
-# The two regex engines may disagree about characters that are newer than one of them.
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+SEAMS += ["1", "²", "!", "é", "語", "the", "😀", "\u0558", "\U00011de0"]
 
 
 def library(ranks):
@@ -43,13 +40,21 @@ def tokenizer(ranks, request):
 
 
 @settings(deadline=None, derandomize=True, max_examples=300)
-@given(text=st.one_of(st.text(ASSIGNED), st.lists(st.sampled_from(SEAMS), max_size=40).map("".join)))
+@given(text=st.one_of(st.text(), st.lists(st.sampled_from(SEAMS), max_size=40).map("".join)))
 def test_any_tree_gives_the_library_ids_and_the_text_back(tokenizer, expected, text):
     ids = tokenizer.encode(text)
     assert ids.tolist() == expected(text)
     assert tokenizer.decode(ids) == text.encode()
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_every_code_point_is_of_the_same_kind_as_in_the_library(kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    sieve = tiktoken.Encoding("sieve", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    alike = bytes(sieve.encode_ordinary(everything)).decode()
+    assert list(map(len, bpe.split_pieces(alike))) == [len(alike)]
+
+
 @pytest.mark.parametrize("unit", ["a", " ", "ab", "0", "語", "-=", "'l", "<|endoftext|>"])
 def test_runs_whose_merges_reach_far_from_the_seam(tokenizer, expected, unit):
     text = "x" + unit * 1501
