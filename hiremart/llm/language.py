@@ -4,9 +4,6 @@ Each language has a tree of byte contexts with the counts of the bytes that foll
 longest context that has seen it; each longer context costs an escape. Escapes follow method C with full exclusion
 (Moffat, IEEE Transactions on Communications, 1990). The counts are frozen after training, and a text belongs to the
 language that codes all of it in the fewest bits.
-
-A *gram* is a byte with its context, packed into one integer of nine bits per symbol, the newest lowest. Symbols are
-never 0, so a gram's size tells its order, and dropping its highest symbol leads to its parent in the tree.
 """
 
 import logging
@@ -20,17 +17,17 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiremart.llm.tasks import share, whole_text, with_fields
+from hiremart.llm.grams import SYMBOL_BITS, find, gram_mask, gram_windows
+from hiremart.llm.stored_trees import StoredTrees
+from hiremart.llm.tasks import share, unused_name, whole_text, with_fields
 from hiremart.operators.bounded import collect_few
 from hiremart.scratch import materialize, temporary_folder
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
 MAX_LANGUAGES = 2_000
-WINDOW_BYTES = 2 * 1024 * 1024
 
-_SYMBOL_BITS = 9
-_BEFORE_TEXT = 257
+_VERDICT_TYPE = "lang_pred string, score double, code_bits double, bits_per_byte double"
 _LETTER = regex.compile(r"\p{L}")
 
 log = logging.getLogger(__name__)
@@ -49,17 +46,17 @@ class ContextTree(NamedTuple):
         """The exact number of bits for the last byte of each gram of full order."""
         bits, waiting = np.zeros(len(grams)), np.arange(len(grams))
         for order in range(self.order, -1, -1):
-            shortened = grams[waiting] & _gram_mask(order)
-            places, seen = _find(self.grams, shortened)
+            shortened = grams[waiting] & gram_mask(order)
+            places, seen = find(self.grams, shortened)
             bits[waiting[seen]] += self.gram_bits[places[seen]]
             waiting = waiting[~seen]
-            places, seen = _find(self.contexts, shortened[~seen] >> _SYMBOL_BITS)
+            places, seen = find(self.contexts, shortened[~seen] >> SYMBOL_BITS)
             bits[waiting[seen]] += self.escape_bits[places[seen]]
         bits[waiting] += 8
         return bits
 
 
-LanguageModels = dict[str, ContextTree]
+LanguageModels = dict[str, ContextTree] | StoredTrees
 
 
 def fit_languages(
@@ -67,9 +64,8 @@ def fit_languages(
 ) -> LanguageModels:
     """Count the grams of all whole texts per language, in contexts of up to `order` bytes.
 
-    Rows with a null language or without text teach nothing; repeated rows count each time. `max_grams` bounds the
-    size of all trees together, since they are broadcast: a language with more than its equal share loses its rarest
-    grams, and codes those bytes in shorter contexts.
+    Rows with a null language or without text teach nothing; repeated rows count each time. Trees with up to
+    `max_grams` grams in all are broadcast. Larger ones stay in tables, which give the same code lengths.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}.")
@@ -77,8 +73,10 @@ def fit_languages(
     with temporary_folder(labelled.sparkSession, "languages") as folder:
         counts = materialize(_gram_counts(texts.where(F.col("lang").isNotNull()), order), folder)
         names = sorted(name for (name,) in collect_few(counts.select("lang").distinct(), MAX_LANGUAGES, "languages"))
-        kept = _most_frequent(counts, max_grams // max(len(names), 1)).toArrow().sort_by("gram")
-    tables = {name: kept.filter(pc.field("lang") == name) for name in names}
+        if counts.count() > max_grams:
+            return StoredTrees(counts, names, order, max_grams)
+        collected = counts.toArrow().sort_by("gram")
+    tables = {name: collected.filter(pc.field("lang") == name) for name in names}
     return {name: _freeze(order, own["gram"].to_numpy(), own["uses"].to_numpy()) for name, own in tables.items()}
 
 
@@ -88,20 +86,21 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text: str = "tex
     Ties go to the first language by name. A text that is null or has no letter, and any text if no language was
     learned, is `und` with score 0 and null bits. Texts of any length are coded whole, a window at a time.
     """
+    if isinstance(models, StoredTrees):
+        names, holder = models.names, unused_name()
+
+        @F.arrow_udf(_VERDICT_TYPE)
+        def choose(texts: pa.Array, bits: pa.Array) -> pa.Array:
+            return _verdicts(texts, bits.flatten().to_numpy().reshape(-1, len(names)), names)
+
+        return with_fields(models.with_code_lengths(docs, text, holder), choose(whole_text(text), holder)).drop(holder)
+
     shared, names = share(docs.sparkSession, models), sorted(models)
 
-    @F.arrow_udf("lang_pred string, score double, code_bits double, bits_per_byte double")
+    @F.arrow_udf(_VERDICT_TYPE)
     def identify(texts: pa.Array) -> pa.Array:
         bits = text_code_lengths(texts, [shared.value[name] for name in names]) if names else np.zeros((len(texts), 1))
-        unknown = np.array([not (names and _LETTER.search(content.as_py())) for content in texts], dtype=bool)
-        fewest = bits.min(axis=1)
-        columns = {
-            "lang_pred": pa.array([*names, UNDETERMINED]).take(np.where(unknown, len(names), bits.argmin(axis=1))),
-            "score": np.where(unknown, 0.0, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)),
-            "code_bits": pa.array(fewest, mask=unknown),
-            "bits_per_byte": pa.array(fewest / np.maximum(pc.binary_length(texts).to_numpy(), 1), mask=unknown),
-        }
-        return pa.record_batch(columns).to_struct_array()
+        return _verdicts(texts, bits, names)
 
     return with_fields(docs, identify(whole_text(text)))
 
@@ -130,7 +129,7 @@ def keep_identified(
 def text_code_lengths(texts: pa.Array, trees: list[ContextTree]) -> np.ndarray:
     """The bits for each text (rows) under each tree (columns). All trees must have the same order."""
     bits = np.zeros((len(texts), len(trees)))
-    for grams, rows, starts in _gram_windows(texts, trees[0].order):
+    for grams, rows, starts in gram_windows(texts, trees[0].order):
         encoded = pc.dictionary_encode(pa.array(grams))
         distinct, uses = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
         ascending, lengths = np.argsort(distinct), np.empty(len(distinct))
@@ -140,35 +139,17 @@ def text_code_lengths(texts: pa.Array, trees: list[ContextTree]) -> np.ndarray:
     return bits
 
 
-def _gram_mask(order: int) -> int:
-    return (1 << _SYMBOL_BITS * (order + 1)) - 1
-
-
-def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    places = np.searchsorted(ascending, wanted)
-    found = ascending.take(places, mode="clip") == wanted if len(ascending) else np.zeros(len(wanted), dtype=bool)
-    return places, found
-
-
-def _gram_windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Walk over the bytes of all texts. Yields the gram at each byte, the rows in the window and where they start."""
-    contents = texts.cast(pa.large_binary())
-    _, offset_buffer, byte_buffer = contents.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64)[contents.offset :][: len(contents) + 1]
-    for low in range(offsets[0], offsets[-1], WINDOW_BYTES):
-        high, lead = min(low + WINDOW_BYTES, offsets[-1]), min(order, low)
-        symbols = np.ones(order + high - low, dtype=np.int16)
-        symbols[order - lead :] += np.frombuffer(byte_buffer, np.uint8)[low - lead : high]
-        bounds = np.clip(offsets, low, high) - low
-        rows = np.flatnonzero(np.diff(bounds))
-        grams = np.zeros(high - low, dtype=np.int64)
-        for back in range(order, -1, -1):
-            earlier = symbols[order - back : len(symbols) - back].copy()
-            too_early = (offsets[rows, None] - low + np.arange(back)).ravel()
-            earlier[too_early[(too_early >= 0) & (too_early < len(grams))]] = _BEFORE_TEXT
-            grams <<= _SYMBOL_BITS
-            grams |= earlier
-        yield grams, rows, bounds[rows]
+def _verdicts(texts: pa.Array, bits: np.ndarray, names: list[str]) -> pa.Array:
+    """The fields of `_VERDICT_TYPE`, from the bits of each text (rows) in each language (columns)."""
+    unknown = np.array([not (names and _LETTER.search(content.as_py())) for content in texts], dtype=bool)
+    fewest = bits.min(axis=1)
+    columns = {
+        "lang_pred": pa.array([*names, UNDETERMINED]).take(np.where(unknown, len(names), bits.argmin(axis=1))),
+        "score": np.where(unknown, 0.0, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)),
+        "code_bits": pa.array(fewest, mask=unknown),
+        "bits_per_byte": pa.array(fewest / np.maximum(pc.binary_length(texts).to_numpy(), 1), mask=unknown),
+    }
+    return pa.record_batch(columns).to_struct_array()
 
 
 def _gram_counts(texts: DataFrame, order: int) -> DataFrame:
@@ -177,7 +158,7 @@ def _gram_counts(texts: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["lang"].unique():
-                for grams, _, _ in _gram_windows(batch["text"].filter(pc.equal(batch["lang"], name)), order):
+                for grams, _, _ in gram_windows(batch["text"].filter(pc.equal(batch["lang"], name)), order):
                     distinct, uses = np.unique(grams, return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(name, len(uses)), "gram": distinct, "uses": uses})
 
@@ -185,30 +166,20 @@ def _gram_counts(texts: DataFrame, order: int) -> DataFrame:
         return rows.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
 
     longest = summed(texts.mapInArrow(count, "lang string, gram long, uses long"))
-    endings = F.array(*(F.col("gram").bitwiseAND(_gram_mask(shorter)) for shorter in range(order + 1)))
+    endings = F.array(*(F.col("gram").bitwiseAND(gram_mask(shorter)) for shorter in range(order + 1)))
     return summed(longest.withColumn("gram", F.explode(endings)))
 
 
-def _most_frequent(counts: DataFrame, per_language: int) -> DataFrame:
-    """At most `per_language` grams each. No gram is more frequent than its parent, so the trees stay connected."""
-    banded = counts.withColumn("band", F.floor(F.log2("uses") * 4))
-    from_the_top = Window.partitionBy("lang").orderBy(F.desc("band"))
-    bands = banded.groupBy("lang", "band").count().withColumn("count", F.sum("count").over(from_the_top))
-    # A count has 63 bits, so each of at most MAX_LANGUAGES languages has at most 252 bands.
-    fitting = F.broadcast(bands.where(F.col("count") <= per_language))
-    return banded.join(fitting, ["lang", "band"], "left_semi").drop("band")
-
-
 def _freeze(order: int, grams: np.ndarray, uses: np.ndarray) -> ContextTree:
     """Turn the counts of ascending grams into code lengths.
 
     After an escape, the bytes that the context knows can't come. They are among those of its parent, so excluding
     them scales all that remains there by one factor, which is folded into the cost of the escape.
     """
-    contexts, owner, kinds = np.unique(grams >> _SYMBOL_BITS, return_inverse=True, return_counts=True)
+    contexts, owner, kinds = np.unique(grams >> SYMBOL_BITS, return_inverse=True, return_counts=True)
     mass = np.bincount(owner, uses) + kinds
     chance = uses / mass[owner]
-    masks = np.array([0, *map(_gram_mask, range(order))])
+    masks = np.array([0, *map(gram_mask, range(order))])
     parents = grams & masks[np.searchsorted(masks, grams) - 1]
     excluded = np.bincount(owner, np.where(parents == 0, 1 / 256, chance[np.searchsorted(grams, parents)]))
     return ContextTree(order, grams, -np.log2(chance), contexts, -np.log2(kinds / mass / (1 - excluded)))

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hiremart.llm import language
+from hiremart.llm import grams, language
+from hiremart.llm.stored_trees import StoredTrees
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, odd_documents, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, lose_executors
 
 LABELLED = "text string, lang string"
 TRAINING = [(prose(seed, 60, name), name) for seed in range(30) for name in SYLLABLES] + [("t", "aa"), ("", "bb")]
@@ -56,13 +57,32 @@ def test_code_lengths_are_exact_in_windows_of_any_size(spark, monkeypatch, order
     counts = [plain_counts([text for text, own in TRAINING if own == name], order) for name in trees]
     expected = [[plain_bits(own, text, order) for own in counts] for text in texts]
     for window in (1, 7, 10_000):
-        monkeypatch.setattr(language, "WINDOW_BYTES", window)
+        monkeypatch.setattr(grams, "WINDOW_BYTES", window)
         assert np.allclose(language.text_code_lengths(pa.array(["cut off", *texts])[1:], [*trees.values()]), expected)
 
 
-def test_pruned_trees_are_bounded_and_still_give_probabilities(spark):
-    trees = list(language.fit_languages(frame(spark, TRAINING, LABELLED), max_grams=200).values())
-    assert all(20 < len(tree.grams) <= 100 for tree in trees)
+@pytest.mark.parametrize(("order", "max_grams"), [(0, 0), (3, 200)])
+def test_trees_too_large_to_broadcast_give_exact_code_lengths(spark, order, max_grams):
+    stored = language.fit_languages(frame(spark, TRAINING, LABELLED), order, max_grams)
+    assert isinstance(stored, StoredTrees)
+    texts = [None, "", "12", "t", prose(99, 20), prose(99, 20), prose(99, 20, "bb"), "Q\0語 tari"]
+    identified = language.identify_languages(documents(spark, texts), stored)
+    lose_executors(spark)
+    counts = {name: plain_counts([text for text, own in TRAINING if own == name], order) for name in SYLLABLES}
+    best = [min((plain_bits(own, text, order), name) for name, own in counts.items()) for text in texts[3:]]
+    assert_rows(identified.select("code_bits", "lang_pred"), [(None, "und")] * 3 + best)
+
+
+def test_stored_and_broadcast_trees_agree_on_odd_and_empty_tables(spark, models):
+    stored, docs = language.fit_languages(frame(spark, TRAINING, LABELLED), max_grams=200), odd_documents(spark)
+    joined, broadcast = (language.identify_languages(docs, trees).drop("code_bits") for trees in (stored, models))
+    assert joined.columns == broadcast.columns
+    assert_rows(joined, broadcast.collect())
+    assert language.keep_identified(documents(spark, []), stored).isEmpty()
+
+
+def test_code_lengths_are_those_of_probabilities(models):
+    trees = list(models.values())
     for start in (b"", b"tar", b"och", b"\xff\xfe"):
         bits = language.text_code_lengths(pa.array([start, *(start + bytes([byte]) for byte in range(256))]), trees)
         assert np.allclose(np.exp2(bits[0] - bits[1:]).sum(axis=0), 1)
