@@ -1,4 +1,4 @@
-"""Known licence texts: short licences in full, the standard headers of long ones, and one-line notices."""
+"""Known licences: short ones in full, long ones by digest and standard header, and one-line notices."""
 
 from collections.abc import Iterator
 from itertools import product
@@ -105,6 +105,33 @@ warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name}
 
 You should have received a copy of the {name} along with this {work}. If not, see <https://www.gnu.org/licenses/>."""
 
+# The `licenses.canonical_digest` of the published texts of long licences.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": "acc272f515e2803ae2aeda5dbbd8cb28858475738856a55531ac8eefde08068e",
+    "Artistic-1.0-Perl": "ec443afdc4066302c3b887107c853e1f9f53a7651a2deb7d7373a7902512d8d4",
+    "CC0-1.0": "08bad3df6804fac50f40d9216510a9afa9c958bed537e1a48bfa29de62219b0e",
+    "GFDL-1.2": "ea4ab74beafa7938e5c84e134ba41e32f58c16dacaab381b55361b967d8b08c8",
+    "GFDL-1.3": "d4bee15dfcf68b98a49fe7a2a673a40e940ef020bcda1d7a18611cb0e9a4c7f3",
+    "GPL-1.0": "1da8dedfb411e62e0357fb0ef8603b431b77c8ef489c7fafaa75b061a2bcf6d2",
+    "GPL-2.0": "10b4507988011fa7f6230375df6a96310f444313fe59a7a91d31417f1b7afb2f",
+    "GPL-3.0": "35f49c9341454322f49813e95bb90a010d44f75e02824149ba699ff0b509c750",
+    "LGPL-2.0": "c960005a3da852b4712b207bac4ebf13a4935611be2c744457ddc160e032659b",
+    "LGPL-2.1": "3c7bc9f1584696731c863f17e322ebf8a9ffdb1bdf45c2d6bc71c679a04164c0",
+    "LGPL-3.0": "c6faab4c4dec51c1ed0b2b54c6e20238e279fc32f60c7326868bfe1e648a01c6",
+    "MPL-1.1": "c914ac9c673b4852c5c8236e0bcfdc09f9cafa9124e3b9ece540c3842d497caf",
+    "MPL-2.0": "1fba317dfc64d9bade9bdb8b854111b37f2f8ce25e50e4915c0efc9417456ed8",
+}
+
+# The same for copies that stop after "END OF TERMS AND CONDITIONS", without the advice on how to apply the licence.
+TERMS_ONLY_DIGESTS = {
+    "Apache-2.0": "bc702e29ede8eee330a74d010d800842156f6d040131cb64e4bebf3e4e9e4e89",
+    "GPL-1.0": "3cf91dc4895680d76e8c3c3dca51eb56be1fc902a5771193004e80ae723aad9d",
+    "GPL-2.0": "57259bb8c11ca14529c2b2d98515abef19bea143d947ccf567c0372eb9055132",
+    "GPL-3.0": "f50d6619349c3c384e55454bc0c118119ad54e5a21099f48e3245dc4e5926908",
+    "LGPL-2.0": "ca5a20e4fc51f2ecf48cef1eced4489ab142bcee4cb171364dda305d0a2222e2",
+    "LGPL-2.1": "155442255319fe40c808e678eb240e94de3deff380e14869c7406d14be4bed94",
+}
+
 # Abbreviation, name and version of each GNU licence.
 GNU_LICENSES = (
     ("GPL", "GNU General Public License", "2.0"),
@@ -145,14 +172,17 @@ NOTICE_VERBS = ("licensed", "released", "distributed", "available")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalog: a `license`, by SPDX identifier, and a `text` that states it. Union it with your own."""
+    """The built-in catalog: a `license`, by SPDX identifier, and a `text` that states it or that text's `digest`."""
     one = spark.range(1, numPartitions=1)
     entries = one.select(F.explode(array_literal(list(_texts()), "array<string>")).alias("entry"))
     names = one.select(F.explode(array_literal(list(_titles()), "array<string>")).alias("entry"))
     openings = [f"{subject} {verb} under " for subject, verb in product(NOTICE_SUBJECTS, NOTICE_VERBS)]
     identifier, text = F.col("entry")[0].alias("license"), F.col("entry")[1]
     notices = F.transform(array_literal([*openings, "License: "], "string"), lambda opening: F.concat(opening, text))
-    return entries.select(identifier, text.alias("text")).union(names.select(identifier, F.explode(notices)))
+    worded = entries.select(identifier, text.alias("text")).union(names.select(identifier, F.explode(notices)))
+    digests = array_literal([*FULL_TEXT_DIGESTS.items(), *TERMS_ONLY_DIGESTS.items()], "array<string>")
+    digested = one.select(F.explode(digests).alias("entry")).select(identifier, F.col("entry")[1].alias("digest"))
+    return worded.unionByName(digested, allowMissingColumns=True)
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,21 +18,49 @@ from hiremart.scratch import materialize
 # From the widest to the narrowest part of a document that can match.
 SCOPES = ("text", "paragraph", "line")
 
-# Spellings that mean the same in a licence, each with the one it becomes. Spaces are gone by then.
+# Spellings that mean the same in a licence, each with the one it becomes.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
+    "analogue": "analog",
+    "analyse": "analyze",
+    "artefact": "artifact",
     "authoris": "authoriz",
-    "copyrightowner": "copyrightholder",
+    "calibre": "caliber",
+    "cancell": "cancel",
+    "capitalis": "capitaliz",
+    "catalogue": "catalog",
+    "categoris": "categoriz",
+    "centre": "center",
+    "emphasise": "emphasize",
+    "favour": "favor",
+    "fulfill": "fulfil",
     "https": "http",
+    "initialis": "initializ",
+    "labell": "label",
+    "labour": "labor",
     "licenc": "licens",
+    "maximis": "maximiz",
     "merchantibility": "merchantability",
-    "noderivs": "noderivatives",
+    "modell": "model",
+    "offence": "offense",
+    "optimis": "optimiz",
     "organis": "organiz",
+    "practis": "practic",
     "programme": "program",
+    "realis": "realiz",
     "recognis": "recogniz",
-    "underthetermsof": "under",
+    "signall": "signal",
+    "utilis": "utiliz",
     "version": "v",
     "whilst": "while",
+    "willful": "wilful",
+}
+
+# The same for several words, which a line break may part. They are replaced once all spacing is gone.
+EQUIVALENT_PHRASES = {
+    "copyrightowner": "copyrightholder",
+    "noderivs": "noderivatives",
+    "underthetermsof": "under",
 }
 
 _MARKS = r"[^\p{L}\p{N}\n(©]*+"
@@ -51,14 +79,19 @@ def canonical_digest(text: ColumnOrName) -> Column:
     return _digest(_bare_lines(text))
 
 
+def catalog_digests(catalog: DataFrame) -> DataFrame:
+    """The distinct `license` and `digest` of a catalog, whose rows give a `text` or else its canonical `digest`."""
+    listed = F.col("digest") if "digest" in catalog.columns else F.lit(None)
+    return catalog.select("license", F.coalesce(canonical_digest("text"), listed).alias("digest")).distinct()
+
+
 def license_matches(docs: DataFrame, catalog: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per key and matching `license`, with the widest `scope` at which it matches and the `digest` there.
 
-    `catalog` has the columns `license` and `text`; see `license_catalog.known_licenses`. It is broadcast if it is
-    measured to be small, and then only matches are shuffled.
+    For the `catalog`, see `catalog_digests` and `license_catalog.known_licenses`. It is broadcast if it is measured
+    to be small, and then only matches are shuffled.
     """
-    entries = catalog.select("license", canonical_digest("text").alias("digest")).distinct()
-    known = materialize(entries).dropna()
+    known = materialize(catalog_digests(catalog)).dropna()
     bare = F.col("bare")
     paragraphs = F.when(bare.contains("\n\n"), F.split(bare, "\n{2,}"))
     parts = (
@@ -77,6 +110,7 @@ def license_matches(docs: DataFrame, catalog: DataFrame, text: str = "text", key
 def scan_licenses(docs: DataFrame, catalog: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per key: `has_license`, its sorted `licenses`, and the `matches` of `license_matches`.
 
+    A text that is a licence as a whole counts as that alone, since the notices in it are only samples to copy.
     Null and empty texts match nothing. Rows that share a key, or lack one, are reported together. Other columns are
     ignored, and an empty table gives no rows.
     """
@@ -85,7 +119,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame, text: str = "text", key:
     match = F.when(F.col("license").isNotNull(), F.struct("license", "scope", "digest"))
     # A key has at most one match per licence of the catalog.
     gathered = everything.groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    return gathered.select(
+    entire = F.filter("matches", lambda found: found["scope"] == SCOPES[0])
+    return gathered.withColumn("matches", F.when(F.size(entire) > 0, entire).otherwise(F.col("matches"))).select(
         F.col("key").alias(key),
         (F.size("matches") > 0).alias("has_license"),
         F.col("matches.license").alias("licenses"),
@@ -96,10 +131,13 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame, text: str = "text", key:
 def _bare_lines(text: ColumnOrName) -> Column:
     """Only the lower-case letters, digits and line breaks that count. Version 2.0 becomes 2."""
     wording = F.regexp_replace(F.lower(text), _IGNORED_LINE_START, "$1")
-    return F.regexp_replace(F.replace(wording, F.lit(" & "), F.lit("and")), _PUNCTUATION, "")
+    return F.regexp_replace(_replace_each(wording, {" & ": " and ", **EQUIVALENT_SPELLINGS}), _PUNCTUATION, "")
+
+
+def _replace_each(text: Column, replacements: dict[str, str]) -> Column:
+    return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), replacements.items(), text)
 
 
 def _digest(bare: Column) -> Column:
-    replacements = {"\n": "", **EQUIVALENT_SPELLINGS}
-    canonical = reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), replacements.items(), bare)
+    canonical = _replace_each(bare, {"\n": "", **EQUIVALENT_PHRASES})
     return F.when(F.btrim(bare, F.lit("\n")) != "", F.sha2(canonical, 256))

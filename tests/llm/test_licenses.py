@@ -2,11 +2,12 @@
 
 import re
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from hiremart.llm import license_catalog as texts
-from hiremart.llm.licenses import canonical_digest, scan_licenses
+from hiremart.llm.licenses import catalog_digests, scan_licenses
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
 from tests.support import assert_rows, frame, physical_plan
 
@@ -14,6 +15,8 @@ BSD_3 = texts.BSD.format(third_clause=texts.BSD_THIRD_CLAUSE)
 REWRAPPED_MIT = textwrap.fill(texts.MIT.upper().replace("SUBLICENSE", "SUB-LICENCE"), 31, subsequent_indent=" * ")
 BULLETED_BSD = re.sub(r"(?m)^\d\.", "  *", BSD_3).replace("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR")
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 CASES = {
     "as listed": (texts.MIT, [("MIT", "text")]),
     "title and holder": (f"The MIT Licence\r\n\r\nCopyright (c) 2031 Vey\r\n\r\n{texts.MIT}", [("MIT", "text")]),
@@ -57,8 +60,21 @@ def test_known_answers(scanned, case):
 
 
 def test_no_digest_of_the_catalog_names_two_licenses(catalog):
-    digests = catalog.select("license", canonical_digest("text").alias("digest")).distinct()
-    assert digests.groupBy("digest").count().where("count > 1 OR digest IS NULL").isEmpty()
+    assert catalog_digests(catalog).groupBy("digest").count().where("count > 1 OR digest IS NULL").isEmpty()
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="This system doesn't keep the texts of common licences.")
+def test_long_licenses_match_as_a_whole_and_not_by_their_sample_notices(spark, catalog):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3", "LGPL-3.0": "LGPL-3", "MPL-2.0": "MPL-2.0"}
+    copies = []
+    for name, file in files.items():
+        text = (SYSTEM_LICENSES / file).read_text()
+        respelled = textwrap.indent(text.replace("License", "Licence").replace("authoriz", "authoris").upper(), "# ")
+        terms_only = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        copies += [(name, copy) for copy in (text, respelled, terms_only)]
+    scanned = scan_licenses(documents(spark, [text for _, text in copies]), catalog)
+    expected = [(doc_id, (name,), ("text",)) for doc_id, (name, _) in enumerate(copies)]
+    assert_rows(scanned.select("doc_id", "licenses", "matches.scope"), expected)
 
 
 def test_odd_rows_against_an_own_catalog(spark):
