@@ -46,16 +46,40 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 # Ways to write a date. A text that fits several is read by the first.
 DATE_LAYOUTS = (
     "{year}-{month:02}-{day:02}",
+    "{year}-{month}-{day}",
     "{year}/{month:02}/{day:02}",
+    "{year}/{month}/{day}",
     "{day:02}.{month:02}.{year}",
     "{day}.{month}.{year}",
+    "{day}.{month:02}.{year}",
+    "{day:02}-{month:02}-{year}",
+    "{month:02}-{day:02}-{year}",
+    "{day}-{month}-{year}",
+    "{month}-{day}-{year}",
     "{month:02}/{day:02}/{year}",
     "{day:02}/{month:02}/{year}",
     "{month}/{day}/{year}",
     "{day}/{month}/{year}",
+    "{month}/{day:02}/{year}",
     "{name} {day}, {year}",
+    "{name} {day:02}, {year}",
+    "{name} {day}{ending}, {year}",
     "{day} {name} {year}",
+    "{day:02} {name} {year}",
+    "{day}{ending} {name} {year}",
+    "{name:.3} {day}, {year}",
+    "{name:.3} {day:02}, {year}",
+    "{name:.3} {day}{ending}, {year}",
+    "{day} {name:.3} {year}",
+    "{day:02} {name:.3} {year}",
+    "{day}{ending} {name:.3} {year}",
+    "{day:02}-{name:.3}-{year}",
+    "{day}-{name:.3}-{year}",
 )
+ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+
+_MONTH_NUMBERS = {name[:length]: number for length in (None, 3) for number, name in enumerate(MONTHS, 1)}
+_MONTH, _DAY = f"(?:{'|'.join(_MONTH_NUMBERS)})", r"\d\d?(?:st|nd|rd|th)?"
 
 # Maps (value, size, tweak) to another value below that size.
 Permute = Callable[[int, int, str], int]
@@ -203,14 +227,16 @@ def _ip_address(value: str, permute: Permute) -> str | None:
 
 
 def _write_date(day: date, layout: str) -> str:
-    return layout.format(year=day.year, month=day.month, day=day.day, name=MONTHS[day.month - 1])
+    ending = ORDINAL_ENDINGS.get(day.day, "th")
+    return layout.format(year=day.year, month=day.month, day=day.day, name=MONTHS[day.month - 1], ending=ending)
 
 
 def _read_date(value: str) -> tuple[date, str] | None:
+    parts = re.findall(r"\d+|[A-Z][a-z]+", value)
     for layout in DATE_LAYOUTS:
-        fields = dict(zip(re.findall(r"[a-z]+", layout), re.findall(r"\w+", value)))
-        with suppress(ValueError):
-            month = MONTHS.index(fields["name"]) + 1 if "name" in fields else int(fields["month"])
+        fields = dict(zip(re.findall("year|month|name|day", layout), parts))
+        with suppress(KeyError, ValueError):
+            month = _MONTH_NUMBERS[fields["name"]] if "name" in fields else int(fields["month"])
             day = date(int(fields["year"]), month, int(fields["day"]))
             if FIRST_DAY <= day <= LAST_DAY and _write_date(day, layout) == value:
                 return day, layout
@@ -246,7 +272,8 @@ FORMATS = (
         "phone",
         _standalone(
             r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
-            r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
+            r"\(\d{3}\)[ -]?\d{3}[ .-]?\d{4}",
+            r"\d{3}[.-]\d{3}[.-]\d{4}",
             r"\+[2-9](?:[ ()-]{0,2}\d){7,14}",
         ),
         _phone,
@@ -255,10 +282,10 @@ FORMATS = (
     Format(
         "date",
         _standalone(
-            r"\d{4}[-/]\d\d[-/]\d\d",
-            r"\d\d?[./]\d\d?[./]\d{4}",
-            rf"(?:{'|'.join(MONTHS)}) \d\d?, \d{{4}}",
-            rf"\d\d? (?:{'|'.join(MONTHS)}) \d{{4}}",
+            r"\d{4}[-/]\d\d?[-/]\d\d?",
+            r"\d\d?[-./]\d\d?[-./]\d{4}",
+            rf"{_MONTH} {_DAY}, \d{{4}}",
+            rf"{_DAY}[ -]{_MONTH}[ -]\d{{4}}",
         ),
         _date,
     ),

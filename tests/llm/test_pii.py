@@ -28,6 +28,7 @@ VALUES = {
     "219-09-9999": "ssn",
     "+1 (017) 555-0113": "phone",
     "212.555.0199": "phone",
+    "(212) 555 0199": "phone",
     "+44 20 7946 0958": "phone",
     "203.0.113.77": "ip_address",
     "2024-02-29": "date",
@@ -36,6 +37,13 @@ VALUES = {
     "3/7/2021": "date",
     "May 5, 1987": "date",
     "9 September 2001": "date",
+    "05 March 1987": "date",
+    "June 03, 1990": "date",
+    "Jan 22nd, 1975": "date",
+    "11th August 1964": "date",
+    "07-Oct-2003": "date",
+    "31-12-1999": "date",
+    "2021/3/7": "date",
 }
 
 
@@ -91,6 +99,13 @@ def test_spellings_of_one_value_stay_linked():
     assert date.fromisoformat(converted("1987-05-05")) == datetime.strptime(converted("5 May 1987"), "%d %B %Y").date()
 
 
+@pytest.mark.parametrize("layout", pii.DATE_LAYOUTS)
+def test_dates_in_every_layout_change_and_come_back(layout):
+    for month, day, ending in [(1, 2, "nd"), (5, 5, "th"), (3, 21, "st"), (11, 3, "rd"), (12, 12, "th")]:
+        written = layout.format(year=1987, month=month, day=day, name=pii.MONTHS[month - 1], ending=ending)
+        assert converted(written) != written == converted(converted(written), steps=-1)
+
+
 @pytest.mark.parametrize(
     "text",
     [
