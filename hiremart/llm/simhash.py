@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hiremart.functions.columns import ColumnOrName, as_column
+from hiremart.functions.columns import ColumnOrName, as_column, quoted
 from hiremart.llm.gray_index import GrayIndex
 from hiremart.llm.grouping import linked_groups, merge_groups
 from hiremart.llm.tasks import batched, unused_name
@@ -80,7 +80,8 @@ def drop_near_copies(
 ) -> DataFrame:
     """Exactly one row of each group of `simhash_groups`, unchanged: that with the least key, null last.
 
-    Of repeated rows one stays, and unrelated texts that share a key all stay.
+    Of rows with equal key and text, the one stays whose other columns come first as text, so the order of the input
+    doesn't matter. Unrelated texts that share a key all stay.
     """
 
     def flat(identity: Column) -> Column:
@@ -90,8 +91,9 @@ def drop_near_copies(
     prints = docs.select(own.alias("key"), simhash(text, settings.shingle_words).alias("bits"))
     holder, position = unused_name(), unused_name()
     leaders = _least_keys(prints, settings).where("leads").select(flat(F.col("least")).alias(holder))
+    others = F.struct(*(quoted(name) for name in docs.drop(text).columns)).cast("string")
     # Repeated rows shrink before the one shuffle of the texts, which the join reuses as long as the key is flat.
-    single = top_per_group(docs.withColumn(holder, flat(own)), [holder], [holder], 1, position)
+    single = top_per_group(docs.withColumn(holder, flat(own)), [holder], [others], 1, position)
     return single.join(leaders, holder).drop(holder, position)
 
 

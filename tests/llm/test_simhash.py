@@ -103,3 +103,9 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     expected = [ODD_ROWS[at][:2] for at in (0, 3, 6, 7, 8)] + [(2, prose(8))]
     assert_rows(kept.select("doc_id", "text", "bits"), [(*row, "theirs") for row in expected])
+
+
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_the_same_one_of_tied_rows_stays_in_any_order(spark, sources):
+    docs = frame(spark, [(1, prose(1), source) for source in sources], "doc_id long, text string, source string")
+    assert_rows(simhash.drop_near_copies(docs.coalesce(1)), [(1, prose(1), "a")])
