@@ -38,10 +38,13 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for quality. A third of the documents is `held_out`: their labels aren't learned."""
+    """Score every document for quality. A third of the documents is `held_out`: their labels aren't learned.
+
+    A repeated label counts once, and a document with both labels is learned with each.
+    """
     held_out = in_fold(3, 1)
     described = materialize(quality.with_statistics(read_corpus(spark, data_dir)).select("doc_id", "statistics"))
-    labels = read_input(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
+    labels = read_input(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality").distinct()
     model = quality.fit_quality(described.join(labels, "doc_id"), label="quality")
     scored = quality.score_quality(described, model, threshold=0.5)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

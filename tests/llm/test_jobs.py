@@ -18,7 +18,7 @@ from hiremart.scratch import materialize
 from hiremart.session import default_settings
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, odd_documents, prose, with_clashes
 from tests.llm.test_bpe import library
-from tests.support import as_tuples, frame, lose_executors
+from tests.support import as_tuples, assert_same, frame, lose_executors
 
 ALL_JOBS = [*jobs.ALL_JOBS, corpus_pipeline.run]
 ROW_FOR_ROW = [job for job in jobs.ALL_JOBS if job not in (jobs.document_licenses, jobs.embedding_duplicates)]
@@ -66,6 +66,16 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, sample_data, tmp
     assert np.allclose(flipped.score_x, flipped.score_y)
 
 
+def test_repeated_labels_count_once(spark, tmp_path_factory):
+    docs = frame(spark, [(at, prose(at, 5 + 9 * at), "aa", "s1", 0) for at in range(30)], DOCUMENTS)
+    labels = [(at, int(at % 7 + at // 4 > 6), 0) for at in range(30)]
+    once, repeated = (
+        jobs.quality_scores(spark, write_tables(spark, tmp_path_factory.mktemp("labelled"), docs, given))
+        for given in (labels, labels + labels[10:20] * 3)
+    )
+    assert_same(repeated, once)
+
+
 def test_held_out_languages_are_predicted(spark, sample_data):
     rows = with_table(jobs.document_languages(spark, sample_data), sample_data, "documents")
     assert list(rows.held_out) == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in rows.doc_id]
