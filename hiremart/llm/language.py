@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 MAX_ORDER = 6
 MAX_LANGUAGES = 2_000
 
-_VERDICT_TYPE = "lang_pred string, score double, code_bits double, bits_per_byte double"
+_PREDICTION_TYPE = "lang_pred string, score double, code_bits double, bits_per_byte double"
 _LETTER = regex.compile(r"\p{L}")
 
 log = logging.getLogger(__name__)
@@ -89,18 +89,18 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text: str = "tex
     if isinstance(models, StoredTrees):
         names, holder = models.names, unused_name()
 
-        @F.arrow_udf(_VERDICT_TYPE)
+        @F.arrow_udf(_PREDICTION_TYPE)
         def choose(texts: pa.Array, bits: pa.Array) -> pa.Array:
-            return _verdicts(texts, bits.flatten().to_numpy().reshape(-1, len(names)), names)
+            return _predictions(texts, bits.flatten().to_numpy().reshape(-1, len(names)), names)
 
         return with_fields(models.with_code_lengths(docs, text, holder), choose(whole_text(text), holder)).drop(holder)
 
     shared, names = share(docs.sparkSession, models), sorted(models)
 
-    @F.arrow_udf(_VERDICT_TYPE)
+    @F.arrow_udf(_PREDICTION_TYPE)
     def identify(texts: pa.Array) -> pa.Array:
         bits = text_code_lengths(texts, [shared.value[name] for name in names]) if names else np.zeros((len(texts), 1))
-        return _verdicts(texts, bits, names)
+        return _predictions(texts, bits, names)
 
     return with_fields(docs, identify(whole_text(text)))
 
@@ -139,8 +139,8 @@ def text_code_lengths(texts: pa.Array, trees: list[ContextTree]) -> np.ndarray:
     return bits
 
 
-def _verdicts(texts: pa.Array, bits: np.ndarray, names: list[str]) -> pa.Array:
-    """The fields of `_VERDICT_TYPE`, from the bits of each text (rows) in each language (columns)."""
+def _predictions(texts: pa.Array, bits: np.ndarray, names: list[str]) -> pa.Array:
+    """The fields of `_PREDICTION_TYPE`, from the bits of each text (rows) in each language (columns)."""
     unknown = np.array([not (names and _LETTER.search(content.as_py())) for content in texts], dtype=bool)
     fewest = bits.min(axis=1)
     columns = {
