@@ -1,4 +1,4 @@
-"""Exact link counts inside crowds of vectors that have too many links to list."""
+"""Exact links of crowds, whose vectors have too many to list: inside each crowd, and to all vectors around it."""
 
 import math
 from collections.abc import Iterator
@@ -7,14 +7,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremart.llm.grouping import merge_groups
 from hiremart.llm.vectors import by_dimension, has_direction, members, read_members
+from hiremart.operators.columns import empty_frame
 from hiremart.scratch import materialize
 
 BLOCK_SIZE = 1024
 _ROUNDING = 1e-9
+# The angle of a cosine near 1 has only half its digits.
+_ANGLE_ROUNDING = 1e-6
+_BORDER_SCHEMA = "node long, links long, root long"
 
 
 def crowd_link_counts(crowds: DataFrame, threshold: float, folder: str, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -24,7 +29,9 @@ def crowd_link_counts(crowds: DataFrame, threshold: float, folder: str, block_si
     crowd's centre, its core, all link to one another by the triangle inequality, and are only counted. So a tight
     crowd of any size costs one pass. The others are compared with the crowd block by block, and no pair is emitted.
     """
-    placed = materialize(_with_core_flag(crowds, threshold, folder), folder)
+    in_core = _centre_cosine() >= math.cos(math.acos(threshold) / 2) + _ROUNDING
+    flagged = crowds.join(_centres(crowds, folder), "crowd").withColumn("in_core", in_core)
+    placed = materialize(flagged.drop("centre"), folder)
     totals = placed.groupBy("crowd").agg(
         F.sum(F.when(F.col("in_core"), F.col("copies"))).alias("core_copies"),
         F.ceil(F.count_if("in_core") / block_size).alias("core_blocks"),
@@ -35,7 +42,82 @@ def crowd_link_counts(crowds: DataFrame, threshold: float, folder: str, block_si
     return within_core.union(_rim_link_counts(sized.where(F.col("rim_blocks") > 0), threshold))
 
 
-def _with_core_flag(crowds: DataFrame, threshold: float, folder: str) -> DataFrame:
+def border_links(
+    crowds: DataFrame, nodes: DataFrame, threshold: float, folder: str, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """All links that leave a crowd, as rows of `node`, `links` and `root`, for the nodes at both their ends.
+
+    Per node, `links` adds up to the `copies` at the other ends. The pairs of `node` and `root` connect all that these
+    links connect. `nodes` has `node`, `copies` and `vector` of all nodes, in a crowd or not. By the triangle
+    inequality, only those within a crowd's radius plus the threshold's angle of its centre can link to it. These, its
+    guests, are compared with the whole crowd block by block.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tiles = zip(read_members(batch["hosts"]), read_members(batch["guests"]))
+            for (hosts, copies, units), (guests, guest_copies, is_loose, guest_units) in tiles:
+                linked = units @ guest_units.T >= threshold
+                ends, (host, guest) = np.concatenate([hosts, guests]), np.nonzero(linked)
+                roots = ends[merge_groups(np.arange(len(ends)), host, len(hosts) + guest)]
+                # A guest from another crowd gets its count where it is the host.
+                links = np.concatenate([linked @ guest_copies, (copies @ linked) * is_loose])
+                has_link = np.concatenate([linked.any(axis=1), linked.any(axis=0)])
+                yield pa.record_batch({"node": ends[has_link], "links": links[has_link], "root": roots[has_link]})
+
+    centres = _centres(crowds, folder)
+    angle = F.acos(F.greatest(F.least(F.col("cosine"), F.lit(1.0)), F.lit(-1.0)))
+    blocks = F.ceil(F.count("*") / block_size)
+    placed = crowds.join(centres, "crowd").select("crowd", _centre_cosine().alias("cosine"))
+    extents = placed.groupBy("crowd").agg(F.max(angle).alias("radius"), blocks.alias("host_blocks"))
+    extents = materialize(extents.join(centres, "crowd"), folder)
+    homes = crowds.select("node", F.col("crowd").alias("home"))
+    near = _within_reach(nodes, extents, threshold, folder, block_size).join(homes, "node", "left")
+    visits = materialize(near.where(~F.col("home").eqNullSafe(F.col("crowd"))), folder)
+    if visits.isEmpty():
+        return empty_frame(crowds.sparkSession, _BORDER_SCHEMA)
+    sizes = visits.groupBy("crowd").agg(blocks.alias("guest_blocks"))
+    sizes = materialize(sizes.join(extents.select("crowd", "host_blocks"), "crowd"), folder)
+
+    def side(rows: DataFrame, own: str, other: str, *columns: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks")).alias(f"{own}_block")
+        grouped = rows.join(sizes, "crowd").groupBy("crowd", f"{other}_blocks", block)
+        partners = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
+        return grouped.agg(members("node", "copies", *columns).alias(f"{own}s")).withColumn(f"{other}_block", partners)
+
+    visitors = visits.withColumn("is_loose", F.col("home").isNull().cast("int")).join(nodes, "node")
+    hosts, guests = side(crowds, "host", "guest"), side(visitors, "guest", "host", "is_loose")
+    tiles = hosts.hint("merge").join(guests, ["crowd", "host_block", "guest_block"])
+    return materialize(tiles.select("hosts", "guests").mapInArrow(compare, _BORDER_SCHEMA), folder)
+
+
+def _within_reach(nodes: DataFrame, extents: DataFrame, threshold: float, folder: str, block_size: int) -> DataFrame:
+    """Each `crowd` with every `node` that is near enough to link to it. The centres go to the vectors, in blocks."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = pa.array([*range(0, len(batch), block_size), len(batch)], pa.int32())
+            yield pa.record_batch({"block": pa.ListArray.from_arrays(starts, batch.to_struct_array())})
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, (crowds, reaches, centres) in zip(batch["block"], read_members(batch["centres"])):
+                names, vectors = block.values.flatten()
+                for places, units in by_dimension(vectors):
+                    if units.shape[1] == centres.shape[1]:
+                        row, crowd = np.nonzero(units @ centres.T >= reaches)
+                        yield pa.record_batch({"crowd": crowds[crowd], "node": names.to_numpy()[places[row]]})
+
+    reach = F.cos(F.least(F.col("radius") + math.acos(threshold) + _ANGLE_ROUNDING, F.lit(math.pi))) - _ROUNDING
+    reaching = extents.select("crowd", reach.alias("reach"), F.col("centre").alias("vector"))
+    block = F.pmod(F.xxhash64("crowd"), F.lit(extents.count() // block_size + 1))
+    gathered = reaching.groupBy(F.size("vector"), block).agg(members("crowd", "reach").alias("centres"))
+    vectors = nodes.select("node", "vector")
+    packed = vectors.mapInArrow(pack, f"block array<{vectors.schema.simpleString()}>")
+    return packed.crossJoin(materialize(gathered.select("centres"), folder)).mapInArrow(meet, "crowd long, node long")
+
+
+def _centre_cosine() -> Column:
     @F.arrow_udf("double")
     def cosine(vectors: pa.Array, centres: pa.Array) -> pa.Array:
         result = np.zeros(len(vectors))
@@ -43,13 +125,15 @@ def _with_core_flag(crowds: DataFrame, threshold: float, folder: str) -> DataFra
             result[places] = np.einsum("ij,ij->i", units, centre_units)
         return pa.array(result)
 
+    return cosine("vector", "centre")
+
+
+def _centres(crowds: DataFrame, folder: str) -> DataFrame:
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector").cast("array<double>"))))
     means = crowds.groupBy("crowd").agg(mean.alias("mean"))
     # Any direction is a correct centre. The mean is just a good one.
     centre = F.when(has_direction(F.col("mean")), F.col("mean")).otherwise(F.array_repeat(F.lit(1.0), F.size("mean")))
-    centres = materialize(means.select("crowd", centre.alias("centre")), folder)
-    in_core = cosine("vector", "centre") >= math.cos(math.acos(threshold) / 2) + _ROUNDING
-    return crowds.join(centres, "crowd").withColumn("in_core", in_core).drop("centre")
+    return materialize(means.select("crowd", centre.alias("centre")), folder)
 
 
 def _rim_link_counts(sized: DataFrame, threshold: float) -> DataFrame:

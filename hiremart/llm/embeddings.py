@@ -12,7 +12,7 @@ from pyspark.sql.types import FloatType
 
 from hiremart.functions.arithmetic import or_zero
 from hiremart.functions.columns import array_literal
-from hiremart.llm.crowds import BLOCK_SIZE, crowd_link_counts
+from hiremart.llm.crowds import BLOCK_SIZE, border_links, crowd_link_counts
 from hiremart.llm.descent import DescentSettings, NeighbourGraph
 from hiremart.llm.grouping import linked_groups
 from hiremart.llm.vectors import by_dimension, has_direction
@@ -34,9 +34,9 @@ def embedding_groups(
     """One row per integer key: `n_links`, `component_id` (the least key it reaches), `kept` and `audited_recall`.
 
     Links are pairs whose cosine, in double precision, is at least the threshold. None is false, but the search may
-    miss some. So `audit_size` vectors are compared with all rows, and while they have on average found less than
-    `min_recall` of their links, the graph is seeded anew and refined, up to `max_attempts` times in all. Equal
-    vectors are searched as one, and those with more links than a list holds are counted exactly by `crowds`.
+    miss some. Equal vectors are searched as one, and those with more links than a list holds get all their links
+    from `crowds`. Of the others, `audit_size` are compared with all rows, and while they have on average found less
+    than `min_recall` of their links, the graph is seeded anew and refined, up to `max_attempts` times in all.
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing, as do vectors of
     different lengths. Rows that share a key are one vector, the least usable of theirs. Rows without a key become
@@ -51,7 +51,7 @@ def embedding_groups(
         for attempt in range(max(max_attempts, 1)):
             graph.improve(seed=attempt)
             linked = materialize(_linked_nodes(nodes, graph, settings.threshold, folder))
-            recall = audit_recall(nodes, linked, settings.threshold, audit_size, seed=attempt)
+            recall = audit_recall(nodes, linked.where(~F.col("in_crowd")), settings.threshold, audit_size, seed=attempt)
             if recall >= min_recall:
                 break
         else:
@@ -69,10 +69,11 @@ def embedding_groups(
 def audit_recall(nodes: DataFrame, found: DataFrame, threshold: float, size: int, seed: int) -> float:
     """The mean share of their true links that `size` nodes, drawn by hash, have found; 1 if they have none.
 
-    `nodes` has the columns `node`, `vector` and `copies`, and `found` has `node` and `links`. The drawn nodes meet
-    all rows, block by block.
+    `nodes` has the columns `node`, `vector` and `copies`, and `found` has `node` and `links`. The nodes are drawn
+    from `found`, and meet all of `nodes`, block by block.
     """
-    drawn = nodes.orderBy(F.xxhash64("node", F.lit(seed)), "node").limit(size).toArrow()
+    chosen = found.select("node").orderBy(F.xxhash64("node", F.lit(seed)), "node").limit(size)
+    drawn = nodes.join(F.broadcast(chosen), "node", "left_semi").toArrow()
     probes = {units.shape[1]: (places, units) for places, units in by_dimension(drawn["vector"].combine_chunks())}
     shared = nodes.sparkSession.sparkContext.broadcast(probes)
 
@@ -108,7 +109,7 @@ def _keyed_vectors(rows: DataFrame, vector: str, key: str) -> DataFrame:
 
 
 def _linked_nodes(nodes: DataFrame, graph: NeighbourGraph, threshold: float, folder: str) -> DataFrame:
-    """The nodes without their vectors, with their `root` and `links`: the copies of all other nodes that they link."""
+    """The nodes without vectors, with `in_crowd`, `root` and `links`: the copies of all other nodes that they link."""
     roots = linked_groups(graph.connections().hint("rebalance", "neighbour"))
     links = graph.links()
     both_ways = links.select("node", "neighbour").union(links.select("neighbour", "node"))
@@ -118,14 +119,19 @@ def _linked_nodes(nodes: DataFrame, graph: NeighbourGraph, threshold: float, fol
     placed = nodes.drop("vector").join(roots, "node", "left").join(in_crowd, "node", "left")
     placed = materialize(placed.withColumn("root", F.coalesce("root", "node")).fillna({"in_crowd": False}), folder)
 
-    partners = placed.select(F.col("node").alias("neighbour"), "copies", "in_crowd")
-    listed = both_ways.distinct().join(partners, "neighbour")
-    outside = F.when(~F.col("in_crowd"), F.col("copies")).alias("counted")
-    counts = [listed.select("node", F.col("copies").alias("listed"), outside)]
+    # The lists count only between nodes outside crowds. A link with an end in a crowd is counted exactly.
+    loose = placed.where(~F.col("in_crowd"))
+    partners = loose.select(F.col("node").alias("neighbour"), F.col("copies").alias("links"))
+    counts = [both_ways.join(loose, "node", "left_semi").distinct().join(partners, "neighbour").select("node", "links")]
     crowds = placed.where("in_crowd").select(F.col("root").alias("crowd"), "node")
     if not crowds.isEmpty():
-        counts.append(crowd_link_counts(crowds.join(nodes, "node"), threshold, folder).toDF("node", "counted"))
-    totals = union_all(counts).groupBy("node").agg(F.sum("listed").alias("listed"), F.sum("counted").alias("counted"))
-    # A member of a crowd takes its exact count there, and from the lists only the links that lead outside.
-    total = F.when(F.col("in_crowd"), F.col("counted")).otherwise(F.col("listed"))
-    return placed.join(totals, "node", "left").select("node", "digest", "copies", "root", or_zero(total).alias("links"))
+        vectors = nodes.drop("digest")
+        crowds = materialize(crowds.join(vectors, "node"), folder)
+        border = border_links(crowds, vectors, threshold, folder)
+        counts += [crowd_link_counts(crowds, threshold, folder), border.select("node", "links")]
+        if not border.isEmpty():
+            paths = placed.select("node", "root").union(border.select("node", "root"))
+            joined = linked_groups(paths.where(F.col("node") != F.col("root")))
+            placed = placed.drop("root").join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    totals = union_all(counts).groupBy("node").agg(F.sum("links").alias("links"))
+    return placed.join(totals, "node", "left").withColumn("links", or_zero(F.col("links")))
