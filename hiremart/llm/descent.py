@@ -27,6 +27,7 @@ from xxhash import xxh64_intdigest
 from hiremart.llm.grouping import merge_groups
 from hiremart.llm.vectors import by_dimension, members, read_members, sketch, sketch_error
 from hiremart.operators.ranking import top_per_group
+from hiremart.operators.spreading import spread
 from hiremart.operators.unions import union_all
 from hiremart.scratch import materialize
 
@@ -43,7 +44,7 @@ class DescentSettings(NamedTuple):
     """Lists start with `neighbours` entries and double up to `max_neighbours`, over at most `max_rounds` rounds.
 
     Seeding aims at buckets of `bucket_size` nodes, and takes as many sets of projections as give a pair at exactly
-    the `threshold` the chance `seed_recall` to share a bucket.
+    the `threshold` the chance `seed_recall` to share a bucket. In an oversized bucket, it takes a round to meet.
     """
 
     threshold: float = 0.95
@@ -68,10 +69,13 @@ class NeighbourGraph:
     def improve(self, seed: int) -> None:
         """Offer the lists the bucket mates under new projections, and descend until no near entry changes.
 
-        The first round joins around every node. Later ones join only around nodes with a fresh entry within twice
-        the threshold's angle, since only such an entry can close a path of two links.
+        The first round lets all mates of an oversized bucket meet, and joins around every node. Later ones join only
+        around nodes with a fresh entry within twice the threshold's angle, since only such an entry can close a path
+        of two links.
         """
-        self._seed(seed)
+        chunked = self._seed(seed)
+        if self._settings.max_rounds and chunked is not None:
+            self._compare_across_chunks(chunked)
         is_active = F.col("fresh") & ~F.col("crowded")
         for _ in range(self._settings.max_rounds):
             ends = self.entries.where(is_active).select(F.explode(F.array("node", "neighbour")).alias("group"))
@@ -88,7 +92,7 @@ class NeighbourGraph:
         """Pairs that connect all that any link ever seen connects, even if no list had room for that link."""
         return union_all(self._paths)
 
-    def _offer(self, groups: DataFrame, offers: int) -> None:
+    def _offer(self, groups: DataFrame, offers: int, keep_fresh: bool = False) -> None:
         """Compare the `node`s within each `group`. Each is offered its links and its `offers` nearest there."""
         found = self._settle_doubts(self._compare(groups, offers, sketched=True))
         self._paths.append(found.where(F.col("kind") == _PATH).select("node", "neighbour"))
@@ -96,7 +100,7 @@ class NeighbourGraph:
         if self.entries is None:
             self.entries = materialize(_best_entries(offered, self._settings), self._folder)
             return
-        held = self.entries.withColumn("fresh", F.lit(False))
+        held = self.entries if keep_fresh else self.entries.withColumn("fresh", F.lit(False))
         takers = materialize(offered.select("node").distinct(), self._folder)
         competing = offered.union(held.join(takers, "node", "left_semi").select(*offered.columns))
         lists = _best_entries(competing, self._settings).unionByName(held.join(takers, "node", "left_anti"))
@@ -115,8 +119,11 @@ class NeighbourGraph:
         groups = whole.withColumns({"group": F.struct("group", F.size("vector")), "floor": F.lit(_OPEN)})
         return found.union(self._compare(groups, offers=0, sketched=False))
 
-    def _seed(self, seed: int) -> None:
-        """Compare the nodes on the same sides of random hyperplanes. Oversized buckets are salted."""
+    def _seed(self, seed: int) -> DataFrame | None:
+        """Compare the nodes on the same sides of random hyperplanes.
+
+        Oversized buckets start in chunks. If there are any, each such `bucket` is returned with its `node`s.
+        """
         size = self._settings.bucket_size
         planes = math.ceil(math.log2(max(self._sketches.count() / size, 1)))
         together = (1 - math.acos(self._settings.threshold) / math.pi) ** planes
@@ -139,6 +146,29 @@ class NeighbourGraph:
         groups = placed.join(oversized, "bucket", "left").withColumn("group", F.struct("bucket", salt))
         offers = max(OFFERS_PER_GROUP, math.ceil(self._settings.neighbours / tables))
         self._offer(groups.withColumn("floor", F.lit(_OPEN)), offers)
+        return None if oversized.isEmpty() else placed.join(oversized, "bucket").select("bucket", "node")
+
+    def _compare_across_chunks(self, placed: DataFrame) -> None:
+        """Let all `node`s of a `bucket` meet, however large it is, in one group for each two of its chunks.
+
+        Crowded nodes take no part, since `crowds` finds all their links. So a mass of near copies makes no groups.
+        """
+        searching = self._floors().where(F.col("floor") < _CLOSED)
+        placed = materialize(placed.join(searching, "node"), self._folder)
+        if placed.isEmpty():
+            return
+        sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / self._settings.bucket_size).alias("chunks"))
+        chunked = placed.join(materialize(sizes, self._folder), "bucket").join(self._sketches, "node")
+        own, other = F.pmod(F.xxhash64("node", "bucket"), F.col("chunks")), F.col("other")
+        paired = spread(chunked, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        tile = F.struct("bucket", F.least(own, other), F.greatest(own, other))
+        groups = paired.where((own != other) | (F.col("chunks") == 1)).withColumn("group", tile)
+        self._offer(groups, OFFERS_PER_GROUP, keep_fresh=True)
+
+    def _floors(self) -> DataFrame:
+        """Each node's `floor`, which is open while it has no list."""
+        floors = self.entries.where(F.col("position") == 1).select("node", "floor")
+        return self._sketches.select("node").join(floors, "node", "left").fillna({"floor": _OPEN})
 
     def _neighbourhoods(self, centres: DataFrame) -> DataFrame:
         """Around each centre: itself, and the nearest of the nodes that it lists or that list it.

@@ -45,6 +45,16 @@ def test_groups_and_link_counts_equal_brute_force(spark):
     assert_rows(groups, [(at, links[at].sum(), root, root == at, 1.0) for at, root in roots.items()])
 
 
+def test_pairs_planted_in_a_dense_cone_are_all_found(spark, tmp_path):
+    draw = np.random.default_rng(5)
+    cone = cluster(draw, 1500, noise=0.33, dimension=128)
+    matrix = np.vstack([cone, cone[:150] + draw.standard_normal((150, 128)) * 0.005])
+    graph = NeighbourGraph(nodes_of(spark, matrix), DescentSettings(bucket_size=32), str(tmp_path))
+    graph.improve(seed=0)
+    assert graph.links().count() == all_links(matrix).sum() >= 300
+    assert_rows(graph.links().select("node", "neighbour"), list(map(tuple, np.argwhere(all_links(matrix)).tolist())))
+
+
 def test_pairs_a_hair_from_the_threshold_fall_on_their_true_side(spark, tmp_path):
     draw = np.random.default_rng(3)
     pairs = []
@@ -85,6 +95,7 @@ def test_descent_finds_what_poor_seeds_miss_and_lengthens_saturated_lists(spark,
     seeded, refined = (NeighbourGraph(nodes_of(spark, matrix), settings, str(tmp_path)) for settings in poor)
     assert recall(seeded, seed=0) < min(0.6, recall(seeded, seed=1))
     assert recall(refined, seed=0) > 0.95
+    assert refined.links().count() > 0.99 * all_links(matrix).sum()
 
 
 def test_crowds_are_counted_exactly_over_several_blocks(spark, tmp_path):
