@@ -3,6 +3,7 @@
 After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (SIGIR 2011), with the blocks of all
 posting lists aligned on the same ranges of entries. The greatest weights of a query's terms in a block bound the
 score of every entry there. Blocks are read best bound first, until no bound can reach the k-th best score.
+A term's postings in one block are a cell. Only cells with postings are stored, so rare terms take little room.
 """
 
 from typing import NamedTuple
@@ -31,20 +32,23 @@ class BlockMaxIndex:
         cells = terms.astype(np.int64) * self.n_blocks + entries // block
         order = np.argsort(cells, kind="stable")
         self._slots, self._weights = (entries % block)[order].astype(np.int32), weights[order]
-        self._starts = np.searchsorted(cells[order], np.arange(n_terms * self.n_blocks + 1)).astype(np.int32)
-        self._maxima = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, weights)
+        filled, starts = np.unique(cells[order], return_index=True)
+        self._first_cells = np.searchsorted(filled, np.arange(n_terms + 1) * self.n_blocks)
+        self._blocks, self._starts = filled % self.n_blocks, np.append(starts, len(cells))
+        self._maxima = np.maximum.reduceat(self._weights, starts)
 
     def best(self, terms: np.ndarray, weights: np.ndarray, count: int) -> Matches:
         """The `count` entries that score highest against a query and share a term with it. Ties go to the first."""
-        bounds = weights @ self._maxima[terms]
+        cells, lengths = _ranges(self._first_cells, terms)
+        weights = np.repeat(weights, lengths)
+        bounds = np.bincount(self._blocks[cells], weights * self._maxima[cells])
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         entries, scores, blocks_read = np.zeros(0, dtype=np.int64), np.zeros(0), 0
         while len(waiting):
             portion = max(_FIRST_BLOCKS, 3 * blocks_read)
             blocks, waiting = waiting[:portion], waiting[portion:]
             blocks_read += len(blocks)
-            totals = self._score_blocks(terms, weights, blocks)
+            totals = self._score_blocks(cells, weights, blocks)
             places = np.flatnonzero(totals >= scores[-1] if len(scores) == count else totals)
             entries = np.concatenate([entries, blocks[places // self.block] * self.block + places % self.block])
             scores = np.concatenate([scores, totals[places]])
@@ -54,11 +58,19 @@ class BlockMaxIndex:
                 waiting = waiting[bounds[waiting] + _ROUNDING >= scores[-1]]
         return Matches(entries, scores, blocks_read)
 
-    def _score_blocks(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The scores of all slots of the blocks, one block after the other."""
-        cells = (terms[:, None] * self.n_blocks + blocks).ravel()
-        starts = self._starts[cells]
-        lengths = self._starts[cells + 1] - starts
-        postings = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        term, block = np.divmod(np.repeat(np.arange(len(cells)), lengths), len(blocks))
-        return np.bincount(block * self.block + self._slots[postings], weights[term] * self._weights[postings])
+    def _score_blocks(self, cells: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The scores of all slots of the blocks, one block after the other, from the query's weight for each cell."""
+        ranks = np.full(self.n_blocks, -1)
+        ranks[blocks] = np.arange(len(blocks))
+        rank = ranks[self._blocks[cells]]
+        wanted = np.flatnonzero(rank >= 0)
+        postings, lengths = _ranges(self._starts, cells[wanted])
+        cell = np.repeat(wanted, lengths)
+        return np.bincount(rank[cell] * self.block + self._slots[postings], weights[cell] * self._weights[postings])
+
+
+def _ranges(offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each chosen offset up to the next offset, and how many each has."""
+    starts = offsets[chosen]
+    lengths = offsets[chosen + 1] - starts
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum()), lengths

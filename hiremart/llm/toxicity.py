@@ -33,11 +33,12 @@ class ToxicitySettings(NamedTuple):
 
     At most `max_examples` labelled documents are drawn by a hash of their key, half for each label. A word is telling
     if it is `min_ratio` times as common in toxic examples, with a likelihood-ratio statistic of `min_evidence`
-    (15 is about p = 0.0001); the `max_words` most telling are used. `neighbours` examples vote on each text.
+    (15 is about p = 0.0001). All telling words are used, unless the caller asks for only the `max_words` most telling.
+    `neighbours` examples vote on each text.
     """
 
     max_examples: int = 20_000
-    max_words: int = 2_000
+    max_words: int | None = None
     min_ratio: float = 4.0
     min_evidence: float = 15.0
     neighbours: int = 50
@@ -163,7 +164,8 @@ def _telling_words(drawn: DataFrame, counts: tuple[int, int], settings: Toxicity
     (all_clean, all_toxic), clean, toxic = map(F.lit, counts), F.col("clean"), F.col("toxic")
     gain = entropy(all_clean, all_toxic) - entropy(clean, toxic) - entropy(all_clean - clean, all_toxic - toxic)
     is_telling = (2 * gain >= settings.min_evidence) & (toxic * all_clean > settings.min_ratio * clean * all_toxic)
-    best = table.where(is_telling).orderBy(F.desc(gain), "word").select("word").take(settings.max_words)
+    ranked = table.where(is_telling).orderBy(F.desc(gain), "word").select("word")
+    best = ranked.collect() if settings.max_words is None else ranked.take(settings.max_words)
     return {word: number for number, (word,) in enumerate(best)}
 
 

@@ -98,6 +98,16 @@ def test_the_examples_are_bounded(spark):
     assert len(examples.vocabulary) == 3 and 0 < len(examples.keys) <= 30
 
 
+def test_every_telling_word_is_kept_however_many_outrank_it(spark):
+    tirade = " ".join(f"blarg{number}" for number in range(2100))
+    kinds = [tirade] * 30 + ["snurf"] * 20 + ["hello"] * 100
+    texts = [f"{kind} note{number}" for number, kind in enumerate(kinds)]
+    labels = frame(spark, [(number, int(number < 50)) for number in range(150)], LABELS)
+    model = toxicity.fit_toxicity(documents(spark, texts), labels)
+    (row,) = toxicity.score_toxicity(documents(spark, ["you snurf"]), model).collect()
+    assert (len(model.examples.vocabulary), len(model.examples.keys), row.predicted) == (2101, 50, 1)
+
+
 def test_without_usable_labels_nothing_is_toxic(spark):
     docs = odd_documents(spark)
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, frame(spark, [(None, 1), (1, None)], LABELS)))
