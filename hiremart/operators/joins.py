@@ -1,6 +1,7 @@
 """Joins on keys that may be null or very unevenly spread."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from hiremart.functions.columns import ColumnOrName
 
 SALTS = 4096
 
+# A key filter has at most this many 64-bit words. With ten million keys in it, about one stranger in 16 passes.
+FILTER_WORDS = 2**20
+
 # An aggregate that can be applied to its own partial results: F.sum, F.min or F.max.
 Aggregate = Callable[[ColumnOrName], Column]
 
@@ -37,6 +41,24 @@ def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
     return join_null_safe(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
+def split_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split the rows, without shuffling them, into those whose keys may occur in `other` and those whose keys don't.
+
+    Only a Bloom filter of bounded size is broadcast, however large `other` is. So the first part holds every match
+    and some other rows, and still needs an exact join.
+    """
+    types = zip(keys, rows.select(*keys).dtypes, other.select(*keys).dtypes, strict=True)
+    # Values of two types, or under a collation, can be equal and yet hash differently.
+    hashable = [key for key, (_, own), (_, given) in types if own == given and "collate" not in own]
+    code = F.xxhash64(F.lit(0), *hashable)
+    word = F.pmod(F.shiftright(code, 18), F.lit(FILTER_WORDS))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places))
+    key_filter = F.broadcast(other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(key_filter, passes, "left_semi"), rows.join(key_filter, passes, "left_anti")
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

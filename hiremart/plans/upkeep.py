@@ -37,7 +37,7 @@ def absorb_sightings(history: Table, sightings: DataFrame) -> None:
         challengers = materialize(join_null_safe(arrivals, stored_keys, GRAIN, "left_semi"), folder)
         if days := history.partitions_of(challengers):
             holders = materialize(with_keys(history.read(days), challengers, GRAIN), folder)
-            history.merge(_new_winners(holders, challengers), partial(replace_groups, keys=GRAIN))
+            history.merge(_new_winners(holders, challengers), partial(replace_groups, keys=GRAIN), keys=GRAIN)
         history.append(without_keys(arrivals, challengers, GRAIN))
 
 
@@ -69,7 +69,7 @@ def refresh(history: Table, sightings: DataFrame, lookback: timedelta = timedelt
     new_rows = posting_history(after_mark(sightings, "source_ingest_timestamp", mark, lookback))
     if mark is None or lookback or stopped_at is not None:
         written = materialize(new_rows)
-        history.merge(written, _upsert)
+        history.merge(written, _upsert, keys=GRAIN)
     else:
         history.note(_OPEN_MARK, mark)
         history.append(new_rows)
@@ -96,8 +96,9 @@ def apply_restatements(history: Table, restated: DataFrame, add_columns: bool =
             continue
         is_overtaken = any(int(other) > number for other in applied)
         winners = pick_winners(scrapes.where(F.col("batch_no") == number), columns)
+        upsert = partial(_upsert_unless_later, batch=number) if is_overtaken else _upsert
         with cached(winners.withColumn(LAST_BATCH, F.lit(number))) as corrections:
-            history.merge(corrections, partial(_upsert_unless_later, batch=number) if is_overtaken else _upsert)
+            history.merge(corrections, upsert, keys=GRAIN)
         applied[str(number)] = digest
         history.note(_APPLIED_BATCHES, applied)
     delivered = scrapes.select(*columns, F.col("batch_no").alias(LAST_BATCH))

@@ -16,13 +16,20 @@ from pyspark.sql.types import StructType
 from hiremart.functions.columns import quoted
 from hiremart.operators.bounded import collect_few
 from hiremart.operators.columns import empty_frame
-from hiremart.operators.joins import without_keys
+from hiremart.operators.joins import split_by_keys, without_keys
 from hiremart.operators.spreading import is_small, spread
+from hiremart.session import default_settings
 from hiremart.sources.files import Location
 
 UNDATED = "undated"
 MAX_PARTITIONS = 100_000
 
+# A merge by keys gathers the files below this size, so that repeated merges don't pile up small ones.
+SMALL_FILE_BYTES = 128 * 1024
+
+# A writing task sorts its rows by partition. Those of a default 128 MB of Parquet would often spill.
+_COPY_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 _WHOLE = "all"
 _BATCH = "last_batch"
 _FILE_NAMES = "mapreduce.output.basename"
@@ -187,11 +194,15 @@ class Table:
         combine: Combine,
         batch: int | None = None,
         partitions: Sequence[str] | None = None,
+        keys: Sequence[str] = (),
     ) -> None:
         """Rewrite the partitions that `updates` fall in as `combine(stored rows, updates)`, and no others.
 
         A merge that is stopped has either changed nothing or is completed by the next writer. A `batch` no greater
         than the last one is skipped. If `combine` moves rows, name all affected partitions in `partitions`.
+
+        If `combine` neither needs nor changes the stored rows whose `keys` no update has, name those keys. Most such
+        rows are then copied from their old files to new ones without a shuffle, with nulls in any new columns.
         """
         self.recover()
         if not self.exists():
@@ -201,9 +212,17 @@ class Table:
         if None not in (batch, notes.get(_BATCH)) and batch <= notes[_BATCH]:
             return
         touched = self.partitions_of(updates) if partitions is None else list(partitions)
-        if touched or partitions is not None:
-            merged = combine(self.read(touched), updates)
-            self._overwrite(merged, touched, notes if batch is None else notes | {_BATCH: batch})
+        if not touched and partitions is None:
+            return
+        stored, notes = self.read(touched), notes if batch is None else notes | {_BATCH: batch}
+        if not keys or is_small(stored):
+            self._overwrite(combine(stored, updates), touched, notes)
+            return
+        in_small_file = stored.metadataColumn("_metadata")["file_size"] < SMALL_FILE_BYTES
+        candidates, copied = split_by_keys(stored.where(~in_small_file), updates, keys)
+        merged = combine(candidates.unionByName(stored.where(in_small_file)), updates)
+        with default_settings(self.spark, _COPY_SETTINGS):
+            self._overwrite(merged, touched, notes, copied)
 
     def compact(self, partitions: Sequence[str] | None = None) -> None:
         """Rewrite the given partitions, or all, into few files. Every append adds some."""
@@ -230,7 +249,9 @@ class Table:
         else:
             self._marker.write_marker(state)
 
-    def _overwrite(self, rows: DataFrame, partitions: list[str], notes: dict[str, Any]) -> None:
+    def _overwrite(
+        self, rows: DataFrame, partitions: list[str], notes: dict[str, Any], copied: DataFrame | None = None
+    ) -> None:
         state, before = self._marker.read_marker(), self.partitions()
         change = {
             "files": f"part-{uuid.uuid4().hex}",
@@ -239,16 +260,16 @@ class Table:
         }
         self._marker.write_marker(state | {"change": change})
         try:
-            self._switch_in(rows, change)
+            self._switch_in(rows, change, copied)
         except (Py4JJavaError, PySparkException):
             if self.partitions() != before or self._root.folders_with(f"*/{change['files']}*"):
                 self._marker.write_marker(state | {"change": change, "is_torn": True})
             raise
         self._finish(change)
 
-    def _switch_in(self, rows: DataFrame, change: dict) -> None:
+    def _switch_in(self, rows: DataFrame, change: dict, copied: DataFrame | None = None) -> None:
         """The files bear the name of their change, which tells afterwards how far it came."""
-        writer = self._writer(rows).option(_FILE_NAMES, change["files"]).option(_MARK_SUCCESS, True)
+        writer = self._writer(rows, copied=copied).option(_FILE_NAMES, change["files"]).option(_MARK_SUCCESS, True)
         writer.mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
 
     def _finish(self, change: dict) -> None:
@@ -264,5 +285,9 @@ class Table:
         if state.get("is_torn"):
             raise TornTableError(f"The table {self.path} is half overwritten, and has to be built again.")
 
-    def _writer(self, rows: DataFrame, few: bool = False) -> DataFrameWriter:
-        return self.partitioning.cluster(rows, few).write.format("parquet").partitionBy(self.partitioning.name)
+    def _writer(self, rows: DataFrame, few: bool = False, copied: DataFrame | None = None) -> DataFrameWriter:
+        """The `copied` rows come straight from the table's files, where they already lie together by partition."""
+        clustered = self.partitioning.cluster(rows, few)
+        if copied is not None:
+            clustered = clustered.unionByName(self.partitioning.cluster(copied, few=True), allowMissingColumns=True)
+        return clustered.write.format("parquet").partitionBy(self.partitioning.name)
