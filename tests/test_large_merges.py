@@ -66,6 +66,15 @@ def test_corrections_shuffle_little_of_the_history_and_pile_up_no_files(spark, w
     assert_rows(merged.select("job_uid", "salary_range", "last_batch_no"), stored + added)
 
 
+def test_new_columns_are_added_without_shuffling_the_history(spark, warehouse, wide_data):
+    before = shuffle_files(spark)
+    report = jobs.evolve_history_schema(spark, wide_data, warehouse.root)
+    assert size(shuffle_files(spark) - before) < size(data_files(warehouse.history.path)) / 10
+    assert_same(report, run_sql(statement("evolve_history_schema"), wide_data))
+    latitudes = warehouse.history.read().groupBy("job_latitude").count()
+    assert_rows(latitudes, [(None, ROWS - len(BATCHES)), (1.5, 2 * len(BATCHES))])
+
+
 def test_copying_merges_resume_after_a_stop(spark, warehouse, awkward_data, as_if_large, monkeypatch):
     monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
     with stopping_at(tables.Table, "_finish", call=2):
