@@ -24,7 +24,7 @@ _OFTEN_MISSING = ("job_city", "min_salary", "is_remote")
 def posting_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the history table: one row per job, employer and scrape time."""
     table = Warehouse(spark, warehouse_dir).history
-    table.replace(history.posting_history(read_input(spark, data_dir, "job_sightings")))
+    table.replace(history.posting_history(read_input(spark, data_dir, "job_sightings"), rescan=True))
     return table.read()
 
 
@@ -66,7 +66,7 @@ def backfill_late_sightings(spark: SparkSession, data_dir: str, warehouse_dir: s
 def reprocess_raw_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Read the raw documents again to give all history rows their place on the map, work mode and benefits."""
     raw, columns = read_documents(spark, data_dir, "raw_jobs"), [field.column for field in OPTIONAL_FIELDS]
-    table = _history_table(warehouse_dir, stage_jobs(raw))
+    table = _history_table(warehouse_dir, stage_jobs(raw), rescan=False)
     upkeep.fill_columns(table, stage_jobs(raw, more_fields=OPTIONAL_FIELDS), columns)
     return table.read().select(POSTING_KEY, *GRAIN, "job_id", "job_publisher", *columns)
 
@@ -83,7 +83,7 @@ def publisher_choice_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.publisher_choice_losses(scrapes, winners, _OFTEN_MISSING)
 
 
-def _history_table(warehouse_dir: str | None, sightings: DataFrame) -> Table:
+def _history_table(warehouse_dir: str | None, sightings: DataFrame, rescan: bool = True) -> Table:
     table = Warehouse(sightings.sparkSession, warehouse_dir).history
-    table.create_if_missing(history.posting_history(sightings))
+    table.create_if_missing(history.posting_history(sightings, rescan))
     return table

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.keys import LEGACY_NULL_TOKEN, surrogate_key
 from hiremart.functions.times import shifted, utc_clock
+from hiremart.operators.joins import split_by_keys
 from hiremart.operators.ranking import deduplicate
+from hiremart.operators.spreading import is_small
 from hiremart.plans.staging import SALARY_TYPE
 
 POSTING_KEY = "job_posting_sk"
@@ -78,9 +80,18 @@ def pick_winners(
     return winners.withColumn(POSTING_KEY, surrogate_key(*POSTING)).select(*columns)
 
 
-def posting_history(sightings: DataFrame) -> DataFrame:
-    """The whole history of the given sightings."""
-    return pick_winners(as_scrapes(sightings))
+def posting_history(sightings: DataFrame, rescan: bool = False) -> DataFrame:
+    """The whole history of the given sightings.
+
+    With `rescan`, large input is first searched for repeated keys, so that a row without a rival wins without being
+    sorted or shuffled. That takes two more scans, which suits stored sightings but not ones still to be parsed.
+    """
+    scrapes = as_scrapes(sightings)
+    if not rescan or is_small(sightings):
+        return pick_winners(scrapes)
+    repeated = scrapes.groupBy(*GRAIN).count().where(F.col("count") > 1)
+    rivals, unrivalled = split_by_keys(scrapes, repeated, GRAIN)
+    return pick_winners(rivals).unionByName(unrivalled)
 
 
 def latest_state(scrapes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -27,8 +27,16 @@ MAX_PARTITIONS = 100_000
 # A merge by keys gathers the files below this size, so that repeated merges don't pile up small ones.
 SMALL_FILE_BYTES = 128 * 1024
 
-# A writing task sorts its rows by partition. Those of a default 128 MB of Parquet would often spill.
-_COPY_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m"}
+# A task that sorts the rows of a default 128 MB of Parquet often spills.
+_SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
+_COPY_SETTINGS = {
+    **_SCAN_SETTINGS,
+    # A copying task reads the files of few partitions. With a writer open for each, it needn't sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # Every merge writes the copied rows again, and text takes far less room than under the default Snappy.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 _WHOLE = "all"
 _BATCH = "last_batch"
@@ -155,10 +163,12 @@ class Table:
         """Make `rows` the table's whole content."""
         with suppress(TornTableError):
             self.recover()
-        if self.exists():
-            self._overwrite(rows, self.partitions(), {_BATCH: batch})
-            return
-        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="static")
+        # Unless the rows are regrouped, smaller scans would mean more files.
+        with default_settings(self.spark, {} if self.partitioning.few else _SCAN_SETTINGS):
+            if self.exists():
+                self._overwrite(rows, self.partitions(), {_BATCH: batch})
+                return
+            self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="static")
         self._marker.write_marker({"schema": rows.schema.jsonValue(), "notes": {_BATCH: batch}})
 
     def create_if_missing(self, rows: DataFrame) -> bool:

@@ -3,8 +3,10 @@
 import random
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from hiremart.jobs import history as jobs
 from hiremart.jobs.sql import statement
@@ -44,6 +46,13 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def large_input(spark):
+    """The planner takes every file for a million times its size."""
+    with default_settings(spark, {"spark.sql.sources.fileCompressionFactor": "1000000"}):
+        yield
+
+
 @pytest.fixture
 def wide_data(spark, warehouse, tmp_path, as_if_large):
     """The input of a stored history, and batches that each correct one of its rows and add another."""
@@ -75,6 +84,44 @@ def test_new_columns_are_added_without_shuffling_the_history(spark, warehouse, w
     assert_rows(latitudes, [(None, ROWS - len(BATCHES)), (1.5, 2 * len(BATCHES))])
 
 
+def test_a_first_build_shuffles_only_rivals_to_pick_its_winners(spark, warehouse, tmp_path, large_input):
+    # The descriptions are made up for the test, of random digits that a shuffle can't compress.
+    draw = random.Random(0)
+    listed = [sighting(n % ROWS, job_description=draw.randbytes(500).hex()) for n in range(ROWS + 100)]
+    restated = [sighting(0, batch_no=1, job_latitude=1.5)]
+    data_dir = write_tables(tmp_path, {"job_sightings": listed, "restated_sightings": restated})
+    with mock.patch.object(tables.Table, "replace", autospec=True, side_effect=tables.Table.replace) as replace:
+        report = jobs.evolve_history_schema(spark, data_dir, warehouse.root)
+    assert_same(report, run_sql(statement("evolve_history_schema"), data_dir))
+    # Spark keeps the files of a shuffle only as long as its plan is held.
+    _, winners = replace.call_args.args
+    before = shuffle_files(spark)
+    assert len(winners.collect()) == ROWS
+    assert 0 < size(shuffle_files(spark) - before) < sum(len(row["job_description"]) for row in listed) / 10
+
+
+@pytest.mark.parametrize("words", [1, 2**20], ids=["crowded filter", "roomy filter"])
+def test_rescanning_picks_the_same_winners(spark, warehouse, awkward_data, large_input, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    built = jobs.posting_history(spark, awkward_data, warehouse.root)
+    assert_same(built, run_sql(statement("posting_history"), awkward_data))
+
+
+def test_rows_to_be_regrouped_are_scanned_in_small_tasks(spark, warehouse, tmp_path):
+    spark.range(4, numPartitions=4).write.parquet(str(tmp_path / "input"))
+    table = warehouse.table("tasks", tables.Partitioning("parity", F.col("id") % 2))
+    as_if_32_mb_each = {"spark.sql.files.openCostInBytes": "32m", "spark.sql.files.minPartitionNum": "1"}
+    with default_settings(spark, as_if_32_mb_each):
+        table.replace(spark.read.parquet(str(tmp_path / "input")).withColumn("task", F.spark_partition_id()))
+    assert_rows(table.read().select("task"), [(0,), (1,), (2,), (3,)])
+
+
+def test_copied_rows_are_written_more_compactly(spark, warehouse, wide_data):
+    built = size(data_files(warehouse.history.path))
+    jobs.evolve_history_schema(spark, wide_data, warehouse.root)
+    assert size(data_files(warehouse.history.path)) < 0.7 * built
+
+
 def test_copying_merges_resume_after_a_stop(spark, warehouse, awkward_data, as_if_large, monkeypatch):
     monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
     with stopping_at(tables.Table, "_finish", call=2):
